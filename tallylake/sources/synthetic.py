@@ -1,0 +1,83 @@
+"""Made-up, labelled transactions in Silver's columns, for demonstrations and load tests.
+
+Every value is a hash of the seed and the row's identity, so the same rows come out under any
+partitioning and when a task is retried.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallylake.functions.money import to_money
+from tallylake.functions.times import SECOND, instant, shifted
+from tallylake.schemas import CATEGORIES, SILVER, TRANSACTION_TYPES
+
+# The share of rows labelled as fraud, and the ranges of ordinary and fraudulent amounts in reais.
+FRAUD_RATE = 0.04
+ORDINARY_AMOUNTS = (10, 500)
+FRAUD_AMOUNTS = (1_000, 10_000)
+
+
+def steady_traffic(
+    spark: SparkSession,
+    count: int,
+    start: str,
+    per_second: float = 2,
+    accounts: int = 1_000,
+    merchants: int = 200,
+    seed: int = 0,
+) -> DataFrame:
+    """`count` transactions at an even pace from a UTC time, among pools of accounts and merchants."""
+    number = F.col("id")
+    happened = shifted(instant(start), (number * (SECOND / per_second)).cast("long"))
+    outline = spark.range(count).select(
+        F.concat(F.lit(f"{start}/"), number.cast("string")).alias("transaction_id"),
+        F.pmod(F.xxhash64(F.lit(f"account{seed}"), number), F.lit(accounts)).alias("account_id"),
+        F.pmod(F.xxhash64(F.lit(f"merchant{seed}"), number), F.lit(merchants)).alias("merchant"),
+        happened.alias("event_ts"),
+        happened.alias("kafka_timestamp"),
+    )
+    return lookalike_traffic(outline, seed)
+
+
+def lookalike_traffic(model: DataFrame, seed: int = 0, fraud_rate: float = FRAUD_RATE) -> DataFrame:
+    """One made-up transaction per `model` row, with its timing and its account and merchant skew.
+
+    Ordinary rows come from their account's own place and device; fraud comes from anywhere.
+    Names are hashed with a seed that is no secret, so this does not anonymise the model.
+    """
+    row, account = F.col("transaction_id"), F.col("account_id").cast("string")
+
+    def uniform(purpose: str, source: Column, low: float = 0, high: float = 1) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}/{seed}"), source), 11)
+        return low + bits / 2.0**53 * (high - low)
+
+    def choice(purpose: str, options: Sequence[str]) -> Column:
+        return F.lit(list(options))[uniform(purpose, row, 0, len(options)).cast("int")]
+
+    def token(purpose: str, source: Column) -> Column:
+        return F.md5(F.concat(F.lit(f"{purpose}/{seed}/"), source.cast("string")))
+
+    def uuid(purpose: str, source: Column) -> Column:
+        groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+        return F.regexp_replace(token(purpose, source), groups, "$1-$2-4$3-a$4-$5")
+
+    is_fraud = uniform("fraud", row) < fraud_rate
+    origin = F.when(is_fraud, row).otherwise(account)
+    amount = F.when(is_fraud, uniform("amount", row, *FRAUD_AMOUNTS)).otherwise(
+        uniform("amount", row, *ORDINARY_AMOUNTS)
+    )
+    values = {
+        "transaction_id": uuid("id", row),
+        "account_id": F.upper(token("account", account).substr(1, 18)),
+        "transaction_type": choice("type", TRANSACTION_TYPES),
+        "amount": to_money(amount),
+        "merchant": F.concat(F.lit("Shop "), token("merchant", F.col("merchant")).substr(1, 16)),
+        "category": choice("category", CATEGORIES),
+        "lat": F.round(uniform("lat", origin, -90, 90), 6),
+        "lon": F.round(uniform("lon", origin, -180, 180), 6),
+        "device_id": uuid("device", origin),
+        "is_fraud": is_fraud,
+    }
+    return model.withColumns(values).select(*SILVER.names)
