@@ -1,7 +1,6 @@
 """Bronze jobs run on a dataset folder."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tallylake.bronze.messages import encode_messages, parse_messages
 from tallylake.functions.geo import unpack_location
 from tallylake.functions.times import instant
 from tallylake.monitoring.topic import saved_positions
+from tallylake.operators.rows import stacked
 from tallylake.schemas import BRONZE, RECORD
 from tallylake.sources.dataset import load, load_bronze, load_messages, load_silver, table_path
 from tallylake.sources.scratch import work_folder
@@ -53,7 +53,7 @@ def bronze_ingest_restart(
                 F.count("transaction_id").alias("with_id_count"),
             )
         )
-    return reduce(DataFrame.unionByName, reports)
+    return stacked(*reports)
 
 
 def bronze_ingest_latest_only(

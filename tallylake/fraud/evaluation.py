@@ -10,6 +10,7 @@ from tallylake.functions.fields import labelled_fraud
 from tallylake.functions.moments import Moments
 from tallylake.functions.money import money_sum
 from tallylake.functions.numbers import percent, ratio, sum_or_zero
+from tallylake.operators.rows import stacked
 from tallylake.silver import history
 from tallylake.silver.enrich import with_merchant
 from tallylake.sources.inline import from_rows, rows_literal
@@ -72,7 +73,7 @@ def threshold_backtest(
     )
     every_setting = from_rows(transactions.sparkSession, grid, _SETTING)
     return (
-        alerts.unionByName(every_setting, allowMissingColumns=True)
+        stacked(alerts, every_setting)
         .groupBy("sigmas", "min_history")
         .agg(
             F.count("amount").alias("flagged_count"),

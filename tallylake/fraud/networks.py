@@ -4,8 +4,6 @@ All three analyses stay on account-device pairs. A device used by a million acco
 rows, never the pairs among those accounts.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from tallylake.functions.fields import known_device
 from tallylake.functions.numbers import ratio
 from tallylake.operators.components import lowest_connected
 from tallylake.operators.joins import lookup_join
+from tallylake.operators.rows import stacked
 from tallylake.operators.skew import Salts
 from tallylake.sources.scratch import Scratch, stored
 
@@ -29,7 +28,7 @@ def rings(transactions: DataFrame) -> DataFrame:
         # stands for the device when devices are counted.
         is_lowest = F.col("node") == F.col("lower")
         labels = lowest_connected(pairs.filter(~is_lowest), scratch)
-        facts = _stacked(
+        facts = stacked(
             usage.select("account_id", "fraud_count"),
             pairs.filter(is_lowest).select(F.col("node").alias("account_id"), "device_id"),
             labels.withColumnRenamed("node", "account_id"),
@@ -69,12 +68,12 @@ def exposure(transactions: DataFrame) -> DataFrame:
         while True:
             exposed = by_account.join(pairs, levels[-1], "inner").groupBy("device_id").agg(nearest)
             reached = by_device.join(pairs, exposed, "inner").groupBy("account_id").agg(nearest)
-            unseen = reached.join(_stacked(*levels[-2:]), "account_id", "left_anti")
+            unseen = reached.join(stacked(*levels[-2:]), "account_id", "left_anti")
             level = stored(unseen.withColumn("hops", F.lit(len(levels))))
             if level.isEmpty():
                 break
             levels.append(level)
-    located = accounts.join(_stacked(*levels), "account_id", "left")
+    located = accounts.join(stacked(*levels), "account_id", "left")
     return located.select("account_id", "hops", "nearest_source")
 
 
@@ -140,7 +139,3 @@ def _pairs(usage: DataFrame) -> DataFrame:
         (F.count("*") > 1).alias("is_shared"), F.min("account_id").alias("lowest_account")
     )
     return lookup_join(pairs, devices, ["device_id"], "inner")
-
-
-def _stacked(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

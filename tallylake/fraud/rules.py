@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.moments import Moments
+from tallylake.operators.rows import filter_computed
 from tallylake.operators.running import Measures
 from tallylake.silver import history
 
@@ -68,3 +69,8 @@ class FraudRules:
 
 
 DEFAULT_RULES = FraudRules()
+
+
+def suspicious(flagged: DataFrame) -> DataFrame:
+    """The flagged transactions that meet a rule."""
+    return filter_computed(flagged, F.col("is_suspicious"))

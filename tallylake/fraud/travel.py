@@ -8,7 +8,6 @@ first inside the transaction's own block, then, if need be, through earlier bloc
 
 import math
 import sys
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
-from tallylake.functions.geo import EARTH_RADIUS_KM, on_globe, unit_vector
+from tallylake.functions.geo import AXES, EARTH_RADIUS_KM, on_globe, unit_vector
 from tallylake.functions.numbers import floor_div
 from tallylake.functions.times import SECOND, seconds_between
 from tallylake.operators.ranking import last_per_key, top_per_group
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import count_before, next_row, previous_row
 from tallylake.operators.skew import min_split_rows
 from tallylake.silver.history import along_timeline
@@ -29,7 +29,6 @@ from tallylake.sources.scratch import stored
 # Send this module's functions along with their tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_AXES = ["x", "y", "z"]
 _BLOCK = ["account_id", "block"]
 _SEARCH = [*_BLOCK, "target"]
 _FOUND = (
@@ -60,7 +59,7 @@ def travel_conflicts(transactions: DataFrame, rules: FraudRules = DEFAULT_RULES)
         found.append(stored(last_per_key(hits, ["transaction_id"], ["other_position"])))
         progress = visits.groupBy(*_BLOCK).agg(F.min("target").alias("searched"))
         pending, reach = pending.drop("searched").join(progress, _BLOCK), reach * 4
-    return reduce(DataFrame.unionByName, found).drop("other_position")
+    return stacked(*found).drop("other_position")
 
 
 def _busy_points(transactions: DataFrame, rules: FraudRules, block_rows: int) -> DataFrame:
@@ -92,7 +91,7 @@ def _busy_points(transactions: DataFrame, rules: FraudRules, block_rows: int) ->
 def _outline(points: DataFrame, keys: list[str]) -> DataFrame:
     """The `low` and `high` corners of each group's box in time and space."""
     corners = [
-        F.struct(*(extreme(name).alias(name) for name in ("micros", *_AXES))).alias(corner)
+        F.struct(*(extreme(name).alias(name) for name in ("micros", *AXES))).alias(corner)
         for corner, extreme in (("low", F.min), ("high", F.max))
     ]
     return points.groupBy(*keys).agg(*corners)
@@ -124,7 +123,7 @@ def _blocks_to_visit(
     candidates = waiting.join(earlier, ["account_id", "slot"]).filter(
         (F.col("target") < F.col("searched"))
         & (F.col("low.micros") - F.col("target_high.micros") < span)
-        & (sum(widest(axis) ** 2 for axis in _AXES) > _squared_chord(rules.max_km))
+        & (sum(widest(axis) ** 2 for axis in AXES) > _squared_chord(rules.max_km))
     )
     return top_per_group(candidates, _BLOCK, [F.desc("target")], reach, "turn").select(*_SEARCH)
 
@@ -147,7 +146,7 @@ def _squared_chord(km: float) -> float:
 
 def _conflicts_in(batch: pd.DataFrame, span: int, limit: float) -> pd.DataFrame:
     batch = batch.sort_values([*_SEARCH, "position"], ignore_index=True)
-    micros, points = batch["micros"].to_numpy(), batch[_AXES].to_numpy()
+    micros, points = batch["micros"].to_numpy(), batch[list(AXES)].to_numpy()
     # One rising clock for the whole batch, on which separate searches lie a full span apart.
     gaps = np.minimum(np.diff(micros, prepend=micros[0]), span)
     clock = np.where(batch.duplicated(_SEARCH), gaps, span).cumsum()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
+AXES = ("x", "y", "z")
 
 
 def coordinate(name: str) -> Column:
@@ -34,8 +35,9 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 def unit_vector(lat: Column, lon: Column) -> dict[str, Column]:
     """The point as `x`, `y` and `z` on the unit sphere, null unless it is on the globe."""
     phi, lam = F.radians(lat), F.radians(lon)
-    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
-    return {axis: F.when(on_globe(lat, lon), value) for axis, value in axes.items()}
+    values = (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
+    known = on_globe(lat, lon)
+    return {axis: F.when(known, value) for axis, value in zip(AXES, values, strict=True)}
 
 
 def _haversine(degrees: Column) -> Column:

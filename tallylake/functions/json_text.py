@@ -23,12 +23,10 @@ def is_json_object(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: `string`, `number`, `boolean`, `object`, `array` or `null`."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(kind.isin("string", "boolean", "object", "array"), kind)
-        .otherwise("number")
-    )
+    names = {"VOI": "null", "STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
+    by_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    prefix = F.coalesce(F.schema_of_variant(value), F.lit("VOID")).substr(1, 3)
+    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
 
 
 def scalar_text(parsed: Column, text: Column, field: str) -> Column:

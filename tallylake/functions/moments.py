@@ -64,25 +64,25 @@ class Moments:
 
     def exceeded_by(self, amount: Column, sigmas: Column | float) -> Column:
         """Whether the amounts vary and `amount` is over `sigmas` deviations above their mean."""
-        n, spread = self.count.cast("double"), self._spread
-        excess = n * (to_cents(amount) - self._pivot) - self._residue.cast("double")
-        # Squared and cleared of divisions, so an amount right on the limit is not pushed over it.
-        beyond = excess * excess * (n - 1) > spread * n * (sigmas * sigmas)
-        return (n > 1) & (excess > 0) & beyond & (spread > 0)
-
-    @property
-    def _pivot(self) -> Column:
-        """A whole number of cents near the mean. Measuring from it avoids cancellation."""
-        return F.try_divide(self.cents.cast("double"), self.count).cast("long")
-
-    @property
-    def _residue(self) -> Column:
-        """The exact sum of the amounts' distances from the pivot."""
-        return self.cents - self._pivot.cast("decimal(19,0)") * self.count.cast(_CENTS)
+        n = self.count.cast("double")
+        excess = (to_cents(amount).cast(_CENTS) * self.count - self.cents).cast("double")
+        # Compared without a square root, so an amount right on the limit is not pushed over it.
+        beyond = F.try_divide(excess**2 * (n - 1), self._spread) > n * sigmas**2
+        return (excess > 0) & F.coalesce(beyond, F.lit(False))
 
     @property
     def _spread(self) -> Column:
         """The count times the sum of squared distances from the mean."""
-        residue = self._residue
-        squares_from_pivot = self.squares - (self.cents + residue) * self._pivot
-        return self.count * squares_from_pivot.cast("double") - F.pow(residue.cast("double"), 2)
+        scaled, square = self.count * self.squares.cast("double"), self.cents.cast("double") ** 2
+        return F.when(square < 0.999 * scaled, scaled - square).otherwise(self._narrow_spread)
+
+    @property
+    def _narrow_spread(self) -> Column:
+        """`_spread` for nearly equal amounts, where doubles would cancel to noise.
+
+        The sums are first moved, exactly, to a whole number of cents near the mean.
+        """
+        pivot = F.try_divide(self.cents.cast("double"), self.count).cast("long")
+        residue = self.cents - pivot.cast("decimal(19,0)") * self.count
+        squares = self.squares - (self.cents + residue) * pivot
+        return self.count * squares.cast("double") - residue.cast("double") ** 2

@@ -10,8 +10,7 @@ SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
-_ZONE = r"(Z|[+-]\d\d:[0-5]\d)"
-_EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:[0-5]\d:[0-5]\d(\.\d{1,6})?" + _ZONE + r"?\z"
+_EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?\z"
 
 
 def instant(utc_text: str) -> Column:
@@ -24,7 +23,8 @@ def parse_event_time(text: Column) -> Column:
 
     The shape is checked first, because a cast alone would also accept a bare year or date.
     """
-    zoned = F.when(text.rlike(_ZONE + r"\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    has_zone = text.endswith("Z") | text.substr(-6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(_EVENT_TIME), zoned.try_cast("timestamp"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.fraud.rules import suspicious
 from tallylake.functions.money import money_sum, volume
 from tallylake.functions.numbers import percent, ratio
 from tallylake.silver.history import with_event_date
@@ -11,7 +12,7 @@ from tallylake.silver.history import with_event_date
 def fraud_cases(flagged: DataFrame) -> DataFrame:
     """The suspicious transactions, with the rules that each one met."""
     met = [F.when(F.col(f"is_{rule}"), rule) for rule in ("amount_outlier", "distant_location")]
-    return with_event_date(flagged.filter("is_suspicious")).select(
+    return with_event_date(suspicious(flagged)).select(
         "transaction_id",
         "account_id",
         "event_ts",
@@ -44,7 +45,8 @@ def daily_summary(transactions: DataFrame, cases: DataFrame) -> DataFrame:
     rates = {
         f"{kind}_pct": percent(f"{kind}_count", "tx_count") for kind in ("labelled", "suspicious")
     }
-    return days.join(detected, "event_date", "left").fillna(0, "suspicious_count").withColumns(rates)
+    summary = days.join(detected, "event_date", "left").fillna(0, "suspicious_count")
+    return summary.withColumns(rates)
 
 
 def fraud_rates(flagged: DataFrame) -> DataFrame:

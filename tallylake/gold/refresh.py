@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
 from tallylake.functions.money import combined_volume, volume
 from tallylake.gold.fraud_reports import daily_summary, fraud_cases
 from tallylake.gold.volume import busiest_merchants, category_averages, hourly_volume
+from tallylake.operators.rows import stacked
 from tallylake.profiles.accounts import account_profiles
 from tallylake.silver.history import with_event_date
 from tallylake.sources.inline import from_rows
@@ -64,7 +64,7 @@ def coverage(tables: dict[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     ]
-    return reduce(DataFrame.unionByName, summaries)
+    return stacked(*summaries)
 
 
 def refresh_dates(
@@ -73,14 +73,14 @@ def refresh_dates(
     arrivals: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Rebuild just the event dates that `arrivals` touch, from all `transactions` of those dates."""
+    """Rebuild just the event dates that `arrivals` touch, from all their `transactions`."""
     dates = gold.partitions_of(with_event_date(arrivals))
     dated = transactions if "event_date" in transactions.columns else with_event_date(transactions)
     gold.replace_partitions(summarise(dated.filter(gold.partition_name.isin(*dates))), dates)
 
 
 def _stage(tables: dict[str, Table], silver: DataFrame, flagged: DataFrame) -> dict[str, Version]:
-    """Write the tables side by side, so that small ones use the cores that large ones leave idle."""
+    """Write the tables side by side, so small ones use the cores that large ones leave idle."""
     contents = {
         "fraud_cases": fraud_cases(flagged),
         "account_profile": account_profiles(silver),

@@ -7,6 +7,7 @@ from tallylake.functions.money import combined_volume, money_sum, volume
 from tallylake.functions.numbers import percent, ratio
 from tallylake.functions.times import HOUR, month_text, period_number, period_start
 from tallylake.operators.ranking import top_per_group
+from tallylake.operators.rows import stacked
 from tallylake.silver.history import with_calendar, with_event_date
 
 DASHBOARD_DIMENSIONS = ("day_of_week", "hour_of_day", "category", "transaction_type")
@@ -110,25 +111,28 @@ def daily_merchant_rankings(transactions: DataFrame, size: int = 10) -> DataFram
 def activity_cube(transactions: DataFrame) -> DataFrame:
     """Totals for every subset of the `DASHBOARD_DIMENSIONS`, where null stands for all.
 
-    A plain cube with an exact distinct count would shuffle sixteen copies of the table. Here an
-    account's pre-aggregated cells are brought together first, so its copies are made and reduced
-    within one task, and only finished totals are shuffled again.
+    A plain cube with an exact distinct count would shuffle sixteen copies of the table. Here the
+    sums are rolled up from finished cells, and each account's distinct cells are brought
+    together, so that its sixteen copies are made and reduced within one task.
     """
-    sums = [*combined_volume(), F.sum("labelled_count").alias("labelled_count")]
-    subsets = F.sequence(F.lit(0), F.lit(2 ** len(DASHBOARD_DIMENSIONS) - 1))
-    masked = {
-        name: F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(name))
-        for bit, name in enumerate(DASHBOARD_DIMENSIONS)
-    }
+    described = with_calendar(transactions)
+    cells = described.groupBy(*DASHBOARD_DIMENSIONS).agg(
+        *volume(), F.count_if("is_fraud").alias("labelled_count")
+    )
+    visits = described.select("account_id", *DASHBOARD_DIMENSIONS).distinct()
+    visitors = _in_all_subsets(visits.repartition("account_id")).distinct()
     return (
-        with_calendar(transactions)
-        .groupBy("account_id", *DASHBOARD_DIMENSIONS)
-        .agg(*volume(), F.count_if("is_fraud").alias("labelled_count"))
-        .repartition("account_id")
-        .withColumn("subset", F.explode(subsets))
-        .withColumns(masked)
-        .groupBy("account_id", *DASHBOARD_DIMENSIONS)
-        .agg(*sums)
+        stacked(_in_all_subsets(cells), visitors)
         .groupBy(*DASHBOARD_DIMENSIONS)
-        .agg(*sums[:2], F.count("*").alias("account_count"), *sums[2:])
+        .agg(
+            *combined_volume(),
+            F.count("account_id").alias("account_count"),
+            F.sum("labelled_count").alias("labelled_count"),
+        )
     )
+
+
+def _in_all_subsets(rows: DataFrame) -> DataFrame:
+    for name in DASHBOARD_DIMENSIONS:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return rows

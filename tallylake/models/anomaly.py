@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.fields import known_device
+from tallylake.functions.geo import AXES
 from tallylake.functions.times import seconds_between
-from tallylake.models.signals import at_night, km_from_home, log_amount, place
+from tallylake.models.signals import at_night, km_from_home, log_amount, with_place
 from tallylake.operators.joins import lookup_join
 from tallylake.operators.running import (
     count_before,
@@ -85,6 +86,7 @@ def _with_habits(transactions: DataFrame) -> DataFrame:
         "log_amounts": sum_overall(log_amount()),
         "nights": sum_overall(at_night()),
         "all_device_uses": sum_overall(weight),
-        **{f"home_{axis}": sum_overall(weight * value) for axis, value in place().items()},
+        **{f"home_{axis}": sum_overall(weight * F.col(axis)) for axis in AXES},
     }
-    return along_timeline(lookup_join(transactions, device_uses, device), habits, like=transactions)
+    described = with_place(lookup_join(transactions, device_uses, device))
+    return along_timeline(described, habits, like=transactions)

@@ -8,15 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.fields import known_device
-from tallylake.models.signals import at_night, indicator, km_from_home, log_amount, place
+from tallylake.functions.geo import AXES
+from tallylake.functions.times import seconds_between
+from tallylake.models.signals import at_night, indicator, km_from_home, log_amount, with_place
 from tallylake.operators.joins import lookup_join
 from tallylake.operators.running import count_before, previous_row, sum_before
 from tallylake.silver.history import along_timeline, km_from_previous, seconds_since_previous
 from tallylake.sources.files import Location
 
+# The points on each signal at which the model's slope may change.
+_KNOTS = {
+    "size": (0.7, 1.1, 2.7, 3.0, 3.3, 3.7),
+    "previous_size": (0.7, 1.1, 2.7, 3.3),
+    "above_usual": (-3, -1.5, 1.5, 3, 4),
+    "experience": (0, 1, 2, 3),
+    "pause": (1, 3, 4),
+    "away": (2, 3, 4),
+}
 
-def with_features(transactions: DataFrame) -> DataFrame:
-    """Id, account, time and label with a `features` array. No feature looks ahead or at labels."""
+
+def with_signals(transactions: DataFrame) -> DataFrame:
+    """Id, account, time and label with a struct of `signals`, none looking ahead or at labels."""
     device = ["account_id", "device_id"]
     first_uses = (
         transactions.filter(known_device().isNotNull())
@@ -27,24 +39,20 @@ def with_features(transactions: DataFrame) -> DataFrame:
         "previous": previous_row("event_ts", "lat", "lon", "amount"),
         "earlier": count_before(),
         "earlier_log_amounts": sum_before(log_amount()),
-        **{f"home_{axis}": sum_before(value) for axis, value in place().items()},
+        **{f"home_{axis}": sum_before(F.col(axis)) for axis in AXES},
     }
-    measured = along_timeline(
-        lookup_join(transactions, first_uses, device), earlier, like=transactions
-    )
-    features = F.array(*(F.coalesce(value, F.lit(0.0)) for value in _features()))
-    return measured.select(
-        "transaction_id", "account_id", "event_ts", "is_fraud", features.alias("features")
-    )
+    described = with_place(lookup_join(transactions, first_uses, device))
+    measured = along_timeline(described, earlier, like=transactions)
+    return measured.select("transaction_id", "account_id", "event_ts", "is_fraud", _signals())
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit on the labelled rows of `with_features`, and save the model at a new path.
+    """Fit on the labelled rows of `with_signals`, and save the model at a new path.
 
     If they lack a class there is nothing to learn, and only their fraud share is saved.
     """
     labelled = examples.dropna(subset="is_fraud").select(
-        array_to_vector("features").alias("features"), indicator(F.col("is_fraud")).alias("label")
+        _features().alias("features"), indicator(F.col("is_fraud")).alias("label")
     )
     fraud_share = labelled.agg(F.avg("label")).first()[0] or 0.0
     if 0 < fraud_share < 1:
@@ -53,13 +61,13 @@ def train(examples: DataFrame, model_path: str) -> None:
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
-    """Replace the `features` of `with_features` by the saved model's `fraud_score`."""
+    """Replace the `signals` of `with_signals` by the saved model's `fraud_score`."""
     fraud_share = _summary_file(examples, model_path).read_json()["fraud_share"]
-    kept = [name for name in examples.columns if name != "features"]
+    kept = [name for name in examples.columns if name != "signals"]
     if fraud_share in (0, 1):
         return examples.select(*kept, F.lit(fraud_share).alias("fraud_score"))
     model = LogisticRegressionModel.load(f"{model_path}/regression")
-    scored = model.transform(examples.withColumn("features", array_to_vector("features")))
+    scored = model.transform(examples.withColumn("features", _features()))
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("fraud_score"))
 
 
@@ -67,35 +75,37 @@ def _summary_file(examples: DataFrame, model_path: str) -> Location:
     return Location(examples.sparkSession, f"{model_path}/summary.json")
 
 
-def _features() -> list[Column]:
-    """Skewed quantities enter as ramps over their logarithm, which lets a linear model bend."""
-    amount, experience = F.log10("amount"), F.log10(F.col("earlier") + 1)
-    above_usual = log_amount() - F.try_divide("earlier_log_amounts", "earlier")
-    pause = F.log10(seconds_since_previous() + 1)
-    away, jump = F.log10(km_from_home() + 1), F.log10(km_from_previous() + 1)
-    device_age = F.col("event_ts").cast("double") - F.col("device_since").cast("double")
-    new_device = indicator(device_age < 3600)
-    return [
-        *_ramps(amount, 0.7, 1.1, 2.7, 3.0, 3.3, 3.7),
-        *_ramps(above_usual, -3, -1.5, 1.5, 3, 4),
-        *_ramps(F.log10("previous.amount"), 0.7, 1.1, 2.7, 3.3),
-        *_ramps(pause, 1, 3, 4),
-        *_ramps(away, 2, 3, 4),
-        *_ramps(experience, 0, 1, 2, 3),
-        indicator((jump > 2.5) & (pause < 3.5)),
-        new_device,
-        new_device * F.least(experience, F.lit(1.5)),
-        new_device * indicator(away > 2.5),
-        at_night(),
-        indicator(F.col("transaction_type") == "transfer"),
-    ]
+def _signals() -> Column:
+    """What is known about a transaction; skewed quantities are on logarithmic scales."""
+    signals = {
+        "size": F.log10("amount"),
+        "previous_size": F.log10("previous.amount"),
+        "above_usual": log_amount() - F.try_divide("earlier_log_amounts", "earlier"),
+        "experience": F.log10(F.col("earlier") + 1),
+        "pause": F.log10(seconds_since_previous() + 1),
+        "away": F.log10(km_from_home() + 1),
+        "jump": F.log10(km_from_previous() + 1),
+        "new_device": indicator(seconds_between("device_since", "event_ts") < 3600),
+        "night": at_night(),
+        "transfer": indicator(F.col("transaction_type") == "transfer"),
+    }
+    return F.struct(*(value.alias(name) for name, value in signals.items())).alias("signals")
 
 
-def _ramps(value: Column, *knots: float) -> list[Column]:
-    """One feature per pair of knots, rising from -1 to 1 between them; null stays null."""
-    return [
-        F.when(value <= low, -1.0)
-        .when(value >= high, 1.0)
-        .otherwise((2 * value - (low + high)) / (high - low))
-        for low, high in pairwise(knots)
+def _features() -> Column:
+    """Ramps over the signals, which let a linear model bend, and some combinations of them."""
+    signal = F.col("signals")
+    ramps = [_ramp(signal[name], *span) for name in _KNOTS for span in pairwise(_KNOTS[name])]
+    combinations = [
+        indicator((signal["jump"] > 2.5) & (signal["pause"] < 3.5)),
+        signal["new_device"] * F.least(signal["experience"], F.lit(1.5)),
+        signal["new_device"] * indicator(signal["away"] > 2.5),
     ]
+    flags = [signal[name] for name in ("new_device", "night", "transfer")]
+    return array_to_vector(F.array(*ramps, *combinations, *flags))
+
+
+def _ramp(value: Column, low: float, high: float) -> Column:
+    """Rises from -1 at `low` to 1 at `high`; 0 for an unknown value."""
+    scaled = F.coalesce((2 * value - (low + high)) / (high - low), F.lit(0.0))
+    return F.greatest(F.least(scaled, F.lit(1.0)), F.lit(-1.0))

@@ -1,9 +1,9 @@
 """Per-transaction quantities that several models use."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.geo import EARTH_RADIUS_KM, unit_vector
+from tallylake.functions.geo import AXES, EARTH_RADIUS_KM, unit_vector
 from tallylake.functions.times import hour_of_day
 
 
@@ -22,15 +22,14 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
-def place() -> dict[str, Column]:
-    """The transaction's location as a unit vector."""
-    return unit_vector(F.col("lat"), F.col("lon"))
+def with_place(transactions: DataFrame) -> DataFrame:
+    """Add the location as a unit vector in `x`, `y` and `z`."""
+    return transactions.withColumns(unit_vector(F.col("lat"), F.col("lon")))
 
 
 def km_from_home() -> Column:
-    """The distance to the direction of `home_x`, `home_y` and `home_z`, which are sums of `place`."""
-    here = place()
-    home = {axis: F.col(f"home_{axis}") for axis in here}
-    length = F.sqrt(sum(value * value for value in home.values()))
-    cosine = F.try_divide(sum(here[axis] * home[axis] for axis in here), length)
-    return EARTH_RADIUS_KM * F.acos(F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine))
+    """The distance from the place to the direction of `home_x`, `home_y` and `home_z`."""
+    length = F.sqrt(sum(F.col(f"home_{axis}") ** 2 for axis in AXES))
+    cosine = F.try_divide(sum(F.col(axis) * F.col(f"home_{axis}") for axis in AXES), length)
+    # Shrunk by a hair, since rounding can push a cosine past 1.
+    return EARTH_RADIUS_KM * F.acos(cosine * (1 - 1e-12))

@@ -1,13 +1,14 @@
 """Reports on what the layers hold: rows, freshness, growth and fragmentation."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import ceil_div, ratio
 from tallylake.functions.times import DAY, utc_date
+from tallylake.operators.rows import stacked
+from tallylake.sources.files import Location
 
 MIB = 2**20
 
@@ -28,7 +29,28 @@ def layer_freshness(layers: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
                 F.count_if(micros > newest - DAY).alias("rows_last_24h"),
             )
         )
-    return reduce(DataFrame.unionByName, reports)
+    return stacked(*reports)
+
+
+def list_objects(spark: SparkSession, buckets: Mapping[str, str]) -> DataFrame:
+    """The data files below each bucket's path, in the columns that the reports below read.
+
+    Spark lists them in parallel without opening any, and leaves out hidden and empty files. An
+    object store's own inventory, where there is one, is cheaper and also has those.
+    """
+    listings = []
+    for bucket, path in buckets.items():
+        root = Location(spark, path).uri.rstrip("/")
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        listings.append(
+            files.select(
+                F.overlay("path", F.lit(bucket), 1, len(root)).alias("object_path"),
+                F.lit(bucket).alias("bucket"),
+                F.col("length").alias("size_bytes"),
+                F.col("modificationTime").alias("modified_at"),
+            )
+        )
+    return stacked(*listings)
 
 
 def bucket_growth(objects: DataFrame, max_ratio: float = 2.0) -> DataFrame:

@@ -9,6 +9,7 @@ from tallylake.functions.json_text import STRICT, is_json_object, json_type
 from tallylake.functions.numbers import floor_div, percent, sum_or_zero
 from tallylake.functions.times import HOUR, SECOND, period_number, period_start
 from tallylake.operators.joins import dimension_join
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import (
     count_before,
     min_before,
@@ -124,7 +125,7 @@ def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
         F.count("*").alias("count"), F.min("timestamp").alias("oldest")
     )
     # Counts have no group, so they sort ahead of the readers that stand at their offset.
-    merged = counted.unionByName(positions.withColumn("from_end", -reader), allowMissingColumns=True)
+    merged = stacked(counted, positions.withColumn("from_end", -reader))
     passed = {
         "unread_messages": sum_before(F.col("count")),
         "oldest_unread_ts": min_before(F.col("oldest")),
@@ -158,15 +159,19 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type seen in the topic, and whether the schema expects it."""
     text, fields = F.col("value").cast("string"), F.col("fields")
     parsed = F.when(is_json_object(text), F.from_json(text, "map<string,variant>", STRICT))
-    # Reversed, so that the first occurrence of a repeated name is its last value.
-    names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
-    value = F.get(values, (F.array_position(names, F.col("field_name")) - 1).cast("int"))
-    # Each object also yields a row with a null name, which counts the objects in the same pass.
-    listed = F.array_append(F.array_distinct(names), F.lit(None).cast("string"))
+    names, repeated = F.map_keys(fields), F.col("repeated")
+    later_names = F.slice(repeated, F.col("pos") + 2, F.size(repeated))
+    overridden = F.coalesce(F.array_contains(later_names, F.col("col.key")), F.lit(False))
+    # Each object also yields a null entry, which counts the objects in the same pass.
+    entries = F.concat(F.map_entries(fields), F.array(F.lit(None)))
     seen = stored(
         messages.select("timestamp", F.explode(F.array(parsed)).alias("fields"))
-        .withColumn("field_name", F.explode(listed))
-        .groupBy("field_name", json_type(value).alias("json_type"))
+        .withColumn("repeated", F.when(F.size(F.array_distinct(names)) < F.size(names), names))
+        .select("timestamp", "repeated", F.posexplode(entries))
+        .filter(~overridden)
+        .groupBy(
+            F.col("col.key").alias("field_name"), json_type(F.col("col.value")).alias("json_type")
+        )
         .agg(
             F.count("*").alias("message_count"),
             F.min("timestamp").alias("first_seen"),

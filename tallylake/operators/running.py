@@ -187,10 +187,7 @@ def _by_markers(
     """
     time, *tiebreak = order
     spans = sorted({m.span for m in measures.values() if isinstance(m, TrailingSum)})
-    delay, is_row = F.col("_delay"), F.col("_is_row")
-    marked = rows.withColumn("_delay", F.explode(F.lit([None, 0, *spans]))).withColumns(
-        {"_at": shifted(time, F.coalesce(delay, F.lit(0))), "_is_row": delay.isNull()}
-    )
+    delay, is_row = F.col("_delay"), F.col("_delay").isNull()
 
     def on_markers(measure: Running | TrailingSum) -> Running:
         if isinstance(measure, TrailingSum):
@@ -200,9 +197,19 @@ def _by_markers(
             raise ValueError("next_row and TrailingSum need separate steps")
         return replace(measure, value=F.when(is_row, measure.value))
 
-    segments = Segments.plan(marked, keys, ["_at", "_is_row", *tiebreak])
     rewritten = {name: on_markers(measure) for name, measure in measures.items()}
-    return _by_segment(marked, segments, rewritten).filter(is_row).drop("_delay", "_at", "_is_row")
+    payload = [name for name in rows.columns if name not in (*keys, *tiebreak)]
+    marked = rows.withColumn("_delay", F.explode(F.lit([None, 0, *spans]))).select(
+        *keys,
+        shifted(time, F.coalesce(delay, F.lit(0))).alias("_at"),
+        is_row.alias("_is_row"),
+        *tiebreak,
+        *(F.when(is_row, F.col(name)).alias(name) for name in payload),
+        *(measure.value.alias(name) for name, measure in rewritten.items()),
+    )
+    segments = Segments.plan(marked, keys, ["_at", "_is_row", *tiebreak])
+    inputs = {name: replace(measure, value=F.col(name)) for name, measure in rewritten.items()}
+    return _by_segment(marked, segments, inputs).filter("_is_row").drop("_at", "_is_row")
 
 
 def _has_trailing(measures: Measures) -> bool:

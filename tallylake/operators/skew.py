@@ -72,14 +72,14 @@ class Segments:
         if sample is None:
             return cls(keys, order, (), ())
         in_key = Window.partitionBy("position._key").orderBy("position")
-        cuts = (
+        cuts = sorted(
             sample.select(_position(sample, keys, order).alias("position"))
             .withColumn("rank", F.row_number().over(in_key))
             .filter(F.col("rank") % _SAMPLES_PER_SHARE == 0)
-            .select("position._key", F.to_json("position"))
+            .select("position._key", "rank", F.to_json("position"))
             .collect()
         )
-        return cls(keys, order, sorted({key for key, _ in cuts}), [cut for _, cut in cuts])
+        return cls(keys, order, sorted({key for key, *_ in cuts}), [cut for *_, cut in cuts])
 
     @property
     def is_hot(self) -> Column:
@@ -87,17 +87,22 @@ class Segments:
         return _key_hash(self.keys).isin(*self.hot_hashes)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_position` and `_segment`, the number of cuts at or before that position."""
-        placed = rows.withColumn("_position", _position(rows, self.keys, self.order))
-        cut_type = T.ArrayType(placed.schema["_position"].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type))
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= F.col("_position")
-            return F.when(reached, passed + step).otherwise(passed)
+        """Add `_position` and `_segment`, the number of cuts at or before that position.
 
-        halving_steps = [1 << bit for bit in range(len(self.cuts).bit_length(), -1, -1)]
-        return placed.withColumn("_segment", F.aggregate(F.lit(halving_steps), F.lit(0), advance))
+        This is a binary search, unrolled into one projection per bit so that it is compiled.
+        """
+        position, segment = F.col("_position"), F.col("_segment")
+        placed = rows.withColumn("_position", _position(rows, self.keys, self.order))
+        cut_type = T.ArrayType(placed.schema["_position"].dataType.toNullable())
+        placed = placed.withColumns(
+            {"_position": position.cast(cut_type.elementType), "_segment": F.lit(0)}
+        )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), cut_type), segment)
+            above = F.when(middle <= position, 1).otherwise(0)
+            placed = placed.withColumn("_segment", segment * 2 + above)
+        return placed
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ def account_profiles(transactions: DataFrame) -> DataFrame:
 
 def _habits(transactions: DataFrame) -> DataFrame:
     """Distinct values of three fields are counted in one shuffle, spread by value."""
-    fields = {"merchant": F.col("merchant"), "device": known_device(), "category": F.col("category")}
+    fields = {"merchant": "merchant", "device": known_device(), "category": "category"}
     seen = (
         transactions.select("account_id", "event_ts", F.posexplode(F.array(*fields.values())))
         .groupBy("account_id", "pos", "col")

@@ -8,6 +8,7 @@ sorted in among the transactions, and each transaction takes the last one before
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import count_before, last_before, sum_overall, with_running
 from tallylake.operators.skew import Salts
 from tallylake.profiles.versions import TRACKED
@@ -17,7 +18,7 @@ _SPAN = ["account_id", "level", "span"]
 
 
 def with_profile(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the version in force, or nulls. Of several, the latest start wins, then the highest id."""
+    """Add the version in force, or nulls. The latest start wins, then the highest id."""
     switches = _switches(history).select(
         "account_id",
         F.col("at").alias("event_ts"),
@@ -26,7 +27,7 @@ def with_profile(transactions: DataFrame, history: DataFrame) -> DataFrame:
     )
     # A switch has no transaction id, so it sorts before the transactions of its instant.
     order = ["event_ts", "transaction_id", "_slot"]
-    merged = transactions.unionByName(stored(switches), allowMissingColumns=True)
+    merged = stacked(transactions, stored(switches))
     filled = with_running(merged, ["account_id"], order, {"_last": last_before(F.col("_switch"))})
     profile = [f"_last.version.{name}" for name in ("version_id", "valid_from", *TRACKED)]
     return filled.filter(F.col("_slot").isNull()).select(*transactions.columns, *profile)

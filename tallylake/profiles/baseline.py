@@ -5,13 +5,12 @@ amount. The moments of all such candidates are running sums, calculated once. Cl
 walk down the candidates, and never goes back to the transactions.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.moments import Moments
 from tallylake.operators.joins import dimension_join
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import count_before, sum_before, sum_overall, with_running
 from tallylake.operators.skew import min_split_rows
 from tallylake.sources.scratch import stored
@@ -39,7 +38,7 @@ def clipped_baselines(transactions: DataFrame, sigmas: float = 3.0) -> DataFrame
         )
         settled.append(states.filter("kept.is_stable"))
     kept = Moments.named("kept", F.col("kept"))
-    return reduce(DataFrame.unionByName, settled).select(
+    return stacked(*settled).select(
         "account_id",
         kept.count.alias("kept_count"),
         (F.col("kept.tx_count") - kept.count).alias("removed_count"),
@@ -51,7 +50,7 @@ def clipped_baselines(transactions: DataFrame, sigmas: float = 3.0) -> DataFrame
 
 
 def _candidates(transactions: DataFrame, sigmas: float) -> DataFrame:
-    """Per distinct amount, the `candidate` of keeping all up to it, and its `depth` from the top."""
+    """Per amount, the `candidate` of keeping all up to it, and its `depth` from the top."""
     amount, copies = F.col("amount"), F.col("count")
     terms = Moments.terms("kept", amount, copies)
     measures = {

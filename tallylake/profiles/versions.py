@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import month_text, utc_date
 from tallylake.operators.diff import compare
 from tallylake.operators.joins import lookup_join
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import count_before, next_row, previous_row, with_running
 from tallylake.sources.audit import stamp
 from tallylake.sources.scratch import Scratch
@@ -72,8 +73,7 @@ def merge_newest_snapshot(history: Table, snapshots: DataFrame) -> None:
         closed = was_open.filter(closes).withColumns(
             {"valid_to": taken_at, "is_current": F.lit(False), **stamp(history, F.lit("closed"))}
         )
-        rows = closed.unionByName(was_open.filter(~closes), allowMissingColumns=True)
-        rows = rows.drop("snapshot_ts").unionByName(opened, allowMissingColumns=True)
+        rows = stacked(was_open.filter(~closes), closed, opened).drop("snapshot_ts")
         history.replace_partitions(_filed(rows), _OPEN)
 
 

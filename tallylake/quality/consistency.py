@@ -1,13 +1,13 @@
 """Whether stored tables agree with their sources and with themselves."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import volume
 from tallylake.operators.diff import compare
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import next_row, with_running
 from tallylake.silver.history import with_event_date
 
@@ -23,7 +23,7 @@ def silver_totals(silver: DataFrame, gold_table: str) -> DataFrame:
 def reconcile(gold: Mapping[str, DataFrame], silver: DataFrame) -> DataFrame:
     """Each group of each Gold table beside the same group totalled from Silver, with a `status`."""
     reports = [_reconcile_one(name, rows, silver) for name, rows in gold.items()]
-    return reduce(DataFrame.unionByName, reports)
+    return stacked(*reports)
 
 
 def history_faults(history: DataFrame) -> DataFrame:

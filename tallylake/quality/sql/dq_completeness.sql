@@ -4,11 +4,13 @@ WITH bronze AS (
     FROM bronze_transactions
 ), counted AS (
     UNPIVOT (SELECT 'bronze' AS layer,
-                    [count(*), count(COLUMNS(*)), count(*) FILTER (trim(COLUMNS(*)::VARCHAR, ' ') = '')] AS "\0"
+                    [count(*), count(COLUMNS(*)),
+                     count(CASE WHEN trim(COLUMNS(*)::VARCHAR, ' ') = '' THEN 1 END)] AS "\0"
              FROM bronze) ON COLUMNS(* EXCLUDE layer)
     UNION ALL
     UNPIVOT (SELECT 'silver' AS layer,
-                    [count(*), count(COLUMNS(*)), count(*) FILTER (trim(COLUMNS(*)::VARCHAR, ' ') = '')] AS "\0"
+                    [count(*), count(COLUMNS(*)),
+                     count(CASE WHEN trim(COLUMNS(*)::VARCHAR, ' ') = '' THEN 1 END)] AS "\0"
              FROM silver_transactions) ON COLUMNS(* EXCLUDE layer)
 )
 SELECT layer, name AS column_name, value[1] AS row_count, value[2] AS filled_count,

@@ -11,6 +11,7 @@ from tallylake.functions.money import money_sum, volume
 from tallylake.functions.times import instant
 from tallylake.operators.diff import change_kind
 from tallylake.operators.ranking import last_per_key
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import previous_row, sum_before, with_running
 from tallylake.schemas import MONEY_TOTAL, SILVER
 from tallylake.sources.scratch import stored
@@ -31,7 +32,7 @@ def apply_changes(silver: DataFrame, changes: DataFrame) -> DataFrame:
         *SILVER.names, F.col("commit_version").alias("last_version")
     )
     untouched = silver.join(deciding, "transaction_id", "left_anti")
-    return untouched.unionByName(upserts, allowMissingColumns=True)
+    return stacked(untouched, upserts)
 
 
 def as_of_version(silver: DataFrame, changes: DataFrame, version: int | None) -> DataFrame:
@@ -101,7 +102,7 @@ def version_history(silver: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _transitions(silver: DataFrame, steps: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the row `before` and `after` each of the `steps` made from `changes`, and its `effect`."""
+    """Add the row `before` and `after` each step made from `changes`, and its `effect`."""
     values = F.struct(*_VALUES)
     changed_ids = changes.select("transaction_id").distinct()
     # A stored row has no version, so it sorts ahead of its transaction's changes.
@@ -110,7 +111,7 @@ def _transitions(silver: DataFrame, steps: DataFrame, changes: DataFrame) -> Dat
     )
     states = steps.withColumn("after", F.when(F.col("op") == "upsert", values)).drop(*_VALUES)
     linked = with_running(
-        states.unionByName(initial, allowMissingColumns=True),
+        stacked(states, initial),
         ["transaction_id"],
         CHANGE_ORDER,
         {"previous": previous_row("after")},

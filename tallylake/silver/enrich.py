@@ -58,7 +58,7 @@ def typical_amounts(history: DataFrame) -> DataFrame:
 
 
 def with_account_history(deliveries: DataFrame, history: DataFrame) -> DataFrame:
-    """Add each account's `typical_amounts`, and the delivered amount as a multiple of its median."""
+    """Add each account's `typical_amounts`, and the delivered amount over their median."""
     amount = F.col("amount")
     return lookup_join(deliveries, typical_amounts(history), ["account_id"]).withColumns(
         {

@@ -19,6 +19,7 @@ from tallylake.operators.running import (
 )
 
 EVENT_ORDER = ("event_ts", "transaction_id")
+SIGHTING = ("event_ts", "lat", "lon")
 
 
 def along_timeline(
@@ -30,7 +31,7 @@ def along_timeline(
 
 def previous_sighting() -> Measures:
     """`previous`: when and where the account's transaction just before took place."""
-    return {"previous": previous_row("event_ts", "lat", "lon")}
+    return {"previous": previous_row(*SIGHTING)}
 
 
 def prior_amounts() -> Measures:

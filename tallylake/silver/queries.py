@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.geo import unpack_location
 from tallylake.functions.times import parse_event_time
+from tallylake.operators.rows import stacked
 from tallylake.operators.running import previous_row
 from tallylake.schemas import MONEY_TOTAL, RECORD, SILVER
 from tallylake.silver import changes, enrich, history, store, validate
@@ -47,7 +48,7 @@ def silver_validate_quarantine(spark: SparkSession, dataset: str) -> DataFrame:
     valid, quarantine = (Table(spark, work_folder(spark, name)) for name in ("valid", "rejects"))
     validate.split_rejects(load_bronze(spark, dataset), valid, quarantine)
     rejects = validate.typed(quarantine.read(), "reject_reason")
-    return rejects.unionByName(valid.read(), allowMissingColumns=True).select(
+    return stacked(rejects, valid.read()).select(
         "transaction_id", "account_id", "kafka_timestamp", "amount", "event_ts", "reject_reason"
     )
 

@@ -6,10 +6,11 @@ store plain transactions; `tallylake.streaming.silver` also keeps history featur
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import dimension_join
+from tallylake.operators.rows import stacked
 from tallylake.silver.history import with_event_date
 from tallylake.silver.validate import first_deliveries, latest_deliveries, valid_deliveries
 from tallylake.sources.audit import stamp
@@ -45,27 +46,26 @@ def upsert(silver: Table, bronze: DataFrame) -> None:
     offered = with_event_date(latest_deliveries(valid_deliveries(bronze)))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     with Scratch(silver.spark) as scratch:
-        matched = with_stored(offered, silver).withColumns(stamp(silver, action))
-        replace_rows(silver, scratch.store(matched))
+        matched = scratch.store(with_stored(offered, silver.read()))
+        replace_rows(silver, matched, matched.withColumns(stamp(silver, action)).drop("stored"))
 
 
-def with_stored(rows: DataFrame, silver: Table, columns: Sequence[Column | str] = ()) -> DataFrame:
+def with_stored(rows: DataFrame, silver: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add `stored`: the event date and `columns` of Silver's row with the same id, or null."""
     stored = F.struct("event_date", *columns).alias("stored")
-    return rows.join(silver.read().select("transaction_id", stored), "transaction_id", "left")
+    return rows.join(silver.select("transaction_id", stored), "transaction_id", "left")
 
 
-def replace_rows(silver: Table, matched: DataFrame) -> None:
-    """Put rows that have a `stored` column in the place of Silver's rows with the same ids.
+def replace_rows(silver: Table, matched: DataFrame, incoming: DataFrame) -> None:
+    """Remove the stored rows that `with_stored` found for `matched`, and add `incoming`.
 
     A replacement may move to another date, so both its old and its new date are rewritten.
-    A row without an event date only removes. `matched` is scanned several times.
+    Both inputs are scanned twice.
     """
-    both_dates = F.explode(F.array("event_date", "stored.event_date")).alias("event_date")
-    dates = silver.partitions_of(matched.select(both_dates).dropna())
-    untouched = silver.read(dates).join(matched, "transaction_id", "left_anti")
-    incoming = matched.dropna(subset="event_date").drop("stored")
-    silver.replace_partitions(untouched.unionByName(incoming, allowMissingColumns=True), dates)
+    outgoing = matched.dropna(subset="stored").select("transaction_id", "stored.event_date")
+    dates = silver.partitions_of(outgoing.unionByName(incoming.select(*outgoing.columns)))
+    untouched = silver.read(dates).join(outgoing, "transaction_id", "left_anti")
+    silver.replace_partitions(stacked(untouched, incoming), dates)
 
 
 def delete_requested(silver: Table, requests: DataFrame) -> int:

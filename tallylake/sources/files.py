@@ -15,6 +15,11 @@ class Location:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, as Spark reports it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)

@@ -28,7 +28,7 @@ def steady_traffic(
     merchants: int = 200,
     seed: int = 0,
 ) -> DataFrame:
-    """`count` transactions at an even pace from a UTC time, among pools of accounts and merchants."""
+    """`count` transactions evenly paced from a UTC time, over pools of accounts and merchants."""
     number = F.col("id")
     happened = shifted(instant(start), (number * (SECOND / per_second)).cast("long"))
     outline = spark.range(count).select(

@@ -9,6 +9,7 @@ and earlier versions stay readable. Each table has one writer at a time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -22,6 +23,9 @@ from tallylake.sources.inline import no_rows
 
 Notes = Mapping[str, Any]
 
+# What Spark writes for a null value in a partition's name.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -42,7 +46,7 @@ class Table:
     """A published table, as of the newest version when it was opened or last written.
 
     `partition_by` lays out a new table; an existing one keeps its layout. Partition values must
-    be dates, integers or plain words, so that a folder's name is the value's text.
+    be dates, integers, plain words or null, so that a folder's name is the value's text.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -85,7 +89,7 @@ class Table:
     def partition_name(self) -> Column:
         """The name of a row's partition, such as `event_date=2024-12-01`."""
         parts = [
-            F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_VALUE)))
             for name in self.current.partition_by
         ]
         return F.concat_ws("/", *parts)
@@ -114,6 +118,24 @@ class Table:
         """Add rows. Columns are matched by name, and the table gains those it lacked."""
         return self.replace_partitions(rows, (), notes)
 
+    def compact(self) -> "Table":
+        """Rewrite the partitions that appends have spread over several folders."""
+        folders = Counter(map(_partition, self.current.folders))
+        scattered = {partition for partition, count in folders.items() if count > 1}
+        if not scattered:
+            return self
+        return self.replace_partitions(self.read(scattered).hint("rebalance"), scattered)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Data folders that the newest versions do not use, for an operator to expire.
+
+        These are the folders of older versions and of failed or still running writes.
+        """
+        newest = self.current.number
+        kept = range(max(1, newest - keep_versions + 1), newest + 1)
+        used = {folder for number in kept for folder in self.version(number).folders}
+        return [f"{self.path}/{name}" for name in self._folders("write=*") if name not in used]
+
     def stage(self, rows: DataFrame, kept: Sequence[str] | None = None) -> Version:
         """Write the next version, of `rows` and any `kept` folders, without showing it yet."""
         schema = rows.schema
@@ -121,19 +143,15 @@ class Table:
             schema = _widened(T.StructType.fromJson(self.current.schema), schema)
         layout = self.current.partition_by
         write = f"write=w{uuid.uuid4().hex}"
-        folders = [write]
         if layout:
             # Rebalancing gathers each partition into few files, yet splits an oversized one.
             rows = rows.hint("rebalance", *layout)
         rows.write.partitionBy(*layout).parquet(f"{self.path}/{write}")
-        if layout:
-            pattern = "/".join([write, *(f"{name}=*" for name in layout)])
-            folders = Location(self.spark, self.path).find(pattern)
         return Version(
             self.current.number + 1,
             schema.toNullable().jsonValue(),
             layout,
-            [*(kept or ()), *folders],
+            [*(kept or ()), *self._folders(write)],
             self.current.notes,
         )
 
@@ -144,6 +162,10 @@ class Table:
         self.current = Version(**content)
         return self
 
+    def _folders(self, write: str) -> list[str]:
+        pattern = "/".join([write, *(f"{name}=*" for name in self.current.partition_by)])
+        return Location(self.spark, self.path).find(pattern)
+
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
 

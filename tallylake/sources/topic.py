@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.operators.running import count_before, with_running
+from tallylake.operators.joins import dimension_join
 from tallylake.sources.files import Location
 from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import follow_table, read_table
@@ -110,26 +110,23 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         spark = messages.sparkSession
-        first_free = F.coalesce(position_of(self.end_offsets(spark)), F.lit(0))
-        routed = messages.select(
-            "key",
-            "value",
-            F.pmod(F.hash("key"), F.lit(self.partitions)).alias("partition"),
-            F.monotonically_increasing_id().alias("sent"),
+        partition = F.pmod(F.hash("key"), F.lit(self.partitions))
+        routed = (
+            messages.select("key", "value", partition.alias("partition"))
+            .sortWithinPartitions("partition")
+            .withColumns({"task": F.spark_partition_id(), "sent": F.monotonically_increasing_id()})
         )
+        envelope = {
+            "topic": F.lit(self.name),
+            "offset": F.col("sent") + F.col("shift"),
+            "timestamp": F.current_timestamp(),
+            "timestamp_type": F.lit(0),
+        }
         with Scratch(spark) as scratch:
-            numbered = with_running(
-                scratch.store(routed), ["partition"], ["sent"], {"ahead": count_before()}
-            )
-            envelope = {
-                "topic": F.lit(self.name),
-                "offset": first_free + F.col("ahead"),
-                "timestamp": F.current_timestamp(),
-                "timestamp_type": F.lit(0),
-            }
-            numbered.withColumns(envelope).select(*schemas.MESSAGE.names).write.parquet(
-                self.path, mode="append"
-            )
+            routed = scratch.store(routed)
+            shifts = _offset_shifts(routed, self.end_offsets(spark))
+            sealed = dimension_join(routed, shifts, ["partition", "task"]).withColumns(envelope)
+            sealed.select(*schemas.MESSAGE.names).write.parquet(self.path, mode="append")
 
     def end_offsets(self, spark: SparkSession) -> dict[int, int]:
         """The offset that each partition's next message will get."""
@@ -143,6 +140,14 @@ class FolderTopic:
         return {**self.end_offsets(spark), **({} if start == "latest" else start)}
 
 
+def _offset_shifts(routed: DataFrame, ends: Positions) -> DataFrame:
+    """What turns each task's consecutive `sent` numbers into offsets, so no message is shuffled."""
+    earlier_tasks = Window.partitionBy("partition").orderBy("task")
+    ahead = F.sum(F.count("*")).over(earlier_tasks) - F.count("*")
+    shift = F.coalesce(position_of(ends), F.lit(0)) + ahead - F.min("sent")
+    return routed.groupBy("partition", "task").agg(shift.alias("shift"))
+
+
 def position_of(positions: Positions) -> Column:
     """The position given for a message's partition, null if there is none."""
     by_partition = F.from_json(F.lit(json.dumps(dict(positions))), "map<string,bigint>")

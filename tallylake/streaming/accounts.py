@@ -1,18 +1,18 @@
 """Per-account work on a stream of transactions: live profiles and real-time rule alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
+from tallylake.fraud.rules import DEFAULT_RULES, FraudRules, suspicious
 from tallylake.functions.moments import Moments
-from tallylake.operators.running import sum_before, with_running
-from tallylake.silver.history import EVENT_ORDER, previous_sighting
+from tallylake.operators.rows import stacked
+from tallylake.silver.history import EVENT_ORDER, SIGHTING
 from tallylake.sources.tables import Table
 from tallylake.streaming.runner import Batch, Run
+from tallylake.streaming.summaries import flag_after_summaries, summarise
 
 ARRIVAL_ORDER = ("kafka_timestamp", "transaction_id")
-_SIGHTING = ("event_ts", "lat", "lon")
 ALERT_COLUMNS = (
     "transaction_id",
     "account_id",
@@ -80,30 +80,18 @@ class RuleAlerts:
 
     def start(self, transactions: DataFrame, run: Run) -> StreamingQuery:
         """Start appending to `alerts`."""
-        needed = transactions.select("account_id", *ARRIVAL_ORDER, "amount", *_SIGHTING)
+        needed = transactions.select("account_id", *ARRIVAL_ORDER, "amount", *SIGHTING)
         return run.each_batch(needed, self.apply)
 
     def apply(self, batch: Batch) -> None:
         """Write a batch's alerts and then its summaries, skipping what is written already."""
         if batch.applied_to(self.summaries):
             return
-        terms = Moments.terms("prior", F.col("amount"))
-        timeline = batch.rows.withColumns({f"own_{name}": term for name, term in terms.items()})
+        timeline = batch.rows
         if self.summaries.exists:
             # A summary has no arrival time, so it sorts ahead of the account's new rows.
-            timeline = timeline.unionByName(self.summaries.read(), allowMissingColumns=True)
+            timeline = stacked(timeline, self.summaries.read())
         if not batch.applied_to(self.alerts):
-            priors = {name: sum_before(F.col(f"own_{name}")) for name in terms}
-            measures = {**priors, **previous_sighting()}
-            measured = with_running(timeline, ["account_id"], ARRIVAL_ORDER, measures)
-            raised = self.rules.judge(measured).filter("is_suspicious")
-            self.alerts.append(raised.select(*ALERT_COLUMNS), batch.receipt)
-        summaries = timeline.groupBy("account_id").agg(
-            *(F.sum(f"own_{name}").cast("decimal(38,0)").alias(f"own_{name}") for name in terms),
-            *(_last_to_arrive(name) for name in _SIGHTING),
-        )
-        self.summaries.replace(summaries, batch.receipt)
-
-
-def _last_to_arrive(name: str) -> Column:
-    return F.max_by(F.struct(*_SIGHTING), F.struct(*ARRIVAL_ORDER))[name].alias(name)
+            flagged = flag_after_summaries(timeline, ARRIVAL_ORDER, self.rules)
+            self.alerts.append(suspicious(flagged).select(*ALERT_COLUMNS), batch.receipt)
+        self.summaries.replace(summarise(timeline, ARRIVAL_ORDER), batch.receipt)

@@ -66,3 +66,14 @@ class Batch:
         """
         with Scratch(self.spark) as scratch:
             yield scratch.store(self.rows)
+
+
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait for all streams to end. If one fails, stop the others and raise its error."""
+    try:
+        running = list(streams)
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
