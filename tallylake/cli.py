@@ -192,8 +192,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if endpoint := arguments.pop("s3_endpoint"):
         options.update(object_store_options(endpoint))
     command = arguments.pop("command")
+    name = f"tallylake {command.__name__}"
     try:
-        command(build_session(f"tallylake {command.__name__}", options), **arguments)
+        command(SparkSession.getActiveSession() or build_session(name, options), **arguments)
     except CheckFailed as failure:
         logger.error(failure)
         return 1

@@ -1,9 +1,8 @@
 """Publishing Gold: all tables from the whole of Silver, or single dates of one table."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from tallylake.gold.fraud_reports import daily_summary, fraud_cases
 from tallylake.gold.volume import busiest_merchants, category_averages, hourly_volume
 from tallylake.operators.rows import stacked
 from tallylake.profiles.accounts import account_profiles
+from tallylake.session import side_by_side
 from tallylake.silver.history import with_event_date
 from tallylake.sources.inline import from_rows
 from tallylake.sources.tables import Table, Version, read_table
@@ -80,7 +80,7 @@ def refresh_dates(
 
 
 def _stage(tables: dict[str, Table], silver: DataFrame, flagged: DataFrame) -> dict[str, Version]:
-    """Write the tables side by side, so small ones use the cores that large ones leave idle."""
+    """The daily summary goes last and counts the written cases, so the rules run only once."""
     contents = {
         "fraud_cases": fraud_cases(flagged),
         "account_profile": account_profiles(silver),
@@ -88,12 +88,8 @@ def _stage(tables: dict[str, Table], silver: DataFrame, flagged: DataFrame) -> d
         "category_average": category_averages(silver),
         "top_merchants": busiest_merchants(silver),
     }
-    in_session = inheritable_thread_target(silver.sparkSession)
-    with ThreadPoolExecutor(len(contents)) as pool:
-        writes = {
-            name: pool.submit(in_session(tables[name].stage), rows)
-            for name, rows in contents.items()
-        }
-        cases = tables["fraud_cases"].read(version=writes["fraud_cases"].result())
-        summary = tables["daily_summary"].stage(daily_summary(silver, cases))
-    return {"daily_summary": summary, **{name: write.result() for name, write in writes.items()}}
+    writes = [partial(tables[name].stage, rows) for name, rows in contents.items()]
+    staged = dict(zip(contents, side_by_side(silver.sparkSession, writes), strict=True))
+    cases = tables["fraud_cases"].read(version=staged["fraud_cases"])
+    staged["daily_summary"] = tables["daily_summary"].stage(daily_summary(silver, cases))
+    return staged

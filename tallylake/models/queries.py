@@ -16,7 +16,7 @@ def fraud_classifier(
     spark: SparkSession, dataset: str, trained_until: str = "2024-12-09T00:00:00"
 ) -> DataFrame:
     """Train and save a fraud model on earlier transactions, and score the later ones with it."""
-    examples = stored(classifier.with_features(load_silver(spark, dataset)))
+    examples = stored(classifier.with_signals(load_silver(spark, dataset)))
     model_path, earlier = work_folder(spark, "model"), F.col("event_ts") < instant(trained_until)
     classifier.train(examples.filter(earlier), model_path)
     return classifier.score(examples.filter(~earlier), model_path).drop("event_ts")

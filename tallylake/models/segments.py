@@ -1,11 +1,14 @@
 """Behaviour segments of accounts, found by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.models.signals import at_night, indicator, log_amount
+from tallylake.session import side_by_side
 from tallylake.sources.scratch import stored
 
 FEATURES = ("log_count", "mean_log_amount", "night_share", "transfer_share")
@@ -22,15 +25,18 @@ def segment_accounts(
     Distances are between standardised features. The tightest of several attempts is kept.
     """
     accounts = stored(_behaviour(transactions, min_rows))
-    if accounts.isEmpty():
+    scaled = _standardised(accounts)
+    if not scaled:
         return accounts.withColumns({"segment": F.lit(0), "centre_distance": F.lit(0.0)})
-    points = _standardised(accounts).withColumn("features", array_to_vector("point"))
-    fits = [
-        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    points = accounts.withColumn("point", F.array(*scaled))
+    points = points.withColumn("features", array_to_vector("point"))
+    trials = [
+        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
         for seed in range(attempts)
     ]
+    fits = side_by_side(points.sparkSession, [partial(trial.fit, points) for trial in trials])
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
-    axes = range(len(FEATURES))
+    axes = range(len(scaled))
     point, centre = F.col("point"), F.col("centre")
     centres = assigned.groupBy("segment").agg(
         F.array(*(F.avg(point[axis]) for axis in axes)).alias("centre")
@@ -57,10 +63,11 @@ def _behaviour(transactions: DataFrame, min_rows: int) -> DataFrame:
     )
 
 
-def _standardised(accounts: DataFrame) -> DataFrame:
+def _standardised(accounts: DataFrame) -> list[Column]:
+    """The features that vary, in deviations from their mean. The others add no distance."""
     scales = accounts.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    point = [
-        (F.col(name) - mean) / spread if spread > _NEGLIGIBLE else F.lit(0.0)
+    return [
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(FEATURES, scales, strict=True)
+        if (spread or 0) > _NEGLIGIBLE
     ]
-    return accounts.withColumn("point", F.array(*point))

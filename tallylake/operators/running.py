@@ -113,6 +113,9 @@ def with_running(
     expensive input should be stored first. If `rows` is an aggregate, pass its input as `like`:
     hot keys are then looked for there, without running the aggregation.
     """
+    for measures in filter(_has_trailing, steps):
+        if any(isinstance(m, Running) and m.over is _lead_over for m in measures.values()):
+            raise ValueError("next_row and TrailingSum need separate steps")
     segments = Segments.plan(rows if like is None else like, keys, order)
     if not segments.cuts:
         return _by_key(rows, keys, order, steps)
@@ -193,8 +196,6 @@ def _by_markers(
         if isinstance(measure, TrailingSum):
             change = F.when(delay == 0, measure.value).when(delay == measure.span, -measure.value)
             return sum_before(change)
-        if measure.over is _lead_over:
-            raise ValueError("next_row and TrailingSum need separate steps")
         return replace(measure, value=F.when(is_row, measure.value))
 
     rewritten = {name: on_markers(measure) for name, measure in measures.items()}

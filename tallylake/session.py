@@ -1,10 +1,15 @@
 """Spark session settings. The jobs also run unchanged on a session built elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -44,3 +49,11 @@ def build_session(
     """A session with the library's defaults, overridden by `options`."""
     settings = {**DEFAULT_OPTIONS, **(options or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so each uses the cores that the others leave idle."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(in_session(action)) for action in actions]
+    return [action.result() for action in running]
