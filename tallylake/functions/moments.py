@@ -30,7 +30,7 @@ class Moments:
         cents = to_cents(amount).cast(_CENTS)
         total = cents if copies is None else cents * copies.cast(_CENTS)
         return {
-            f"{prefix}_count": F.lit(1).cast("long") if copies is None else copies,
+            f"{prefix}_count": amount.isNotNull().cast("long") if copies is None else copies,
             f"{prefix}_cents": total,
             f"{prefix}_squares": total * cents,
         }

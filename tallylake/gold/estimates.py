@@ -71,26 +71,27 @@ def active_accounts(transactions: DataFrame, spans: Sequence[int] = (1, 7, 30))
 def heavy_hitters(rows: DataFrame, fields: Sequence[str], min_share: float = 0.002) -> DataFrame:
     """The values that make up at least `min_share` of a text field's non-null values.
 
-    A frequent-items sketch names at most `2 / min_share` candidates per field, and misses none
-    that qualify. A second scan counts only those, lumping all other values together.
+    Counting every value would shuffle the whole long tail. A first scan counts hash buckets
+    instead. At most `1 / min_share` of a field's buckets can hold a qualifying value, and a
+    second scan counts, exactly, just the values in those.
     """
-    candidates = rows.freqItems(list(fields), support=min_share / 2).first()
-    entries = [
-        F.struct(
-            F.when(F.col(field).isNotNull(), field).alias("field_name"),
-            F.when(F.col(field).isin(*values), F.col(field)).alias("field_value"),
-        )
-        for field, values in zip(fields, candidates, strict=True)
-    ]
-    counts = (
-        rows.select(F.inline(F.array(*entries)))
-        .dropna(subset="field_name")
-        .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("estimated_count"))
+    values = (
+        rows.unpivot([], list(fields), "field_name", "field_value")
+        .dropna()
+        .withColumn("bucket", F.pmod(F.hash("field_value"), F.lit(round(16 / min_share))))
+    )
+    qualifies = F.col("count") / F.col("total_rows") >= min_share
+    heavy_buckets = (
+        values.groupBy("field_name", "bucket")
+        .count()
+        .withColumn("total_rows", F.sum("count").over(Window.partitionBy("field_name")))
+        .filter(qualifies)
+        .drop("count")
     )
-    total = F.sum("estimated_count").over(Window.partitionBy("field_name"))
     return (
-        counts.withColumn("total_rows", total)
-        .dropna(subset="field_value")
-        .filter(F.col("estimated_count") / F.col("total_rows") >= min_share)
+        values.join(F.broadcast(heavy_buckets), ["field_name", "bucket"])
+        .groupBy("field_name", "field_value", "total_rows")
+        .count()
+        .filter(qualifies)
+        .select("field_name", "field_value", F.col("count").alias("estimated_count"), "total_rows")
     )

@@ -1,4 +1,4 @@
-"""Lookup joins from many rows to at most one row per key."""
+"""Joins that keep hot keys and large tables from swamping a shuffle."""
 
 from collections.abc import Sequence
 
@@ -11,11 +11,14 @@ from tallylake.operators.skew import Salts
 MAX_BROADCAST_BYTES = "spark.tallylake.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
+# A key filter has at most this many 64-bit words: ample for ten million keys.
+_FILTER_WORDS = 2**21
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a lookup of any size, salting the hot keys of `rows`.
+    """Join `rows` to a lookup of any size with one row per key, salting the hot keys of `rows`.
 
     Adaptive execution cannot split a skewed join whose other side comes straight from an
     aggregation on the same key, which is what most lookups are.
@@ -32,3 +35,21 @@ def dimension_join(
     if size <= int(limit):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(rows, dimension, keys, how)
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most `rows` whose key is not in `wanted`, and none whose key is, without a shuffle.
+
+    Spark cannot broadcast the left side of an outer or anti join, so looking up a small batch in
+    a huge table would shuffle that table. This Bloom filter, whose size is fixed, thins it first.
+    """
+    hashed = F.xxhash64(key)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(hashed, F.lit(probe)))
+        for probe in range(3)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

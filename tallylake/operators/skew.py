@@ -130,8 +130,9 @@ class Salts:
         salts = F.lit(1)
         for count, hashes in self.tiers.items():
             salts = F.when(_key_hash(self.keys).isin(*hashes), count).otherwise(salts)
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        # The partition number separates exact copies, and is the same when a task is retried.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
+        # Hashing one column leaves the others prunable. The partition number separates rows that
+        # are alike in it, and is the same when a task is retried.
+        others = [name for name, kind in rows.dtypes if name not in self.keys and "map" not in kind]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), salts)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")

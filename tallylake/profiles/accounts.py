@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.fields import known_device
 from tallylake.functions.moments import Moments
+from tallylake.functions.money import to_money
+from tallylake.functions.times import instant
 from tallylake.operators.quantiles import median, ranked_values
 from tallylake.operators.ranking import most_frequent
+from tallylake.schemas import MONEY
 
 
 def amount_statistics(transactions: DataFrame) -> DataFrame:
@@ -32,6 +35,18 @@ def account_profiles(transactions: DataFrame) -> DataFrame:
     return amount_statistics(transactions).join(_habits(transactions), "account_id")
 
 
+def profile_snapshot(transactions: DataFrame, taken_at: str) -> DataFrame:
+    """The profiles known at a UTC time, in the form that the profile history merges."""
+    arrived = transactions.filter(F.col("kafka_timestamp") < instant(taken_at))
+    return account_profiles(arrived).select(
+        "account_id",
+        instant(taken_at).alias("snapshot_ts"),
+        (F.col("total_amount") / F.col("tx_count")).cast(MONEY).alias("avg_amount"),
+        to_money(F.col("median_amount")).alias("median_amount"),
+        "top_category",
+    )
+
+
 def _habits(transactions: DataFrame) -> DataFrame:
     """Distinct values of three fields are counted in one shuffle, spread by value."""
     fields = {"merchant": "merchant", "device": known_device(), "category": "category"}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.profiles import versions
+from tallylake.profiles.accounts import profile_snapshot
 from tallylake.profiles.as_of import with_profile
 from tallylake.profiles.baseline import clipped_baselines
 from tallylake.profiles.daily import opening_history
@@ -22,6 +23,13 @@ def clipped_account_baseline(spark: SparkSession, dataset: str) -> DataFrame:
     return clipped_baselines(load_silver(spark, dataset))
 
 
+def profile_snapshot_export(
+    spark: SparkSession, dataset: str, taken_at: str = "2024-12-23T00:00:00"
+) -> DataFrame:
+    """Publish the next daily snapshot of account profiles, worked out from Silver."""
+    return published(profile_snapshot(load_silver(spark, dataset), taken_at), "profile-snapshot")
+
+
 def profile_history_merge(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored profile history after the newest snapshot has been merged into it."""
     stored_versions = load(spark, dataset, "profile_history")

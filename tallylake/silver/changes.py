@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import money_sum, volume
 from tallylake.functions.times import instant
 from tallylake.operators.diff import change_kind
+from tallylake.operators.joins import possible_matches
 from tallylake.operators.ranking import last_per_key
 from tallylake.operators.rows import stacked
 from tallylake.operators.running import previous_row, sum_before, with_running
@@ -104,9 +105,8 @@ def version_history(silver: DataFrame, changes: DataFrame) -> DataFrame:
 def _transitions(silver: DataFrame, steps: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the row `before` and `after` each step made from `changes`, and its `effect`."""
     values = F.struct(*_VALUES)
-    changed_ids = changes.select("transaction_id").distinct()
     # A stored row has no version, so it sorts ahead of its transaction's changes.
-    initial = silver.join(changed_ids, "transaction_id", "left_semi").select(
+    initial = possible_matches(silver, changes, "transaction_id").select(
         "transaction_id", values.alias("after")
     )
     states = steps.withColumn("after", F.when(F.col("op") == "upsert", values)).drop(*_VALUES)

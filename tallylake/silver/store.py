@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import dimension_join
+from tallylake.operators.joins import dimension_join, possible_matches
 from tallylake.operators.rows import stacked
 from tallylake.silver.history import with_event_date
 from tallylake.silver.validate import first_deliveries, latest_deliveries, valid_deliveries
@@ -32,7 +32,8 @@ def new_transactions(silver: Table, bronze: DataFrame) -> DataFrame:
     """The first valid delivery of each transaction that Silver lacks, ready to be appended."""
     offered = first_deliveries(valid_deliveries(bronze))
     if silver.exists:
-        offered = offered.join(silver.read(), "transaction_id", "left_anti")
+        known = possible_matches(silver.read(), bronze, "transaction_id")
+        offered = offered.join(known, "transaction_id", "left_anti")
     return with_event_date(offered).withColumns(stamp(silver, F.lit("inserted")))
 
 
@@ -53,7 +54,8 @@ def upsert(silver: Table, bronze: DataFrame) -> None:
 def with_stored(rows: DataFrame, silver: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add `stored`: the event date and `columns` of Silver's row with the same id, or null."""
     stored = F.struct("event_date", *columns).alias("stored")
-    return rows.join(silver.select("transaction_id", stored), "transaction_id", "left")
+    known = possible_matches(silver, rows, "transaction_id")
+    return rows.join(known.select("transaction_id", stored), "transaction_id", "left")
 
 
 def replace_rows(silver: Table, matched: DataFrame, incoming: DataFrame) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
 from tallylake.functions.numbers import sum_or_zero
-from tallylake.operators.skew import Salts
+from tallylake.operators.rows import stacked
+from tallylake.operators.running import last_before
 from tallylake.schemas import BRONZE, MERCHANT, SILVER
 from tallylake.silver import history
 from tallylake.silver.enrich import typical_amounts, with_merchant
@@ -29,14 +30,19 @@ class RowCounts:
 
 
 def with_features(
-    transactions: DataFrame, merchants: DataFrame, rules: FraudRules = DEFAULT_RULES
+    transactions: DataFrame, typical: DataFrame, merchants: DataFrame, rules: FraudRules
 ) -> DataFrame:
-    """Add calendar, timeline, merchant and account features, and the fraud flags."""
-    salts = Salts.plan(transactions, ["account_id"])
-    flagged = rules.flag(transactions, history.count_24h())
-    described = salts.join(flagged, typical_amounts(transactions).drop("history_count"))
-    enriched = with_merchant(described, merchants).drop("listed_category", "is_listed")
-    return history.with_calendar(enriched)
+    """Add calendar, timeline and merchant features, the `typical` amounts and the fraud flags.
+
+    An account's typical amounts head its timeline as a row without a time, and are handed down
+    from there. That saves the shuffle of a join.
+    """
+    figures = F.struct("account_avg_amount", "account_median_amount").alias("figures")
+    headed = stacked(transactions, typical.select("account_id", figures))
+    measures = {**history.count_24h(), "typical": last_before(F.col("figures"))}
+    flagged = rules.flag(headed, measures, like=transactions).dropna(subset="transaction_id")
+    described = history.with_calendar(flagged.select("*", "typical.*").drop("figures", "typical"))
+    return with_merchant(described, merchants).drop("listed_category", "is_listed")
 
 
 def rebuild_silver(
@@ -71,6 +77,7 @@ def rebuild_silver(
                 F.count_if(is_kept),
             ).first()
         )
-        silver = with_features(groups.filter(is_kept).select(*SILVER.names), merchants, rules)
+        kept = groups.filter(is_kept).select(*SILVER.names)
+        silver = with_features(kept, scratch.store(typical_amounts(kept)), merchants, rules)
         open_silver(spark, silver_path).replace(silver, {"row_counts": asdict(counts)})
     return counts

@@ -9,6 +9,7 @@ and earlier versions stay readable. Each table has one writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -52,11 +53,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        published = Location(spark, f"{self.path}/_versions").find("*.json")
-        if published:
-            self.current = self.version(int(published[-1].removesuffix(".json")))
-        else:
-            self.current = Version(partition_by=list(partition_by))
+        newest = self._newest_number()
+        self.current = self.version(newest) if newest else Version(partition_by=list(partition_by))
 
     @property
     def exists(self) -> bool:
@@ -162,6 +160,17 @@ class Table:
         self.current = Version(**content)
         return self
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes do instead of a long listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
+
     def _folders(self, write: str) -> list[str]:
         pattern = "/".join([write, *(f"{name}=*" for name in self.current.partition_by)])
         return Location(self.spark, self.path).find(pattern)
@@ -184,39 +193,38 @@ def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     return T.StructType([*stored, *(column for column in incoming if column.name not in known)])
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, file_format: str = "parquet"
-) -> DataFrame:
-    """Read a published table, a stream's output or plain files, with a declared schema."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a published table, a Delta table or plain Parquet, keeping the `schema`'s columns."""
     table = Table(spark, path)
     if table.exists:
         rows = table.read()
+    elif _is_delta(spark, path):
+        rows = spark.read.load(path, format="delta")
     else:
-        declared = schema if file_format == "parquet" else None
-        rows = spark.read.load(path, format=file_format, schema=declared)
+        rows = spark.read.load(path, format="parquet", schema=schema)
     return rows if schema is None else rows.select(*schema.names)
 
 
 def follow_table(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    max_files: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
     """Read an append-only table as a stream, `max_files` files per batch.
 
     On Delta, deletes are skipped and rewritten files are emitted again.
     """
-    reader = spark.readStream.format(file_format)
+    reader = spark.readStream
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_format == "delta":
-        return reader.option("ignoreChanges", True).load(path).select(*schema.names)
+    if _is_delta(spark, path):
+        return reader.load(path, format="delta", ignoreChanges=True).select(*schema.names)
     if Table(spark, path).exists:
         raise ValueError(f"{path} is rewritten by its writer, so it cannot be followed as a stream")
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a glob, but not a file's own path.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.schema(schema).load(path).select(*schema.names)
+    return reader.load(path, format="parquet", schema=schema).select(*schema.names)
+
+
+def _is_delta(spark: SparkSession, path: str) -> bool:
+    return not Location(spark, path).is_file() and Location(spark, f"{path}/_delta_log").exists()

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.fraud.rules import DEFAULT_RULES, FraudRules, suspicious
 from tallylake.functions.moments import Moments
+from tallylake.operators.joins import possible_matches
 from tallylake.operators.rows import stacked
 from tallylake.silver.history import EVENT_ORDER, SIGHTING
 from tallylake.sources.tables import Table
@@ -87,11 +88,10 @@ class RuleAlerts:
         """Write a batch's alerts and then its summaries, skipping what is written already."""
         if batch.applied_to(self.summaries):
             return
-        timeline = batch.rows
-        if self.summaries.exists:
-            # A summary has no arrival time, so it sorts ahead of the account's new rows.
-            timeline = stacked(timeline, self.summaries.read())
+        # A summary has no arrival time, so it sorts ahead of the account's new rows.
+        known = [self.summaries.read()] if self.summaries.exists else []
         if not batch.applied_to(self.alerts):
-            flagged = flag_after_summaries(timeline, ARRIVAL_ORDER, self.rules)
+            needed = [possible_matches(rows, batch.rows, "account_id") for rows in known]
+            flagged = flag_after_summaries(stacked(batch.rows, *needed), ARRIVAL_ORDER, self.rules)
             self.alerts.append(suspicious(flagged).select(*ALERT_COLUMNS), batch.receipt)
-        self.summaries.replace(summarise(timeline, ARRIVAL_ORDER), batch.receipt)
+        self.summaries.replace(summarise(stacked(batch.rows, *known), ARRIVAL_ORDER), batch.receipt)

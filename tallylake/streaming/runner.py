@@ -31,7 +31,7 @@ class Run:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(stream.sparkSession, rows, stream_id, number))
+            handle(Batch(stream.sparkSession, rows, stream_id or self.checkpoint, number))
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
 

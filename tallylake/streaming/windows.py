@@ -67,15 +67,19 @@ class VelocityWatch:
         counts = batch.rows.groupBy(
             "account_id", hour.alias("hour"), floor_div(hour, 24).alias("day")
         ).agg(*volume())
-        if not batch.applied_to(self.hours):
-            self.hours.append(counts, batch.receipt)
         days = [row.day for row in counts.select("day").distinct().collect()]
-        starts = {f"day={day + shift}" for day in days for shift in (-1, 0)}
-        covered = {f"day={day + shift}" for day in days for shift in (-1, 0, 1)}
-        redone = self._busy_windows(self.hours.read(covered))
-        self.windows.replace_partitions(
-            redone.filter(self.windows.partition_name.isin(*starts)), starts
-        )
+
+        def partitions(*shifts: int) -> set[str]:
+            return {f"day={day + shift}" for day in days for shift in shifts}
+
+        if not batch.applied_to(self.hours):
+            if self.hours.exists:
+                counts = counts.unionByName(self.hours.read(partitions(0)))
+            totals = counts.groupBy("account_id", "hour", "day").agg(*combined_volume())
+            self.hours.replace_partitions(totals, partitions(0), batch.receipt)
+        busy = self._busy_windows(self.hours.read(partitions(-1, 0, 1)))
+        redone = busy.filter(self.windows.partition_name.isin(*partitions(-1, 0)))
+        self.windows.replace_partitions(redone, partitions(-1, 0))
 
     def _busy_windows(self, hours: DataFrame) -> DataFrame:
         """A day's windows lie within it and the next day, so quiet pairs of days need no look."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake import schemas
 from tallylake.operators import running
-from tallylake.operators.joins import dimension_join, lookup_join
+from tallylake.operators.joins import dimension_join, lookup_join, possible_matches
 from tallylake.operators.skew import Salts, Segments
 from tests.builders import at, frame
 from tests.comparison import assert_same_rows
@@ -111,3 +111,10 @@ def test_lookup_joins_match_a_plain_join(spark, series, at_either_size, join, ho
     lookup = rows.filter(F.col("key") != "").groupBy("key").count()
     expected = rows.join(lookup, "key", how).collect()
     assert_same_rows(join(rows, lookup, ["key"], how).collect(), expected)
+
+
+def test_the_key_filter_keeps_every_match_and_few_others(spark):
+    table = spark.range(1_000_000)
+    kept = possible_matches(table, table.filter(F.col("id") < 300_000), "id")
+    matches, total = kept.agg(F.count_if(F.col("id") < 300_000), F.count("*")).first()
+    assert matches == 300_000 and total < 301_000
