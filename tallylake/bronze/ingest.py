@@ -59,8 +59,7 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Append the topic's messages to Bronze, partitioned by ingestion date."""
     rows = to_bronze(topic.stream(spark, start, run.checkpoint), layout)
-    writer = rows.writeStream.format(file_format).partitionBy(*INGESTION_DATE)
-    return run.start(writer.option("path", bronze_path))
+    return run.append_to(rows, bronze_path, INGESTION_DATE, file_format)
 
 
 def backfill(
@@ -75,6 +74,5 @@ def backfill(
         spark, topic, bronze_path, ingestion, "earliest", AUDITED_BRONZE
     ).awaitTermination()
     broken = follow_table(spark, bronze_path, AUDITED_BRONZE).filter(F.col("status") != "ok")
-    writer = broken.select(*QUARANTINE.names).writeStream.format("parquet")
     quarantine = Run(f"{checkpoint}/quarantine", drain=True)
-    quarantine.start(writer.option("path", quarantine_path)).awaitTermination()
+    quarantine.append_to(broken.select(*QUARANTINE.names), quarantine_path).awaitTermination()

@@ -23,7 +23,7 @@ from tallylake.sources.inline import preview
 from tallylake.sources.synthetic import steady_traffic
 from tallylake.sources.tables import Table, follow_table, read_table
 from tallylake.sources.topic import open_topic
-from tallylake.streaming import accounts, topic_watch, windows
+from tallylake.streaming import accounts, dedupe, topic_watch, windows
 from tallylake.streaming.runner import Run, await_all
 from tallylake.streaming.silver import start_incremental_silver
 
@@ -104,11 +104,17 @@ def watch_topic(spark: SparkSession, topic: str, root: str, *, drain: bool = Fal
     )
 
 
-def watch_accounts(
-    spark: SparkSession, transactions: str, root: str, *, drain: bool = False
+def clean_feed(
+    spark: SparkSession, bronze: str, feed: str, checkpoint: str, *, drain: bool = False
 ) -> None:
-    """Keep rule alerts, velocity, volumes and profiles from an append-only transaction table."""
-    stream = follow_table(spark, transactions, schemas.SILVER)
+    """Stream Bronze into an append-only feed of valid transactions, without redeliveries."""
+    deliveries = follow_table(spark, bronze, schemas.BRONZE)
+    dedupe.start_clean_feed(deliveries, Run(checkpoint, drain), feed).awaitTermination()
+
+
+def watch_accounts(spark: SparkSession, feed: str, root: str, *, drain: bool = False) -> None:
+    """Keep rule alerts, velocity, volumes and profiles from a feed of transactions."""
+    stream = follow_table(spark, feed, schemas.SILVER)
 
     def run(name: str) -> Run:
         return Run(f"{root}/checkpoints/{name}", drain)

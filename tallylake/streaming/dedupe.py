@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.times import HOUR, shifted
+from tallylake.silver.validate import valid_deliveries
 from tallylake.sources.tables import Table
 from tallylake.streaming.runner import Batch, Run
 
@@ -51,3 +52,14 @@ def start_deduplication(
             output.publish(staged, batch.receipt)
 
     return run.each_batch(first_sightings(bronze, memory_hours, max_disorder), append, "update")
+
+
+def start_clean_feed(
+    bronze: DataFrame, run: Run, path: str, memory: str = "24 hours"
+) -> StreamingQuery:
+    """Append valid transactions, in Silver's columns, to a table that other streams can follow.
+
+    Here an id is remembered from its first valid delivery only, which Spark does by itself.
+    """
+    valid = valid_deliveries(bronze).withWatermark("kafka_timestamp", memory)
+    return run.append_to(valid.dropDuplicatesWithinWatermark(["transaction_id"]), path)

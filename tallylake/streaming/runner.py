@@ -1,28 +1,40 @@
 """Starting streams, and applying each micro-batch to a table exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallylake.session import overriding
 from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Run:
-    """How a stream runs: every `interval` until stopped, or until its input is drained."""
+    """How a stream runs: every `interval` until stopped, or until its input is drained.
+
+    It resumes from `checkpoint` if it has run before. `partitions` replaces the session's number
+    of shuffle partitions, which for a stateful stream is fixed for good at its first start.
+    """
 
     checkpoint: str
     drain: bool = False
     interval: str = "10 seconds"
-
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream, resuming from the checkpoint if there is one."""
-        trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
-        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+    partitions: int | None = None
+
+    def append_to(
+        self,
+        stream: DataFrame,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> StreamingQuery:
+        """Start appending the stream's rows to files, each row exactly once."""
+        writer = stream.writeStream.format(file_format).partitionBy(*partition_by)
+        return self._start(stream.sparkSession, writer.option("path", path))
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[["Batch"], object], mode: str = "append"
@@ -33,12 +45,20 @@ class Run:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(stream.sparkSession, rows, stream_id or self.checkpoint, number))
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        return self._start(stream.sparkSession, writer)
 
     def keep_current(self, aggregate: DataFrame, table: Table) -> StreamingQuery:
         """Start a small streaming aggregate, and publish it whole after each batch."""
         return self.each_batch(aggregate, lambda batch: table.replace(batch.rows), "complete")
 
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        # The stream takes its own copy of the settings as it starts.
+        with overriding(spark, sizing):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
 
 @dataclass(frozen=True)
 class Batch:

@@ -69,8 +69,7 @@ def fraud_alerts(messages: DataFrame) -> DataFrame:
 
 def start_fraud_alerts(messages: DataFrame, run: Run, alerts_path: str) -> StreamingQuery:
     """Append `fraud_alerts` to a Parquet table, each exactly once."""
-    writer = fraud_alerts(messages).writeStream.format("parquet")
-    return run.start(writer.option("path", alerts_path))
+    return run.append_to(fraud_alerts(messages), alerts_path)
 
 
 def start_top_merchants(

@@ -6,7 +6,7 @@ import pytest
 
 from tallylake.operators.joins import MAX_BROADCAST_BYTES
 from tallylake.operators.skew import MIN_SPLIT_ROWS
-from tallylake.session import build_session
+from tallylake.session import build_session, overriding
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
 
@@ -28,12 +28,8 @@ def spark():
 @pytest.fixture
 def as_if_huge(spark):
     """Sends small tables down the paths meant for hot keys and large dimensions."""
-    settings = {MIN_SPLIT_ROWS: "8", MAX_BROADCAST_BYTES: "0"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with overriding(spark, {MIN_SPLIT_ROWS: "8", MAX_BROADCAST_BYTES: "0"}):
+        yield
 
 
 @pytest.fixture(params=["ordinary", "huge"])

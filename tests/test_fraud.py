@@ -9,6 +9,7 @@ import pytest
 from tallylake.fraud import queries
 from tallylake.fraud.rules import DEFAULT_RULES, FraudRules, suspicious
 from tallylake.operators.skew import MIN_SPLIT_ROWS
+from tallylake.session import overriding
 from tallylake.statements import statement
 from tests.builders import column_by, frame, transaction, write_dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -43,7 +44,7 @@ def test_a_jump_must_be_under_thirty_minutes_between_located_rows(spark):
 
 
 @pytest.mark.parametrize("block_rows", [8, 100, 10_000])
-def test_travel_search_finds_conflicts_many_blocks_back(spark, tmp_path, as_if_huge, block_rows):
+def test_travel_search_finds_conflicts_many_blocks_back(spark, tmp_path, block_rows):
     """A busy account roams a disc a little over 500 km wide, so few pairs conflict."""
     random, rows = Random(2), []
     while len(rows) < 700:
@@ -51,8 +52,8 @@ def test_travel_search_finds_conflicts_many_blocks_back(spark, tmp_path, as_if_h
         if lat**2 + lon**2 < 2.4**2:
             rows.append(transaction(len(rows), random.randrange(400) * 10, lat=lat, lon=lon))
     dataset = write_dataset(tmp_path, silver_transactions=rows)
-    spark.conf.set(MIN_SPLIT_ROWS, str(block_rows))
-    found = queries.distant_location_any_recent(spark, dataset).toArrow()
+    with overriding(spark, {MIN_SPLIT_ROWS: str(block_rows)}):
+        found = queries.distant_location_any_recent(spark, dataset).toArrow()
     assert found.num_rows > 50
     assert_matches_sql(found, statement("distant_location_any_recent"), dataset)
 

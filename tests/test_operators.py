@@ -10,6 +10,7 @@ from tallylake import schemas
 from tallylake.operators import running
 from tallylake.operators.joins import dimension_join, lookup_join, possible_matches
 from tallylake.operators.skew import Salts, Segments
+from tallylake.session import overriding
 from tests.builders import at, frame
 from tests.comparison import assert_same_rows
 
@@ -95,12 +96,9 @@ def test_only_the_hot_key_is_cut_even_within_one_instant(lopsided):
 def test_exact_copies_are_salted_over_several_tasks(spark, lopsided):
     copies = lopsided.select("key").repartition(16)
     lookup = spark.range(-1, 5000).select(F.col("id").alias("key")).hint("merge")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = Salts.plan(copies, ["key"]).join(copies, lookup)
         tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(key == -1 for key, _ in tasks) >= 3
 
 

@@ -10,6 +10,7 @@ from tallylake.bronze.storage import large_deliveries
 from tallylake.catalog import all_queries
 from tallylake.fraud.rules import DEFAULT_RULES
 from tallylake.gold.fraud_reports import fraud_cases
+from tallylake.session import overriding
 from tallylake.silver.history import count_24h
 from tallylake.sources.dataset import load_bronze, load_messages, load_silver, published
 from tallylake.streaming.topic_watch import fraud_alerts
@@ -49,11 +50,8 @@ def test_the_rules_stay_small_enough_for_the_jvm_to_compile(
     spark, small_dataset, as_if_huge, explain
 ):
     cases = fraud_cases(DEFAULT_RULES.flag(load_silver(spark, small_dataset)))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = explain(cases, "codegen")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 

@@ -60,11 +60,13 @@ def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, ca
         "build-silver @bronze @silver",
         "build-gold @silver @gold",
         "watch-topic @topic @live --drain",
+        "clean-feed @bronze @feed @cleaning --drain",
+        "watch-accounts @feed @live --drain",
         "compact @silver",
         "show @gold/top_merchants",
     ):
         assert run(line) == 0
-    assert total("gold/daily_summary") == total("live/fraud_totals") == 200
+    assert total("gold/daily_summary") == total("live/fraud_totals") == total("live/profiles") == 200
     assert "Shop " in capsys.readouterr().out
     add_file(tmp_path / "dirty", [delivery(record(None))], schemas.BRONZE)
     assert run("check @dirty @report") == 1

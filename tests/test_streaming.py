@@ -7,6 +7,7 @@ import pytest
 
 from tallylake import schemas
 from tallylake.monitoring.queries import topic_transaction_feed
+from tallylake.session import overriding
 from tallylake.silver.store import create_silver, open_silver
 from tallylake.sources.dataset import TABLES, load, load_silver
 from tallylake.sources.tables import Table, follow_table, read_table
@@ -59,9 +60,8 @@ class Drill:
 @pytest.fixture
 def drill(spark, tmp_path, awkward_dataset):
     """Batches without data are off, so that the last commit is always a delivery's."""
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    yield Drill(spark, tmp_path, awkward_dataset)
-    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    with overriding(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        yield Drill(spark, tmp_path, awkward_dataset)
 
 
 def test_fraud_totals(drill):
