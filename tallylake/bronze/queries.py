@@ -11,6 +11,7 @@ from tallylake.functions.geo import unpack_location
 from tallylake.functions.times import instant
 from tallylake.monitoring.topic import saved_positions
 from tallylake.operators.rows import stacked
+from tallylake.operators.rows import across_cores
 from tallylake.schemas import BRONZE, RECORD
 from tallylake.sources.dataset import load, load_bronze, load_messages, load_silver, table_path
 from tallylake.sources.scratch import work_folder
@@ -137,7 +138,7 @@ def bronze_large_amount_scan(
 def topic_publish_keyed(spark: SparkSession, dataset: str) -> DataFrame:
     """Publish Silver as messages keyed by account, then read and decode them."""
     topic = FolderTopic(work_folder(spark, "topic"))
-    topic.publish(encode_messages(load_silver(spark, dataset)))
+    topic.publish(encode_messages(across_cores(load_silver(spark, dataset))))
     decoded = parse_messages(topic.read(spark)).select(
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("message_value"),
@@ -149,7 +150,7 @@ def topic_publish_keyed(spark: SparkSession, dataset: str) -> DataFrame:
 
 def synthetic_traffic(spark: SparkSession, dataset: str) -> DataFrame:
     """Made-up, labelled transactions with Silver's timing and skew, to load-test the topic with."""
-    return lookalike_traffic(load_silver(spark, dataset))
+    return lookalike_traffic(across_cores(load_silver(spark, dataset)))
 
 
 def _topic(dataset: str) -> FolderTopic:

@@ -161,6 +161,7 @@ COMMANDS = (
     increment,
     run_all,
     watch_topic,
+    clean_feed,
     watch_accounts,
     query,
     show,

@@ -2,7 +2,7 @@
 
 Comparing every two transactions within the time limit would be quadratic for a busy account.
 Instead, each timeline is cut into blocks of bounded size, and the search goes backwards from
-each transaction, skipping whole stretches whose bounding box lies within the allowed distance:
+each transaction, skipping whole stretches whose bounds lie within the allowed distance:
 first inside the transaction's own block, then, if need be, through earlier blocks.
 """
 
@@ -29,6 +29,9 @@ from tallylake.sources.scratch import stored
 # Send this module's functions along with their tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A walk that takes more steps than this per level of its tree has met loose bounds.
+_STEPS_PER_LEVEL = 4
+
 _BLOCK = ["account_id", "block"]
 _SEARCH = [*_BLOCK, "target"]
 _FOUND = (
@@ -123,14 +126,14 @@ def _blocks_to_visit(
     candidates = waiting.join(earlier, ["account_id", "slot"]).filter(
         (F.col("target") < F.col("searched"))
         & (F.col("low.micros") - F.col("target_high.micros") < span)
-        & (sum(widest(axis) ** 2 for axis in AXES) > _squared_chord(rules.max_km))
+        & (sum(widest(axis) ** 2 for axis in AXES) > _chord(rules.max_km) ** 2)
     )
     return top_per_group(candidates, _BLOCK, [F.desc("target")], reach, "turn").select(*_SEARCH)
 
 
 def _search(rows: DataFrame, batches: int, rules: FraudRules) -> DataFrame:
     """Match rows that ask with rows that answer, packing small searches into shared batches."""
-    span, limit = rules.within_seconds * SECOND, _squared_chord(rules.max_km)
+    span, limit = rules.within_seconds * SECOND, _chord(rules.max_km)
     packed = rows.withColumn("batch", F.pmod(F.xxhash64(*_SEARCH), F.lit(batches)))
 
     def search_batch(batch: pd.DataFrame) -> pd.DataFrame:
@@ -139,9 +142,9 @@ def _search(rows: DataFrame, batches: int, rules: FraudRules) -> DataFrame:
     return packed.groupBy("batch").applyInPandas(search_batch, _FOUND)
 
 
-def _squared_chord(km: float) -> float:
-    """A great-circle distance as the squared straight line between two unit vectors."""
-    return (2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
+def _chord(km: float) -> float:
+    """A great-circle distance as the straight line between two unit vectors."""
+    return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
 def _conflicts_in(batch: pd.DataFrame, span: int, limit: float) -> pd.DataFrame:
@@ -174,27 +177,55 @@ def _last_far(
 ) -> np.ndarray:
     """Per probe, the last index in `[start, end)` of a point beyond `limit`, or -1.
 
-    All probes walk a binary tree of bounding boxes together: over a box that is wholly near,
-    and into the later half of any other.
+    All probes walk the `_bounding_tree` together: over a node that is wholly near, and into the
+    later half of any other. If the bounds are too loose for a walk to end soon, as when an account
+    alternates between three cities, the rest is searched in two halves of space.
     """
     leaves = 1 << len(points).bit_length()
-    low = np.zeros((2 * leaves, 3))
-    low[leaves : leaves + len(points)] = points
-    high = low.copy()
-    for first in (leaves >> level for level in range(1, leaves.bit_length())):
-        low[first : 2 * first] = low[2 * first : 4 * first].reshape(-1, 2, 3).min(axis=1)
-        high[first : 2 * first] = high[2 * first : 4 * first].reshape(-1, 2, 3).max(axis=1)
-
+    centre, extent, radius = _bounding_tree(np.pad(points, ((0, leaves - len(points)), (0, 0))))
     hits = np.full(len(probes), -1)
     active = np.flatnonzero(ends > starts)
     end, width = ends[active], np.ones_like(active)
-    while len(active):
-        node, probe = (leaves + end - 1) // width, probes[active]
-        near = (np.maximum(probe - low[node], high[node] - probe) ** 2).sum(axis=1) <= limit
+    for _ in range(_STEPS_PER_LEVEL * leaves.bit_length()):
+        node = (leaves + end - 1) // width
+        offset = np.abs(probes[active] - centre[node])
+        by_box = np.linalg.norm(offset + extent[node], axis=1)
+        by_ball = np.linalg.norm(offset, axis=1) + radius[node]
+        near = np.minimum(by_box, by_ball) <= limit
         hit = ~near & (width == 1)
         hits[active[hit]] = end[hit] - 1
         end = np.where(near, end - width, end)
         width = np.where(near, end & -end, width // 2)
         going = ~hit & (end > starts[active])
         active, end, width = active[going], end[going], width[going]
+    if len(active):
+        hits[active] = _last_far_by_halves(probes[active], points, starts[active], end, limit)
+    return hits
+
+
+def _last_far_by_halves(
+    probes: np.ndarray, points: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: float
+) -> np.ndarray:
+    """`_last_far` on each side of the widest axis of the points still in question."""
+    wanted = np.arange(starts.min(), ends.max())
+    across = points[wanted, np.ptp(points[wanted], axis=0).argmax()]
+    hits = np.full(len(probes), -1)
+    for half in map(np.sort, np.array_split(wanted[across.argsort()], 2)):
+        found = _last_far(probes, points[half], *np.searchsorted(half, [starts, ends]), limit)
+        hits = np.maximum(hits, np.append(half, -1)[found])
     return hits
+
+
+def _bounding_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The centre, half-sides and radius of a box and a ball around each node's points.
+
+    Node 1 has all points, a power of two in number, and node `n` splits into `2n` and `2n + 1`.
+    """
+    centre, extent = np.zeros((2, 2 * len(points), 3))
+    radius = np.zeros(2 * len(points))
+    for level in range(len(points).bit_length()):
+        nodes, groups = slice(1 << level, 2 << level), points.reshape(1 << level, -1, 3)
+        low, high = groups.min(axis=1), groups.max(axis=1)
+        centre[nodes], extent[nodes] = (low + high) / 2, (high - low) / 2
+        radius[nodes] = np.linalg.norm(groups - centre[nodes, None], axis=2).max(axis=1)
+    return centre, extent, radius

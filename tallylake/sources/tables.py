@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,10 +195,10 @@ def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a published table, a Delta table or plain Parquet, keeping the `schema`'s columns."""
-    table = Table(spark, path)
-    if table.exists:
-        rows = table.read()
-    elif _is_delta(spark, path):
+    kind = _kind(spark, path)
+    if kind == "published":
+        rows = Table(spark, path).read()
+    elif kind == "delta":
         rows = spark.read.load(path, format="delta")
     else:
         rows = spark.read.load(path, format="parquet", schema=schema)
@@ -212,19 +212,25 @@ def follow_table(
 
     On Delta, deletes are skipped and rewritten files are emitted again.
     """
-    reader = spark.readStream
+    reader, kind = spark.readStream, _kind(spark, path)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_delta(spark, path):
+    if kind == "delta":
         return reader.load(path, format="delta", ignoreChanges=True).select(*schema.names)
-    if Table(spark, path).exists:
+    if kind == "published":
         raise ValueError(f"{path} is rewritten by its writer, so it cannot be followed as a stream")
-    if Location(spark, path).is_file():
+    if kind == "file":
         # A file stream accepts a folder or a glob, but not a file's own path.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return reader.load(path, format="parquet", schema=schema).select(*schema.names)
 
 
-def _is_delta(spark: SparkSession, path: str) -> bool:
-    return not Location(spark, path).is_file() and Location(spark, f"{path}/_delta_log").exists()
+def _kind(spark: SparkSession, path: str) -> Literal["file", "delta", "published", "folder"]:
+    """A table with only staged writes counts as published, so those are never read as data."""
+    location = Location(spark, path)
+    if location.is_file():
+        return "file"
+    if location.find("_delta_log"):
+        return "delta"
+    return "published" if location.find("_versions") or location.find("write=*") else "folder"

@@ -17,6 +17,8 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests' jobs are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

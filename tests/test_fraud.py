@@ -58,6 +58,17 @@ def test_travel_search_finds_conflicts_many_blocks_back(spark, tmp_path, block_r
     assert_matches_sql(found, statement("distant_location_any_recent"), dataset)
 
 
+def test_travel_search_among_three_cities_just_within_reach(spark, tmp_path):
+    """Only the first rows lie far from a city, so each search must pass all the others."""
+    random, cities = Random(6), [(0.0, 2.4), (2.08, -1.2), (-2.08, -1.2)]
+    places = [(0.0, 3.0), (2.6, -1.5), *(random.choice(cities) for _ in range(1500))]
+    rows = [transaction(n, n, lat=lat, lon=lon) for n, (lat, lon) in enumerate(places)]
+    dataset = write_dataset(tmp_path, silver_transactions=rows)
+    found = queries.distant_location_any_recent(spark, dataset).toArrow()
+    assert set(found["other_transaction_id"].to_pylist()) == {"0", "1"}
+    assert_matches_sql(found, statement("distant_location_any_recent"), dataset)
+
+
 @pytest.fixture(scope="module")
 def network(tmp_path_factory):
     """A shuffled chain with fraud at one end, a crowded kiosk, random links and loners."""

@@ -66,7 +66,7 @@ def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, ca
         "show @gold/top_merchants",
     ):
         assert run(line) == 0
-    assert total("gold/daily_summary") == total("live/fraud_totals") == total("live/profiles") == 200
+    assert set(map(total, ("gold/daily_summary", "live/fraud_totals", "live/profiles"))) == {200}
     assert "Shop " in capsys.readouterr().out
     add_file(tmp_path / "dirty", [delivery(record(None))], schemas.BRONZE)
     assert run("check @dirty @report") == 1

@@ -47,6 +47,12 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert ids(read_table(spark, table.path)) == list(range(6))
 
 
+def test_staged_rows_are_not_readable_before_the_first_publication(spark, tmp_path):
+    Table(spark, str(tmp_path)).stage(numbers(spark, 0, 3))
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path))
+
+
 def test_a_writer_that_missed_a_version_is_refused(spark, table):
     Table(spark, table.path).append(numbers(spark, 6, 7))
     with pytest.raises(FileExistsError):
