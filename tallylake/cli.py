@@ -14,12 +14,17 @@ from tallylake.bronze.messages import encode_messages
 from tallylake.catalog import all_queries
 from tallylake.errors import CheckFailed
 from tallylake.gold.refresh import refresh_gold
+from tallylake.monitoring.storage import fragmented_folders, list_objects
 from tallylake.plans.end_to_end import Lakehouse
 from tallylake.plans.incremental import run_increment
+from tallylake.profiles import versions
+from tallylake.profiles.accounts import profile_snapshot
 from tallylake.quality.expectations import gate_bronze
 from tallylake.session import LARGE_STATE_OPTIONS, build_session, object_store_options
+from tallylake.silver import store
 from tallylake.silver.transform import rebuild_silver
-from tallylake.sources.inline import preview
+from tallylake.sources.inline import no_rows, preview
+from tallylake.sources.scratch import Scratch
 from tallylake.sources.synthetic import steady_traffic
 from tallylake.sources.tables import Table, follow_table, read_table
 from tallylake.sources.topic import open_topic
@@ -32,8 +37,7 @@ logger = logging.getLogger("tallylake")
 
 def generate(spark: SparkSession, topic: str, *, count: int = 600, seed: int = 0) -> None:
     """Publish made-up transactions to the topic."""
-    start = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")
-    open_topic(topic).publish(encode_messages(steady_traffic(spark, count, start, seed=seed)))
+    open_topic(topic).publish(encode_messages(steady_traffic(spark, count, _now(), seed=seed)))
 
 
 def ingest(
@@ -77,6 +81,27 @@ def follow_bronze(
     start_incremental_silver(spark, bronze, silver, Run(checkpoint, drain)).awaitTermination()
 
 
+def upsert(spark: SparkSession, bronze: str, silver: str) -> None:
+    """Let the latest valid delivery of each transaction replace or join the stored rows."""
+    store.upsert(store.open_silver(spark, silver), read_table(spark, bronze, schemas.BRONZE))
+
+
+def apply_deletes(spark: SparkSession, requests: str, silver: str) -> None:
+    """Publish Silver without the requested accounts and transactions."""
+    wanted = read_table(spark, requests, schemas.DELETE_REQUEST)
+    logger.info("%d rows deleted", store.delete_requested(store.open_silver(spark, silver), wanted))
+
+
+def update_profiles(spark: SparkSession, silver: str, history: str, *, at: str = "") -> None:
+    """Merge the account profiles known now, or at a UTC time, into the profile history."""
+    table = versions.open_history(spark, history)
+    if not table.exists:
+        table = versions.create_history(no_rows(spark, schemas.PROFILE_VERSION), history)
+    snapshot = profile_snapshot(read_table(spark, silver, schemas.SILVER), at or _now())
+    with Scratch(spark) as scratch:
+        versions.merge_newest_snapshot(table, scratch.store(snapshot))
+
+
 def build_gold(spark: SparkSession, silver: str, gold: str) -> None:
     """Rebuild, check and publish all Gold tables."""
     preview(refresh_gold(spark, silver, gold))
@@ -150,6 +175,16 @@ def compact(spark: SparkSession, table: str, *, keep_versions: int = 2) -> None:
         print(folder)
 
 
+def small_files(spark: SparkSession, root: str, *, rows: int = 20) -> None:
+    """Print the folders below a path that most need compaction."""
+    folders = fragmented_folders(list_objects(spark, {".": root}))
+    preview(folders.filter("needs_compaction").orderBy("file_count", ascending=False), rows)
+
+
+def _now() -> str:
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")
+
+
 COMMANDS = (
     generate,
     ingest,
@@ -157,6 +192,9 @@ COMMANDS = (
     check,
     build_silver,
     follow_bronze,
+    upsert,
+    apply_deletes,
+    update_profiles,
     build_gold,
     increment,
     run_all,
@@ -166,6 +204,7 @@ COMMANDS = (
     query,
     show,
     compact,
+    small_files,
 )
 
 

@@ -28,7 +28,7 @@ def amount_outliers(spark: SparkSession, dataset: str) -> DataFrame:
 def distant_location(spark: SparkSession, dataset: str) -> DataFrame:
     """Each transaction's distance and time from the previous one, and whether that is too fast."""
     measured = history.along_timeline(load_silver(spark, dataset), history.previous_sighting())
-    return DEFAULT_RULES.judge_location(measured).select(
+    return DEFAULT_RULES.assess_location(measured).select(
         "transaction_id", "account_id", "seconds_since_last", "km_from_last", "is_distant_location"
     )
 

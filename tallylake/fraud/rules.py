@@ -40,17 +40,17 @@ class FraudRules:
         """Add the `FLAG_COLUMNS`, and any other timeline measures in the same shuffle."""
         needed = {**history.previous_sighting(), **history.prior_amounts()}
         measured = history.along_timeline(transactions, {**needed, **(also or {})}, like=like)
-        return self.judge(measured).drop(*needed)
+        return self.assess(measured).drop(*needed)
 
-    def judge(self, measured: DataFrame) -> DataFrame:
+    def assess(self, measured: DataFrame) -> DataFrame:
         """Add the `FLAG_COLUMNS` to rows that have a previous sighting and prior amounts."""
         return (
-            self.judge_location(measured)
+            self.assess_location(measured)
             .withColumn("is_amount_outlier", self.is_amount_outlier())
             .withColumn("is_suspicious", F.col("is_amount_outlier") | F.col("is_distant_location"))
         )
 
-    def judge_location(self, measured: DataFrame) -> DataFrame:
+    def assess_location(self, measured: DataFrame) -> DataFrame:
         """Add `seconds_since_last`, `km_from_last` and `is_distant_location`."""
         moved = measured.withColumns(
             {

@@ -30,7 +30,7 @@ def flag_after_summaries(
     """`FraudRules.flag` for the transactions among `rows`, continuing from the summary rows."""
     needed = {name: sum_before(term) for name, term in _terms(rows).items()} | previous_sighting()
     measured = with_running(rows, ["account_id"], order, {**needed, **(also or {})})
-    return rules.judge(measured).dropna(subset="transaction_id").drop("summary", *needed)
+    return rules.assess(measured).dropna(subset="transaction_id").drop("summary", *needed)
 
 
 def _terms(rows: DataFrame) -> dict[str, Column]:

@@ -7,9 +7,10 @@ from tallylake.cli import main
 from tallylake.monitoring.jobs import incidents
 from tallylake.plans import end_to_end, incremental
 from tallylake.session import object_store_options
+from tallylake.silver.store import create_silver
 from tallylake.sources.tables import read_table
 from tallylake.sources.topic import FolderTopic
-from tests.builders import DAY, add_file, delivery, message, record
+from tests.builders import DAY, add_file, column_by, delivery, frame, message, record, transaction
 
 
 def fail(*_, **__):
@@ -60,6 +61,8 @@ def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, ca
         "build-silver @bronze @silver",
         "build-gold @silver @gold",
         "watch-topic @topic @live --drain",
+        "update-profiles @silver @history --at 2999-01-01T00:00:00",
+        "small-files @topic",
         "clean-feed @bronze @feed @cleaning --drain",
         "watch-accounts @feed @live --drain",
         "compact @silver",
@@ -68,10 +71,19 @@ def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, ca
         assert run(line) == 0
     assert set(map(total, ("gold/daily_summary", "live/fraud_totals", "live/profiles"))) == {200}
     assert "Shop " in capsys.readouterr().out
+    assert total("history", "avg_amount") > 0
     add_file(tmp_path / "dirty", [delivery(record(None))], schemas.BRONZE)
     assert run("check @dirty @report") == 1
 
 
+def test_commands_correct_and_delete_stored_rows(spark, tmp_path):
+    silver = create_silver(frame(spark, map(transaction, "ab")), str(tmp_path / "silver")).path
+    bronze = add_file(tmp_path / "bronze", [delivery(record("a", amount=7))], schemas.BRONZE)
+    requests = add_file(tmp_path / "requests", [{"transaction_id": "b"}], schemas.DELETE_REQUEST)
+    assert main(["upsert", bronze, silver]) == main(["apply-deletes", requests, silver]) == 0
+    assert column_by(read_table(spark, silver), "amount") == {"a": 7}
+
+
 def test_object_store_options_follow_the_endpoint():
     secure = "spark.hadoop.fs.s3a.connection.ssl.enabled"
     assert object_store_options("http://store.example:9000")[secure] == "false"
