@@ -42,6 +42,14 @@ class Location:
         finally:
             stream.close()
 
+    def create(self, content: bytes) -> None:
+        """Create a file, which must not exist yet."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_json(self, content: Any) -> None:
         """Create a JSON file that appears whole or not at all; it must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

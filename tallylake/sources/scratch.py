@@ -4,11 +4,20 @@ Intermediate results are written there as Parquet. That cuts their lineage, outl
 executor, and lets later scans read only the columns they need.
 """
 
+import io
 import tempfile
 import uuid
+from pathlib import Path
+from weakref import WeakSet
+from zipfile import ZIP_DEFLATED, ZipFile
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.sources.files import Location
+
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unique path in the shared working space."""
@@ -26,6 +35,20 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package, whether or not it is installed there."""
+    if spark.sparkContext in _SUPPLIED:
+        return
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{work_folder(spark, package.name)}.zip"
+    Location(spark, path).create(content.getvalue())
+    spark.sparkContext.addPyFile(Location(spark, path).uri)
+    _SUPPLIED.add(spark.sparkContext)
+
+
 class Scratch:
     """A folder of intermediate results. As a context manager, it removes that folder on exit."""
 
