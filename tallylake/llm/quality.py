@@ -26,7 +26,6 @@ _BYTE_COUNTS = {
     "n_symbols": tx.byte_class(b"#*$%&|<>"),
     "n_exclamations": tx.byte_class(b"!"),
     "n_stops": tx.byte_class(b".?"),
-    "n_digits": tx.DIGIT,
     "n_upper": tx.byte_class(bytes(range(ord("A"), ord("Z") + 1))),
     "n_lower": tx.byte_class(bytes(range(ord("a"), ord("z") + 1))),
     "word_chars": tx.NOT_BLANK & ~tx.byte_class(bytes(range(0x80, 0xC0))),
@@ -57,7 +56,7 @@ class Rule:
 
 
 RULES = (
-    Rule("length", "n_words < 20 OR n_words > 100000", "n_words >= 50"),
+    Rule("length", "n_words < 20 OR n_words > 100000", "n_words >= 25"),
     Rule(
         "word_length",
         "word_chars NOT BETWEEN 3.5 * n_words AND 7.5 * n_words",
@@ -66,13 +65,17 @@ RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.01 * n_words"),
     Rule(
         "marks",
-        "n_symbols + n_exclamations + n_digits > 0.1 * word_chars",
-        "n_symbols + n_exclamations + n_digits < 0.03 * word_chars",
+        "n_symbols + n_exclamations > 0.1 * word_chars",
+        "n_symbols + n_exclamations < 0.03 * word_chars",
     ),
     Rule("letter_words", "n_letter_words < 0.8 * n_words", "n_letter_words > 0.95 * n_words"),
     Rule("capitals", "n_upper > n_lower", "n_upper < 0.1 * n_lower"),
-    Rule("sentences", "n_words > 60 * (n_stops + 1)", "n_words BETWEEN 4 * n_stops AND 40 * n_stops"),
-    Rule("variety", "n_distinct_words < 2 * sqrt(n_words)", "n_distinct_words > 5 * sqrt(n_words)"),
+    Rule("sentences", "n_words > 60 * (n_stops + 1)", "n_words < 40 * n_stops"),
+    Rule(
+        "variety",
+        "n_distinct_words < least(0.3 * n_words, 2 * sqrt(n_words))",
+        "n_distinct_words > least(0.6 * n_words, 5 * sqrt(n_words))",
+    ),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
 )
