@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.skew import Salts
@@ -13,6 +13,8 @@ _DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A key filter has at most this many 64-bit words: ample for ten million keys.
 _FILTER_WORDS = 2**21
+# The keys of up to this many rows are handed to the scan as a list.
+_MAX_LISTED_KEYS = 200
 
 
 def lookup_join(
@@ -30,9 +32,7 @@ def dimension_join(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Measure a dimension and broadcast it if it is small, else fall back on `lookup_join`."""
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= int(limit):
+    if _fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(rows, dimension, keys, how)
 
@@ -41,8 +41,37 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most `rows` whose key is not in `wanted`, and none whose key is, without a shuffle.
 
     Spark cannot broadcast the left side of an outer or anti join, so looking up a small batch in
-    a huge table would shuffle that table. This Bloom filter, whose size is fixed, thins it first.
+    a huge table would shuffle that table. A Bloom filter, whose size is fixed, thins it first. A
+    few keys go to the scan itself instead, which then skips the row groups that lack them.
     """
+    listed = _listed(wanted, key)
+    return _thinned(rows, wanted, key) if listed is None else rows.filter(listed)
+
+
+def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose key is in `wanted`, found by way of `possible_matches`. Null matches nothing."""
+    listed = _listed(wanted, key)
+    if listed is not None:
+        return rows.filter(listed)
+    keys = wanted.select(key).distinct()
+    if _fits_broadcast(wanted.select(key)):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return lookup_join(_thinned(rows, wanted, key), keys, [key], "left_semi")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= int(limit)
+
+
+def _listed(wanted: DataFrame, key: str) -> Column | None:
+    """A condition that lists the wanted keys, or None if there are too many."""
+    keys = [value for (value,) in wanted.select(key).take(_MAX_LISTED_KEYS + 1)]
+    return F.col(key).isin(*{*keys} - {None}) if len(keys) <= _MAX_LISTED_KEYS else None
+
+
+def _thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     hashed = F.xxhash64(key)
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(hashed, F.lit(probe)))

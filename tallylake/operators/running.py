@@ -12,7 +12,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import shifted
 from tallylake.operators.skew import Segments
 
 
@@ -119,15 +118,14 @@ def with_running(
     segments = Segments.plan(rows if like is None else like, keys, order)
     if not segments.cuts:
         return _by_key(rows, keys, order, steps)
-    hot = rows.filter(segments.is_hot)
+    # Each segmented step is a shuffle, so with several the ordinary keys go their own way.
+    apart = len(steps) > 1 and bool(keys)
+    split = rows.filter(segments.is_hot) if apart else rows
     for measures in steps:
-        if _has_trailing(measures):
-            hot = _by_markers(hot, keys, order, measures)
-        else:
-            hot = _by_segment(hot, segments, measures)
-    if not keys:
-        return hot
-    return _by_key(rows.filter(~segments.is_hot), keys, order, steps).unionByName(hot)
+        split = (_by_markers if _has_trailing(measures) else _by_segment)(split, segments, measures)
+    if not apart:
+        return split
+    return _by_key(rows.filter(~segments.is_hot), keys, order, steps).unionByName(split)
 
 
 def _by_key(
@@ -142,75 +140,98 @@ def _by_key(
     def calculate(measure: Running | TrailingSum) -> Column:
         if isinstance(measure, Running):
             return measure.over(measure.value, per_key.orderBy(*order))
-        # Two growing frames take linear time; a sliding one is added up again for every row.
-        by_time = per_key.orderBy("_micros")
-        until_now, expired = (
-            _sum_over(measure.value, by_time.rangeBetween(Window.unboundedPreceding, end))
-            for end in (0, -measure.span)
-        )
-        return until_now - expired
+        return _trailing(measure.value, measure.value, measure.span, per_key.orderBy("_micros"))
 
     for measures in steps:
         rows = rows.withColumns({name: calculate(measure) for name, measure in measures.items()})
     return rows.drop("_micros")
 
 
-def _by_segment(rows: DataFrame, segments: Segments, measures: Mapping[str, Running]) -> DataFrame:
-    """One window per segment, completed from the summaries of the key's other segments."""
-    # Joining on a struct lets null keys match each other.
-    placed = segments.assign(rows).withColumn("_group", F.struct(F.lit(0), *segments.keys))
-    summaries = placed.groupBy("_group", "_segment").agg(
-        *(measure.summarise(measure.value).alias(name) for name, measure in measures.items())
+def _by_segment(
+    rows: DataFrame,
+    segments: Segments,
+    measures: Mapping[str, Running],
+    local: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One window per segment, completed from the summaries of the key's other segments.
+
+    An ordinary key is one segment. `local` replaces the calculation within it for some measures.
+    """
+
+    def placed(part: DataFrame) -> DataFrame:
+        # Joining on a struct lets null keys match each other.
+        return segments.assign(part).withColumn("_group", F.struct(F.lit(0), *segments.keys))
+
+    summaries = (
+        placed(rows.filter(segments.is_hot))
+        .groupBy("_group", "_segment")
+        .agg(*(measure.summarise(measure.value).alias(name) for name, measure in measures.items()))
     )
     across = Window.partitionBy("_group").orderBy("_segment")
     carried = [measure.over(F.col(name), across).alias(name) for name, measure in measures.items()]
     carries = summaries.select("_group", "_segment", F.struct(*carried).alias("_carried"))
     within = Window.partitionBy(*segments.keys, "_segment").orderBy(*segments.order)
-    local = {name: measure.over(measure.value, within) for name, measure in measures.items()}
+    usual = {name: measure.over(measure.value, within) for name, measure in measures.items()}
     combined = {
-        name: measure.combine(F.col("_carried")[name], F.col(name))
+        name: F.when(F.isnull("_carried"), F.col(name)).otherwise(
+            measure.combine(F.col("_carried")[name], F.col(name))
+        )
         for name, measure in measures.items()
     }
-    # There is one carry per segment, and `Segments.plan` bounds the number of segments.
+    # There is one carry per segment of a hot key, and `Segments.plan` bounds their number.
     return (
-        placed.withColumns(local)
+        placed(rows)
+        .withColumns({**usual, **(local or {})})
         .join(F.broadcast(carries), ["_group", "_segment"], "left")
         .withColumns(combined)
         .drop("_group", "_segment", "_position", "_carried")
     )
 
 
-def _by_markers(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
-) -> DataFrame:
+def _by_markers(rows: DataFrame, segments: Segments, measures: Measures) -> DataFrame:
     """Segments for a step with trailing sums, which become running sums over marker rows.
 
-    Each row is preceded by a marker that adds its value, and followed one span later by a marker
-    that takes it away. Markers sort before the real rows of their instant.
+    Each row of a hot key is preceded by a marker that adds its value, and followed one span later
+    by a marker that takes it away. Markers sort before the real rows of their instant.
     """
-    time, *tiebreak = order
+    keys, (time, *tiebreak) = segments.keys, segments.order
     spans = sorted({m.span for m in measures.values() if isinstance(m, TrailingSum)})
-    delay, is_row = F.col("_delay"), F.col("_delay").isNull()
+    delays, kind = [0, *spans, 0], F.col("_kind")
+    kinds = list(range(len(delays)))
+    is_row, is_hot = kind == kinds[-1], segments.is_hot
 
     def on_markers(measure: Running | TrailingSum) -> Running:
-        if isinstance(measure, TrailingSum):
-            change = F.when(delay == 0, measure.value).when(delay == measure.span, -measure.value)
-            return sum_before(change)
-        return replace(measure, value=F.when(is_row, measure.value))
+        if isinstance(measure, Running):
+            return replace(measure, value=F.when(is_row, measure.value))
+        expires = kind == 1 + spans.index(measure.span)
+        return sum_before(F.when((kind == 0) | ~is_hot, measure.value).when(expires, -measure.value))
 
     rewritten = {name: on_markers(measure) for name, measure in measures.items()}
     payload = [name for name in rows.columns if name not in (*keys, *tiebreak)]
-    marked = rows.withColumn("_delay", F.explode(F.lit([None, 0, *spans]))).select(
+    copies = F.explode(F.when(is_hot, F.lit(kinds)).otherwise(F.lit(kinds[-1:])))
+    marked = rows.withColumn("_kind", copies).select(
         *keys,
-        shifted(time, F.coalesce(delay, F.lit(0))).alias("_at"),
-        is_row.alias("_is_row"),
+        (F.unix_micros(time) + F.lit(delays)[kind]).alias("_at"),
+        "_kind",
         *tiebreak,
         *(F.when(is_row, F.col(name)).alias(name) for name in payload),
         *(measure.value.alias(name) for name, measure in rewritten.items()),
     )
-    segments = Segments.plan(marked, keys, ["_at", "_is_row", *tiebreak])
+    by_time = Window.partitionBy(*keys, "_segment").orderBy("_at")
+    local = {
+        name: _trailing(F.col(name), F.when(~is_hot, F.col(name)), measure.span, by_time)
+        for name, measure in measures.items()
+        if isinstance(measure, TrailingSum)
+    }
     inputs = {name: replace(measure, value=F.col(name)) for name, measure in rewritten.items()}
-    return _by_segment(marked, segments, inputs).filter("_is_row").drop("_at", "_is_row")
+    measured = _by_segment(marked, segments.delayed(delays, "_at", "_kind"), inputs, local)
+    return measured.filter(is_row).drop("_at", "_kind")
+
+
+def _trailing(added: Column, expiring: Column, span: int, by_time: WindowSpec) -> Column:
+    """Two growing frames take linear time; a sliding one is added up again for every row."""
+    until_now, expired = (by_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -span))
+    return _sum_over(added, until_now) - _sum_over(expiring, expired)
 
 
 def _has_trailing(measures: Measures) -> bool:

@@ -4,8 +4,10 @@ A fixed-size sample tells which keys are hot. It steers only where rows are proc
 row is processed, and results are the same whichever keys it picks.
 """
 
+import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,17 +29,24 @@ def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
 
 
-def _sample(rows: DataFrame, min_share: int | None = None) -> DataFrame | None:
-    """About `_SAMPLES_PER_SHARE` rows per share, or None if all rows fit in one share."""
+@contextmanager
+def _sample(rows: DataFrame, min_share: int | None = None) -> Iterator[DataFrame | None]:
+    """About `_SAMPLES_PER_SHARE` rows per share, or None if all rows fit in one share.
+
+    One scan draws at the rate for the smallest share. That tells the table's size, and is thinned.
+    """
     spark = rows.sparkSession
-    min_share = min_share or min_split_rows(spark)
-    total = rows.count()
-    if total <= min_share:
-        return None
+    rate = min(1.0, _SAMPLES_PER_SHARE / (min_share or min_split_rows(spark)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(_MAX_SHARES, _SHARES_PER_TASK * tasks)
-    share_rows = max(min_share, total / shares)
-    return rows.sample(fraction=min(1.0, _SAMPLES_PER_SHARE / share_rows), seed=0)
+    wanted = _SAMPLES_PER_SHARE * min(_MAX_SHARES, _SHARES_PER_TASK * tasks)
+    drawn = rows.sample(fraction=rate, seed=0).persist() if rate < 1 else rows
+    try:
+        count = drawn.count()
+        is_small = count < _SAMPLES_PER_SHARE
+        yield None if is_small else drawn.sample(fraction=min(1.0, wanted / count), seed=1)
+    finally:
+        if drawn is not rows:
+            drawn.unpersist()
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -68,19 +77,33 @@ class Segments:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Segments":
         """Choose cuts from a sample of `rows`. Without keys, the whole table is one hot key."""
-        sample = _sample(rows.select(*keys, *order), min_share=None if keys else 1)
-        if sample is None:
-            return cls(keys, order, (), ())
-        in_key = Window.partitionBy("position._key").orderBy("position")
-        cuts = sorted(
-            sample.select(_position(sample, keys, order).alias("position"))
-            .withColumn("rank", F.row_number().over(in_key))
-            .filter(F.col("rank") % _SAMPLES_PER_SHARE == 0)
-            .select("position._key", "rank", F.to_json("position"))
-            .collect()
-        )
+        with _sample(rows.select(*keys, *order), min_share=None if keys else 1) as sample:
+            if sample is None:
+                return cls(keys, order, (), ())
+            in_key = Window.partitionBy("position._key").orderBy("position")
+            cuts = sorted(
+                sample.select(_position(sample, keys, order).alias("position"))
+                .withColumn("rank", F.row_number().over(in_key))
+                .filter(F.col("rank") % _SAMPLES_PER_SHARE == 0)
+                .select("position._key", "rank", F.to_json("position"))
+                .collect()
+            )
         return cls(keys, order, sorted({key for key, *_ in cuts}), [cut for *_, cut in cuts])
 
+    def delayed(self, delays: Sequence[int], time: str, kind: str) -> "Segments":
+        """Cuts for one copy of the rows per delay, sorted by delayed `time` and then by `kind`.
+
+        The first order column is a timestamp, and `kind` numbers the delays.
+        """
+        cuts = [
+            (cut["_key"], cut[self.order[0]] + delay, number, place, cut)
+            for place, cut in enumerate(map(json.loads, self.cuts))
+            for number, delay in enumerate(delays)
+            if self.order[0] in cut
+        ]
+        texts = [json.dumps({**cut, time: at, kind: n}) for _, at, n, _, cut in sorted(cuts)]
+        return Segments(self.keys, [time, kind, *self.order[1:]], self.hot_hashes, texts)
+
     @property
     def is_hot(self) -> Column:
         """Whether a row belongs to a key that has cuts."""
@@ -116,11 +139,11 @@ class Salts:
     def plan(cls, rows: DataFrame, keys: Sequence[str]) -> "Salts":
         """Give each hot key of `rows` at least as many salts as it has shares."""
         tiers = defaultdict(list)
-        sample = _sample(rows.select(*keys))
-        if sample is not None:
-            counts = sample.groupBy(_key_hash(keys)).count()
-            for key, count in counts.filter(F.col("count") >= _SAMPLES_PER_SHARE).collect():
-                tiers[1 << (count // _SAMPLES_PER_SHARE).bit_length()].append(key)
+        with _sample(rows.select(*keys)) as sample:
+            if sample is not None:
+                counts = sample.groupBy(_key_hash(keys)).count()
+                for key, count in counts.filter(F.col("count") >= _SAMPLES_PER_SHARE).collect():
+                    tiers[1 << (count // _SAMPLES_PER_SHARE).bit_length()].append(key)
         return cls(keys, dict(tiers))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:

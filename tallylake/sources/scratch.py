@@ -53,21 +53,21 @@ class Scratch:
     """A folder of intermediate results. As a context manager, it removes that folder on exit."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = work_folder(spark, "scratch")
+        self.spark = spark
+        self.folder = work_folder(spark, "scratch")
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, and return them as read from storage."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_: object) -> None:
-        context = self._spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(self._folder)
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self.folder)
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
