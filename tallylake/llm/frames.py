@@ -25,9 +25,9 @@ _STEP_OPTIONS = {
 class Steps(Scratch):
     """Stores the steps of a job, and frees the shuffle files of each as soon as it is stored."""
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         with overriding(rows.sparkSession, _STEP_OPTIONS):
-            return super().store(rows)
+            return super().store(rows, *partition_by)
 
 
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:

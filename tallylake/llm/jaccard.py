@@ -50,7 +50,7 @@ class JaccardJoin:
     shingle_words: int = 5
     percent: int = 80
     orders: int = 3
-    block_sets: int = 256
+    block_sets: int = 96
     block_shingles: int = 2**19
 
     def __post_init__(self) -> None:
