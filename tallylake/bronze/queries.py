@@ -11,11 +11,9 @@ from tallylake.functions.geo import unpack_location
 from tallylake.functions.times import instant
 from tallylake.monitoring.topic import saved_positions
 from tallylake.operators.rows import stacked
-from tallylake.operators.rows import across_cores
 from tallylake.schemas import BRONZE, RECORD
 from tallylake.sources.dataset import load, load_bronze, load_messages, load_silver, table_path
 from tallylake.sources.scratch import work_folder
-from tallylake.sources.synthetic import lookalike_traffic
 from tallylake.sources.tables import Table, read_table
 from tallylake.sources.topic import FolderTopic, Start, position_of
 from tallylake.streaming.replay import arrival_slices
@@ -105,7 +103,7 @@ def bronze_schema_evolution(spark: SparkSession, dataset: str) -> DataFrame:
 def bronze_partition_by_category(spark: SparkSession, dataset: str) -> DataFrame:
     """Rewrite Bronze by category and ingestion month, and describe each group as stored."""
     table = storage.rewrite_layout(load_bronze(spark, dataset), work_folder(spark, "by-category"))
-    rows = table.read().withColumn("file", F.input_file_name())
+    rows = storage.read_layout(table).withColumn("file", F.input_file_name())
     return rows.groupBy(*storage.BY_CATEGORY_AND_MONTH).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("transaction_id").alias("id_count"),
@@ -138,7 +136,7 @@ def bronze_large_amount_scan(
 def topic_publish_keyed(spark: SparkSession, dataset: str) -> DataFrame:
     """Publish Silver as messages keyed by account, then read and decode them."""
     topic = FolderTopic(work_folder(spark, "topic"))
-    topic.publish(encode_messages(across_cores(load_silver(spark, dataset))))
+    topic.publish(encode_messages(load_silver(spark, dataset)))
     decoded = parse_messages(topic.read(spark)).select(
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("message_value"),
@@ -148,11 +146,6 @@ def topic_publish_keyed(spark: SparkSession, dataset: str) -> DataFrame:
     return unpack_location(decoded)
 
 
-def synthetic_traffic(spark: SparkSession, dataset: str) -> DataFrame:
-    """Made-up, labelled transactions with Silver's timing and skew, to load-test the topic with."""
-    return lookalike_traffic(across_cores(load_silver(spark, dataset)))
-
-
 def _topic(dataset: str) -> FolderTopic:
     return FolderTopic(table_path(dataset, "topic_messages"))
 

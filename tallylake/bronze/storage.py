@@ -13,15 +13,16 @@ from tallylake.sources.tables import Table
 BY_CATEGORY_AND_MONTH = ("category", "ingestion_year", "ingestion_month")
 
 
-def large_deliveries(bronze: DataFrame, threshold: float, first: date, last: date) -> DataFrame:
-    """Deliveries with a finite amount above `threshold`, ingested from `first` to `last`.
+def ingestion_date() -> Column:
+    """A Bronze row's date, from the partition columns: a filter on it opens no other folders."""
+    return F.try_make_timestamp_ntz(*INGESTION_DATE, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
-    The date test reads only partition columns, so other days' folders are never opened.
-    """
-    midnight = F.try_make_timestamp_ntz(*INGESTION_DATE, F.lit(0), F.lit(0), F.lit(0))
+
+def large_deliveries(bronze: DataFrame, threshold: float, first: date, last: date) -> DataFrame:
+    """Deliveries with a finite amount above `threshold`, ingested from `first` to `last`."""
     amount = F.col("amount")
     return (
-        bronze.withColumn("ingestion_date", midnight.cast("date"))
+        bronze.withColumn("ingestion_date", ingestion_date())
         .filter(F.col("ingestion_date").between(first, last))
         .filter((amount > threshold) & (amount < float("inf")))
     )
@@ -30,20 +31,30 @@ def large_deliveries(bronze: DataFrame, threshold: float, first: date, last: dat
 def rewrite_layout(
     bronze: DataFrame, path: str, partition_by: Sequence[str] = BY_CATEGORY_AND_MONTH
 ) -> Table:
-    """Copy Bronze into a compact table with other partitions, publishing it only if complete.
+    """Copy Bronze into a compact table with other partitions, and check that it is complete.
 
     A text column `c` stays in the files and is partitioned through `c_folder`, since a folder's
-    name cannot tell null from empty text, nor hold every value.
+    name cannot tell null from empty text, nor hold every value. Read it with `read_layout`.
     """
     types = dict(bronze.dtypes)
     labels = {f"{c}_folder": folder_label(F.col(c)) for c in partition_by if types[c] == "string"}
     layout = [f"{c}_folder" if types[c] == "string" else c for c in partition_by]
-    table = Table(bronze.sparkSession, path, layout)
-    staged = table.stage(bronze.withColumns(labels))
-    expected, written = bronze.count(), table.read(version=staged).count()
+    table = Table(bronze.sparkSession, path, layout).replace(bronze.withColumns(labels))
+    expected, written = bronze.count(), table.read().count()
     if written != expected:
         raise CheckFailed(f"the rewrite holds {written} rows, but Bronze holds {expected}")
-    return table.publish(staged)
+    return table
+
+
+def read_layout(table: Table, **values: object) -> DataFrame:
+    """Bronze's columns from a rewritten table, opening only the folders with the given `values`."""
+    rows = table.read()
+    labels = [name for name in table.partition_by if name.endswith("_folder")]
+    for name, value in values.items():
+        rows = rows.filter(F.col(name).eqNullSafe(value))
+        if f"{name}_folder" in labels:
+            rows = rows.filter(F.col(f"{name}_folder") == folder_label(F.lit(value).cast("string")))
+    return rows.drop(*labels)
 
 
 def folder_label(text: Column) -> Column:

@@ -13,15 +13,21 @@ from tallylake.bronze import ingest as ingestion
 from tallylake.bronze.messages import encode_messages
 from tallylake.catalog import all_queries
 from tallylake.errors import CheckFailed
-from tallylake.gold.refresh import refresh_gold
+from tallylake.gold.refresh import Gold, refresh_changes, refresh_gold
 from tallylake.monitoring.storage import fragmented_folders, list_objects
 from tallylake.plans.end_to_end import Lakehouse
-from tallylake.plans.incremental import run_increment
+from tallylake.plans.erasure import Erasure
+from tallylake.plans.incremental import Gate, HourlyRun
 from tallylake.profiles import versions
 from tallylake.profiles.accounts import profile_snapshot
 from tallylake.quality.expectations import gate_bronze
-from tallylake.session import LARGE_STATE_OPTIONS, build_session, object_store_options
-from tallylake.silver import store
+from tallylake.session import (
+    DELTA_OPTIONS,
+    LARGE_STATE_OPTIONS,
+    build_session,
+    object_store_options,
+)
+from tallylake.silver.store import Silver
 from tallylake.silver.transform import rebuild_silver
 from tallylake.sources.inline import no_rows, preview
 from tallylake.sources.scratch import Scratch
@@ -29,11 +35,14 @@ from tallylake.sources.synthetic import steady_traffic
 from tallylake.sources.tables import Table, follow_table, read_table
 from tallylake.sources.topic import open_topic
 from tallylake.streaming import accounts, dedupe, topic_watch, windows
+from tallylake.streaming.reordering import RevisedAlerts
 from tallylake.streaming.runner import Run, await_all
 from tallylake.streaming.silver import start_incremental_silver
 
 logger = logging.getLogger("tallylake")
 
+PARQUET = "parquet"
+
 
 def generate(spark: SparkSession, topic: str, *, count: int = 600, seed: int = 0) -> None:
     """Publish made-up transactions to the topic."""
@@ -47,7 +56,7 @@ def ingest(
     checkpoint: str,
     *,
     from_earliest: bool = False,
-    file_format: str = "parquet",
+    file_format: str = PARQUET,
     drain: bool = False,
 ) -> None:
     """Stream the topic into Bronze."""
@@ -69,27 +78,75 @@ def check(spark: SparkSession, bronze: str, report: str, *, allowed_share: float
         raise CheckFailed(f"Bronze does not meet its expectations; see {report}")
 
 
-def build_silver(spark: SparkSession, bronze: str, silver: str, *, merchants: str = "") -> None:
+def build_silver(
+    spark: SparkSession, bronze: str, silver: str, *, merchants: str = "", file_format: str = PARQUET
+) -> None:
     """Rebuild Silver from the whole of Bronze."""
-    logger.info(rebuild_silver(spark, bronze, merchants, silver))
+    logger.info(rebuild_silver(bronze, Silver(spark, silver, merchants, file_format)))
 
 
 def follow_bronze(
-    spark: SparkSession, bronze: str, silver: str, checkpoint: str, *, drain: bool = False
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    checkpoint: str,
+    *,
+    merchants: str = "",
+    file_format: str = PARQUET,
+    max_files: int = 0,
+    drain: bool = False,
 ) -> None:
-    """Merge Bronze into Silver as a stream, keeping history features up to date."""
-    start_incremental_silver(spark, bronze, silver, Run(checkpoint, drain)).awaitTermination()
+    """Merge Bronze into Silver as a stream, at most --max-files files per batch if that is given."""
+    table = Silver(spark, silver, merchants, file_format)
+    start_incremental_silver(bronze, table, Run(checkpoint, drain), max_files).awaitTermination()
 
 
-def upsert(spark: SparkSession, bronze: str, silver: str) -> None:
+def upsert(
+    spark: SparkSession, bronze: str, silver: str, *, merchants: str = "", file_format: str = PARQUET
+) -> None:
     """Let the latest valid delivery of each transaction replace or join the stored rows."""
-    store.upsert(store.open_silver(spark, silver), read_table(spark, bronze, schemas.BRONZE))
+    Silver(spark, silver, merchants, file_format).upsert(read_table(spark, bronze, schemas.BRONZE))
+
+
+def apply_changes(
+    spark: SparkSession, feed: str, silver: str, *, merchants: str = "", file_format: str = PARQUET
+) -> None:
+    """Apply a table of upserts and deletes to Silver, revising the features that they affect."""
+    changes = read_table(spark, feed, schemas.SILVER_CHANGE)
+    Silver(spark, silver, merchants, file_format).apply_changes(changes)
 
 
-def apply_deletes(spark: SparkSession, requests: str, silver: str) -> None:
-    """Publish Silver without the requested accounts and transactions."""
+def apply_deletes(
+    spark: SparkSession, requests: str, silver: str, *, file_format: str = PARQUET
+) -> None:
+    """Remove the requested accounts and transactions from Silver."""
     wanted = read_table(spark, requests, schemas.DELETE_REQUEST)
-    logger.info("%d rows deleted", store.delete_requested(store.open_silver(spark, silver), wanted))
+    deleted = Silver(spark, silver, file_format=file_format).delete_requested(wanted)
+    logger.info("%d rows deleted", deleted)
+
+
+def erase(
+    spark: SparkSession,
+    requests: str,
+    root: str,
+    *,
+    bronze: str = "",
+    changes: str = "",
+    snapshots: str = "",
+    history: str = "",
+    file_format: str = PARQUET,
+) -> None:
+    """Erase the requested accounts and ids from a root's Silver and Gold, and from the given tables."""
+    tables = {
+        "bronze_transactions": Table(spark, bronze, ingestion.INGESTION_DATE, file_format),
+        "silver_changes": Table(spark, changes, file_format=file_format),
+        "profile_snapshots": Table(spark, snapshots, file_format=file_format),
+        "profile_history": versions.open_history(spark, history),
+    }
+    given = {name: table for name, table in tables.items() if table.path}
+    silver = Silver(spark, f"{root}/silver", file_format=file_format)
+    erasure = Erasure(silver, Gold(spark, f"{root}/gold", file_format), given, root)
+    erasure.run(read_table(spark, requests, schemas.DELETE_REQUEST))
 
 
 def update_profiles(spark: SparkSession, silver: str, history: str, *, at: str = "") -> None:
@@ -102,19 +159,46 @@ def update_profiles(spark: SparkSession, silver: str, history: str, *, at: str =
         versions.merge_newest_snapshot(table, scratch.store(snapshot))
 
 
-def build_gold(spark: SparkSession, silver: str, gold: str) -> None:
+def build_gold(spark: SparkSession, silver: str, gold: str, *, file_format: str = PARQUET) -> None:
     """Rebuild, check and publish all Gold tables."""
-    preview(refresh_gold(spark, silver, gold))
+    preview(refresh_gold(spark, silver, gold, file_format=file_format))
 
 
-def increment(spark: SparkSession, bronze: str, silver: str, gold: str, checkpoint: str) -> None:
-    """Take only new Bronze rows into Silver and daily Gold; made to be called every hour."""
-    logger.info(run_increment(spark, bronze, silver, gold, checkpoint))
+def update_gold(spark: SparkSession, silver: str, gold: str, *, file_format: str = PARQUET) -> None:
+    """Bring all Gold tables up to date from the Silver dates and accounts that changed."""
+    refresh_changes(spark, silver, gold, file_format)
 
 
-def run_all(spark: SparkSession, topic: str, root: str, *, merchants: str = "") -> None:
-    """Take the topic through Bronze, Silver, Gold and the final check."""
-    Lakehouse(spark, open_topic(topic), root, merchants).run()
+def increment(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    gold: str,
+    state: str,
+    *,
+    merchants: str = "",
+    file_format: str = PARQUET,
+    allowed_share: float = 0.05,
+    no_gate: bool = False,
+    until: str = "",
+) -> None:
+    """Take the new Bronze loads that pass the gate into Silver and Gold; made to run every hour."""
+    layers = Silver(spark, silver, merchants, file_format), Gold(spark, gold, file_format)
+    HourlyRun(bronze, *layers, state, None if no_gate else Gate(allowed_share)).run(until)
+
+
+def run_all(
+    spark: SparkSession, topic: str, root: str, *, merchants: str = "", file_format: str = PARQUET
+) -> None:
+    """Take the topic's new messages through Bronze, Silver and Gold, checking each layer."""
+    Lakehouse(spark, open_topic(topic), root, merchants, file_format=file_format).run()
+
+
+def watch_rules(spark: SparkSession, topic: str, root: str, *, drain: bool = False) -> None:
+    """Keep rule alerts from the topic, revising them when messages come out of order."""
+    run = Run(f"{root}/checkpoints/revised_alerts", drain)
+    messages = open_topic(topic).stream(spark, "earliest", run.checkpoint)
+    RevisedAlerts(spark, f"{root}/revised").start(messages, run).awaitTermination()
 
 
 def watch_topic(spark: SparkSession, topic: str, root: str, *, drain: bool = False) -> None:
@@ -137,16 +221,19 @@ def clean_feed(
     dedupe.start_clean_feed(deliveries, Run(checkpoint, drain), feed).awaitTermination()
 
 
-def watch_accounts(spark: SparkSession, feed: str, root: str, *, drain: bool = False) -> None:
+def watch_accounts(
+    spark: SparkSession, feed: str, root: str, *, max_files: int = 0, drain: bool = False
+) -> None:
     """Keep rule alerts, velocity, volumes and profiles from a feed of transactions."""
-    stream = follow_table(spark, feed, schemas.SILVER)
+    stream = follow_table(spark, feed, schemas.SILVER, max_files)
+    profiles = accounts.open_live_profiles(spark, f"{root}/profiles")
 
     def run(name: str) -> Run:
         return Run(f"{root}/checkpoints/{name}", drain)
 
     await_all(
         accounts.RuleAlerts(spark, root).start(stream, run("rules")),
-        accounts.start_live_profiles(stream, run("profiles"), Table(spark, f"{root}/profiles")),
+        accounts.start_live_profiles(stream, run("profiles"), profiles),
         windows.VelocityWatch(spark, root).start(stream, run("velocity")),
         windows.start_window_volumes(stream, run("volumes"), Table(spark, f"{root}/volumes")),
     )
@@ -169,12 +256,6 @@ def show(spark: SparkSession, table: str, *, rows: int = 20) -> None:
     preview(read_table(spark, table), rows)
 
 
-def compact(spark: SparkSession, table: str, *, keep_versions: int = 2) -> None:
-    """Merge a published table's appended folders, and print the folders that may be expired."""
-    for folder in Table(spark, table).compact().unused_folders(keep_versions):
-        print(folder)
-
-
 def small_files(spark: SparkSession, root: str, *, rows: int = 20) -> None:
     """Print the folders below a path that most need compaction."""
     folders = fragmented_folders(list_objects(spark, {".": root}))
@@ -193,17 +274,20 @@ COMMANDS = (
     build_silver,
     follow_bronze,
     upsert,
+    apply_changes,
     apply_deletes,
+    erase,
     update_profiles,
     build_gold,
+    update_gold,
     increment,
     run_all,
+    watch_rules,
     watch_topic,
     clean_feed,
     watch_accounts,
     query,
     show,
-    compact,
     small_files,
 )
 
@@ -237,6 +321,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = dict(LARGE_STATE_OPTIONS) if arguments.pop("large_state") else {}
     if endpoint := arguments.pop("s3_endpoint"):
         options.update(object_store_options(endpoint))
+    if arguments.get("file_format") == "delta":
+        options.update(DELTA_OPTIONS)
     command = arguments.pop("command")
     name = f"tallylake {command.__name__}"
     try:

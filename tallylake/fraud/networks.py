@@ -52,8 +52,8 @@ def rings(transactions: DataFrame) -> DataFrame:
 def exposure(transactions: DataFrame) -> DataFrame:
     """Each account's fewest shared-device `hops` to labelled fraud, and the `nearest_source`.
 
-    A breadth-first search from all sources at once. Links are mutual, so a new level can run
-    into only the two levels before it.
+    A breadth-first search from all sources at once. A device's links are dropped once it has been
+    passed, so each hop joins fewer of them and can run into only the level before it.
     """
     usage = stored(_usage(transactions))
     accounts = usage.groupBy("account_id").agg(F.sum("fraud_count").alias("fraud_count"))
@@ -67,8 +67,10 @@ def exposure(transactions: DataFrame) -> DataFrame:
         by_account, by_device = (Salts.plan(pairs, [key]) for key in ("account_id", "device_id"))
         while True:
             exposed = by_account.join(pairs, levels[-1], "inner").groupBy("device_id").agg(nearest)
-            reached = by_device.join(pairs, exposed, "inner").groupBy("account_id").agg(nearest)
-            unseen = reached.join(stacked(*levels[-2:]), "account_id", "left_anti")
+            marked = scratch.store(by_device.join(pairs, exposed))
+            pairs = marked.filter(F.isnull("nearest_source")).drop("nearest_source")
+            reached = marked.dropna(subset="nearest_source").groupBy("account_id").agg(nearest)
+            unseen = reached.join(levels[-1], "account_id", "left_anti")
             level = stored(unseen.withColumn("hops", F.lit(len(levels))))
             if level.isEmpty():
                 break

@@ -8,6 +8,7 @@ first inside the transaction's own block, then, if need be, through earlier bloc
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,18 +20,21 @@ from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
 from tallylake.functions.geo import AXES, EARTH_RADIUS_KM, on_globe, unit_vector
 from tallylake.functions.numbers import floor_div
 from tallylake.functions.times import SECOND, seconds_between
+from tallylake.operators.joins import lookup_join
 from tallylake.operators.ranking import last_per_key, top_per_group
 from tallylake.operators.rows import stacked
 from tallylake.operators.running import count_before, next_row, previous_row
 from tallylake.operators.skew import min_split_rows
 from tallylake.silver.history import along_timeline
-from tallylake.sources.scratch import stored
+from tallylake.sources.scratch import Scratch, stored
 
 # Send this module's functions along with their tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A walk that takes more steps than this per level of its tree has met loose bounds.
 _STEPS_PER_LEVEL = 4
+# This many cells of space lie side by side within the allowed distance.
+_CELLS_PER_LIMIT = 32
 
 _BLOCK = ["account_id", "block"]
 _SEARCH = [*_BLOCK, "target"]
@@ -49,20 +53,67 @@ def travel_conflicts(transactions: DataFrame, rules: FraudRules = DEFAULT_RULES)
     found = [stored(_search(points.withColumns(own_block), batches, rules))]
 
     pending = points.filter(F.col("block") > 0).withColumn("searched", F.col("block"))
+    if not pending.isEmpty():
+        with Scratch(transactions.sparkSession) as scratch:
+            found += _in_earlier_blocks(points, pending, found[0], rules, scratch)
+    return stacked(*found).drop("other_position")
+
+
+def _in_earlier_blocks(
+    points: DataFrame, pending: DataFrame, solved: DataFrame, rules: FraudRules, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The conflicts of `pending` rows, in rounds that each reach four times as far back."""
+    pending = scratch.store(pending.join(solved, "transaction_id", "left_anti"))
+    pending = scratch.store(_facing_a_far_cell(pending, points, rules))
+    points = scratch.store(_facing_a_far_cell(points, pending, rules))
     blocks, reach = _outline(points, _BLOCK), 1
     while not pending.isEmpty():
-        pending = stored(pending.join(found[-1], "transaction_id", "left_anti"))
-        visits = stored(_blocks_to_visit(pending, blocks, reach, rules))
+        visits = scratch.store(_blocks_to_visit(pending, blocks, reach, rules))
         asking = pending.drop("searched").join(visits, _BLOCK).withColumn("asks", F.lit(True))
         answering = points.withColumnRenamed("block", "target").join(
             visits, ["account_id", "target"]
         )
         rows = asking.unionByName(answering.withColumn("asks", F.lit(False)))
         hits = _search(rows.withColumn("answers", ~F.col("asks")), visits.count() + 1, rules)
-        found.append(stored(last_per_key(hits, ["transaction_id"], ["other_position"])))
+        solved = stored(last_per_key(hits, ["transaction_id"], ["other_position"]))
+        yield solved
         progress = visits.groupBy(*_BLOCK).agg(F.min("target").alias("searched"))
-        pending, reach = pending.drop("searched").join(progress, _BLOCK), reach * 4
-    return stacked(*found).drop("other_position")
+        pending = pending.drop("searched").join(solved, "transaction_id", "left_anti")
+        pending, reach = scratch.store(pending.join(progress, _BLOCK)), reach * 4
+
+
+def _facing_a_far_cell(rows: DataFrame, others: DataFrame, rules: FraudRules) -> DataFrame:
+    """The `rows` whose cell in time and space may be too far from, and too soon for, one of `others`.
+
+    An account that stays within the allowed distance thus drops out, however many rows it has.
+    """
+    span, side = rules.within_seconds * SECOND, _chord(rules.max_km) / _CELLS_PER_LIMIT
+    place = {
+        "slot": floor_div(F.col("micros"), span),
+        "cell": F.xxhash64(*(F.floor(F.try_divide(axis, F.lit(side))) for axis in AXES)),
+    }
+    keys, placed = ["account_id", *place], rows.withColumns(place)
+    targets = _outline(others.withColumns(place), keys).select(
+        F.col("account_id").alias("target_account"),
+        F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("target_slot"),
+        F.col("low").alias("target_low"),
+        F.col("high").alias("target_high"),
+    )
+    is_near_in_time = F.expr("account_id = target_account AND slot = target_slot")
+    cells = _outline(placed, keys).join(targets, is_near_in_time & _may_be_far(rules), "left_semi")
+    return lookup_join(placed, cells.select(*keys), keys, "left_semi").drop(*place)
+
+
+def _may_be_far(rules: FraudRules) -> Column:
+    """Whether a box and a target box hold any two points beyond the allowed distance."""
+
+    def widest(axis: str) -> Column:
+        return F.greatest(
+            F.col(f"high.{axis}") - F.col(f"target_low.{axis}"),
+            F.col(f"target_high.{axis}") - F.col(f"low.{axis}"),
+        )
+
+    return sum(widest(axis) ** 2 for axis in AXES) > _chord(rules.max_km) ** 2
 
 
 def _busy_points(transactions: DataFrame, rules: FraudRules, block_rows: int) -> DataFrame:
@@ -116,17 +167,10 @@ def _blocks_to_visit(
         F.col("low").alias("target_low"),
         F.col("high").alias("target_high"),
     )
-
-    def widest(axis: str) -> Column:
-        return F.greatest(
-            F.col(f"high.{axis}") - F.col(f"target_low.{axis}"),
-            F.col(f"target_high.{axis}") - F.col(f"low.{axis}"),
-        )
-
     candidates = waiting.join(earlier, ["account_id", "slot"]).filter(
         (F.col("target") < F.col("searched"))
         & (F.col("low.micros") - F.col("target_high.micros") < span)
-        & (sum(widest(axis) ** 2 for axis in AXES) > _chord(rules.max_km) ** 2)
+        & _may_be_far(rules)
     )
     return top_per_group(candidates, _BLOCK, [F.desc("target")], reach, "turn").select(*_SEARCH)
 

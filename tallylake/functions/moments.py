@@ -2,10 +2,11 @@
 
 A count, a sum and a sum of squares of whole cents can be added in any order and grouping, so
 tasks, micro-batches and reruns all reach the same figures, and equal amounts have a deviation
-of exactly zero. The sum of squares has 38 digits: room for 10^12 amounts of 10^11 reais.
+of exactly zero. A square is carried in two parts, for the digits of one factor below and from
+`_HIGH` on. That leaves room in 38 digits for 10^10 amounts at the very top of their range.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallylake.functions.money import to_cents
 from tallylake.schemas import MONEY_TOTAL
 
 _CENTS = "decimal(18,0)"
+_HIGH = 10**9
 
 
 @dataclass(frozen=True)
@@ -22,29 +24,33 @@ class Moments:
 
     count: Column
     cents: Column
-    squares: Column
+    low_squares: Column
+    high_squares: Column
 
     @staticmethod
     def terms(prefix: str, amount: Column, copies: Column | None = None) -> dict[str, Column]:
-        """What an amount, or several `copies` of it, adds to the three sums, by column name."""
+        """What an amount, or several `copies` of it, adds to the sums, by column name."""
         cents = to_cents(amount).cast(_CENTS)
         total = cents if copies is None else cents * copies.cast(_CENTS)
+        high, low = _parts(to_cents(amount))
         return {
             f"{prefix}_count": amount.isNotNull().cast("long") if copies is None else copies,
             f"{prefix}_cents": total,
-            f"{prefix}_squares": total * cents,
+            f"{prefix}_low_squares": total * low,
+            f"{prefix}_high_squares": F.when(high != 0, total * high),
         }
 
     @classmethod
     def sums(cls, prefix: str, amount: Column, copies: Column | None = None) -> list[Column]:
-        """Aggregates: the three sums."""
+        """Aggregates: the sums."""
         return [F.sum(term).alias(name) for name, term in cls.terms(prefix, amount, copies).items()]
 
     @classmethod
     def named(cls, prefix: str, within: Column | None = None) -> "Moments":
         """The moments in the columns that `terms` names, or in such fields `within` a struct."""
-        names = (f"{prefix}_{part}" for part in ("count", "cents", "squares"))
-        return cls(*(F.col(name) if within is None else within[name] for name in names))
+        names = (f"{prefix}_{part.name}" for part in fields(cls))
+        *sums, high = (F.col(name) if within is None else within[name] for name in names)
+        return cls(*sums, F.zeroifnull(high))
 
     @property
     def total(self) -> Column:
@@ -73,7 +79,8 @@ class Moments:
     @property
     def _spread(self) -> Column:
         """The count times the sum of squared distances from the mean."""
-        scaled, square = self.count * self.squares.cast("double"), self.cents.cast("double") ** 2
+        squares = self.high_squares.cast("double") * _HIGH + self.low_squares.cast("double")
+        scaled, square = self.count * squares, self.cents.cast("double") ** 2
         return F.when(square < 0.999 * scaled, scaled - square).otherwise(self._narrow_spread)
 
     @property
@@ -84,5 +91,15 @@ class Moments:
         """
         pivot = F.try_divide(self.cents.cast("double"), self.count).cast("long")
         residue = self.cents - pivot.cast("decimal(19,0)") * self.count
-        squares = self.squares - (self.cents + residue) * pivot
-        return self.count * squares.cast("double") - residue.cast("double") ** 2
+        high, low = (
+            squares - (self.cents + residue) * part
+            for squares, part in zip((self.high_squares, self.low_squares), _parts(pivot))
+        )
+        # Where the parts are too large to be joined exactly, the low one no longer matters.
+        exact = F.try_add(F.try_multiply(high, F.lit(_HIGH)), low).cast("double")
+        squares = F.coalesce(exact, high.cast("double") * _HIGH)
+        return self.count * squares - residue.cast("double") ** 2
+
+
+def _parts(cents: Column) -> tuple[Column, Column]:
+    return F.call_function("div", cents, F.lit(_HIGH)), cents % _HIGH

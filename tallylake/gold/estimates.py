@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.fields import known_device
+from tallylake.operators.quantiles import ranked_values
 from tallylake.schemas import MONEY
 from tallylake.silver.history import with_event_date
 
 # 2^15 registers: a standard error of 0.6%, in a sketch of 32 KiB.
 _SKETCH_BITS = 15
+# A double keeps fifteen digits, which below this amount reach the cent.
+_HUGE_AMOUNT = 10**13
 
 
 def amount_quantiles(
@@ -19,8 +22,9 @@ def amount_quantiles(
     """Per group: the exact count, least and greatest amount, and the named quantiles.
 
     Each quantile is one of the group's amounts, its rank off by at most `rank_error`. The sketch
-    holds doubles, so an inner quantile above 10^13 reais is rounded to fifteen digits.
+    holds doubles, so the rare amounts that a double cannot hold to the cent are ranked exactly.
     """
+    is_huge = F.col("amount") >= _HUGE_AMOUNT
     sketched = F.percentile_approx(
         F.col("amount").cast("double"), list(quantiles.values()), round(4 / rank_error)
     )
@@ -28,14 +32,24 @@ def amount_quantiles(
         F.count("*").alias("tx_count"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
+        F.max(F.when(~is_huge, F.col("amount"))).alias("ordinary_max"),
         sketched.alias("found"),
     )
-    found = [
-        F.greatest("min_amount", F.least("max_amount", F.col("found")[at].try_cast(MONEY)))
-        for at in range(len(quantiles))
-    ]
-    named = [value.alias(name) for value, name in zip(found, quantiles, strict=True)]
-    return groups.select(*keys, "tx_count", "min_amount", *named, "max_amount")
+    estimates = {
+        name: F.least("ordinary_max", F.col("found")[at].try_cast(MONEY))
+        for at, name in enumerate(quantiles)
+    }
+    huge = transactions.filter(is_huge)
+    if not huge.isEmpty():
+        below = F.col("tx_count") - F.col("value_count") + F.col("values_below")
+        exact = [
+            F.max(F.when(below < share * F.col("tx_count"), F.col("amount"))).alias(name)
+            for name, share in quantiles.items()
+        ]
+        ranked = groups.join(ranked_values(huge, keys, "amount"), list(keys), "left")
+        groups = ranked.groupBy(*groups.columns).agg(*exact)
+        estimates = {name: F.coalesce(name, estimate) for name, estimate in estimates.items()}
+    return groups.withColumns(estimates)[[*keys, "tx_count", "min_amount", *quantiles, "max_amount"]]
 
 
 def active_accounts(transactions: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:

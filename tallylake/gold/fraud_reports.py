@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.fraud.rules import suspicious
 from tallylake.functions.money import money_sum, volume
-from tallylake.functions.numbers import percent, ratio
+from tallylake.functions.numbers import percent
 from tallylake.silver.history import with_event_date
 
 
@@ -26,29 +26,6 @@ def fraud_cases(flagged: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(transactions: DataFrame, cases: DataFrame) -> DataFrame:
-    """Consolidated metrics per event date, with the labelled and the detected fraud rate."""
-    days = (
-        with_event_date(transactions)
-        .groupBy("event_date")
-        .agg(
-            *volume(),
-            ratio(money_sum(), F.count("*")).alias("avg_amount"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            F.count_distinct("account_id").alias("account_count"),
-            F.count_distinct("merchant").alias("merchant_count"),
-            F.count_if("is_fraud").alias("labelled_count"),
-        )
-    )
-    detected = cases.groupBy("event_date").agg(F.count("*").alias("suspicious_count"))
-    rates = {
-        f"{kind}_pct": percent(f"{kind}_count", "tx_count") for kind in ("labelled", "suspicious")
-    }
-    summary = days.join(detected, "event_date", "left").fillna(0, "suspicious_count")
-    return summary.withColumns(rates)
-
-
 def fraud_rates(flagged: DataFrame) -> DataFrame:
     """Detected beside labelled fraud, by count, money and rate, per event date and category."""
     figures = []

@@ -1,5 +1,6 @@
 """Gold reports run on a dataset folder."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tallylake.fraud.rules import DEFAULT_RULES
 from tallylake.functions import money
-from tallylake.functions.times import instant
-from tallylake.gold import estimates, fraud_reports, refresh, volume
+from tallylake.functions.times import format_event_time, instant
+from tallylake.gold import estimates, fraud_reports, refresh, rollups, volume
+from tallylake.operators.rows import stacked
 from tallylake.profiles.accounts import account_profiles
+from tallylake.silver.changes import in_runs
 from tallylake.silver.history import with_event_date
-from tallylake.sources.dataset import load_bronze, load_silver, published, table_path
+from tallylake.silver.store import Silver
+from tallylake.sources.dataset import load, load_bronze, load_silver, published, table_path
 from tallylake.sources.scratch import work_folder
 from tallylake.sources.tables import Table
 
@@ -22,11 +26,45 @@ def gold_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     return refresh.refresh_gold(spark, silver, work_folder(spark, "gold"))
 
 
+def gold_incremental_refresh(
+    spark: SparkSession, dataset: str, refresh_after: Sequence[int] = (1, 20)
+) -> DataFrame:
+    """Every Gold row, after Gold has followed Silver through several runs of corrections."""
+    root = work_folder(spark, "following")
+    silver = Silver(spark, f"{root}/silver").build(load_silver(spark, dataset))
+    follow = partial(refresh.refresh_changes, spark, silver.table.path, f"{root}/gold")
+    gold = follow()
+    for run in in_runs(load(spark, dataset, "silver_changes"), refresh_after):
+        silver.apply_changes(run)
+        gold = follow()
+    keys = {
+        "daily_summary": F.col("event_date").cast("string"),
+        "hourly_volume": F.substring_index(format_event_time("hour_start"), ":", 1),
+        "category_average": F.col("category"),
+        "account_profile": F.col("account_id"),
+        "top_merchants": F.col("merchant"),
+        "fraud_cases": F.col("transaction_id"),
+    }
+    tables = (
+        gold.tables[name].read().withColumns({"table_name": F.lit(name), "row_key": key})
+        for name, key in keys.items()
+    )
+    return stacked(*tables).select(
+        "table_name",
+        "row_key",
+        F.coalesce("tx_count", F.lit(1)).alias("tx_count"),
+        F.coalesce("total_amount", "amount").alias("total_amount"),
+        "suspicious_count",
+        "median_amount",
+    )
+
+
 def gold_daily_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """Publish the consolidated metrics per day."""
     silver = load_silver(spark, dataset)
     cases = fraud_reports.fraud_cases(DEFAULT_RULES.flag(silver))
-    return published(fraud_reports.daily_summary(silver, cases), "daily-summary")
+    rolled = rollups.rolled_up(rollups.daily_totals(silver))
+    return published(rollups.daily_summary(rolled, cases), "daily-summary")
 
 
 def gold_fraud_cases(spark: SparkSession, dataset: str) -> DataFrame:

@@ -1,60 +1,183 @@
-"""Publishing Gold: all tables from the whole of Silver, or single dates of one table."""
+"""Publishing Gold: from the whole of Silver, or from the dates and accounts that changed.
 
-from collections.abc import Callable
+Either way the tables are staged in the working space and checked against Silver before any is
+replaced. Four of the six are rolled up from one aggregate, `daily_totals`.
+"""
+
+import json
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.errors import CheckFailed
 from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
 from tallylake.functions.money import combined_volume, volume
-from tallylake.gold.fraud_reports import daily_summary, fraud_cases
-from tallylake.gold.volume import busiest_merchants, category_averages, hourly_volume
+from tallylake.gold import rollups
+from tallylake.gold.fraud_reports import fraud_cases
+from tallylake.operators.joins import matching
 from tallylake.operators.rows import stacked
+from tallylake.plans.run_log import RunLog
 from tallylake.profiles.accounts import account_profiles
+from tallylake.schemas import SILVER
 from tallylake.session import side_by_side
 from tallylake.silver.history import with_event_date
+from tallylake.silver.store import Silver
 from tallylake.sources.inline import from_rows
-from tallylake.sources.tables import Table, Version, read_table
+from tallylake.sources.scratch import Scratch
+from tallylake.sources.tables import Table, read_table
 
 # Every transaction is counted exactly once in each of these.
 COMPLETE_TABLES = ("daily_summary", "hourly_volume", "category_average", "account_profile")
 GOLD_TABLES = (*COMPLETE_TABLES, "top_merchants", "fraud_cases")
 
 
-def open_gold(spark: SparkSession, gold_root: str) -> dict[str, Table]:
-    """The Gold tables under `gold_root`, by name."""
-    return {
-        name: Table(spark, f"{gold_root}/{name}", ["event_date"] if name == "fraud_cases" else [])
-        for name in GOLD_TABLES
-    }
+class Gold:
+    """The Gold tables under `root`: the fraud cases, and whichever others are named."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        names: Sequence[str] = GOLD_TABLES,
+    ):
+        def table(name: str, *layout: str) -> Table:
+            return Table(spark, f"{root}/{name}", layout, file_format)
+
+        self.spark = spark
+        self.tables = {name: table(name) for name in names}
+        self.tables["fraud_cases"] = table("fraud_cases", "event_date")
+        self._totals = table("_state/daily_totals", "event_date")
+        self._progress = table("_state/silver_files")
+
+    def rebuild(self, silver: DataFrame, flagged: DataFrame) -> DataFrame:
+        """Replace all tables from Silver and its `flagged` rows, and return their `coverage`."""
+        with Scratch(self.spark) as scratch:
+            staged = self._staged(rollups.daily_totals(silver), flagged, silver, scratch)
+            report = self._checked(staged, silver)
+            if self._progress.exists:
+                self._remember({})
+            self._switch(staged)
+        return report
+
+    def catch_up(self, silver: Table) -> int | None:
+        """Refresh what changed in a flagged Silver. Returns the rows read, or None if nothing did.
+
+        Dates are read only if their files changed. Their totals per account then show which dates
+        and accounts really differ. Progress is saved last, so a failed refresh is simply redone.
+        """
+        known, current = self._reflected(), silver.fingerprints()
+        rewritten = {name for name, _ in known.items() ^ current.items()}
+        if not rewritten:
+            return None
+        with Scratch(self.spark) as scratch:
+            rows = silver.read()
+            changed = rows.filter(silver.partition_name.isin(*rewritten))
+            totals = scratch.store(rollups.daily_totals(changed, _reported_values()))
+            if known:
+                staged, dates = self._revisions(rows, totals, rewritten, scratch)
+            else:
+                staged, dates = self._staged(totals, rows, rows, scratch), None
+            self._checked(staged, rows)
+            self._switch(staged, dates)
+            if dates is not None:
+                totals = totals.filter(silver.partition_name.isin(*dates))
+            self._totals.replace_partitions(totals, dates)
+        self._remember(current)
+        return changed.count()
+
+    def _staged(
+        self, totals: DataFrame, flagged: DataFrame, accounts: DataFrame | None, scratch: Scratch
+    ) -> dict[str, DataFrame]:
+        """The summaries of `totals`, the cases among `flagged` and the profiles of `accounts`."""
+        writes = [
+            partial(scratch.store, rollups.rolled_up(totals), "level"),
+            partial(scratch.store, fraud_cases(flagged)),
+        ]
+        if "account_profile" in self.tables:
+            writes.append(lambda: scratch.store(account_profiles(accounts)))
+        rolled, cases, *profiles = side_by_side(self.spark, writes)
+        staged = {"fraud_cases": cases, **rollups.summary_tables(rolled, cases)}
+        return staged | dict(zip(["account_profile"], profiles))
+
+    def _revisions(
+        self, silver: DataFrame, totals: DataFrame, rewritten: set[str], scratch: Scratch
+    ) -> tuple[dict[str, DataFrame], set[str]]:
+        """The new tables, with the fraud cases of the affected dates only, and those dates."""
+        date, earlier = self._totals.partition_name, self._totals.read()
+        both = totals.unionByName(earlier.filter(date.isin(*rewritten)))
+        versions = both.dropna(subset="account_id").groupBy("event_date", "account_id", "digest")
+        affected = scratch.store(versions.count().filter("count = 1"))
+        dates = self._totals.partitions_of(affected)
+        is_affected = date.isin(*dates)
+        settled = earlier.filter(~is_affected & F.isnull("account_id"))
+        profiles = self.tables.get("account_profile")
+        accounts = profiles and scratch.store(matching(silver[SILVER.names], affected, "account_id"))
+        totals = totals.filter(is_affected).unionByName(settled)
+        staged = self._staged(totals, silver.filter(is_affected), accounts, scratch)
+        if days := self.tables.get("daily_summary"):
+            kept = days.read().filter(~is_affected)
+            staged["daily_summary"] = staged["daily_summary"].filter(is_affected).unionByName(kept)
+        if profiles:
+            kept = profiles.read().join(affected, "account_id", "left_anti")
+            staged["account_profile"] = staged["account_profile"].unionByName(kept)
+        return staged, dates
+
+    def _checked(self, staged: Mapping[str, DataFrame], silver: DataFrame) -> DataFrame:
+        report = coverage({"silver": silver, **{name: staged[name] for name in self.tables}})
+        totals = {row.table_name: row for row in report.collect()}
+        source = totals.pop("silver")
+        for found in (totals[name] for name in COMPLETE_TABLES if name in totals):
+            if (found.tx_count, found.total_amount) != (source.tx_count, source.total_amount):
+                raise CheckFailed(f"Gold does not add up to Silver: {found} against {source}")
+        return from_rows(self.spark, totals.values(), report.schema)
+
+    def _switch(self, staged: Mapping[str, DataFrame], dates: set[str] | None = None) -> None:
+        writes = [
+            partial(table.replace_partitions, staged[name], dates if table.partition_by else None)
+            for name, table in self.tables.items()
+        ]
+        side_by_side(self.spark, writes)
+
+    def _reflected(self) -> dict[str, str]:
+        """The fingerprints of Silver at the last refresh of these same tables."""
+        saved = self._progress.read().first() if self._progress.exists else None
+        return saved.files if saved and saved.tables == sorted(self.tables) else {}
+
+    def _remember(self, files: Mapping[str, str]) -> None:
+        text = F.lit(json.dumps({"tables": sorted(self.tables), "files": files}))
+        saved = F.from_json(text, "tables array<string>, files map<string,string>")
+        self._progress.replace(self.spark.range(0, 1, 1, 1).select(F.inline(F.array(saved))))
 
 
 def refresh_gold(
-    spark: SparkSession, silver_path: str, gold_root: str, rules: FraudRules | None = DEFAULT_RULES
+    spark: SparkSession,
+    silver_path: str,
+    gold_root: str,
+    rules: FraudRules | None = DEFAULT_RULES,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Write all Gold tables, check them against Silver, and only then publish them.
+    """Rebuild all Gold tables from a Silver location, and return their `coverage`.
 
-    With `rules=None`, the fraud flags stored in Silver are used instead of being worked out
-    again. Returns the `coverage` of what was written.
+    With `rules=None`, the fraud flags stored in Silver are used instead of being worked out again.
     """
-    silver, tables = read_table(spark, silver_path), open_gold(spark, gold_root)
-    staged = _stage(tables, silver, rules.flag(silver) if rules else silver)
-    written = {name: tables[name].read(version=staged[name]) for name in GOLD_TABLES}
-    report = coverage({"silver": silver, **written})
-    totals = {row.table_name: row for row in report.collect()}
-    source = totals.pop("silver")
-    for name in COMPLETE_TABLES:
-        found = totals[name]
-        if (found.tx_count, found.total_amount) != (source.tx_count, source.total_amount):
-            raise CheckFailed(f"Gold does not add up to Silver: {found} against {source}")
-    for name in GOLD_TABLES:
-        tables[name].publish(staged[name])
-    return from_rows(spark, totals.values(), report.schema)
-
-
-def coverage(tables: dict[str, DataFrame]) -> DataFrame:
+    silver = read_table(spark, silver_path, SILVER if rules else None)
+    return Gold(spark, gold_root, file_format).rebuild(silver, rules.flag(silver) if rules else silver)
+
+
+def refresh_changes(
+    spark: SparkSession, silver_path: str, gold_root: str, file_format: str = "parquet"
+) -> Gold:
+    """Bring all Gold tables up to date with stored Silver, and log it in the root's `job_runs`."""
+    gold = Gold(spark, gold_root, file_format)
+    with RunLog(spark, f"{gold_root}/job_runs") as log, log.stage("gold") as stage:
+        stage.took_in(gold.catch_up(Silver(spark, silver_path, file_format=file_format).table))
+    return gold
+
+
+def coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its rows and the number and sum of the transactions that they stand for."""
     summaries = [
         rows.agg(
@@ -79,17 +202,7 @@ def refresh_dates(
     gold.replace_partitions(summarise(dated.filter(gold.partition_name.isin(*dates))), dates)
 
 
-def _stage(tables: dict[str, Table], silver: DataFrame, flagged: DataFrame) -> dict[str, Version]:
-    """The daily summary goes last and counts the written cases, so the rules run only once."""
-    contents = {
-        "fraud_cases": fraud_cases(flagged),
-        "account_profile": account_profiles(silver),
-        "hourly_volume": hourly_volume(silver),
-        "category_average": category_averages(silver),
-        "top_merchants": busiest_merchants(silver),
-    }
-    writes = [partial(tables[name].stage, rows) for name, rows in contents.items()]
-    staged = dict(zip(contents, side_by_side(silver.sparkSession, writes), strict=True))
-    cases = tables["fraud_cases"].read(version=staged["fraud_cases"])
-    staged["daily_summary"] = tables["daily_summary"].stage(daily_summary(silver, cases))
-    return staged
+def _reported_values() -> Column:
+    """A hash of all that Gold shows of a flagged transaction."""
+    case = F.struct("seconds_since_last", "km_from_last", "is_amount_outlier", "is_distant_location")
+    return F.xxhash64(*SILVER.names, F.when(F.col("is_suspicious"), case))

@@ -53,14 +53,8 @@ def daily_trend(transactions: DataFrame) -> DataFrame:
     )
 
 
-def category_averages(transactions: DataFrame) -> DataFrame:
-    """Count, sum and mean amount per category."""
-    totals = transactions.groupBy("category").agg(*volume())
-    return totals.withColumn("avg_amount", ratio("total_amount", "tx_count"))
-
-
 def category_averages_by_period(transactions: DataFrame) -> DataFrame:
-    """`category_averages` per day, per month and over `all`, with each category's share."""
+    """Count, sum, mean and share of each category per day, per month and over `all`."""
     periods = F.array(F.col("event_date").cast("string"), month_text("event_date"), F.lit("all"))
     period_total = F.sum("total_amount").over(Window.partitionBy("period"))
     return (
@@ -75,12 +69,6 @@ def category_averages_by_period(transactions: DataFrame) -> DataFrame:
     )
 
 
-def busiest_merchants(transactions: DataFrame, size: int = 10) -> DataFrame:
-    """The merchants with the most transactions, ties to the lower name."""
-    totals = transactions.groupBy("merchant").agg(*volume())
-    return totals.orderBy(F.desc("tx_count"), "merchant").limit(size)
-
-
 def merchant_rankings(transactions: DataFrame, size: int = 10) -> DataFrame:
     """The leading merchants by each `measure`, `count` and `amount`, from one aggregation."""
     totals = transactions.groupBy("merchant").agg(

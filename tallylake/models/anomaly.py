@@ -7,7 +7,7 @@ Empirical Cumulative Distribution Functions" (2022).
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.fields import known_device
@@ -19,6 +19,7 @@ from tallylake.operators.running import (
     count_before,
     next_row,
     previous_row,
+    sum_before,
     sum_overall,
     with_running,
 )
@@ -42,12 +43,22 @@ def anomalies(transactions: DataFrame, percent: int = 4) -> DataFrame:
     at_least = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
     surprise = np.log((total + 1) / (at_least + 1))
     score = sum(F.lit(surprise[at])[F.col(name)] for at, name in enumerate(_SIGNALS))
-    scored = levels.withColumns({"anomaly_score": score, "normality": -score})
-    ranked = with_running(scored, [], ["normality", "transaction_id"], {"ahead": count_before()})
-    is_anomaly = F.col("ahead") * 100 < total * percent
-    return ranked.select(
-        "transaction_id", "account_id", "anomaly_score", is_anomaly.alias("is_anomaly")
-    )
+    scored = levels.select("transaction_id", "account_id", score.alias("anomaly_score"))
+    return scored.withColumn("is_anomaly", _is_among_top(scored, -(-total * percent // 100)))
+
+
+def _is_among_top(scored: DataFrame, count: int) -> Column:
+    """The cut comes from a histogram of the scores, so only the rows tied at it are ranked."""
+    if not count:
+        return F.lit(False)
+    score, ahead = F.col("anomaly_score"), F.col("ahead")
+    histogram = stored(scored.groupBy((-score).alias("normality")).count())
+    summed = with_running(histogram, [], ["normality"], {"ahead": sum_before(F.col("count"))})
+    normality, above = summed.filter(ahead < count).agg(F.max("normality"), F.max(ahead)).first()
+    tied = stored(scored.filter(score == -normality).select("transaction_id"))
+    ranked = with_running(tied, [], ["transaction_id"], {"ahead": count_before()})
+    last = ranked.filter(ahead < count - above).agg(F.max("transaction_id")).first()[0]
+    return (score > -normality) | ((score == -normality) & (F.col("transaction_id") <= last))
 
 
 def _signal_levels(transactions: DataFrame) -> DataFrame:

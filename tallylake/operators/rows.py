@@ -18,9 +18,3 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     the generated method too large for the JVM to compile. A generator leaves them where they are.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
-
-
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than there are cores, ahead of costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -1,19 +1,18 @@
-"""One run from the topic through Bronze, Silver and Gold to the final check."""
+"""One run from the topic through Bronze, Silver and Gold, with a check of each against the last."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallylake.bronze.ingest import start_ingestion
-from tallylake.errors import CheckFailed
 from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
-from tallylake.gold.refresh import refresh_gold
-from tallylake.plans.run_log import run_logged
-from tallylake.quality.consistency import GOLD_KEYS, reconcile
-from tallylake.schemas import BRONZE
-from tallylake.silver.store import open_silver
-from tallylake.silver.transform import RowCounts, rebuild_silver
+from tallylake.gold.refresh import Gold
+from tallylake.plans.incremental import Gate, HourlyRun
+from tallylake.plans.run_log import RunLog
+from tallylake.schemas import BRONZE, SILVER
+from tallylake.silver.store import Silver
+from tallylake.sources.files import Location
+from tallylake.sources.inline import no_rows
 from tallylake.sources.tables import read_table
 from tallylake.sources.topic import Topic
 from tallylake.streaming.runner import Run
@@ -28,22 +27,26 @@ class Lakehouse:
     root: str
     merchants_path: str | None = None
     rules: FraudRules = DEFAULT_RULES
+    file_format: str = "parquet"
+    gate: Gate | None = None
 
     def run(self) -> None:
-        """Run the stages in order, logging each to `job_runs` and stopping at a failure.
+        """Ingest the new messages and do an `HourlyRun`, logging each stage and stopping at a failure.
 
-        Bronze resumes from its checkpoint and the other layers are replaced, so running again
-        after a stop at any point gives the same tables.
+        Every stage resumes where it stopped, so running again gives the same tables.
         """
-        stages = {
-            "topic": self._probe_topic,
-            "bronze": self._ingest,
-            "silver": self._transform,
-            "gold": self._report,
-            "quality": self._check,
-        }
-        for layer, stage in stages.items():
-            run_logged(self.spark, f"{self.root}/job_runs", layer, stage)
+        spark, root = self.spark, self.root
+        silver = Silver(spark, f"{root}/silver", self.merchants_path, self.file_format, self.rules)
+        gold = Gold(spark, f"{root}/gold", self.file_format)
+        load = HourlyRun(self._bronze, silver, gold, root, self.gate)
+        with RunLog(spark, load.log_path) as log:
+            with log.stage("topic"):
+                self.topic.read(spark).select("offset").take(1)
+            with log.stage("ingestion") as stage:
+                stage.took_in(self._ingest())
+            if not stage.input_rows and not silver.table.exists:
+                silver.build(no_rows(spark, SILVER))
+            load.run_within(log)
 
     def gold(self, name: str) -> DataFrame:
         """One of the published Gold tables."""
@@ -53,36 +56,15 @@ class Lakehouse:
     def _bronze(self) -> str:
         return f"{self.root}/bronze"
 
-    @property
-    def _silver(self) -> str:
-        return f"{self.root}/silver"
-
-    def _probe_topic(self) -> int:
-        return len(self.topic.read(self.spark).select("offset").take(1))
-
     def _ingest(self) -> int:
-        run = Run(f"{self.root}/checkpoints/bronze", drain=True)
-        stream = start_ingestion(self.spark, self.topic, self._bronze, run, "earliest")
-        stream.awaitTermination()
-        return sum(progress.numInputRows for progress in stream.recentProgress)
-
-    def _transform(self) -> int:
-        paths = (self._bronze, self.merchants_path, self._silver)
-        return rebuild_silver(self.spark, *paths, self.rules).read
-
-    def _report(self) -> int:
-        refresh_gold(self.spark, self._silver, f"{self.root}/gold", rules=None)
-        return self._row_counts().kept
-
-    def _check(self) -> int:
-        counts, silver = self._row_counts(), read_table(self.spark, self._silver)
-        delivered, kept = read_table(self.spark, self._bronze, BRONZE).count(), silver.count()
-        if delivered != counts.rejected + counts.repeated + kept:
-            raise CheckFailed(f"Bronze has {delivered} rows and Silver {kept}, against {counts}")
-        report = reconcile({name: self.gold(name) for name in GOLD_KEYS}, silver)
-        if mismatch := report.filter(F.col("status") != "match").first():
-            raise CheckFailed(f"Gold disagrees with Silver: {mismatch}")
-        return delivered
-
-    def _row_counts(self) -> RowCounts:
-        return RowCounts(**open_silver(self.spark, self._silver).current.notes["row_counts"])
+        """Drain the topic, and return how many rows stored Bronze has gained."""
+        before, run = self._bronze_rows(), Run(f"{self.root}/checkpoints/bronze", drain=True)
+        start_ingestion(
+            self.spark, self.topic, self._bronze, run, "earliest", file_format=self.file_format
+        ).awaitTermination()
+        return self._bronze_rows() - before
+
+    def _bronze_rows(self) -> int:
+        if not Location(self.spark, self._bronze).exists():
+            return 0
+        return read_table(self.spark, self._bronze, BRONZE).count()

@@ -1,73 +1,185 @@
-"""The recurring run: only new Bronze rows go into Silver, and only their dates into Gold."""
+"""The recurring run: newly ingested Bronze rows go through a gate into Silver, and Gold follows.
 
+The rows ingested in one UTC hour are a load. The table of load reports is also the run's progress,
+and is written last. All else is filed under the run's starting point, so a run that stopped midway
+is repeated without doubling anything.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.gold.volume import daily_volume
-from tallylake.schemas import BRONZE
-from tallylake.silver.store import new_transactions, open_silver
-from tallylake.silver.validate import reject_reason
-from tallylake.sources.tables import Table, follow_table
-from tallylake.streaming.runner import Batch, Run
+from tallylake.bronze.storage import ingestion_date
+from tallylake.errors import CheckFailed
+from tallylake.functions.money import money_sum
+from tallylake.functions.numbers import sum_or_zero
+from tallylake.functions.times import HOUR, instant, period_start, utc_date
+from tallylake.gold.refresh import Gold
+from tallylake.plans.run_log import RunLog
+from tallylake.schemas import BRONZE, MONEY_TOTAL
+from tallylake.silver.store import Silver
+from tallylake.silver.validate import failed_checks, reject_reason, typed
+from tallylake.sources.inline import from_rows, no_rows
+from tallylake.sources.scratch import Scratch
+from tallylake.sources.tables import Table, read_table
 
+_NOTIFICATION = "kind string, load_hour timestamp, message string"
 
-@dataclass
-class RunReport:
-    """What one run found in Bronze and added to Silver."""
 
-    new_rows: int = 0
-    rejected_rows: int = 0
-    inserted_rows: int = 0
-    dates: set[str] = field(default_factory=set)
+@dataclass(frozen=True)
+class Gate:
+    """Holds a load in which over `allowed_share` of the rows meet one of the `failures`."""
 
-    @property
-    def status(self) -> str:
-        """`processed`, or `skipped` if Bronze had nothing new."""
-        return "processed" if self.new_rows else "skipped"
+    allowed_share: float = 0.05
+    failures: Mapping[str, Column] = field(default_factory=failed_checks)
 
 
-def run_increment(
-    spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str, checkpoint: str
-) -> RunReport:
-    """Handle the Bronze files that no earlier run has handled; write nothing if there are none.
+class HourlyRun:
+    """Keeps `load_reports`, `quarantine`, `notifications` and `job_runs` under `root`.
 
-    The checkpoint remembers those files, and Gold remembers the Silver version it reflects, so
-    a run that stopped at any point is completed by the next one.
+    Without a `gate` every load is published, and the loads of one run count as one delivery.
     """
-    silver, report = open_silver(spark, silver_path), RunReport()
-
-    def insert(batch: Batch) -> None:
-        delivered, rejected = batch.rows.agg(F.count("*"), F.count(reject_reason())).first()
-        report.new_rows += delivered
-        report.rejected_rows += rejected
-        if delivered > rejected:
-            before = silver.current
-            silver.append(new_transactions(silver, batch.rows))
-            inserted = silver.read(version=silver.current.without(before))
-            per_date = dict(inserted.groupBy(silver.partition_name).count().collect())
-            report.inserted_rows += sum(per_date.values())
-            report.dates.update(per_date)
-
-    bronze = follow_table(spark, bronze_path, BRONZE)
-    Run(checkpoint, drain=True).each_batch(bronze, insert).awaitTermination()
-    catch_up_gold(silver, open_daily_gold(spark, gold_path))
-    return report
-
-
-def open_daily_gold(spark: SparkSession, path: str) -> Table:
-    """The Gold table of counts and sums per event date."""
-    return Table(spark, path)
-
-
-def catch_up_gold(silver: Table, gold: Table) -> None:
-    """Total again the dates whose Silver files have changed since Gold was last published."""
-    reflected = gold.current.notes.get("silver_version", 0)
-    if reflected == silver.current.number:
-        return
-    dates = silver.changed_since(reflected)
-    totals = daily_volume(silver.read(dates))
-    if gold.exists:
-        totals = gold.read().filter(~silver.partition_name.isin(*dates)).unionByName(totals)
-    gold.replace(totals.hint("rebalance"), {"silver_version": silver.current.number})
+
+    def __init__(
+        self, bronze_path: str, silver: Silver, gold: Gold, root: str, gate: Gate | None = None
+    ):
+        self.spark, self.bronze_path = silver.spark, bronze_path
+        self.silver, self.gold, self.gate = silver, gold, gate
+        self.log_path = f"{root}/job_runs"
+        self.reports, self.quarantine, self.notifications = (
+            Table(self.spark, f"{root}/{name}", ["run"], silver.table.file_format)
+            for name in ("load_reports", "quarantine", "notifications")
+        )
+
+    def run(self, until: str | None = None) -> str | None:
+        """Handle the pending rows ingested before a UTC time, and log each layer's outcome.
+
+        Returns the run's name, which is its reports' `run` and its Silver rows' `merge_id`, or None
+        if nothing was pending. A gate takes only whole hours: without `until`, those that Bronze
+        has moved past.
+        """
+        with RunLog(self.spark, self.log_path) as log:
+            return self.run_within(log, until)
+
+    def run_within(self, log: RunLog, until: str | None = None) -> str | None:
+        """`run`, as part of a longer run that keeps the log."""
+        try:
+            with Scratch(self.spark) as scratch:
+                return self._run(log, until, scratch)
+        except Exception as error:
+            failure = from_rows(self.spark, [("failed_run", None, repr(error))], _NOTIFICATION)
+            self.notifications.put_partition(failure, f"failed-{log.stages[-1].run_id}")
+            raise
+
+    def read_reports(self) -> DataFrame:
+        """The reports of all loads handled so far."""
+        if self.reports.exists:
+            return self.reports.read()
+        nothing = self._marked(no_rows(self.spark, BRONZE))
+        return _with_inserts(self._judged(nothing), typed(nothing, "load_hour"))
+
+    def _run(self, log: RunLog, until: str | None, scratch: Scratch) -> str | None:
+        with log.stage("bronze") as stage:
+            name, pending = self._pending(until)
+            loads = scratch.store(self._judged(pending))
+            hours = F.collect_list(F.when(F.col("status") == "held", F.unix_micros("load_hour")))
+            count, held = loads.agg(F.sum("input_rows"), hours).first()
+            stage.took_in(count)
+        with log.stage("silver") as stage:
+            stage.took_in(count)
+            if count:
+                loads = self._publish(name, pending, loads, held, scratch)
+        with log.stage("gold") as stage:
+            stage.took_in(self.gold.catch_up(self.silver.table))
+            if count:
+                self.reports.put_partition(loads, name)
+        return name if count else None
+
+    def _pending(self, until: str | None) -> tuple[str, DataFrame]:
+        """The run's name, and the rows after those handled, with their load and any failure."""
+        rows, ingested = read_table(self.spark, self.bronze_path, BRONZE), F.col("ingestion_timestamp")
+        handled = None
+        if self.reports.exists:
+            handled = self.reports.read().agg(F.max(F.unix_micros("last_ingested"))).first()[0]
+            since = F.timestamp_micros(F.lit(handled))
+            self._require_none_missed(rows, since)
+            rows = rows.filter((ingestion_date() >= utc_date(since)) & (ingested > since))
+        if self.gate:
+            newest = None if until else rows.agg(F.max(F.unix_micros(ingested))).first()[0]
+            end = instant(until) if until else F.timestamp_micros(F.lit(newest or 0))
+            rows = rows.filter(ingested < period_start(end, HOUR))
+        elif until:
+            rows = rows.filter(ingested < instant(until))
+        return f"after-{handled or 'start'}", self._marked(rows)
+
+    def _marked(self, bronze: DataFrame) -> DataFrame:
+        failures = (F.when(failed, name) for name, failed in self._failures.items())
+        marks = {
+            "load_hour": period_start("ingestion_timestamp", HOUR),
+            "reject_reason": F.coalesce(*failures, reject_reason()),
+        }
+        return bronze.withColumns(marks)
+
+    def _require_none_missed(self, bronze: DataFrame, since: Column) -> None:
+        """Ingestion commits in order of time. Stop if the last day handled has gained rows even so."""
+        day = utc_date(since)
+        stored = bronze.filter((ingestion_date() == day) & (F.col("ingestion_timestamp") <= since))
+        reported = self.reports.read().filter(utc_date("load_hour") == day).agg(F.sum("input_rows"))
+        if (missed := stored.agg(F.count("*") - reported.scalar()).first()[0]) > 0:
+            raise CheckFailed(f"Bronze has gained {missed} rows in loads that were already handled")
+
+    @property
+    def _failures(self) -> Mapping[str, Column]:
+        return self.gate.failures if self.gate else failed_checks()
+
+    def _judged(self, pending: DataFrame) -> DataFrame:
+        reason = F.col("reject_reason")
+        share = Fraction(str(self.gate.allowed_share if self.gate else 1))
+        too_many = F.count(reason) * share.denominator > F.count("*") * share.numerator
+        return pending.groupBy("load_hour").agg(
+            F.when(too_many, "held").otherwise("published").alias("status"),
+            F.count("*").alias("input_rows"),
+            *(F.count_if(reason == name).alias(f"{name}_rows") for name in self._failures),
+            F.when(too_many, F.count("*")).otherwise(F.count(reason)).alias("quarantined_rows"),
+            F.max("ingestion_timestamp").alias("last_ingested"),
+        )
+
+    def _publish(
+        self, name: str, pending: DataFrame, loads: DataFrame, held: list[int], scratch: Scratch
+    ) -> DataFrame:
+        """Quarantine, insert and notify; return the `loads` with what became of their rows."""
+        in_held_load = F.when(F.unix_micros("load_hour").isin(held), "held_load")
+        marked = pending.withColumn("reject_reason", F.coalesce("reject_reason", in_held_load))
+        self.quarantine.put_partition(marked.dropna(subset="reject_reason"), name)
+        passing = scratch.store(typed(marked.filter(F.isnull("reject_reason")), "load_hour"))
+        new = scratch.store(self.silver.new_rows(passing, name, ["load_hour"] if self.gate else []))
+        self.silver.merge(new, name)
+        if held:
+            message = F.format_string("%d rows wait in quarantine", "input_rows").alias("message")
+            notes = loads.filter("status = 'held'").withColumn("kind", F.lit("held_load"))
+            self.notifications.put_partition(notes.select("kind", "load_hour", message), name)
+        reports = _with_inserts(loads, new)
+        self._require_all_accounted_for(name, reports)
+        return reports
+
+    def _require_all_accounted_for(self, name: str, reports: DataFrame) -> None:
+        is_inserted = (F.col("merge_id") == name) & (F.col("merge_action") == "inserted")
+        stored = self.silver.read().filter(is_inserted).select("merge_id")
+        stored = stored.union(self.quarantine.read({f"run={name}"}).select("run")).agg(F.count("*"))
+        unrepeated = sum_or_zero(F.col("input_rows") - F.col("repeated_rows"))
+        if lost := reports.agg(unrepeated - stored.scalar()).first()[0]:
+            raise CheckFailed(f"{lost} Bronze rows were neither quarantined, repeated nor inserted")
+
+
+def _with_inserts(loads: DataFrame, new: DataFrame) -> DataFrame:
+    inserts = new.groupBy("load_hour").agg(F.count("*").alias("rows"), money_sum().alias("sum"))
+    inserted = F.zeroifnull("rows")
+    return loads.join(inserts, "load_hour", "left").select(
+        *loads.columns,
+        inserted.alias("inserted_rows"),
+        F.zeroifnull("sum").cast(MONEY_TOTAL).alias("inserted_amount"),
+        (F.col("input_rows") - F.col("quarantined_rows") - inserted).alias("repeated_rows"),
+    )

@@ -1,29 +1,35 @@
 """Whole runs on a dataset folder."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.bronze.ingest import INGESTION_DATE
 from tallylake.functions.money import combined_volume
-from tallylake.functions.times import instant
+from tallylake.gold.refresh import Gold
+from tallylake.operators.rows import stacked
 from tallylake.plans.end_to_end import Lakehouse
-from tallylake.plans.incremental import catch_up_gold, open_daily_gold, run_increment
-from tallylake.silver.store import create_silver
-from tallylake.sources.dataset import load_bronze, load_silver, table_path
+from tallylake.plans.erasure import Erasure
+from tallylake.plans.incremental import Gate, HourlyRun
+from tallylake.profiles.versions import create_history
+from tallylake.silver.store import Silver
+from tallylake.sources.dataset import load, load_silver, table_path
 from tallylake.sources.inline import from_rows
-from tallylake.sources.scratch import work_folder
+from tallylake.sources.scratch import stored, work_folder
+from tallylake.sources.tables import Table
 from tallylake.sources.topic import FolderTopic
 
 _RUN_REPORT = (
     "run_number int, status string, new_rows bigint, rejected_rows bigint, inserted_rows bigint, "
     "dates_touched bigint, gold_tx_count bigint, gold_total_amount decimal(28,2)"
 )
+# A dataset receives no more rows, so its last hour is complete too.
+_END_OF_TIME = "9999-12-31T23:00:00"
 
 
 def lakehouse_end_to_end(spark: SparkSession, dataset: str) -> DataFrame:
-    """Take the topic through all layers and the final check, and return Gold's daily summary."""
+    """Take the topic through all layers and their checks, and return Gold's daily summary."""
     topic = FolderTopic(table_path(dataset, "topic_messages"))
     lakehouse = Lakehouse(spark, topic, work_folder(spark, "lakehouse"))
     lakehouse.run()
@@ -43,15 +49,72 @@ def scheduled_incremental_run(
     run_dates: Sequence[str] = ("2024-12-28", "2025-01-02", "2025-01-02"),
 ) -> DataFrame:
     """Report on an incremental run at the start of each date, and on a last one that sees all."""
-    folder = work_folder(spark, "scheduled")
-    bronze, silver, gold = (f"{folder}/{layer}" for layer in ("bronze", "silver", "gold"))
-    catch_up_gold(create_silver(load_silver(spark, dataset), silver), open_daily_gold(spark, gold))
-    visible = [F.col("ingestion_timestamp") < instant(f"{day}T00:00:00") for day in run_dates]
-    reports = []
-    for number, (before, now) in enumerate(pairwise([F.lit(False), *visible, F.lit(True)]), 1):
-        load_bronze(spark, dataset).filter(now & ~before).write.parquet(bronze, mode="append")
-        run = run_increment(spark, bronze, silver, gold, f"{folder}/checkpoint")
-        counts = (run.new_rows, run.rejected_rows, run.inserted_rows, len(run.dates))
-        totals = open_daily_gold(spark, gold).read().agg(*combined_volume()).first()
-        reports.append((number, run.status, *counts, *totals))
+    job, reports = _hourly_run(spark, dataset), []
+    for number, day in enumerate([*run_dates, None], start=1):
+        status, counts = "skipped", (0, 0, 0, 0)
+        if name := job.run(day and f"{day}T00:00:00"):
+            loads = job.reports.read({f"run={name}"}).groupBy()
+            inserted = _changed_by(job, name).filter(F.col("merge_action") == "inserted")
+            rows = loads.sum("input_rows", "quarantined_rows", "inserted_rows").first()
+            status, counts = "processed", (*rows, len(job.silver.table.partitions_of(inserted)))
+        totals = job.gold.tables["daily_summary"].read().agg(*combined_volume()).first()
+        reports.append((number, status, *counts, *totals))
     return from_rows(spark, reports, _RUN_REPORT)
+
+
+def scheduled_fraud_detection(
+    spark: SparkSession, dataset: str, run_dates: Sequence[str] = ("2024-12-28", "2025-01-02")
+) -> DataFrame:
+    """The transactions that each recurring run inserted, and those whose verdict it overturned."""
+    job, found = _hourly_run(spark, dataset, table_path(dataset, "merchants")), []
+    for number, day in enumerate([*run_dates, None], start=1):
+        rows = _changed_by(job, job.run(day and f"{day}T00:00:00")).select(
+            F.lit(number).alias("run_number"),
+            "transaction_id",
+            F.col("merge_action").alias("action"),
+            "account_id",
+            "event_ts",
+            "amount",
+            "merchant_category",
+            "seconds_since_last",
+            "is_suspicious",
+        )
+        found.append(stored(rows))
+    return stacked(*found)
+
+
+def quality_gated_load(spark: SparkSession, dataset: str) -> DataFrame:
+    """The report on each hourly load, after publishing those in which at most 5% of rows fail."""
+    job = _hourly_run(spark, dataset, gate=Gate(allowed_share=0.05))
+    job.run(_END_OF_TIME)
+    return job.read_reports().drop("quarantined_rows", "last_ingested", "run")
+
+
+def lakehouse_erasure(spark: SparkSession, dataset: str) -> DataFrame:
+    """What erasing all requests removes from each table and date, and what it leaves."""
+    root = work_folder(spark, "erasure")
+    layouts = {"bronze_transactions": INGESTION_DATE, "silver_changes": (), "profile_snapshots": ()}
+    others = {
+        name: Table(spark, f"{root}/{name}", layout).replace(load(spark, dataset, name))
+        for name, layout in layouts.items()
+    }
+    versions = load(spark, dataset, "profile_history")
+    others["profile_history"] = create_history(versions, f"{root}/profile_history")
+    silver = Silver(spark, f"{root}/silver").build(load_silver(spark, dataset))
+    gold = Gold(spark, f"{root}/gold", names=["daily_summary", "account_profile"])
+    erasure = Erasure(silver, gold, others, root)
+    erasure.run(load(spark, dataset, "delete_requests"))
+    return erasure.outcome()
+
+
+def _hourly_run(
+    spark: SparkSession, dataset: str, merchants: str | None = None, gate: Gate | None = None
+) -> HourlyRun:
+    root = work_folder(spark, "hourly")
+    silver = Silver(spark, f"{root}/silver", merchants).build(load_silver(spark, dataset))
+    gold = Gold(spark, f"{root}/gold", names=["daily_summary"])
+    return HourlyRun(table_path(dataset, "bronze_transactions"), silver, gold, root, gate)
+
+
+def _changed_by(job: HourlyRun, name: str | None) -> DataFrame:
+    return job.silver.read().filter(F.col("merge_id") == F.lit(name))

@@ -3,7 +3,9 @@
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -14,17 +16,49 @@ from tallylake.sources.inline import from_rows
 logger = logging.getLogger(__name__)
 
 
-def run_logged(spark: SparkSession, log_path: str, layer: str, stage: Callable[[], int]) -> int:
-    """Run a stage that returns how many rows it took in, and log it even if it raises."""
-    record = dict.fromkeys(JOB_RUN.names)
-    record.update(run_id=time.time_ns(), layer=layer, status="failed", started_at=datetime.now(UTC))
-    try:
-        record.update(input_rows=stage(), status="succeeded")
-    except Exception as error:
-        record.update(error_text=f"{type(error).__name__}: {error}")
-        raise
-    finally:
-        record.update(finished_at=datetime.now(UTC))
-        logger.info(json.dumps(record, default=str))
-        from_rows(spark, [tuple(record.values())], JOB_RUN).write.parquet(log_path, mode="append")
-    return record["input_rows"]
+@dataclass
+class Stage:
+    """A row of `JOB_RUN`."""
+
+    run_id: int
+    layer: str
+    status: str
+    started_at: datetime
+    finished_at: datetime | None = None
+    input_rows: int | None = None
+    error_text: str | None = None
+
+    def took_in(self, rows: int | None) -> None:
+        """Note the rows that the stage read, or with None that it had nothing to do."""
+        self.input_rows = rows or 0
+        if rows is None:
+            self.status = "skipped"
+
+
+class RunLog:
+    """A context manager that appends a run's stages to a Parquet folder, however the run ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.stages: list[Stage] = []
+
+    @contextmanager
+    def stage(self, layer: str) -> Iterator[Stage]:
+        """Time the work on one layer, and note whether it raises."""
+        stage = Stage(time.time_ns(), layer, "succeeded", datetime.now(UTC))
+        self.stages.append(stage)
+        try:
+            yield stage
+        except BaseException as error:
+            stage.status, stage.error_text = "failed", f"{type(error).__name__}: {error}"
+            raise
+        finally:
+            stage.finished_at = datetime.now(UTC)
+            logger.info(json.dumps(asdict(stage), default=str))
+
+    def __enter__(self) -> "RunLog":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        rows = from_rows(self.spark, map(astuple, self.stages), JOB_RUN)
+        rows.write.parquet(self.path, mode="append")

@@ -1,10 +1,4 @@
-WITH bronze_transactions AS (
-    SELECT *, labelled AS is_fraud, body ->> '$.device_id' AS device_id,
-           CASE WHEN NOT list_has_any(json_type(body, '$.location.*'), ['VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'])
-                THEN MAP {'lat': (body ->> '$.location.lat')::DOUBLE,
-                          'lon': (body ->> '$.location.lon')::DOUBLE} END AS location
-    FROM {{message_records}}
-), transactions AS {{first_deliveries}}
+WITH bronze_transactions AS {{ingested_messages}}, transactions AS {{first_deliveries}}
 SELECT event_ts::DATE AS event_date, count(*) AS tx_count, sum(amount)::DECIMAL(28, 2) AS total_amount,
        count(DISTINCT account_id) AS account_count, count(*) FILTER (is_fraud) AS labelled_count,
        count(*) FILTER (is_suspicious) AS suspicious_count

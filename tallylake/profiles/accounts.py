@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.fields import known_device
 from tallylake.functions.moments import Moments
 from tallylake.functions.money import to_money
-from tallylake.functions.times import instant
+from tallylake.functions.times import DAY, instant, period_start, shifted
 from tallylake.operators.quantiles import median, ranked_values
 from tallylake.operators.ranking import most_frequent
 from tallylake.schemas import MONEY
@@ -35,12 +35,19 @@ def account_profiles(transactions: DataFrame) -> DataFrame:
     return amount_statistics(transactions).join(_habits(transactions), "account_id")
 
 
-def profile_snapshot(transactions: DataFrame, taken_at: str) -> DataFrame:
-    """The profiles known at a UTC time, in the form that the profile history merges."""
-    arrived = transactions.filter(F.col("kafka_timestamp") < instant(taken_at))
-    return account_profiles(arrived).select(
+def profile_snapshot(transactions: DataFrame, taken_at: str | None = None) -> DataFrame:
+    """The profiles known at a UTC time, in the form that the profile history merges.
+
+    By default that is the midnight after the last arrival, so every transaction counts.
+    """
+    if taken_at:
+        moment = instant(taken_at)
+        transactions = transactions.filter(F.col("kafka_timestamp") < moment)
+    else:
+        moment = transactions.agg(shifted(period_start(F.max("kafka_timestamp"), DAY), DAY)).scalar()
+    return account_profiles(transactions).select(
         "account_id",
-        instant(taken_at).alias("snapshot_ts"),
+        moment.alias("snapshot_ts"),
         (F.col("total_amount") / F.col("tx_count")).cast(MONEY).alias("avg_amount"),
         to_money(F.col("median_amount")).alias("median_amount"),
         "top_category",

@@ -8,7 +8,7 @@ from tallylake.profiles.accounts import profile_snapshot
 from tallylake.profiles.as_of import with_profile
 from tallylake.profiles.baseline import clipped_baselines
 from tallylake.profiles.daily import opening_history
-from tallylake.sources.audit import read_with_action
+from tallylake.sources.audit import with_action
 from tallylake.sources.dataset import load, load_silver, published
 from tallylake.sources.scratch import work_folder
 
@@ -24,7 +24,7 @@ def clipped_account_baseline(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def profile_snapshot_export(
-    spark: SparkSession, dataset: str, taken_at: str = "2024-12-23T00:00:00"
+    spark: SparkSession, dataset: str, taken_at: str | None = None
 ) -> DataFrame:
     """Publish the next daily snapshot of account profiles, worked out from Silver."""
     return published(profile_snapshot(load_silver(spark, dataset), taken_at), "profile-snapshot")
@@ -34,8 +34,8 @@ def profile_history_merge(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored profile history after the newest snapshot has been merged into it."""
     stored_versions = load(spark, dataset, "profile_history")
     history = versions.create_history(stored_versions, work_folder(spark, "profile-history"))
-    versions.merge_newest_snapshot(history, load(spark, dataset, "profile_snapshots"))
-    return read_with_action(history).select(
+    merge_id = versions.merge_newest_snapshot(history, load(spark, dataset, "profile_snapshots"))
+    return with_action(history.read(), merge_id).select(
         "account_id",
         F.when(F.col("action") != "opened", F.col("version_id")).alias("stored_version_id"),
         *versions.TRACKED,

@@ -12,7 +12,7 @@ from tallylake.operators.diff import compare
 from tallylake.operators.joins import lookup_join
 from tallylake.operators.rows import stacked
 from tallylake.operators.running import count_before, next_row, previous_row, with_running
-from tallylake.sources.audit import stamp
+from tallylake.sources.audit import new_merge_id, stamp
 from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import Table
 
@@ -27,7 +27,8 @@ def open_history(spark: SparkSession, path: str) -> Table:
 
 def create_history(versions: DataFrame, path: str) -> Table:
     """Publish `versions` as the history table at `path`."""
-    return open_history(versions.sparkSession, path).replace(_filed(versions))
+    created = versions.withColumns(stamp(new_merge_id(), "created"))
+    return open_history(versions.sparkSession, path).replace(_filed(created))
 
 
 def versions_from_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -48,11 +49,13 @@ def versions_from_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_newest_snapshot(history: Table, snapshots: DataFrame) -> None:
+def merge_newest_snapshot(history: Table, snapshots: DataFrame) -> str:
     """Close the versions that the newest snapshot contradicts and open new ones, in one step.
 
-    Only the open versions are rewritten. New versions get ids above all stored ones.
+    Only the open versions and those closed that month are rewritten. New versions get ids above
+    all stored ones. Returns the `merge_id` of the changed rows.
     """
+    merge_id = new_merge_id()
     taken_at, _ = _two_newest(snapshots)
     newest = snapshots.filter(F.col("snapshot_ts") == taken_at).distinct()
     last_id = history.read().agg(F.max("version_id")).first()[0] or 0
@@ -63,7 +66,7 @@ def merge_newest_snapshot(history: Table, snapshots: DataFrame) -> None:
                 "version_id": F.monotonically_increasing_id() + last_id + 1,
                 "valid_from": taken_at,
                 "is_current": F.lit(True),
-                **stamp(history, F.lit("opened")),
+                **stamp(merge_id, "opened"),
             }
         )
         was_open = lookup_join(
@@ -71,10 +74,12 @@ def merge_newest_snapshot(history: Table, snapshots: DataFrame) -> None:
         )
         closes = F.col("snapshot_ts").isNotNull()
         closed = was_open.filter(closes).withColumns(
-            {"valid_to": taken_at, "is_current": F.lit(False), **stamp(history, F.lit("closed"))}
+            {"valid_to": taken_at, "is_current": F.lit(False), **stamp(merge_id, "closed")}
         )
         rows = stacked(was_open.filter(~closes), closed, opened).drop("snapshot_ts")
-        history.replace_partitions(_filed(rows), _OPEN)
+        month = history.partitions_of(_filed(changed.withColumn("valid_to", taken_at)))
+        history.replace_partitions(_filed(stacked(rows, history.read(month))), _OPEN | month)
+    return merge_id
 
 
 def newest_snapshot_changes(snapshots: DataFrame) -> DataFrame:

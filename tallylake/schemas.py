@@ -8,6 +8,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 FLAG = T.BooleanType()
+DATE = T.DateType()
 INSTANT = T.TimestampType()
 MONEY = T.DecimalType(18, 2)
 MONEY_TOTAL = T.DecimalType(28, 2)
@@ -81,6 +82,27 @@ SILVER = schema_of(
     kafka_timestamp=INSTANT,
 )
 
+# Silver as every writer stores it: the transaction, its features, and what last changed it.
+STORED_SILVER = schema_of(
+    *SILVER,
+    hour_of_day=INT,
+    day_of_week=INT,
+    merchant_category=TEXT,
+    seconds_since_last=DOUBLE,
+    km_from_last=DOUBLE,
+    tx_count_24h=LONG,
+    account_avg_amount=DOUBLE,
+    account_median_amount=DOUBLE,
+    is_amount_outlier=FLAG,
+    is_distant_location=FLAG,
+    is_suspicious=FLAG,
+    merge_action=TEXT,
+    merge_id=TEXT,
+    last_change_id=LONG,
+    is_streamed=FLAG,
+    event_date=DATE,
+)
+
 SILVER_CHANGE = schema_of(
     *schema_of(change_id=LONG, commit_version=LONG, committed_at=INSTANT, op=TEXT), *SILVER
 )

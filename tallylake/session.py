@@ -29,6 +29,12 @@ LARGE_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Switches on the Delta connector, whose jars must be on the class path.
+DELTA_OPTIONS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 
 def object_store_options(endpoint: str) -> dict[str, str]:
     """Settings that point `s3a://` paths at a self-hosted S3-compatible store.

@@ -4,6 +4,9 @@ A change is an `upsert` of a whole row or a `delete`. Changes take effect in ord
 `commit_version`, then `change_id`, and may be delivered more than once.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,13 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, ["transaction_id"], CHANGE_ORDER)
 
 
+def in_runs(changes: DataFrame, last_versions: Sequence[int]) -> list[DataFrame]:
+    """The changes up to each of the ascending `last_versions` in turn, and then the rest."""
+    reached = [F.col("commit_version") <= version for version in last_versions]
+    stops = pairwise([F.lit(False), *reached, F.lit(True)])
+    return [changes.filter(now & ~before) for before, now in stops]
+
+
 def apply_changes(silver: DataFrame, changes: DataFrame) -> DataFrame:
     """Silver after all `changes`, with the `last_version` that wrote each changed row."""
     deciding = deciding_changes(changes)

@@ -8,9 +8,10 @@ from tallylake.functions.times import parse_event_time
 from tallylake.operators.rows import stacked
 from tallylake.operators.running import previous_row
 from tallylake.schemas import MONEY_TOTAL, RECORD, SILVER
-from tallylake.silver import changes, enrich, history, store, validate
+from tallylake.silver import changes, enrich, history, validate
+from tallylake.silver.store import Silver
 from tallylake.silver.transform import rebuild_silver
-from tallylake.sources.audit import read_with_action
+from tallylake.sources.audit import with_action
 from tallylake.sources.dataset import load, load_bronze, load_silver, published, table_path
 from tallylake.sources.scratch import work_folder
 from tallylake.sources.tables import Table
@@ -18,11 +19,9 @@ from tallylake.sources.tables import Table
 
 def silver_transform_batch(spark: SparkSession, dataset: str) -> DataFrame:
     """Turn Bronze into Silver: validate, deduplicate, add features, enrich and flag."""
-    path = work_folder(spark, "silver")
-    bronze, merchants = (table_path(dataset, name) for name in ("bronze_transactions", "merchants"))
-    rebuild_silver(spark, bronze, merchants, path)
-    silver = store.open_silver(spark, path).read()
-    return silver.select(
+    silver = Silver(spark, work_folder(spark, "silver"), table_path(dataset, "merchants"))
+    rebuild_silver(table_path(dataset, "bronze_transactions"), silver)
+    return silver.read().select(
         "transaction_id",
         "account_id",
         "transaction_type",
@@ -130,24 +129,46 @@ def account_history_enrichment(spark: SparkSession, dataset: str) -> DataFrame:
 def silver_merge_insert_new(spark: SparkSession, dataset: str) -> DataFrame:
     """Stored Silver after inserting the Bronze transactions that it lacked."""
     silver = _stored_silver(spark, dataset)
-    store.insert_new(silver, load_bronze(spark, dataset))
-    return read_with_action(silver).select(*SILVER.names, "action")
+    merge_id = silver.insert_new(validate.valid_deliveries(load_bronze(spark, dataset)))
+    return with_action(silver.read(), merge_id).select(*SILVER.names, "action")
 
 
 def silver_merge_upsert(spark: SparkSession, dataset: str) -> DataFrame:
     """Stored Silver after the latest Bronze delivery of each transaction has been upserted."""
     silver = _stored_silver(spark, dataset)
-    store.upsert(silver, load_bronze(spark, dataset))
-    return read_with_action(silver).select(*SILVER.names, "action")
+    merge_id = silver.upsert(load_bronze(spark, dataset))
+    return with_action(silver.read(), merge_id).select(*SILVER.names, "action")
 
 
 def silver_delete_by_key(spark: SparkSession, dataset: str) -> DataFrame:
     """Stored Silver after removing the requested accounts and transactions."""
     silver = _stored_silver(spark, dataset)
-    store.delete_requested(silver, load(spark, dataset, "delete_requests"))
+    silver.delete_requested(load(spark, dataset, "delete_requests"))
     return silver.read().select(*SILVER.names)
 
 
+def silver_revise_features(spark: SparkSession, dataset: str, first_run_to: int = 20) -> DataFrame:
+    """Stored Silver with current features, after corrections applied in two runs by version."""
+    silver = _stored_silver(spark, dataset, table_path(dataset, "merchants"))
+    for run in changes.in_runs(load(spark, dataset, "silver_changes"), [first_run_to]):
+        silver.apply_changes(run)
+    return silver.read().select(
+        "transaction_id",
+        "account_id",
+        "amount",
+        "merchant",
+        "event_ts",
+        "seconds_since_last",
+        "tx_count_24h",
+        "merchant_category",
+        "account_avg_amount",
+        "account_median_amount",
+        "is_amount_outlier",
+        "is_distant_location",
+        "is_suspicious",
+    )
+
+
 def silver_time_travel(
     spark: SparkSession, dataset: str, at: str = "2024-12-28T00:00:00"
 ) -> DataFrame:
@@ -167,5 +188,6 @@ def silver_version_history(spark: SparkSession, dataset: str) -> DataFrame:
     return changes.version_history(load_silver(spark, dataset), feed)
 
 
-def _stored_silver(spark: SparkSession, dataset: str) -> Table:
-    return store.create_silver(load_silver(spark, dataset), work_folder(spark, "silver"))
+def _stored_silver(spark: SparkSession, dataset: str, merchants_path: str | None = None) -> Silver:
+    silver = Silver(spark, work_folder(spark, "silver"), merchants_path)
+    return silver.build(load_silver(spark, dataset))

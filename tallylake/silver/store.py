@@ -1,87 +1,193 @@
-"""Inserting into, upserting into and deleting from stored Silver.
+"""Stored Silver. Every writer goes through `Silver.merge`, which keeps all features current.
 
-Each change rewrites only the event dates it touches and is published in one step. These jobs
-store plain transactions; `tallylake.streaming.silver` also keeps history features up to date.
+An account's mean and median stand on all its rows, so a merge works out again the accounts that
+gain, lose or change a row, and no others. It rewrites the dates on which a row then differs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import dimension_join, possible_matches
-from tallylake.operators.rows import stacked
-from tallylake.silver.history import with_event_date
-from tallylake.silver.validate import first_deliveries, latest_deliveries, valid_deliveries
-from tallylake.sources.audit import stamp
+from tallylake.fraud.rules import DEFAULT_RULES, FLAG_COLUMNS, FraudRules
+from tallylake.operators.joins import matching, possible_matches
+from tallylake.operators.ranking import first_per_key
+from tallylake.operators.rows import filter_computed, stacked
+from tallylake.operators.running import last_before
+from tallylake.schemas import MERCHANT, SILVER, STORED_SILVER
+from tallylake.silver import history
+from tallylake.silver.changes import deciding_changes
+from tallylake.silver.enrich import UNKNOWN_CATEGORY, typical_amounts, with_merchant
+from tallylake.silver.validate import latest_deliveries, valid_deliveries
+from tallylake.sources.audit import new_merge_id, stamp
+from tallylake.sources.inline import from_rows
 from tallylake.sources.scratch import Scratch
-from tallylake.sources.tables import Table
+from tallylake.sources.tables import Table, read_table
 
+TYPICAL_AMOUNTS = ("account_avg_amount", "account_median_amount")
+# The columns that depend on the account's other rows.
+FEATURES = (*FLAG_COLUMNS, "tx_count_24h", *TYPICAL_AMOUNTS)
 
-def open_silver(spark: SparkSession, path: str) -> Table:
-    """The Silver table at `path`, partitioned by event date."""
-    return Table(spark, path, ["event_date"])
 
+def with_features(transactions: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Add the `FEATURES` to the transactions of whole accounts.
 
-def create_silver(transactions: DataFrame, path: str) -> Table:
-    """Publish `transactions` as the Silver table at `path`."""
-    return open_silver(transactions.sparkSession, path).replace(with_event_date(transactions))
-
-
-def new_transactions(silver: Table, bronze: DataFrame) -> DataFrame:
-    """The first valid delivery of each transaction that Silver lacks, ready to be appended."""
-    offered = first_deliveries(valid_deliveries(bronze))
-    if silver.exists:
-        known = possible_matches(silver.read(), bronze, "transaction_id")
-        offered = offered.join(known, "transaction_id", "left_anti")
-    return with_event_date(offered).withColumns(stamp(silver, F.lit("inserted")))
-
-
-def insert_new(silver: Table, bronze: DataFrame) -> None:
-    """Add the transactions that Silver lacks. No stored file is rewritten."""
-    silver.append(new_transactions(silver, bronze))
-
-
-def upsert(silver: Table, bronze: DataFrame) -> None:
-    """Let the latest valid delivery of each transaction replace the stored row, or add it."""
-    offered = with_event_date(latest_deliveries(valid_deliveries(bronze)))
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    with Scratch(silver.spark) as scratch:
-        matched = scratch.store(with_stored(offered, silver.read()))
-        replace_rows(silver, matched, matched.withColumns(stamp(silver, action)).drop("stored"))
-
-
-def with_stored(rows: DataFrame, silver: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Add `stored`: the event date and `columns` of Silver's row with the same id, or null."""
-    stored = F.struct("event_date", *columns).alias("stored")
-    known = possible_matches(silver, rows, "transaction_id")
-    return rows.join(known.select("transaction_id", stored), "transaction_id", "left")
-
-
-def replace_rows(silver: Table, matched: DataFrame, incoming: DataFrame) -> None:
-    """Remove the stored rows that `with_stored` found for `matched`, and add `incoming`.
-
-    A replacement may move to another date, so both its old and its new date are rewritten.
-    Both inputs are scanned twice.
+    An account's typical amounts head its timeline as a row without a time, and are handed down
+    from there. That saves the shuffle of a join.
     """
-    outgoing = matched.dropna(subset="stored").select("transaction_id", "stored.event_date")
-    dates = silver.partitions_of(outgoing.unionByName(incoming.select(*outgoing.columns)))
-    untouched = silver.read(dates).join(outgoing, "transaction_id", "left_anti")
-    silver.replace_partitions(stacked(untouched, incoming), dates)
+    figures = F.struct(*TYPICAL_AMOUNTS).alias("figures")
+    headed = stacked(transactions, typical_amounts(transactions).select("account_id", figures))
+    measures = {**history.count_24h(), "typical": last_before(F.col("figures"))}
+    flagged = rules.flag(headed, measures, like=transactions).dropna(subset="transaction_id")
+    return flagged.select("*", "typical.*").drop("figures", "typical")
 
 
-def delete_requested(silver: Table, requests: DataFrame) -> int:
-    """Remove the rows of every requested account and transaction, and return their number.
+class Silver:
+    """The Silver table at `path`, in the columns of `STORED_SILVER`, partitioned by event date.
 
-    The number is also kept in the new version's notes. Earlier versions still hold the rows.
+    Rows take their merchant's category from the list at `merchants_path` as they are written.
     """
-    rows = marked = silver.read()
-    for key in ("account_id", "transaction_id"):
-        targets = requests.select(key, F.lit(True).alias(f"{key}_requested")).dropna().distinct()
-        marked = dimension_join(marked, targets, [key])
-    requested = F.coalesce("account_id_requested", "transaction_id_requested", F.lit(False))
-    per_date = dict(marked.filter(requested).groupBy(silver.partition_name).count().collect())
-    remaining = marked.filter(silver.partition_name.isin(*per_date) & ~requested)
-    deleted = sum(per_date.values())
-    silver.replace_partitions(remaining.select(*rows.columns), per_date, {"rows_deleted": deleted})
-    return deleted
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merchants_path: str | None = None,
+        file_format: str = "parquet",
+        rules: FraudRules = DEFAULT_RULES,
+    ):
+        self.spark, self.merchants_path, self.rules = spark, merchants_path, rules
+        lookups = ["account_id", "transaction_id"]
+        self.table = Table(spark, path, ["event_date"], file_format, STORED_SILVER, lookups)
+        self.row_counts = Table(spark, f"{path}/_audit/row_counts", file_format=file_format)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read()
+
+    def build(self, transactions: DataFrame) -> "Silver":
+        """Replace the table with `transactions`, which are scanned several times."""
+        featured = with_features(transactions.select(*SILVER.names), self.rules)
+        self.table.replace(_as_stored(self._described(featured)))
+        return self
+
+    def insert_new(
+        self, deliveries: DataFrame, merge_id: str | None = None, ahead: Sequence[str] = ()
+    ) -> str:
+        """Add the first of the valid `deliveries` of each id that Silver lacks; return `merge_id`.
+
+        The columns `ahead` outrank broker time. Repeating a merge under its id writes its rows again.
+        """
+        merge_id = merge_id or new_merge_id()
+        self.merge(self.new_rows(deliveries, merge_id, ahead), merge_id)
+        return merge_id
+
+    def new_rows(self, deliveries: DataFrame, merge_id: str, ahead: Sequence[str] = ()) -> DataFrame:
+        """The changes that `insert_new` merges."""
+        order = [*ahead, "kafka_timestamp", "amount", F.xxhash64(*SILVER.names)]
+        offered = first_per_key(deliveries, ["transaction_id"], order)
+        own = (F.col("stored.merge_id") == merge_id) & (F.col("stored.merge_action") == "inserted")
+        matched = self.with_stored(offered, ["merge_id", "merge_action"], like=deliveries)
+        return matched.filter(F.col("stored").isNull() | own).withColumns(stamp(merge_id, "inserted"))
+
+    def upsert(self, bronze: DataFrame) -> str:
+        """Let the latest valid delivery of each id replace or join the rows; return the merge's id."""
+        merge_id = new_merge_id()
+        matched = self.with_stored(latest_deliveries(valid_deliveries(bronze)), like=bronze)
+        self.merge(matched.withColumns(stamp(merge_id, _upserted())), merge_id)
+        return merge_id
+
+    def apply_changes(self, changes: DataFrame) -> None:
+        """Apply the last upsert or delete of each id, noting it in the row's `last_change_id`."""
+        merge_id, is_upsert = new_merge_id(), F.col("op") == "upsert"
+        columns = {
+            "account_id": F.when(is_upsert, F.col("account_id")),
+            "last_change_id": F.col("change_id"),
+            **stamp(merge_id, _upserted()),
+        }
+        matched = self.with_stored(deciding_changes(changes), like=changes)
+        self.merge(matched.withColumns(columns), merge_id)
+
+    def delete_requested(self, requests: DataFrame) -> int:
+        """Remove the rows of every requested account and transaction; record and return how many."""
+        rows, stored = self.read(), F.struct("account_id", "event_date").alias("stored")
+        found = stacked(*(matching(rows, requests, key) for key in ("account_id", "transaction_id")))
+        deleted = self.merge(found.select("transaction_id", stored).distinct(), new_merge_id())
+        self.record(deleted=deleted)
+        return deleted
+
+    def record(self, **counts: int) -> None:
+        """Note in `row_counts` how many rows met with each outcome."""
+        rows = from_rows(self.spark, counts.items(), "outcome string, row_count bigint")
+        self.row_counts.append(rows.withColumn("recorded_at", F.current_timestamp()))
+
+    def with_stored(
+        self, rows: DataFrame, columns: Sequence[str] = (), like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add `stored`: the account, date and `columns` of the row with the same id, or null.
+
+        `like` is a cheaper frame that has all the ids of `rows`.
+        """
+        stored = F.struct("account_id", "event_date", *columns).alias("stored")
+        known = possible_matches(self.read(), rows if like is None else like, "transaction_id")
+        return rows.join(known.select("transaction_id", stored), "transaction_id", "left")
+
+    def merge(self, changes: DataFrame, merge_id: str) -> int:
+        """Put each change in place of what `with_stored` found for it, and return their number.
+
+        There is one change per id; one without an account is a delete. Other rows whose verdict
+        is overturned are stamped as `revised`.
+        """
+        with Scratch(self.spark) as scratch:
+            changes = scratch.store(_as_stored(changes, "stored").drop(*FEATURES))
+            if count := changes.count():
+                revised = self._revised(scratch.store(self._timelines(changes)), merge_id)
+                self._rewrite(changes, scratch.store(revised))
+        return count
+
+    def _described(self, transactions: DataFrame) -> DataFrame:
+        """Add the columns that depend on no other transaction."""
+        dated = history.with_calendar(transactions)
+        if not self.merchants_path:
+            return dated.withColumn("merchant_category", F.lit(UNKNOWN_CATEGORY))
+        merchants = read_table(self.spark, self.merchants_path, MERCHANT)
+        return with_merchant(dated, merchants).drop("listed_category", "is_listed")
+
+    def _timelines(self, changes: DataFrame) -> DataFrame:
+        """All rows of the changed accounts as they will be, with the features they had `before`."""
+        accounts = changes.select(F.explode(F.array("account_id", "stored.account_id")))
+        others = matching(self.read(), accounts.toDF("account_id"), "account_id").join(
+            changes.dropna(subset="stored"), "transaction_id", "left_anti"
+        )
+        incoming = self._described(changes.dropna(subset="account_id").drop("stored"))
+        return stacked(others.withColumn("before", F.struct(*FEATURES)).drop(*FEATURES), incoming)
+
+    def _revised(self, timelines: DataFrame, merge_id: str) -> DataFrame:
+        differs = ~F.struct(*FEATURES).eqNullSafe(F.col("before"))
+        revised = filter_computed(with_features(timelines, self.rules), differs)
+        overturned = F.col("is_suspicious") != F.col("before.is_suspicious")
+        for name, value in stamp(merge_id, "revised").items():
+            revised = revised.withColumn(name, F.when(overturned, value).otherwise(F.col(name)))
+        return _as_stored(revised)
+
+    def _rewrite(self, changes: DataFrame, revised: DataFrame) -> None:
+        """A replacement may move to another date, so both its old and its new date are rewritten."""
+        replaced = changes.dropna(subset="stored").select("transaction_id", "stored.event_date")
+        outgoing = replaced.union(revised.select(*replaced.columns))
+        if dates := self.table.partitions_of(outgoing):
+            untouched = self.table.read(dates).join(outgoing, "transaction_id", "left_anti")
+            self.table.replace_partitions(untouched.unionByName(revised), dates)
+
+
+def _upserted() -> Column:
+    return F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+
+
+def _as_stored(rows: DataFrame, *also: str) -> DataFrame:
+    """The columns of `STORED_SILVER`, null where `rows` lacks one."""
+    present = set(rows.columns)
+    columns = [
+        field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name)
+        for field in STORED_SILVER
+    ]
+    return rows.select(*columns, *also)

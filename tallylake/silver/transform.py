@@ -2,19 +2,12 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
 from tallylake.functions.numbers import sum_or_zero
-from tallylake.operators.rows import stacked
-from tallylake.operators.running import last_before
-from tallylake.schemas import BRONZE, MERCHANT, SILVER
-from tallylake.silver import history
-from tallylake.silver.enrich import typical_amounts, with_merchant
-from tallylake.silver.store import open_silver
+from tallylake.schemas import BRONZE
+from tallylake.silver.store import Silver
 from tallylake.silver.validate import first_deliveries, reject_reason, typed
-from tallylake.sources.inline import no_rows
 from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import read_table
 
@@ -29,44 +22,18 @@ class RowCounts:
     kept: int
 
 
-def with_features(
-    transactions: DataFrame, typical: DataFrame, merchants: DataFrame, rules: FraudRules
-) -> DataFrame:
-    """Add calendar, timeline and merchant features, the `typical` amounts and the fraud flags.
-
-    An account's typical amounts head its timeline as a row without a time, and are handed down
-    from there. That saves the shuffle of a join.
-    """
-    figures = F.struct("account_avg_amount", "account_median_amount").alias("figures")
-    headed = stacked(transactions, typical.select("account_id", figures))
-    measures = {**history.count_24h(), "typical": last_before(F.col("figures"))}
-    flagged = rules.flag(headed, measures, like=transactions).dropna(subset="transaction_id")
-    described = history.with_calendar(flagged.select("*", "typical.*").drop("figures", "typical"))
-    return with_merchant(described, merchants).drop("listed_category", "is_listed")
-
-
-def rebuild_silver(
-    spark: SparkSession,
-    bronze_path: str,
-    merchants_path: str | None,
-    silver_path: str,
-    rules: FraudRules = DEFAULT_RULES,
-) -> RowCounts:
+def rebuild_silver(bronze_path: str, silver: Silver) -> RowCounts:
     """Validate, deduplicate and enrich Bronze, and replace Silver with the result.
 
-    The row counts are returned and also kept in the notes of the new Silver version.
+    The row counts are returned and also recorded in Silver's `row_counts`.
     """
-    bronze = read_table(spark, bronze_path, BRONZE)
-    merchants = (
-        read_table(spark, merchants_path, MERCHANT) if merchants_path else no_rows(spark, MERCHANT)
-    )
     # Rejects lose their id and so collapse into one counted row. Unlike an accumulator, that
     # count stays right when a stage runs twice.
-    checked = bronze.withColumn(
+    checked = read_table(silver.spark, bronze_path, BRONZE).withColumn(
         "transaction_id", F.when(reject_reason().isNull(), F.col("transaction_id"))
     )
     is_kept = F.col("transaction_id").isNotNull()
-    with Scratch(spark) as scratch:
+    with Scratch(silver.spark) as scratch:
         groups = scratch.store(first_deliveries(typed(checked), F.count("*").alias("deliveries")))
         deliveries = F.col("deliveries")
         counts = RowCounts(
@@ -77,7 +44,6 @@ def rebuild_silver(
                 F.count_if(is_kept),
             ).first()
         )
-        kept = groups.filter(is_kept).select(*SILVER.names)
-        silver = with_features(kept, scratch.store(typical_amounts(kept)), merchants, rules)
-        open_silver(spark, silver_path).replace(silver, {"row_counts": asdict(counts)})
+        silver.build(groups.filter(is_kept))
+    silver.record(**asdict(counts))
     return counts

@@ -22,15 +22,24 @@ REQUIRED_FIELDS = (
 )
 
 
+def failed_checks() -> dict[str, Column]:
+    """The ways in which a Bronze row can fail to be a transaction, in the order they are tested."""
+    lacking = F.array(*(F.col(name).isNull() for name in REQUIRED_FIELDS))
+    return {
+        "missing": F.array_contains(lacking, True),
+        "bad_timestamp": parse_event_time(F.col("timestamp")).isNull(),
+        "bad_amount": F.coalesce(to_money(F.col("amount")), F.lit(0)) <= 0,
+    }
+
+
 def reject_reason() -> Column:
     """The first reason why a Bronze row is no transaction, or null if it is one."""
-    filled = F.array(*(F.col(name).isNotNull() for name in RECORD.names))
-    lacking = F.array(*(F.col(name).isNull() for name in REQUIRED_FIELDS))
+    filled, failed = F.array(*(F.col(name).isNotNull() for name in RECORD.names)), failed_checks()
     return (
         F.when(~F.array_contains(filled, True), "unparseable")
-        .when(F.array_contains(lacking, True), "missing_required")
-        .when(parse_event_time(F.col("timestamp")).isNull(), "bad_timestamp")
-        .when(F.coalesce(to_money(F.col("amount")), F.lit(0)) <= 0, "bad_amount")
+        .when(failed["missing"], "missing_required")
+        .when(failed["bad_timestamp"], "bad_timestamp")
+        .when(failed["bad_amount"], "bad_amount")
     )
 
 
@@ -51,9 +60,8 @@ def valid_deliveries(bronze: DataFrame) -> DataFrame:
 def split_rejects(bronze: DataFrame, valid: Table, quarantine: Table) -> None:
     """Publish typed valid rows in one table and unchanged rejects, with reasons, in another."""
     rejects = bronze.withColumn("reject_reason", reject_reason()).dropna(subset="reject_reason")
-    staged_valid, staged_rejects = valid.stage(valid_deliveries(bronze)), quarantine.stage(rejects)
-    quarantine.publish(staged_rejects)
-    valid.publish(staged_valid)
+    quarantine.replace(rejects)
+    valid.replace(valid_deliveries(bronze))
 
 
 def first_deliveries(deliveries: DataFrame, *extras: Column) -> DataFrame:

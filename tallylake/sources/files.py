@@ -11,8 +11,8 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        self.path, self._jvm = path, spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
@@ -30,9 +30,14 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to the folder and sorted."""
-        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or ()
-        depth = pattern.count("/") + 1
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        found = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
+        if not found:
+            return []
+        # Joined in the JVM, since fetching the paths one by one takes several calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        depth, scheme = pattern.count("/") + 1, listing.partition("/")[0]
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split(f",{scheme}/"))
 
     def read_json(self) -> Any:
         """The content of a JSON file."""

@@ -56,10 +56,10 @@ class Scratch:
         self.spark = spark
         self.folder = work_folder(spark, "scratch")
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute `rows` now, and return them as read from storage."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

@@ -1,94 +1,77 @@
-"""Parquet tables that change by writing new folders and then publishing a list of folders.
+"""Tables as plain partitioned Parquet, which any reader can open, or through the Delta connector.
 
-    <table>/write=<id>/event_date=2024-12-01/part-*.parquet    ordinary Spark output
-    <table>/_versions/0000000007.json                          the folders of version 7
-
-Overwriting Parquet in place loses data if the job dies at the wrong moment, and cannot empty a
-partition. Here readers see a change whole or not at all, untouched partitions keep their files,
-and earlier versions stay readable. Each table has one writer at a time.
+Parquet is changed by Spark's dynamic partition overwrite: the job stages its files, and switches
+each partition only once all tasks have succeeded. So a failed job changes nothing, untouched
+partitions keep their files, and a job may read the table that it rewrites. The switch itself is
+atomic only on Delta. Each table has one writer at a time.
 """
 
-import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Literal
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallylake.session import overriding
 from tallylake.sources.files import Location
 from tallylake.sources.inline import no_rows
 
-Notes = Mapping[str, Any]
-
 # What Spark writes for a null value in a partition's name.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Spark stages only partitioned writes, so Parquet without a layout is kept as this one partition.
+_SOLE_COLUMN, _SOLE_VALUE = "snapshot", "current"
+# Every file takes time to open, so even a few rows over many partitions should not go to one task.
+_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. `notes` hold progress that must change together with the rows."""
-
-    number: int = 0
-    schema: Mapping[str, Any] | None = None
-    partition_by: Sequence[str] = ()
-    folders: Sequence[str] = ()
-    notes: Notes = field(default_factory=dict)
-
-    def without(self, other: "Version") -> "Version":
-        """The part of this version that `other` does not have."""
-        return replace(self, folders=sorted(set(self.folders) - set(other.folders)))
-
-
+@dataclass
 class Table:
-    """A published table, as of the newest version when it was opened or last written.
+    """A table at a path. Partitions are named like their folders: `event_date=2024-12-01`.
 
-    `partition_by` lays out a new table; an existing one keeps its layout. Partition values must
-    be dates, integers, plain words or null, so that a folder's name is the value's text.
+    Partition values must be dates, integers, plain words or null. Without a declared `schema`,
+    the table has the columns of all its files. Files are sorted by the first of the `lookups`
+    columns and carry a Bloom filter for each, so that a search for a few values skips most rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        newest = self._newest_number()
-        self.current = self.version(newest) if newest else Version(partition_by=list(partition_by))
+    spark: SparkSession
+    path: str
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    schema: T.StructType | None = None
+    lookups: Sequence[str] = ()
 
     @property
     def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self.current.number > 0
-
-    def version(self, number: int) -> Version:
-        """A published version, counted from 1."""
-        return Version(**self._version_file(number).read_json())
-
-    def read(
-        self, partitions: Collection[str] | None = None, version: Version | None = None
-    ) -> DataFrame:
-        """The rows of the current or a given version, optionally of some partitions only."""
-        version = version or self.current
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = T.StructType.fromJson(version.schema)
-        folders = [
-            f"{self.path}/{folder}"
-            for folder in version.folders
-            if partitions is None or _partition(folder) in partitions
-        ]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        """Whether the table has been written, if only without rows."""
+        return bool(self._location.find("_delta_log" if self._is_delta else f"{self._layout[0]}=*"))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Read again after changing the table."""
+        reader = self.spark.read.format(self.file_format)
+        if self._is_delta:
+            rows = reader.load(self.path)
+            return rows if partitions is None else rows.filter(partition_filter(partitions))
+        if self.schema is None:
+            self.schema = read_table(self.spark, self.path).schema
+        paths = [self.path]
+        if partitions is not None:
+            depths = {name.count("/") + 1 for name in partitions}
+            stored = {name for depth in depths for name in self._location.find(self._glob(depth))}
+            paths = [f"{self.path}/{name}" for name in sorted(stored.intersection(partitions))]
+        if not paths or not self.exists:
+            return no_rows(self.spark, self.schema)
+        return reader.load(paths, schema=self.schema, basePath=self.path).select(*self.schema.names)
 
     @property
     def partition_name(self) -> Column:
-        """The name of a row's partition, such as `event_date=2024-12-01`."""
+        """The name of a row's partition."""
         parts = [
             F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_VALUE)))
-            for name in self.current.partition_by
+            for name in self.partition_by
         ]
         return F.concat_ws("/", *parts)
 
@@ -96,141 +79,149 @@ class Table:
         """The names of the partitions that `rows` fall into."""
         return {name for (name,) in rows.select(self.partition_name).distinct().collect()}
 
-    def changed_since(self, number: int) -> set[str]:
-        """The partitions whose files differ from those of an earlier version, or of none for 0."""
-        earlier = self.version(number).folders if number else ()
-        return {_partition(folder) for folder in set(earlier) ^ set(self.current.folders)}
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
+    def fingerprints(self) -> dict[str, str]:
+        """For each partition, a digest of its file names, which changes whenever it is written."""
+        depth, files = len(self._layout), defaultdict(list)
+        if self._is_delta:
+            paths = map(unquote, self.read().inputFiles()) if self.exists else ()
+        else:
+            paths = self._location.find(f"{self._glob(depth)}/*.parquet")
+        for path in sorted(paths):
+            *folders, name = path.split("/")[-depth - 1 :]
+            files["/".join(folders)].append(name)
+        return {part: sha256(" ".join(names).encode()).hexdigest() for part, names in files.items()}
+
+    def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the table's whole content."""
-        return self.publish(self.stage(rows), notes)
+        return self.replace_partitions(rows, None)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] | None) -> "Table":
+        """Make `rows` the content of the named partitions, or of all. Those without any end empty."""
+        if self._is_delta:
+            options = delta_overwrite_options(partitions)
+            return self._write(rows, "overwrite", options)
+        self.require_rewritable()
+        before = self.fingerprints()
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        unwritten = {name for name, _ in before.items() & self.fingerprints().items()}
+        for name in unwritten if partitions is None else unwritten.intersection(partitions):
+            self._write_empty(name, rows.schema)
+        if partitions is None or not before:
+            self.schema = rows.schema.toNullable()
+        return self
+
+    def put_partition(self, rows: DataFrame, value: str) -> "Table":
+        """Add `rows` as one partition of a one-column layout, in place of an earlier attempt's.
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None
-    ) -> "Table":
-        """Drop the named partitions and add `rows`, in one step."""
-        kept = [folder for folder in self.current.folders if _partition(folder) not in partitions]
-        return self.publish(self.stage(rows, kept), notes)
+        Without rows, whatever that attempt wrote stays.
+        """
+        (column,) = self.partition_by
+        rows = rows.withColumn(column, F.lit(value))
+        self.schema = rows.schema.toNullable()
+        return self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
+    def append(self, rows: DataFrame) -> "Table":
         """Add rows. Columns are matched by name, and the table gains those it lacked."""
-        return self.replace_partitions(rows, (), notes)
+        stored = dict(self.read().dtypes) if self.exists else {}
+        for name, kind in rows.dtypes:
+            if stored.get(name, kind) != kind and name not in self.partition_by:
+                raise TypeError(f"column {name} is stored as {stored[name]}, not {kind}")
+        if not stored.keys() >= set(rows.columns):
+            self.schema = None if stored else rows.schema.toNullable()
+        return self._write(rows, "append", {"mergeSchema": "true"})
+
+    def require_rewritable(self) -> None:
+        """Refuse a folder in which an overwrite would leave old rows, or break its readers."""
+        if self._is_delta:
+            return
+        entries = self._location.find("*")
+        if "_spark_metadata" in entries:
+            raise ValueError(f"{self.path} belongs to a file sink; rewrite a copy, or use Delta")
+        if not all(name.startswith(("_", ".", f"{self._layout[0]}=")) for name in entries):
+            raise ValueError(f"{self.path} holds files that are not in a {self._layout[0]} partition")
 
-    def compact(self) -> "Table":
-        """Rewrite the partitions that appends have spread over several folders."""
-        folders = Counter(map(_partition, self.current.folders))
-        scattered = {partition for partition, count in folders.items() if count > 1}
-        if not scattered:
-            return self
-        return self.replace_partitions(self.read(scattered).hint("rebalance"), scattered)
+    @property
+    def _is_delta(self) -> bool:
+        return self.file_format == "delta"
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that the newest versions do not use, for an operator to expire.
+    @property
+    def _layout(self) -> Sequence[str]:
+        return self.partition_by or ([] if self._is_delta else [_SOLE_COLUMN])
 
-        These are the folders of older versions and of failed or still running writes.
-        """
-        newest = self.current.number
-        kept = range(max(1, newest - keep_versions + 1), newest + 1)
-        used = {folder for number in kept for folder in self.version(number).folders}
-        return [f"{self.path}/{name}" for name in self._folders("write=*") if name not in used]
-
-    def stage(self, rows: DataFrame, kept: Sequence[str] | None = None) -> Version:
-        """Write the next version, of `rows` and any `kept` folders, without showing it yet."""
-        schema = rows.schema
-        if kept is not None and self.exists:
-            schema = _widened(T.StructType.fromJson(self.current.schema), schema)
-        layout = self.current.partition_by
-        write = f"write=w{uuid.uuid4().hex}"
-        if layout:
-            # Rebalancing gathers each partition into few files, yet splits an oversized one.
-            rows = rows.hint("rebalance", *layout)
-        rows.write.partitionBy(*layout).parquet(f"{self.path}/{write}")
-        return Version(
-            self.current.number + 1,
-            schema.toNullable().jsonValue(),
-            layout,
-            [*(kept or ()), *self._folders(write)],
-            self.current.notes,
-        )
-
-    def publish(self, staged: Version, notes: Notes | None = None) -> "Table":
-        """Make a staged version current. Fails if another writer has published meanwhile."""
-        content = {**asdict(staged), "notes": {**staged.notes, **(notes or {})}}
-        self._version_file(staged.number).create_json(content)
-        self.current = Version(**content)
+    @property
+    def _location(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _glob(self, depth: int) -> str:
+        return "/".join(f"{name}=*" for name in self._layout[:depth])
+
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> "Table":
+        # Rebalancing gathers each partition into few files, yet splits an oversized one.
+        laid_out = rows.hint("rebalance", *self.partition_by)
+        if self._layout and not self.partition_by:
+            laid_out = laid_out.withColumn(_SOLE_COLUMN, F.lit(_SOLE_VALUE))
+        if self.lookups:
+            laid_out = laid_out.sortWithinPartitions(*self._layout, self.lookups[0])
+            filters = [f"enabled#{name}" for name in self.lookups] + ["adaptive.enabled"]
+            options = options | {f"parquet.bloom.filter.{name}": "true" for name in filters}
+        with overriding(rows.sparkSession, _ON_ALL_CORES if self.partition_by else {}):
+            laid_out.write.save(self.path, self.file_format, mode, list(self._layout), **options)
+        if not self.exists:
+            self._write_empty(self._glob(len(self._layout)).replace("*", _NULL_VALUE), rows.schema)
         return self
 
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes do instead of a long listing."""
-
-        def is_free(number: int) -> bool:
-            return not self._version_file(number).exists()
-
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
+    def _write_empty(self, partition: str, schema: T.StructType) -> None:
+        """Overwrite a partition with a file of no rows, which still tells readers the columns."""
+        nothing = no_rows(self.spark, schema).drop(*self._layout)
+        nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
 
-    def _folders(self, write: str) -> list[str]:
-        pattern = "/".join([write, *(f"{name}=*" for name in self.current.partition_by)])
-        return Location(self.spark, self.path).find(pattern)
 
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
+def partition_filter(partitions: Collection[str]) -> str:
+    """A SQL condition for the rows of the named partitions."""
 
+    def condition(folder: str) -> str:
+        column, _, value = folder.partition("=")
+        return f"{column} IS NULL" if value == _NULL_VALUE else f"{column} = '{value}'"
 
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+    each = (" AND ".join(map(condition, name.split("/"))) for name in sorted(partitions))
+    return " OR ".join(each) or "false"
 
 
-def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
-    """The stored columns followed by the new ones. A column cannot change its type."""
-    known = {column.name: column.dataType.simpleString() for column in stored}
-    for column in incoming:
-        kind = column.dataType.simpleString()
-        if known.get(column.name, kind) != kind:
-            raise TypeError(f"column {column.name} is stored as {known[column.name]}, not {kind}")
-    return T.StructType([*stored, *(column for column in incoming if column.name not in known)])
+def delta_overwrite_options(partitions: Collection[str] | None) -> dict[str, str]:
+    """Writer options that make Delta replace the named partitions, or the whole table."""
+    if partitions is None:
+        return {"overwriteSchema": "true"}
+    return {"replaceWhere": partition_filter(partitions)}
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a published table, a Delta table or plain Parquet, keeping the `schema`'s columns."""
-    kind = _kind(spark, path)
-    if kind == "published":
-        rows = Table(spark, path).read()
-    elif kind == "delta":
+    """Read Delta or Parquet, with the `schema`'s columns or else with those of all its files."""
+    if _is_delta(spark, path):
         rows = spark.read.load(path, format="delta")
     else:
-        rows = spark.read.load(path, format="parquet", schema=schema)
-    return rows if schema is None else rows.select(*schema.names)
+        rows = spark.read.load(path, format="parquet", schema=schema, mergeSchema=True)
+    return rows.drop(_SOLE_COLUMN) if schema is None else rows.select(*schema.names)
 
 
 def follow_table(
     spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Read an append-only table as a stream, `max_files` files per batch.
+    """Read a table as a stream, `max_files` files per batch.
 
-    On Delta, deletes are skipped and rewritten files are emitted again.
+    Deletes are skipped, and the rows of rewritten files are emitted again.
     """
-    reader, kind = spark.readStream, _kind(spark, path)
-    if max_files is not None:
+    reader = spark.readStream
+    if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if kind == "delta":
+    if _is_delta(spark, path):
         return reader.load(path, format="delta", ignoreChanges=True).select(*schema.names)
-    if kind == "published":
-        raise ValueError(f"{path} is rewritten by its writer, so it cannot be followed as a stream")
-    if kind == "file":
+    if Location(spark, path).is_file():
         # A file stream accepts a folder or a glob, but not a file's own path.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return reader.load(path, format="parquet", schema=schema).select(*schema.names)
 
 
-def _kind(spark: SparkSession, path: str) -> Literal["file", "delta", "published", "folder"]:
-    """A table with only staged writes counts as published, so those are never read as data."""
+def _is_delta(spark: SparkSession, path: str) -> bool:
     location = Location(spark, path)
-    if location.is_file():
-        return "file"
-    if location.find("_delta_log"):
-        return "delta"
-    return "published" if location.find("_versions") or location.find("write=*") else "folder"
+    return not location.is_file() and bool(location.find("_delta_log"))

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.fraud.rules import DEFAULT_RULES, FraudRules, suspicious
 from tallylake.functions.moments import Moments
-from tallylake.operators.joins import possible_matches
 from tallylake.operators.rows import stacked
 from tallylake.silver.history import EVENT_ORDER, SIGHTING
+from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import Table
+from tallylake.streaming.latest import LatestRows
 from tallylake.streaming.runner import Batch, Run
 from tallylake.streaming.summaries import flag_after_summaries, summarise
 
@@ -53,17 +54,15 @@ def live_profiles(transactions: DataFrame) -> DataFrame:
     )
 
 
-def start_live_profiles(transactions: DataFrame, run: Run, profiles: Table) -> StreamingQuery:
-    """Upsert the `live_profiles` that each batch changes. A replay writes the same rows again."""
+def open_live_profiles(spark: SparkSession, path: str) -> LatestRows:
+    """The table of `live_profiles` at `path`."""
+    return LatestRows(spark, path, ["account_id"])
 
-    def upsert(batch: Batch) -> None:
-        with batch.stored() as changed:
-            rows = changed
-            if profiles.exists:
-                rows = profiles.read().join(changed, "account_id", "left_anti").unionByName(changed)
-            profiles.replace(rows.hint("rebalance"))
 
-    return run.each_batch(live_profiles(transactions), upsert, "update")
+def start_live_profiles(transactions: DataFrame, run: Run, profiles: LatestRows) -> StreamingQuery:
+    """Upsert the `live_profiles` that each batch changes. A replay writes the same rows again."""
+    changed = live_profiles(transactions)
+    return run.each_batch(changed, lambda batch: profiles.upsert(batch, batch.rows), "update")
 
 
 class RuleAlerts:
@@ -75,8 +74,8 @@ class RuleAlerts:
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: FraudRules = DEFAULT_RULES):
-        self.alerts = Table(spark, f"{root}/alerts")
-        self.summaries = Table(spark, f"{root}/account_summaries")
+        self.alerts = Table(spark, f"{root}/alerts", ["batch"])
+        self.summaries = LatestRows(spark, f"{root}/account_summaries", ["account_id"])
         self.rules = rules
 
     def start(self, transactions: DataFrame, run: Run) -> StreamingQuery:
@@ -85,13 +84,11 @@ class RuleAlerts:
         return run.each_batch(needed, self.apply)
 
     def apply(self, batch: Batch) -> None:
-        """Write a batch's alerts and then its summaries, skipping what is written already."""
-        if batch.applied_to(self.summaries):
-            return
+        """Write a batch's alerts and the new summaries of its accounts. A replay writes the same."""
         # A summary has no arrival time, so it sorts ahead of the account's new rows.
-        known = [self.summaries.read()] if self.summaries.exists else []
-        if not batch.applied_to(self.alerts):
-            needed = [possible_matches(rows, batch.rows, "account_id") for rows in known]
-            flagged = flag_after_summaries(stacked(batch.rows, *needed), ARRIVAL_ORDER, self.rules)
-            self.alerts.append(suspicious(flagged).select(*ALERT_COLUMNS), batch.receipt)
-        self.summaries.replace(summarise(stacked(batch.rows, *known), ARRIVAL_ORDER), batch.receipt)
+        rows = stacked(batch.rows, *self.summaries.before(batch, batch.rows, "account_id"))
+        with Scratch(batch.spark) as scratch:
+            timelines = scratch.store(rows)
+            flagged = flag_after_summaries(timelines, ARRIVAL_ORDER, self.rules)
+            self.alerts.put_partition(suspicious(flagged).select(*ALERT_COLUMNS), batch.name)
+            self.summaries.upsert(batch, summarise(timelines, ARRIVAL_ORDER))

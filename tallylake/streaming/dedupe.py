@@ -1,57 +1,78 @@
-"""Dropping redeliveries from the Bronze stream, with state that a watermark keeps bounded.
-
-Every sighting of an id renews its memory, which `dropDuplicatesWithinWatermark` cannot do. So
-broker time is cut into periods as long as the memory. Within a period only an id's first row can
-be new, and it is new if the id's last row of the period before is long enough ago. A windowed
-aggregate over each two neighbouring periods holds just these two facts.
-"""
+"""Dropping redeliveries from the Bronze stream. No row is dropped merely for being late."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.functions.times import HOUR, shifted
+from tallylake.functions.times import HOUR, period_number
+from tallylake.operators.joins import matching
+from tallylake.operators.ranking import first_per_key
+from tallylake.operators.rows import stacked
+from tallylake.operators.running import previous_row, with_running
 from tallylake.silver.validate import valid_deliveries
+from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import Table
+from tallylake.streaming.latest import LatestRows
 from tallylake.streaming.runner import Batch, Run
 
+_SIGHTING = ["transaction_id", "kafka_timestamp"]
+
 
-def first_sightings(bronze: DataFrame, memory_hours: int, max_disorder: str) -> DataFrame:
-    """A stream, for update mode, of the rows whose id was not seen in the last `memory_hours`.
+class Deduplicator:
+    """Appends to `output` the rows whose id was not seen in the `memory_hours` before them.
 
-    Rows are emitted in the batch they arrive in. They must arrive within `max_disorder` of
-    broker-time order; older ones may be dropped along with their expired state.
+    Every sighting of an id renews its memory, which `dropDuplicatesWithinWatermark` cannot do, and
+    a watermark would drop late rows of ids never seen. So the state is a table, `seen`, with the
+    last broker time of each id. An id counts for nothing once its hours have passed, and leaves the
+    table at the next fold. A late row is dropped only if its id was seen that close to it.
     """
-    memory, arrived = memory_hours * HOUR, F.col("kafka_timestamp")
-    two_periods = F.window(arrived, f"{2 * memory_hours} hours", f"{memory_hours} hours")
-    in_second = F.col("at") >= shifted("periods.start", memory)
-    precedence = F.when(in_second, F.struct("batch_time", "at", F.isnull("amount"), "amount"))
-    first = F.min_by(F.struct("batch_time", "at", "row"), precedence)
-    is_new = F.coalesce(shifted("last_before", memory) <= F.col("first.at"), F.lit(True))
-    return (
-        bronze.dropna(subset="transaction_id")
-        .withColumns({"row": F.struct("*"), "at": arrived, "batch_time": F.current_timestamp()})
-        .withWatermark("kafka_timestamp", max_disorder)
-        .withColumn("periods", two_periods)
-        .groupBy("transaction_id", "periods")
-        .agg(first.alias("first"), F.max(F.when(~in_second, F.col("at"))).alias("last_before"))
-        .filter(is_new & (F.col("first.batch_time") == F.current_timestamp()))
-        .select("first.row.*")
-    )
 
+    def __init__(self, output: Table, state_path: str, memory_hours: int = 24, slots: int = 64):
+        self.output, self.memory = output, memory_hours * HOUR
+        self.seen = LatestRows(output.spark, state_path, ["transaction_id"], slots=slots)
 
-def start_deduplication(
-    bronze: DataFrame, run: Run, output: Table, memory_hours: int = 24, max_disorder: str = "1 hour"
-) -> StreamingQuery:
-    """Append the `first_sightings` to a table, each exactly once."""
+    def start(self, bronze: DataFrame, run: Run) -> StreamingQuery:
+        """Start appending to `output`, a table partitioned by `batch`."""
+        return run.each_batch(bronze.dropna(subset="transaction_id"), self.apply)
+
+    def apply(self, batch: Batch) -> None:
+        """Write a batch's new rows, and then the sightings of its ids."""
+        arrived = F.unix_micros("first.kafka_timestamp")
+        silence = F.least(arrived - F.col("previous.last"), F.abs(arrived - F.col("last_seen")))
+        with Scratch(batch.spark) as scratch:
+            periods = scratch.store(self._periods(batch))
+            new = periods.filter(F.coalesce(silence >= self.memory, F.lit(True)))
+            self.output.put_partition(new.select("first.*"), batch.name)
+            is_tie = arrived == F.col("last_seen")
+            earliest, ties = periods.agg(F.min(arrived), F.count_if(is_tie)).first()
+            if ties:
+                self._settle_ties(periods.filter(is_tie).select("first.*"))
+            latest = F.max(F.greatest("last", "last_seen")).alias("last_seen")
+            remembered = F.col("last_seen") > (earliest or 0) - self.memory
+            self.seen.upsert(batch, periods.groupBy("transaction_id").agg(latest), keep=remembered)
 
-    def append(batch: Batch) -> None:
-        # Staged even when the batch is a replay, since reading it is what saves the state.
-        staged = output.stage(batch.rows, kept=output.current.folders)
-        if not batch.applied_to(output):
-            output.publish(staged, batch.receipt)
+    def _periods(self, batch: Batch) -> DataFrame:
+        """Cut broker time into periods as long as the memory: only an id's `first` in each can be new."""
+        precedence = F.struct("kafka_timestamp", F.isnull("amount"), "amount")
+        period = period_number("kafka_timestamp", self.memory).alias("period")
+        periods = batch.rows.groupBy("transaction_id", period).agg(
+            F.min_by(F.struct(*batch.rows.columns), precedence).alias("first"),
+            F.max(F.unix_micros("kafka_timestamp")).alias("last"),
+        )
+        previous = {"previous": previous_row("last")}
+        linked = with_running(periods, ["transaction_id"], ["period"], previous, like=batch.rows)
+        for known in self.seen.before(batch, batch.rows, "transaction_id"):
+            return linked.join(known, "transaction_id", "left")
+        return linked.withColumn("last_seen", F.lit(None).cast("long"))
 
-    return run.each_batch(first_sightings(bronze, memory_hours, max_disorder), append, "update")
+    def _settle_ties(self, rivals: DataFrame) -> None:
+        """Where one instant was split between batches, the lowest amount takes the emitted row's place."""
+        emitted = matching(self.output.read(), rivals, "transaction_id").select(*_SIGHTING, "batch")
+        placed = rivals.join(emitted, _SIGHTING)
+        batches = self.output.partitions_of(placed)
+        rows = stacked(self.output.read(batches), placed)
+        winners = first_per_key(rows, _SIGHTING, [F.isnull("amount"), "amount"])
+        self.output.replace_partitions(winners.select(*rows.columns), batches)
 
 
 def start_clean_feed(
@@ -59,7 +80,9 @@ def start_clean_feed(
 ) -> StreamingQuery:
     """Append valid transactions, in Silver's columns, to a table that other streams can follow.
 
-    Here an id is remembered from its first valid delivery only, which Spark does by itself.
+    An id is remembered for `memory` after the batch that first had it. That clock never runs
+    backwards, so a lagging topic partition loses no rows to the watermark.
     """
-    valid = valid_deliveries(bronze).withWatermark("kafka_timestamp", memory)
-    return run.append_to(valid.dropDuplicatesWithinWatermark(["transaction_id"]), path)
+    valid = valid_deliveries(bronze).withColumn("read_at", F.current_timestamp())
+    unseen = valid.withWatermark("read_at", memory).dropDuplicatesWithinWatermark(["transaction_id"])
+    return run.append_to(unseen.drop("read_at"), path)

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.schemas import SILVER
-from tallylake.silver.store import create_silver
+from tallylake.silver.store import Silver
 from tallylake.sources.dataset import load, load_bronze, load_messages, load_silver
-from tallylake.sources.scratch import work_folder
+from tallylake.sources.scratch import Scratch, work_folder
 from tallylake.sources.tables import Table, read_table
-from tallylake.streaming import accounts, dedupe, silver, topic_watch, windows
-from tallylake.streaming.replay import StreamJob, replay_in_order
+from tallylake.streaming import accounts, dedupe, reordering, silver, topic_watch, windows
+from tallylake.streaming.replay import StreamJob, offset_slices, replay, replay_in_order
 
 
 def stream_fraud_totals(spark: SparkSession, dataset: str) -> DataFrame:
@@ -41,13 +41,14 @@ def stream_top_merchants(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_deduplicate(spark: SparkSession, dataset: str) -> DataFrame:
     """Bronze without the rows whose id was already seen in the 24 hours before."""
-    output = _new_table(spark, "deduplicated")
+    output = Table(spark, work_folder(spark, "deduplicated"), ["batch"])
     deliveries = load_bronze(spark, dataset).select(
         "transaction_id", "kafka_timestamp", "account_id", "amount", "merchant", "timestamp"
     )
-    job = partial(dedupe.start_deduplication, output=output)
-    replay_in_order(deliveries, "kafka_timestamp", job)
-    return output.read()
+    with Scratch(spark) as state:
+        job = dedupe.Deduplicator(output, state.folder)
+        replay_in_order(deliveries, "kafka_timestamp", job.start)
+    return output.read().drop("batch")
 
 
 def stream_volume_windows(spark: SparkSession, dataset: str) -> DataFrame:
@@ -70,12 +71,20 @@ def stream_rule_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     job = accounts.RuleAlerts(spark, work_folder(spark, "rule-alerts"))
     columns = ("transaction_id", "account_id", "event_ts", "amount", "lat", "lon")
     _replay_silver(spark, dataset, job.start, *columns)
-    return job.alerts.read()
+    return job.alerts.read().drop("batch")
+
+
+def stream_out_of_order_rule_alerts(spark: SparkSession, dataset: str) -> DataFrame:
+    """The final rule alerts, after the topic's partitions have been read at different paces."""
+    job = reordering.RevisedAlerts(spark, work_folder(spark, "revised-alerts"))
+    messages = load_messages(spark, dataset).select("partition", "offset", "timestamp", "value")
+    replay(messages, offset_slices(messages), job.start)
+    return job.alerts.read().select(*reordering.ALERT_COLUMNS)
 
 
 def stream_account_profile(spark: SparkSession, dataset: str) -> DataFrame:
     """The live profile of each account."""
-    profiles = _new_table(spark, "live-profiles")
+    profiles = accounts.open_live_profiles(spark, work_folder(spark, "live-profiles"))
     job = partial(accounts.start_live_profiles, profiles=profiles)
     columns = ("transaction_id", "account_id", "event_ts", "amount", "merchant", "device_id")
     _replay_silver(spark, dataset, job, *columns)
@@ -84,15 +93,15 @@ def stream_account_profile(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_apply_changes(spark: SparkSession, dataset: str) -> DataFrame:
     """Stored Silver after a stream of upserts and deletes."""
-    table = create_silver(load_silver(spark, dataset), work_folder(spark, "silver"))
-    job = partial(silver.start_applying_changes, silver=table, applied=_new_table(spark, "applied"))
+    table = _stored_silver(spark, dataset)
+    job = partial(silver.start_applying_changes, silver=table)
     replay_in_order(load(spark, dataset, "silver_changes"), "committed_at", job)
     return table.read().select(*SILVER.names, "last_change_id")
 
 
 def silver_incremental_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stored Silver after following Bronze, with history features revised for late rows."""
-    table = silver.seed_featured_silver(load_silver(spark, dataset), work_folder(spark, "silver"))
+    table = _stored_silver(spark, dataset)
     job = partial(silver.start_merging_deliveries, silver=table)
     replay_in_order(load_bronze(spark, dataset), "ingestion_timestamp", job)
     return table.read().select(
@@ -109,6 +118,10 @@ def silver_incremental_stream(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def _stored_silver(spark: SparkSession, dataset: str) -> Silver:
+    return Silver(spark, work_folder(spark, "silver")).build(load_silver(spark, dataset))
+
+
 def _new_table(spark: SparkSession, label: str) -> Table:
     return Table(spark, work_folder(spark, label))
 

@@ -1,4 +1,4 @@
-"""Starting streams, and applying each micro-batch to a table exactly once."""
+"""Starting streams, and handing their micro-batches to a job."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -43,7 +43,7 @@ class Run:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(stream.sparkSession, rows, stream_id or self.checkpoint, number))
+            handle(Batch(stream.sparkSession, rows, stream_id, number))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
         return self._start(stream.sparkSession, writer)
@@ -70,13 +70,9 @@ class Batch:
     number: int
 
     @property
-    def receipt(self) -> dict[str, int]:
-        """The note to publish with this batch's change to a table."""
-        return {self.stream_id: self.number}
-
-    def applied_to(self, table: Table) -> bool:
-        """Whether the table already holds this batch's change."""
-        return table.current.notes.get(self.stream_id, -1) >= self.number
+    def name(self) -> str:
+        """Names the batch's partition of an output, so that a replay replaces what it wrote."""
+        return f"{self.stream_id}-{self.number:010d}"
 
     @contextmanager
     def stored(self) -> Iterator[DataFrame]:

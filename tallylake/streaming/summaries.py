@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.fraud.rules import FraudRules
 from tallylake.functions.moments import Moments
-from tallylake.operators.running import Measures, sum_before, with_running
+from tallylake.operators.running import sum_before, with_running
 from tallylake.silver.history import SIGHTING, previous_sighting
 
 
@@ -24,12 +24,10 @@ def summarise(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return summaries.select("account_id", "summary", "last.*")
 
 
-def flag_after_summaries(
-    rows: DataFrame, order: Sequence[str], rules: FraudRules, also: Measures | None = None
-) -> DataFrame:
+def flag_after_summaries(rows: DataFrame, order: Sequence[str], rules: FraudRules) -> DataFrame:
     """`FraudRules.flag` for the transactions among `rows`, continuing from the summary rows."""
     needed = {name: sum_before(term) for name, term in _terms(rows).items()} | previous_sighting()
-    measured = with_running(rows, ["account_id"], order, {**needed, **(also or {})})
+    measured = with_running(rows, ["account_id"], order, needed)
     return rules.assess(measured).dropna(subset="transaction_id").drop("summary", *needed)
 
 

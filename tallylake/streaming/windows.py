@@ -7,7 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.functions.money import combined_volume, money_sum, volume
 from tallylake.functions.numbers import floor_div
 from tallylake.functions.times import DAY, HOUR, period_number, period_start, shifted
+from tallylake.operators.rows import stacked
+from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import Table
+from tallylake.streaming.latest import LatestRows
 from tallylake.streaming.runner import Batch, Run
 
 _GRAINS = {"hour": HOUR, "day": DAY}
@@ -49,12 +52,14 @@ class VelocityWatch:
     """Keeps the 24-hour windows, one starting every hour, in which an account is very active.
 
     Any window may still change, so the state cannot expire. It is kept as a table of counts per
-    account and hour, partitioned by day, and a batch reads back only the days around its rows.
+    account and hour. A batch reads and writes only its own accounts, on the days around its rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_count: int = 10):
-        self.hours = Table(spark, f"{root}/account_hours", ["day"])
-        self.windows = Table(spark, f"{root}/busy_windows", ["day"])
+        self.hours, self.windows = (
+            LatestRows(spark, f"{root}/{name}", ["account_id", time], by_day=True)
+            for name, time in (("account_hours", "hour"), ("busy_windows", "window_start"))
+        )
         self.min_count = min_count
 
     def start(self, transactions: DataFrame, run: Run) -> StreamingQuery:
@@ -62,24 +67,20 @@ class VelocityWatch:
         return run.each_batch(transactions.select("account_id", "event_ts", "amount"), self.apply)
 
     def apply(self, batch: Batch) -> None:
-        """Add a batch's counts, unless they are in already, and redo the windows they fall in."""
-        hour = period_number("event_ts", HOUR)
+        """Add a batch's counts to those it found, and redo the windows of its accounts."""
+        hour, day = period_number("event_ts", HOUR), F.col("day")
         counts = batch.rows.groupBy(
-            "account_id", hour.alias("hour"), floor_div(hour, 24).alias("day")
-        ).agg(*volume())
-        days = [row.day for row in counts.select("day").distinct().collect()]
-
-        def partitions(*shifts: int) -> set[str]:
-            return {f"day={day + shift}" for day in days for shift in shifts}
-
-        if not batch.applied_to(self.hours):
-            if self.hours.exists:
-                counts = counts.unionByName(self.hours.read(partitions(0)))
-            totals = counts.groupBy("account_id", "hour", "day").agg(*combined_volume())
-            self.hours.replace_partitions(totals, partitions(0), batch.receipt)
-        busy = self._busy_windows(self.hours.read(partitions(-1, 0, 1)))
-        redone = busy.filter(self.windows.partition_name.isin(*partitions(-1, 0)))
-        self.windows.replace_partitions(redone, partitions(-1, 0))
+            "account_id", hour.alias("hour"), floor_div(hour, 24).cast("int").alias("day")
+        ).agg(*volume(), F.lit(True).alias("changed"))
+        days = {row.day for row in counts.select("day").distinct().collect()}
+        starting = days | {number - 1 for number in days}
+        around = starting | {number + 1 for number in days}
+        known = self.hours.before(batch, batch.rows, "account_id", around)
+        totals = stacked(counts, *known).groupBy("account_id", "hour", "day")
+        with Scratch(batch.spark) as scratch:
+            hours = scratch.store(totals.agg(*combined_volume(), F.max("changed").alias("changed")))
+            self.hours.upsert(batch, hours.filter("changed").drop("changed"), days)
+            self.windows.upsert(batch, self._busy_windows(hours).filter(day.isin(starting)), starting)
 
     def _busy_windows(self, hours: DataFrame) -> DataFrame:
         """A day's windows lie within it and the next day, so quiet pairs of days need no look."""

@@ -130,6 +130,18 @@ def column_by(result: DataFrame, value: str, key: str = "transaction_id") -> dic
     return found
 
 
+def rewritten(table, before: dict[str, str]) -> set[str]:
+    """The partitions whose files differ from earlier `fingerprints`."""
+    return {name for name, _ in table.fingerprints().items() ^ before.items()}
+
+
+def change(number: int, row: dict | str) -> dict:
+    """An upsert of a Silver row, or a delete of an id."""
+    content = {"op": "upsert", **row} if isinstance(row, dict) else {"transaction_id": row}
+    place = {"change_id": number, "commit_version": number, "committed_at": at(number)}
+    return {"op": "delete", **place, **content}
+
+
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave a checkpoint as a crash would, after a batch's output but before its commit."""
     commits = checkpoint / "commits"

@@ -11,7 +11,8 @@ from tallylake import schemas
 from tallylake.bronze import ingest, queries
 from tallylake.bronze.messages import encode_messages, parse_messages
 from tallylake.monitoring.topic import schema_drift
-from tallylake.sources.synthetic import steady_traffic
+from tallylake.sources.dataset import load_silver
+from tallylake.sources.synthetic import lookalike_traffic, steady_traffic
 from tallylake.sources.tables import read_table
 from tallylake.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tallylake.streaming.runner import Run
@@ -39,6 +40,11 @@ CASES = [
     (b'{"account_id": 12, "merchant": 1.5}', "ok", {"account_id": "12", "merchant": "1.5"}),
     (b'{"account_id": true, "merchant": {"a": 1}, "category": []}', "ok", {}),
     (b'{"account_id": "true", "merchant": "[x]"}', "ok", {"account_id": "true", "merchant": "[x]"}),
+    (b'{"account_id": 1.10, "merchant": 1e3}', "ok", {"account_id": "1.10", "merchant": "1e3"}),
+    (b'{"merchant": "\\" 1.50", "category": -0}', "ok", {"merchant": '" 1.50', "category": "-0"}),
+    (b'{"is_fraud": true, "merchant": 1e999}', "ok", {"merchant": "1e999", "is_fraud": True}),
+    (b'{"is_fraud": true, "#seal": 1, "#fault": "x"}', "ok", {"is_fraud": True}),
+    (b'{"is_fraud": true, "#seal": [], "amount": {}}', "type_mismatch", {"is_fraud": True}),
     (b'{"amount": "12.5", "merchant": "m"}', "type_mismatch", {"merchant": "m"}),
     (b'{"amount": "NaN"}', "type_mismatch", {}),
     (b'{"is_fraud": "true"}', "type_mismatch", {}),
@@ -50,6 +56,7 @@ CASES = [
     (b'{"amount": 1} tail', "malformed", {}),
     (b'{"amount": 1},{"amount": 2}', "malformed", {}),
     (b'{"amount": 1},{"#seal": 0}]', "malformed", {}),
+    (b'{}], "values": [{"amount": 1}', "malformed", {}),
     (b'{"location": {"lat": 1,}, "amount": 1}', "malformed", {}),
     (b'{"merchant": "a\nb"}', "malformed", {}),
     (b'{"merchant": "\xff"}', "malformed", {}),
@@ -161,7 +168,7 @@ def test_kafka_options():
 
 
 def test_synthetic_traffic_follows_its_model(spark, medium_dataset):
-    made = dicts(queries.synthetic_traffic(spark, medium_dataset))
+    made = dicts(lookalike_traffic(load_silver(spark, medium_dataset)))
     model = stored_rows(medium_dataset, "silver_transactions")
     for name in ("transaction_id", "account_id", "merchant", "event_ts"):
         sizes = [sorted(Counter(row[name] for row in rows).values()) for rows in (made, model)]

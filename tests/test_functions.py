@@ -85,6 +85,9 @@ def test_distance_along_the_equator(spark):
         ["9999999999999999.99"] * 30,
         ["123456789012.01", "123456789012.02", "123456789012.04"],
         ["0.01", "9999999999999999.99"],
+        ["9999999999999999.99"] * 200,
+        ["9999999999999999.99"] * 200 + ["9999999999999999.98"],
+        ["9999999999999999.99"] * 200 + ["0.01"],
     ],
 )
 def test_moments_neither_cancel_nor_overflow(spark, amounts):

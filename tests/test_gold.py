@@ -3,50 +3,83 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
+from itertools import starmap
 from random import Random
 
 import pytest
 
 from tallylake.errors import CheckFailed
 from tallylake.gold import queries, refresh
-from tallylake.gold.volume import daily_volume, hourly_volume
+from tallylake.gold.volume import daily_volume
+from tallylake.profiles.accounts import account_profiles
+from tallylake.schemas import SILVER_CHANGE
+from tallylake.silver.store import Silver
 from tallylake.sources.tables import Table
 from tests.builders import (
     DAY,
     add_file,
+    change,
     delivery,
     dicts,
     frame,
     record,
+    rewritten,
     stored_rows,
     transaction,
     write_dataset,
 )
+from tests.comparison import assert_same_rows
 
 
 def test_gold_that_does_not_add_up_is_not_published(spark, tmp_path, monkeypatch):
     silver, gold = add_file(tmp_path / "silver", [transaction("a")]), str(tmp_path / "gold")
 
     def covered():
-        tables = {name: table.read() for name, table in refresh.open_gold(spark, gold).items()}
+        tables = {name: spark.read.parquet(f"{gold}/{name}") for name in refresh.GOLD_TABLES}
         return [row.tx_count for row in refresh.coverage(tables).collect()]
 
     refresh.refresh_gold(spark, silver, gold)
     add_file(tmp_path / "silver", [transaction("b", DAY)])
     with monkeypatch.context() as patch, pytest.raises(CheckFailed):
-        patch.setattr(refresh, "hourly_volume", lambda rows: hourly_volume(rows).limit(1))
+        patch.setattr(refresh, "account_profiles", lambda rows: account_profiles(rows.limit(1)))
         refresh.refresh_gold(spark, silver, gold)
     assert covered() == [1, 1, 1, 1, 1, 0]
     refresh.refresh_gold(spark, silver, gold)
     assert covered() == [2, 2, 2, 2, 2, 0]
 
 
+def test_following_silver_equals_a_rebuild_and_spares_other_dates(spark, tmp_path, monkeypatch):
+    def trip(day):
+        return transaction(f"here{day}", day * DAY), transaction(f"far{day}", day * DAY + 9, lon=90)
+
+    silver = Silver(spark, str(tmp_path / "silver")).build(frame(spark, [*trip(0), *trip(5)]))
+    follow = partial(refresh.refresh_changes, spark, silver.table.path, str(tmp_path / "gold"))
+    before = follow().tables["fraud_cases"].fingerprints()
+    rows = ["here5", "far5", *trip(9), transaction("late", -DAY, account_id="B", category="bills")]
+    silver.apply_changes(frame(spark, starmap(change, enumerate(rows)), SILVER_CHANGE))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(refresh.Gold, "_remember", lambda *_: 1 / 0)
+        follow()
+    gold, rebuilt = follow(), refresh.Gold(spark, str(tmp_path / "rebuilt"))
+    rebuilt.rebuild(silver.read(), silver.read())
+    for name, table in gold.tables.items():
+        assert_same_rows(table.read().collect(), rebuilt.tables[name].read().collect())
+    dates = rewritten(gold.tables["fraud_cases"], before)
+    assert dates == {"event_date=2024-12-25", "event_date=2024-12-29"}
+    files = {name: table.fingerprints() for name, table in gold.tables.items()}
+    assert {name: table.fingerprints() for name, table in follow().tables.items()} == files
+    runs = spark.read.parquet(str(tmp_path / "gold/job_runs")).orderBy("run_id").collect()
+    assert [run.status for run in runs] == ["succeeded", "failed", "succeeded", "skipped"]
+
+
 def test_late_rows_replace_only_their_dates(spark, tmp_path):
     early = frame(spark, [transaction("a"), transaction("b", DAY)])
     late = frame(spark, [transaction("c", DAY)])
     gold = Table(spark, str(tmp_path / "gold"), ["event_date"]).replace(daily_volume(early))
+    before = gold.fingerprints()
     refresh.refresh_dates(gold, early.union(late), late, daily_volume)
-    assert gold.changed_since(1) == {"event_date=2024-12-21"}
+    assert rewritten(gold, before) == {"event_date=2024-12-21"}
     assert [row.tx_count for row in gold.read().orderBy("event_date").collect()] == [1, 2]
 
 
@@ -65,6 +98,8 @@ def dataset(request, tmp_path_factory, awkward_dataset):
         silver.append(transaction(n, random.choice([0, 6, 7, 29, 30]) * DAY, amount, **who))
         bronze.append(delivery(record(str(n), merchant=None if n % 997 else f"m{n}", **who)))
     silver.append(transaction("top", 0, "9999999999999999.99", account_id="top", category="top"))
+    for n, amount in enumerate([1, *(f"1234567890123456.7{digit}" for digit in range(9)), 9e15]):
+        silver.append(transaction(f"huge{n}", 0, amount, account_id="huge", category="huge"))
     folder = tmp_path_factory.mktemp("crowded")
     return write_dataset(folder, silver_transactions=silver, bronze_transactions=bronze)
 

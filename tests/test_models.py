@@ -91,6 +91,14 @@ def test_segments_are_tight_and_settled(spark, medium_dataset):
     assert (own**2).sum() <= 0.65 * (points**2).sum()
 
 
+def test_segment_features_of_a_hand_worked_account(spark, tmp_path):
+    times = (0, 6 * HOUR - 1, 6 * HOUR, 12 * HOUR, DAY - 1)
+    rows = [transaction(n, seconds, 10**n) for n, seconds in enumerate(times)]
+    rows[0]["transaction_type"], rows[1]["transaction_type"] = "transfer", "Transfer"
+    found = queries.account_segments(spark, write_dataset(tmp_path, silver_transactions=rows))
+    assert found.select(*FEATURES).first() == pytest.approx((math.log(5), math.log(100), 0.4, 0.2))
+
+
 def test_identical_accounts_share_a_segment(spark, tmp_path):
     rows = [transaction(n, amount="0.07", account_id=f"a{n % 3}") for n in range(14)]
     found = queries.account_segments(spark, write_dataset(tmp_path, silver_transactions=rows))

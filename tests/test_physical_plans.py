@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 
 from tallylake.bronze.ingest import INGESTION_DATE, to_bronze
-from tallylake.bronze.storage import large_deliveries
+from tallylake.bronze.messages import parse_messages
+from tallylake.bronze.storage import large_deliveries, read_layout, rewrite_layout
 from tallylake.catalog import all_queries
 from tallylake.fraud.rules import DEFAULT_RULES
 from tallylake.gold.fraud_reports import fraud_cases
+from tallylake.schemas import BRONZE
 from tallylake.session import overriding
 from tallylake.silver.history import count_24h
 from tallylake.sources.dataset import load_bronze, load_messages, load_silver, published
@@ -36,8 +38,10 @@ def test_ingestion_has_no_shuffle(spark, small_dataset, explain):
 
 
 def test_filtering_parsed_messages_does_not_parse_them_again(spark, small_dataset, explain):
-    plan = explain(fraud_alerts(load_messages(spark, small_dataset)))
-    assert plan.count("StructField(#fault") == 1
+    messages = load_messages(spark, small_dataset)
+    plans = [explain(job(messages)) for job in (parse_messages, fraud_alerts)]
+    assert plans[0].count("from_json(") == plans[1].count("from_json(")
+    assert plans[1].count("explode(array(from_json(") == 1
 
 
 def test_all_timeline_features_share_one_shuffle_and_sort(spark, small_dataset, explain):
@@ -62,9 +66,19 @@ def test_a_bronze_scan_prunes_partitions_and_pushes_its_filter(spark, small_data
     assert "GreaterThan(amount,500.0)" in plan
 
 
+def test_reading_a_category_opens_only_its_folders(spark, awkward_dataset, tmp_path, explain):
+    bronze = load_bronze(spark, awkward_dataset)
+    table = rewrite_layout(bronze, str(tmp_path))
+    for category in ("food", "", None):
+        rows = read_layout(table, category=category)
+        assert re.search(r"PartitionFilters: \[.*category_folder#\d+ = ", explain(rows))
+        assert rows.columns == BRONZE.names
+        assert rows.count() == bronze.filter(bronze.category.eqNullSafe(category)).count()
+
+
 def test_split_windows_still_read_only_their_columns(spark, small_dataset, as_if_huge, explain):
     scans = re.findall("ReadSchema: .*", explain(QUERIES["velocity_24h"](spark, small_dataset)))
-    assert len(scans) == 3 and not any("merchant" in scan for scan in scans)
+    assert len(scans) == 2 and not any("merchant" in scan for scan in scans)
 
 
 def test_merchants_are_broadcast_only_while_they_are_small(spark, small_dataset, explain, request):

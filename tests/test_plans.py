@@ -1,50 +1,106 @@
 """Whole runs that stop midway, and the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake import schemas
 from tallylake.cli import main
+from tallylake.errors import CheckFailed
+from tallylake.gold.refresh import Gold
 from tallylake.monitoring.jobs import incidents
-from tallylake.plans import end_to_end, incremental
-from tallylake.session import object_store_options
-from tallylake.silver.store import create_silver
-from tallylake.sources.tables import read_table
+from tallylake.plans.end_to_end import Lakehouse
+from tallylake.plans.erasure import Erasure
+from tallylake.plans.incremental import Gate, HourlyRun
+from tallylake.session import object_store_options, overriding
+from tallylake.silver.store import Silver
+from tallylake.sources.tables import Table, read_table
 from tallylake.sources.topic import FolderTopic
-from tests.builders import DAY, add_file, column_by, delivery, frame, message, record, transaction
+from tests.builders import (
+    HOUR,
+    add_file,
+    change,
+    column_by,
+    delivery,
+    frame,
+    message,
+    record,
+    transaction,
+)
 
 
 def fail(*_, **__):
     raise OSError("made-up outage\nwith a second line")
 
 
+@pytest.fixture
+def layers(spark, tmp_path):
+    gold = Gold(spark, str(tmp_path / "gold"), names=["daily_summary"])
+    return Silver(spark, str(tmp_path / "silver")), gold
+
+
 def test_a_full_run_stops_at_a_failure_and_can_be_repeated(spark, tmp_path, monkeypatch):
-    messages = [message(0, record("a")), message(1, record("a")), message(2, b"cut off {")]
-    topic = FolderTopic(add_file(tmp_path / "topic", messages, schemas.MESSAGE))
-    lakehouse = end_to_end.Lakehouse(spark, topic, str(tmp_path))
+    for offset, value in enumerate([record("a"), record("a"), b"cut off {"]):
+        folder = add_file(tmp_path / "topic", [message(offset, value)], schemas.MESSAGE)
+    lakehouse = Lakehouse(spark, FolderTopic(folder, max_files=1), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(end_to_end, "rebuild_silver", fail)
-        lakehouse.run()
+        patch.setattr(Silver, "merge", fail)
+        with overriding(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+            lakehouse.run()
     assert not (tmp_path / "gold").exists()
     lakehouse.run()
-    assert read_table(spark, str(tmp_path / "bronze")).count() == 3
+    assert [read_table(spark, str(tmp_path / t)).count() for t in ("bronze", "quarantine")] == [3, 1]
     assert [row.tx_count for row in lakehouse.gold("daily_summary").collect()] == [1]
-    (incident,) = incidents(read_table(spark, str(tmp_path / "job_runs"))).collect()
+    runs = read_table(spark, str(tmp_path / "job_runs"))
+    assert [run.input_rows for run in runs.orderBy("run_id").take(2)] == [None, 3]
+    (incident,) = incidents(runs).collect()
     assert (incident.layer, incident.cause) == ("silver", "OSError: made-up outage")
     assert incident.recovered_at is not None
 
 
-def test_an_increment_completes_a_stopped_one_and_then_writes_nothing(spark, tmp_path, monkeypatch):
-    rows = [delivery(record("a")), delivery(record("b", DAY))]
+def test_a_gated_run_completes_a_stopped_one_and_then_only_logs(tmp_path, layers, monkeypatch):
+    def load(hour, valid):
+        contents = [record(f"t{n}", n, 10 + hour) for n in range(valid)] + [record("bad", amount=0)]
+        return [delivery(content, hour * HOUR) for content in contents]
+
+    rows = [*load(0, 18), *load(1, 19), *load(2, 20), *load(3, 30)]
     bronze = add_file(tmp_path / "bronze", rows, schemas.BRONZE)
-    paths = [bronze, *(str(tmp_path / name) for name in ("silver", "gold", "checkpoint"))]
+    job = HourlyRun(bronze, *layers, str(tmp_path), Gate(allowed_share=0.05))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(incremental, "catch_up_gold", fail)
-        incremental.run_increment(spark, *paths)
-    incremental.run_increment(spark, *paths)
-    assert [row.tx_count for row in read_table(spark, paths[2]).collect()] == [1, 1]
+        patch.setattr(Gold, "catch_up", fail)
+        job.run()
+    job.run()
+    reports = job.read_reports().orderBy("load_hour")
+    found = reports.select("status", "inserted_amount", "repeated_rows").collect()
+    assert found == [("held", 0, 0), ("published", 19 * 11, 0), ("published", 12, 19)]
+    reasons = job.quarantine.read().groupBy("reject_reason").count().collect()
+    assert dict(reasons) == {"held_load": 18, "bad_amount": 3}
+    assert sorted(r.kind for r in job.notifications.read().collect()) == ["failed_run", "held_load"]
+    assert job.gold.tables["daily_summary"].read().first().tx_count == 20
     files = set(tmp_path.rglob("*"))
-    assert incremental.run_increment(spark, *paths).status == "skipped"
-    assert set(tmp_path.rglob("*")) == files
+    assert job.run() is None
+    assert {path.parent.name for path in set(tmp_path.rglob("*")) ^ files} == {"job_runs"}
+    add_file(tmp_path / "bronze", load(1, 1), schemas.BRONZE)
+    with pytest.raises(CheckFailed, match="already handled"):
+        job.run()
+
+
+def test_a_stopped_erasure_still_leaves_no_trace_in_any_file(spark, tmp_path, layers, monkeypatch):
+    silver, gold = layers
+    silver.build(frame(spark, [transaction("stays"), transaction("moved", 1, lon=90)]))
+    gold.catch_up(silver.table)
+    feed = [change(1, transaction("moved", account_id="gone")), change(2, "moved")]
+    changes = Table(spark, str(tmp_path / "changes"))
+    changes.replace(frame(spark, feed, schemas.SILVER_CHANGE))
+    erasure = Erasure(silver, gold, {"silver_changes": changes}, str(tmp_path))
+    requests = frame(spark, [{"account_id": "gone"}, {}], schemas.DELETE_REQUEST)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Silver, "merge", fail)
+        erasure.run(requests)
+    erasure.run(requests)
+    removed = column_by(erasure.outcome(), "rows_removed", "table_name")
+    assert removed == {"silver_changes": 2, "silver_transactions": 1}
+    files = [path for path in tmp_path.rglob("*.parquet") if "erased_ids" not in path.parts]
+    assert not any("'moved'" in str(pq.ParquetFile(path).read().to_pylist()) for path in files)
 
 
 def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, capsys):
@@ -65,7 +121,9 @@ def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, ca
         "small-files @topic",
         "clean-feed @bronze @feed @cleaning --drain",
         "watch-accounts @feed @live --drain",
-        "compact @silver",
+        "watch-rules @topic @live --drain",
+        "increment @bronze @silver @gold @state --no-gate",
+        "update-gold @silver @gold",
         "show @gold/top_merchants",
     ):
         assert run(line) == 0
@@ -77,7 +135,8 @@ def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, ca
 
 
 def test_commands_correct_and_delete_stored_rows(spark, tmp_path):
-    silver = create_silver(frame(spark, map(transaction, "ab")), str(tmp_path / "silver")).path
+    silver = str(tmp_path / "silver")
+    Silver(spark, silver).build(frame(spark, map(transaction, "ab")))
     bronze = add_file(tmp_path / "bronze", [delivery(record("a", amount=7))], schemas.BRONZE)
     requests = add_file(tmp_path / "requests", [{"transaction_id": "b"}], schemas.DELETE_REQUEST)
     assert main(["upsert", bronze, silver]) == main(["apply-deletes", requests, silver]) == 0

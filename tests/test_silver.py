@@ -3,17 +3,32 @@
 import pytest
 
 from tallylake import schemas
-from tallylake.silver import store
 from tallylake.silver.changes import as_of_instant, as_of_version
+from tallylake.silver.store import FEATURES, Silver
 from tallylake.silver.transform import RowCounts, rebuild_silver
-from tallylake.sources.audit import read_with_action
-from tests.builders import DAY, add_file, at, column_by, delivery, frame, record, transaction
+from tallylake.silver.validate import valid_deliveries
+from tallylake.sources.audit import with_action
+from tallylake.streaming.runner import Batch
+from tallylake.streaming.silver import merge_deliveries
+from tests.builders import (
+    DAY,
+    add_file,
+    at,
+    change,
+    column_by,
+    delivery,
+    frame,
+    record,
+    rewritten,
+    transaction,
+)
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
 def silver(spark, tmp_path):
-    rows = [transaction("a", 0, 10), transaction("b", DAY, 20, account_id="B")]
-    return store.create_silver(frame(spark, rows), str(tmp_path / "silver"))
+    rows = [transaction("a", 0, 10, account_id="C"), transaction("b", DAY, 20, account_id="B")]
+    return Silver(spark, str(tmp_path / "silver")).build(frame(spark, rows))
 
 
 @pytest.fixture
@@ -23,39 +38,68 @@ def deliveries():
     return [delivery(content, arrived) for arrived, content in enumerate(contents)]
 
 
-def test_rebuilding_accounts_for_every_bronze_row(spark, tmp_path, deliveries):
+def plain_amounts(silver):
+    return column_by(silver.spark.read.parquet(silver.table.path), "amount")
+
+
+def test_rebuilding_accounts_for_every_bronze_row(tmp_path, silver, deliveries):
     rejected_first = delivery(record("c", amount=None), arrived=-1)
     bronze = add_file(tmp_path / "bronze", [rejected_first, *deliveries], schemas.BRONZE)
-    path = str(tmp_path / "silver")
-    counts = rebuild_silver(spark, bronze, None, path)
+    counts = rebuild_silver(bronze, silver)
     assert counts == RowCounts(read=5, rejected=2, repeated=1, kept=2)
-    rebuilt = store.open_silver(spark, path).read()
-    assert column_by(rebuilt, "amount") == {"b": 25, "c": 30}
-    assert set(schemas.SILVER.names) < set(rebuilt.columns)
+    assert column_by(silver.row_counts.read(), "row_count", "outcome") == vars(counts)
+    assert plain_amounts(silver) == {"b": 25, "c": 30}
 
 
 def test_inserting_twice_changes_nothing_the_second_time(spark, silver, deliveries):
-    bronze = frame(spark, deliveries, schemas.BRONZE)
+    valid = valid_deliveries(frame(spark, deliveries, schemas.BRONZE))
     for _ in range(2):
-        store.insert_new(silver, bronze)
-        assert column_by(silver.read(), "amount") == {"a": 10, "b": 20, "c": 30}
-    assert set(column_by(read_with_action(silver), "action").values()) == {"kept"}
+        merge_id = silver.insert_new(valid)
+        assert plain_amounts(silver) == {"a": 10, "b": 20, "c": 30}
+    assert set(column_by(with_action(silver.read(), merge_id), "action").values()) == {"kept"}
 
 
 def test_an_upsert_moves_a_row_between_dates_and_spares_the_others(spark, silver, deliveries):
-    bronze = frame(spark, deliveries, schemas.BRONZE)
+    bronze, before = frame(spark, deliveries, schemas.BRONZE), silver.table.fingerprints()
     for _ in range(2):
-        store.upsert(silver, bronze)
-        assert column_by(silver.read(), "amount") == {"a": 10, "b": 25, "c": 35}
-    assert silver.changed_since(1) == {"event_date=2024-12-21", "event_date=2024-12-22"}
+        silver.upsert(bronze)
+        assert plain_amounts(silver) == {"a": 10, "b": 25, "c": 35}
+    assert rewritten(silver.table, before) == {"event_date=2024-12-21", "event_date=2024-12-22"}
 
 
 def test_deleting_can_empty_a_date_and_is_counted_once(spark, silver):
     requests = frame(spark, [{"request_id": 1, "account_id": "B"}], schemas.DELETE_REQUEST)
-    assert [store.delete_requested(silver, requests) for _ in range(2)] == [1, 0]
-    assert silver.version(2).notes == {"rows_deleted": 1}
-    assert silver.changed_since(1) == {"event_date=2024-12-21"}
-    assert column_by(silver.read(), "amount") == {"a": 10}
+    before = silver.table.fingerprints()
+    assert [silver.delete_requested(requests) for _ in range(2)] == [1, 0]
+    assert sorted(row.row_count for row in silver.row_counts.read().collect()) == [0, 1]
+    assert rewritten(silver.table, before) == {"event_date=2024-12-21"}
+    assert plain_amounts(silver) == {"a": 10}
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_all_writers_in_either_order_give_the_features_of_a_rebuild(spark, tmp_path, direction):
+    def bronze(*content, **fields):
+        return frame(spark, [delivery(record(*content, **fields))], schemas.BRONZE)
+
+    listed = [{"merchant": "Bakery", "merchant_category": "bread"}]
+    merchants = add_file(tmp_path / "merchants", listed, schemas.MERCHANT)
+    silver, rebuilt = (Silver(spark, str(tmp_path / name), merchants) for name in "ab")
+    silver.build(frame(spark, [transaction(n, n * DAY / 2, 10 + n) for n in range(9)]))
+    moved = [change(1, transaction(2, DAY, account_id="B")), change(2, "3")]
+    writers = [
+        (silver.insert_new, valid_deliveries(bronze("outlier", 9 * DAY, 9000))),
+        (silver.upsert, bronze("1", 60, location={"lat": 0, "lon": 90})),
+        (silver.delete_requested, frame(spark, [{"transaction_id": "4"}], schemas.DELETE_REQUEST)),
+        (silver.apply_changes, frame(spark, moved, schemas.SILVER_CHANGE)),
+        (lambda rows: merge_deliveries(silver, Batch(spark, rows, "s", 0)), bronze("late", -1)),
+    ]
+    for write, rows in writers[::direction]:
+        write(rows)
+    stored = spark.read.parquet(silver.table.path)
+    columns = [*schemas.SILVER.names, *FEATURES, "merchant_category", "hour_of_day", "day_of_week"]
+    assert stored.columns == schemas.STORED_SILVER.names
+    assert_same_rows(stored[columns].collect(), rebuilt.build(stored).read()[columns].collect())
+    assert set(column_by(stored.filter("is_suspicious"), "amount")) == {"outlier", "1"}
 
 
 def test_past_states_by_version_and_by_instant(spark):

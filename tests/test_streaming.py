@@ -8,12 +8,13 @@ import pytest
 from tallylake import schemas
 from tallylake.monitoring.queries import topic_transaction_feed
 from tallylake.session import overriding
-from tallylake.silver.store import create_silver, open_silver
+from tallylake.silver.store import Silver
 from tallylake.sources.dataset import TABLES, load, load_silver
 from tallylake.sources.tables import Table, follow_table, read_table
 from tallylake.statements import statement
 from tallylake.streaming import accounts, dedupe, silver, topic_watch, windows
 from tallylake.streaming.queries import stream_fraud_alerts
+from tallylake.streaming.reordering import RevisedAlerts
 from tallylake.streaming.runner import Batch, Run
 from tests.builders import (
     DAY,
@@ -24,6 +25,7 @@ from tests.builders import (
     dicts,
     forget_last_commit,
     frame,
+    message,
     record,
     stored_rows,
     transaction,
@@ -88,28 +90,47 @@ def test_velocity(spark, drill):
     drill.assert_gives("stream_velocity_24h", windows.VelocityWatch(spark, root).windows.read())
 
 
-def test_live_profiles(drill):
-    job = partial(accounts.start_live_profiles, profiles=drill.output)
-    drill.shuffled("silver_transactions", job)
-    drill.assert_gives("stream_account_profile", drill.output.read())
+def test_live_profiles(spark, drill):
+    profiles = accounts.open_live_profiles(spark, drill.output.path)
+    drill.shuffled("silver_transactions", partial(accounts.start_live_profiles, profiles=profiles))
+    drill.assert_gives("stream_account_profile", profiles.read())
 
 
 def test_changes(spark, drill):
-    table = create_silver(load_silver(spark, drill.dataset), str(drill.folder / "silver"))
-    job = partial(silver.start_applying_changes, silver=table, applied=drill.output)
-    drill.shuffled("silver_changes", job)
+    table = Silver(spark, drill.output.path).build(load_silver(spark, drill.dataset))
+    drill.shuffled("silver_changes", partial(silver.start_applying_changes, silver=table))
     drill.assert_gives("stream_apply_changes", table.read())
 
 
 def test_incremental_silver(spark, drill):
-    bronze, path = str(drill.folder / "inbox"), str(drill.folder / "silver")
-    create_silver(load_silver(spark, drill.dataset), path)
+    table = Silver(spark, drill.output.path).build(load_silver(spark, drill.dataset))
 
     def job(_, run):
-        return silver.start_incremental_silver(spark, bronze, path, run)
+        return silver.start_incremental_silver(str(drill.folder / "inbox"), table, run)
 
     drill.shuffled("bronze_transactions", job)
-    drill.assert_gives("silver_incremental_stream", open_silver(spark, path).read())
+    stored = spark.read.parquet(drill.output.path)
+    drill.assert_gives("silver_incremental_stream", stored)
+    assert stored.columns == schemas.STORED_SILVER.names
+
+
+def test_revised_alerts(spark, drill):
+    root = drill.output.path
+    drill.shuffled("topic_messages", lambda *to: RevisedAlerts(spark, root).start(*to))
+    drill.assert_gives("stream_out_of_order_rule_alerts", RevisedAlerts(spark, root).alerts.read())
+
+
+def test_an_earlier_delivery_in_another_account_withdraws_an_alert(spark, drill):
+    far, job = {"location": {"lat": 0, "lon": 90}}, RevisedAlerts(spark, drill.output.path)
+    parts = [
+        [message(5, record("here")), message(6, record("far", **far)), message(7, b"{")],
+        [message(1, record("here", account_id="B"), partition=1)],
+        [message(8, record("here"))],
+    ]
+    drill.deliver(parts, schemas.MESSAGE, job.start)
+    assert job.alerts.read().isEmpty()
+    assert column_by(job.withdrawn.read(), "is_distant_location") == {"far": True}
+    assert column_by(job.skipped.read(), "count", "reason") == {"unparseable": 1}
 
 
 def test_rule_alerts(spark, drill):
@@ -123,7 +144,7 @@ def test_rule_alerts(spark, drill):
 def test_a_crash_between_alerts_and_summaries_repeats_no_alert(spark, tmp_path, monkeypatch):
     rows = frame(spark, [transaction("here"), transaction("there", 1, lon=90.0)])
     batch, job = Batch(spark, rows, "stream", 0), accounts.RuleAlerts(spark, str(tmp_path))
-    monkeypatch.setattr(job.summaries, "publish", lambda *_: 1 / 0)
+    monkeypatch.setattr(job.summaries, "upsert", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         job.apply(batch)
     restarted = accounts.RuleAlerts(spark, str(tmp_path))
@@ -132,28 +153,44 @@ def test_a_crash_between_alerts_and_summaries_repeats_no_alert(spark, tmp_path,
     assert restarted.summaries.read().first().summary.prior_count == 2
 
 
-def test_each_sighting_renews_an_ids_memory(drill):
-    def sent(name, arrived, amount):
-        return delivery(record(name, amount=amount), arrived)
+def sent(name, arrived, amount):
+    return delivery(record(name, amount=amount), arrived)
 
-    parts = [
+
+def deduplicated(drill, *parts, slots=64):
+    output = Table(drill.spark, drill.output.path, ["batch"])
+    job = dedupe.Deduplicator(output, str(drill.folder / "seen"), slots=slots)
+    drill.deliver(parts, schemas.BRONZE, job.start)
+    return sorted(row.amount for row in drill.spark.read.parquet(output.path).collect()), job
+
+
+def test_each_sighting_renews_an_ids_memory(drill):
+    amounts, _ = deduplicated(
+        drill,
         [sent("renewed", 0, None), sent("renewed", 0, 1), sent("silent", HOUR, 2)],
         [sent("renewed", DAY - 1e-6, 9), sent("silent", DAY + HOUR, 3), sent(None, DAY, 9)],
         [sent("renewed", 2 * DAY - 1, 9), sent("renewed", 3 * DAY - 1, 4)],
-    ]
-    drill.deliver(parts, schemas.BRONZE, partial(dedupe.start_deduplication, output=drill.output))
-    assert sorted(row.amount for row in drill.output.read().collect()) == [1, 2, 3, 4]
-
-
-def test_deduplication_forgets_old_ids(spark, tmp_path):
-    rows = [delivery(record(f"t{day}"), day * DAY + 2 * HOUR) for day in range(30)]
-    bronze = follow_table(spark, add_file(tmp_path / "in", rows, schemas.BRONZE), schemas.BRONZE)
-    run, output = Run(str(tmp_path / "checkpoint"), drain=True), Table(spark, str(tmp_path / "out"))
-    stream = dedupe.start_deduplication(bronze, run, output)
-    stream.awaitTermination()
-    assert output.read().count() == 30
-    # Two entries for the last id, and one for the id seen 23 hours before the watermark.
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
+    )
+    assert amounts == [1, 2, 3, 4]
+
+
+def test_a_late_unseen_id_is_kept_and_a_split_instant_keeps_its_lowest_amount(drill):
+    first = [sent("a", 5 * DAY, 9), sent("b", 5 * DAY, 2)]
+    second = [sent("a", 5 * DAY, 1), sent("b", 5 * DAY, 9), sent("late", 0, 3)]
+    assert deduplicated(drill, first, second, [sent("a", 5 * DAY - 1, 9)])[0] == [1, 2, 3]
+
+
+def test_deduplication_keeps_one_small_entry_per_id_and_forgets_it(drill):
+    first = [sent("old", 0, 1), sent("recent", 0, 2), sent("recent", 1, 9)]
+    amounts, job = deduplicated(drill, first, [sent("new", DAY, 3)], slots=1)
+    assert amounts == [1, 2, 3] and job.seen.read().columns == ["transaction_id", "last_seen"]
+    assert set(column_by(job.seen.table.read(), "last_seen")) == {"recent", "new"}
+
+
+def test_the_clean_feed_keeps_rows_far_behind_in_broker_time(spark, drill):
+    parts = [[sent("a", 9 * DAY, 1)], [sent("b", 9 * DAY, 2)], [sent("a", 0, 9), sent("c", 0, 3)]]
+    drill.deliver(parts, schemas.BRONZE, partial(dedupe.start_clean_feed, path=drill.output.path))
+    assert column_by(read_table(spark, drill.output.path), "amount") == {"a": 1, "b": 2, "c": 3}
 
 
 def test_alerts_show_every_labelled_message_once(spark, drill):

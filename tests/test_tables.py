@@ -1,4 +1,4 @@
-"""Published tables and the shared working space."""
+"""Stored tables as any Parquet reader sees them, and the shared working space."""
 
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallylake.monitoring.storage import fragmented_folders, list_objects
-from tallylake.schemas import SILVER
 from tallylake.sources.scratch import Scratch, work_folder
-from tallylake.sources.tables import Table, follow_table, read_table
+from tallylake.sources.tables import Table, delta_overwrite_options, read_table
+from tallylake.streaming.latest import LatestRows
+from tallylake.streaming.runner import Batch
+from tests.builders import column_by, rewritten
 
 
 def numbers(spark, start, end):
@@ -21,43 +23,38 @@ def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
+def plain_ids(table):
+    return ids(table.spark.read.parquet(table.path))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"), ["part"]).replace(numbers(spark, 0, 6))
 
 
 def test_replacing_partitions_can_empty_one_and_leaves_the_others_files(spark, table):
-    untouched = table.read({"part=1"}).inputFiles()
-    replaced = table.partitions_of(numbers(spark, 2, 4))
+    before, replaced = table.fingerprints(), table.partitions_of(numbers(spark, 2, 4))
     table.replace_partitions(numbers(spark, 9, 10), replaced)
-    assert ids(read_table(spark, table.path)) == [1, 4, 9]
-    assert table.read({"part=1"}).inputFiles() == untouched
-    assert table.changed_since(1) == replaced
-
-
-def test_earlier_versions_stay_readable(spark, table):
-    table.replace(numbers(spark, 7, 8))
-    assert ids(table.read(version=table.version(1))) == list(range(6))
+    assert plain_ids(table) == [1, 4, 9] and rewritten(table, before) == replaced
+    assert ids(table.read({"part=1", "part=7"})) == [1, 4]
 
 
-def test_a_failed_write_changes_nothing(spark, table):
-    failing = numbers(spark, 0, 9).filter(F.assert_true(F.col("id") < 8).isNull())
+@pytest.mark.parametrize("layout", [[], ["part"]])
+def test_a_write_replaces_everything_or_fails_and_changes_nothing(spark, tmp_path, layout):
+    table = Table(spark, str(tmp_path), layout).replace(numbers(spark, 0, 0))
+    assert plain_ids(table) == [] and plain_ids(table.replace(numbers(spark, 0, 3))) == [0, 1, 2]
     with pytest.raises(PySparkException):
-        table.replace(failing)
-    assert ids(read_table(spark, table.path)) == list(range(6))
+        table.replace(numbers(spark, 0, 9).filter(F.assert_true(F.col("id") < 8).isNull()))
+    assert plain_ids(table) == [0, 1, 2]
+    assert plain_ids(table.replace(table.read().filter("id = 1"))) == [1]
+    assert read_table(spark, table.path).columns == ["id", "part"]
 
 
-def test_staged_rows_are_not_readable_before_the_first_publication(spark, tmp_path):
-    Table(spark, str(tmp_path)).stage(numbers(spark, 0, 3))
-    with pytest.raises(FileNotFoundError):
-        read_table(spark, str(tmp_path))
-
-
-def test_a_writer_that_missed_a_version_is_refused(spark, table):
-    Table(spark, table.path).append(numbers(spark, 6, 7))
-    with pytest.raises(FileExistsError):
-        table.append(numbers(spark, 7, 8))
-    assert ids(read_table(spark, table.path)) == list(range(7))
+def test_a_partition_put_twice_is_there_once(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["batch"])
+    for name, start in ("a", 0), ("b", 1), ("b", 1):
+        table.put_partition(numbers(spark, start, start + 1), name)
+    assert plain_ids(table) == [0, 1]
 
 
 def test_columns_can_be_added_but_not_retyped(spark, table):
@@ -67,23 +64,39 @@ def test_columns_can_be_added_but_not_retyped(spark, table):
         table.append(numbers(spark, 7, 8).withColumn("note", F.lit(1)))
 
 
-def test_compaction_keeps_rows_and_notes_and_frees_folders(spark, table):
-    table.append(numbers(spark, 6, 7), {"batch": 4}).compact()
-    assert ids(table.read()) == list(range(7))
-    assert len(table.read().inputFiles()) == 3
-    assert Table(spark, table.path).current.notes == {"batch": 4}
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=0", "part=0"]
-    assert table.unused_folders(keep_versions=2) == []
+@pytest.mark.parametrize("entry", ["_spark_metadata", "day=1"])
+def test_a_folder_of_another_writer_or_layout_is_not_overwritten(spark, tmp_path, entry):
+    (tmp_path / entry).mkdir()
+    with pytest.raises(ValueError):
+        Table(spark, str(tmp_path), ["part"]).replace(numbers(spark, 0, 1))
+
+
+def test_delta_replaces_partitions_by_a_condition():
+    partitions = {"day=1/part=__HIVE_DEFAULT_PARTITION__", "day=2/part=0"}
+    condition = "day = '1' AND part IS NULL OR day = '2' AND part = '0'"
+    assert delta_overwrite_options(partitions) == {"replaceWhere": condition}
+    assert delta_overwrite_options(()) == {"replaceWhere": "false"}
+    assert delta_overwrite_options(None) == {"overwriteSchema": "true"}
 
 
-def test_a_rewritten_table_cannot_be_followed(spark, table):
-    with pytest.raises(ValueError, match="stream"):
-        follow_table(spark, table.path, SILVER)
+@pytest.mark.parametrize("days", [None, [0]])
+def test_latest_rows_survive_folds_and_replays(spark, tmp_path, days):
+    latest = LatestRows(spark, str(tmp_path), ["id"], by_day=bool(days), slots=2)
+    for number in (0, 1, 2, 2):
+        rows = spark.range(number, 3).withColumns({"seen": F.lit(number), "day": F.lit(0)})
+        batch = Batch(spark, rows, "stream", number)
+        latest.upsert(batch, rows, days)
+    (found,) = latest.before(batch, spark.range(1, 3), "id", days)
+    assert column_by(found, "seen", "id") == {1: 1, 2: 1}
+    assert column_by(latest.read(), "seen", "id") == {0: 0, 1: 1, 2: 2}
+    assert plain_ids(latest.table) == [0, 1, 2, 2]
+    with pytest.raises(ValueError, match="checkpoint"):
+        latest.upsert(Batch(spark, rows, "another stream", 0), rows, days)
 
 
 def test_listed_files_feed_the_storage_reports(spark, table):
     folders = fragmented_folders(list_objects(spark, {"gold": table.path})).collect()
-    assert {row.folder for row in folders} == {f"gold/{name}" for name in table.current.folders}
+    assert {row.folder for row in folders} == {f"gold/{name}" for name in table.fingerprints()}
 
 
 def test_working_space_is_the_configured_checkpoint_folder(spark):
