@@ -58,7 +58,7 @@ def _assignment(name: str, role: str, keys: str, value: str, **traits: int) -> K
 
 KINDS = (
     _assignment(
-        "assign", SECRET, "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]", min_length=12
+        "assign", SECRET, "password|passwd|secret|token|api_?key", r"[\w+/.=-]", min_length=12
     ),
     Kind("access", IDENTIFIER, "(AKIA[A-Z0-9]+)", "AKIA", min_length=18),
     # Commit ids and card numbers look like this too, so it vouches for no weak candidate.

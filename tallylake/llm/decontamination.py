@@ -151,7 +151,9 @@ class Decontaminator:
         ]
         return pa.array(found, pa.list_(_ALIGNMENT))
 
-    def _alignments(self, words: np.ndarray, item: np.ndarray, origins: list[int]) -> Iterator[tuple]:
+    def _alignments(
+        self, words: np.ndarray, item: np.ndarray, origins: list[int]
+    ) -> Iterator[tuple[int, int, int]]:
         """Score, start and end of the passages around `origins` that align well enough."""
         needed = max(min(self.min_similarity * len(item), self.telling_words), self.min_words)
         for start, end in _passages(origins, len(item)):
@@ -202,9 +204,8 @@ def _passages(origins: list[int], length: int) -> list[list[int]]:
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter of bounded size. The seed's own bits pick a word, and two bits in it."""
     size = min(1 << seeds.count().bit_length(), _MAX_FILTER_WORDS)
-    words = seeds.groupBy(F.expr(f"shiftright(seed, 12) & {size - 1}")).agg(
-        F.expr("bit_or(shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63)))")
-    )
+    pair = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
+    words = seeds.groupBy(F.shiftright("seed", 12).bitwiseAND(size - 1)).agg(F.bit_or(pair))
     places, bits = (column.to_numpy() for column in words.toArrow().columns)
     table = np.zeros(size, np.int64)
     table[places] = bits

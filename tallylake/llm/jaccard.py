@@ -221,8 +221,8 @@ class JaccardJoin:
                     start, end = offsets[tile : tile + 2]
                     found.append(start + self._verify(batch[start:end], spanning))
                 later, earlier = np.concatenate(found, axis=1)
-                cells, ids = batch["cell"], batch["doc_id"]
-                yield pa.record_batch([cells.take(later), ids.take(later), ids.take(earlier)], _LINK)
+                cells, ids = batch["cell"].take(later), batch["doc_id"]
+                yield pa.record_batch([cells, ids.take(later), ids.take(earlier)], _LINK)
 
         return (
             seats.join(signatures.drop("cells", "commonness"), "doc_id")

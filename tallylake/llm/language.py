@@ -91,10 +91,10 @@ class CrossParser:
         the first language by name. A null text or one without a letter is `und` with score 0, as
         is every text if no language was learned.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(vars(self))
+        shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def cross_parse(text: pa.Array) -> pa.Array:
-            return CrossParser(**shared.value)._predict(text)
+            return shared.value._predict(text)
 
         predict = chunked_udf(cross_parse, "lang_pred string, score double", size=2**20)
         return with_fields(documents, predict("text"))

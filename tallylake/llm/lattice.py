@@ -56,7 +56,7 @@ class Lattice:
 
 @dataclass(frozen=True)
 class PieceTrie:
-    """A byte trie of a vocabulary. Entry `i` of `edges`, a node and a byte, leads to node `i + 1`."""
+    """A byte trie of pieces. Entry `i` of `edges`, a node and a byte, leads to node `i + 1`."""
 
     edges: pd.Index
     node_pieces: np.ndarray

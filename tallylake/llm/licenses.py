@@ -64,7 +64,7 @@ class LicenseScanner:
     def __post_init__(self) -> None:
         for notice in self.notices:
             if not re.search(self.cues, notice.wording):
-                raise ValueError(f"no cue matches this notice of {notice.license}: {notice.wording}")
+                raise ValueError(f"no cue matches this notice: {notice.wording}")
 
     def scan(self, documents: DataFrame) -> DataFrame:
         """Add `licenses`, in order of `start`; empty for a null or empty text.

@@ -2,7 +2,7 @@
 
 Simple rules vote good or bad, or abstain. No labels are needed: expectation-maximisation learns
 from their agreement how each rule behaves on good and on bad documents (Dawid and Skene, 1979).
-A document is judged by its posterior probability of being good, so one failed rule need not sink it.
+The verdict is the posterior probability of being good, so one failed rule need not sink a text.
 """
 
 from collections.abc import Sequence
@@ -110,7 +110,9 @@ class LabelModel:
         return model
 
     @classmethod
-    def _most_likely(cls, rules: Sequence[Rule], cast: np.ndarray, mass: np.ndarray) -> "LabelModel":
+    def _most_likely(
+        cls, rules: Sequence[Rule], cast: np.ndarray, mass: np.ndarray
+    ) -> "LabelModel":
         """The model for given class masses, with a few imagined votes that are mostly right."""
         imagined = np.array([[[2, 1, 1]], [[0.1, 1, 2.9]]])
         votes = np.einsum("cp,prv->crv", mass, cast) + imagined

@@ -104,7 +104,9 @@ class RepeatFinder:
         """
         with Steps(documents.sparkSession) as steps:
             places, distinct = self._cells(documents, steps)
-            reach = self._scan(distinct, _reach, "fragment binary, skip long, length long, opens int")
+            reach = self._scan(
+                distinct, _reach, "fragment binary, skip long, length long, opens int"
+            )
             start = F.col("start") + F.col("skip")
             piece = F.struct(start.alias("start"), (start + F.col("length")).alias("end"), "opens")
             pieces = places.join(steps.store(reach), "fragment").groupBy(*_DOCUMENT)
@@ -191,7 +193,8 @@ class RepeatFinder:
         else:
             changes = np.flatnonzero(np.diff(cells["cell"].to_numpy())) + 1
             sections = np.split(texts.offsets[:-1], changes)
-        data, bounds, copies = texts.data.tobytes(), texts.offsets.tolist(), cells["copies"].tolist()
+        data, bounds = texts.data.tobytes(), texts.offsets.tolist()
+        copies = cells["copies"].to_pylist()
         firsts = list(zip(*(part.to_pylist() for part in cells["first"].flatten())))
         owners, before = tx.owners_of(texts.offsets), before.tolist()
 
@@ -335,7 +338,8 @@ def _cut_fragments(
     """Fragments per text, where texts start at `origins` of their documents, after `befores`."""
     offsets = np.searchsorted(starts, texts.offsets)
     rows = tx.owners_of(offsets)
-    origins, befores = (np.broadcast_to(part, len(offsets) - 1)[rows] for part in (origins, befores))
+    origins = np.broadcast_to(origins, len(offsets) - 1)[rows]
+    befores = np.broadcast_to(befores, len(offsets) - 1)[rows]
     skipped = starts - texts.offsets[rows]
     fragments = tx.as_structs(
         cell=cells,

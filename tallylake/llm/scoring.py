@@ -168,7 +168,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(parts: list[pa.Array]) -> list[pa.RecordBatch]:
         table = pa.Table.from_struct_array(pa.chunked_array(parts))
         totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals.select(["values", "counts_sum"]).rename_columns(["word", "count"]).to_batches()
+        return pa.table({"word": totals["values"], "count": totals["counts_sum"]}).to_batches()
 
     pending, size = [], 0
     for batch in batches:

@@ -11,7 +11,11 @@ from tests.llm.corpus import by_id, documents, in_order
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 BARE_KEY = "madeUp0Key" * 4
 ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+PATTERNS = [
+    ("assign", ASSIGNMENT, 12),
+    ("access", "(AKIA[A-Z0-9]+)", 18),
+    ("hex", "([0-9a-f]+)", 16),
+]
 
 # Texts, with the kinds that they should give.
 LINKS = [

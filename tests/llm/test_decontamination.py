@@ -15,7 +15,8 @@ def plain_score(item, passage):
     for word in item:
         above, row = row, [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            diagonal = above[at] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[at + 1] - 1, row[-1] - 1))
         best = max(best, *row)
     return best
 
@@ -34,7 +35,7 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, at_either_size)
     passages += [item.replace(" w1", " added w1") for item in items]
     passages += [" ".join(items[4].split()[5:end]) for end in (17, 18)]
     passages += [f"{items[0]} {items[1]}", " ".join(sorted(items[3].split())), ""]
-    texts = [f"{prose(n, 80, 200)} {passage} {prose(-n, 80, 200)}" for n, passage in enumerate(passages)]
+    texts = [f"{prose(n, 80, 200)} {one} {prose(-n, 80, 200)}" for n, one in enumerate(passages)]
     expected = {
         (doc_id, item_id, score)
         for doc_id, text in enumerate(texts)
@@ -62,7 +63,8 @@ def test_the_query_finds_whole_items_and_spares_other_documents(spark, corpus, c
 
 def test_odd_rows_and_empty_tables(spark):
     item, cleaner = prose("item", 20), Decontaminator()
-    items = documents(spark, [item, item, None, "", "w1 w2 w3", item], [1, 1, 2, 3, 4, None], "item_id")
+    texts = [item, item, None, "", "w1 w2 w3", item]
+    items = documents(spark, texts, [1, 1, 2, 3, 4, None], "item_id")
     rows = documents(spark, [item, item, item, None, "w1 w2 w3"], [None, 1, 1, 2, 3])
     assert in_order(cleaner.clean(rows, items), "text") == [item, None, "w1 w2 w3"]
     assert cleaner.clean(rows, items.limit(0)).count() == 5

@@ -31,7 +31,8 @@ def test_phrases_are_the_longest_matches():
 
 def test_held_out_accuracy(spark, medium_dataset):
     found = by_id(language_by_cross_parsing(spark, medium_dataset))
-    rows = [row for row in stored_rows(medium_dataset, "documents") if found[row["doc_id"]]["held_out"]]
+    rows = stored_rows(medium_dataset, "documents")
+    rows = [row for row in rows if found[row["doc_id"]]["held_out"]]
     right = sum(found[row["doc_id"]]["lang_pred"] == row["lang"] for row in rows)
     assert right >= 0.98 * len(rows) > 250
 

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, vocabulary):
     item, clean, dataset = prose("item", 30), prose("clean", 200), str(tmp_path)
     # The password is made up for this test.
-    texts = [clean, f"{clean} more", f"{prose(2, 50)} {item}", "w1 password=made-up-secret w2", "12"]
+    texts = [clean, f"{clean} more", f"{prose(2, 50)} {item}", "w1 password=made-up-secret w2", "1"]
     rows = documents(spark, texts, lang=["w"] * 5, source=[None] * 5)
     rows.write.parquet(table_path(dataset, "documents"))
     pq.write_table(pa.table({"item_id": [0], "text": [item]}), table_path(dataset, "benchmark"))

@@ -51,7 +51,8 @@ def texts():
         *(edited(f"{prose(0, 20)} {line} {prose(1, 20)}", random, n % 3) for n in range(8)),
         *(f"{prose(n, 3)} {line} {prose(-n, 3)}" for n in range(2, 60)),
         *("".join(random.choices("ab", [9, 1], k=80)) for _ in range(4)),
-        *("é" * 40, "xyz" * 30, "q" * 20, "r" * 21, "0123456789", "abcdefghij", "0123456789abcdefghij"),
+        *("é" * 40, "xyz" * 30, "q" * 20, "r" * 21),
+        *("0123456789", "abcdefghij", "0123456789abcdefghij"),
         *ODD_TEXTS,
     ]
 

@@ -79,7 +79,8 @@ def test_the_word_model_equals_plain_counting(spark, corpus, corpus_texts):
 def test_training_makes_held_out_text_likelier(spark, vocabulary, corpus_texts):
     texts = list(corpus_texts.values())
     training, held_out = documents(spark, texts[:150]), documents(spark, texts[150:200])
-    adapted, untaught = (SubwordModel.fit(rows, vocabulary) for rows in (training, training.limit(0)))
+    adapted = SubwordModel.fit(training, vocabulary)
+    untaught = SubwordModel.fit(training.limit(0), vocabulary)
     assert np.allclose(untaught.weights, log_probabilities(vocabulary))
     totals = [sum(in_order(model.score(held_out), "score")) for model in (adapted, untaught)]
     assert totals[0] > 0.8 * totals[1]
