@@ -31,7 +31,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(RECORD.nam
     wanted = schema_of(*(RECORD[name] for name in fields))
     texts = [name for name in fields if RECORD[name].dataType == TEXT]
     # A flawless message is parsed once. Only the others are looked at again, to tell what is wrong.
-    flawless = sealed["values"][1].withField("`#fault`", F.lit(None).cast(TEXT)).dropFields("`#seal`")
+    flawless = sealed["values"][1].withField("`#fault`", sealed["#fault"]).dropFields("`#seal`")
     mistyped = F.from_json(text, schema_of(*wanted, **{"#fault": TEXT}), NOTING_FAULTS)
     parsed = F.when(is_flawless(sealed, text), flawless).when(is_json_object(text), mistyped)
     any_rendered = reduce(or_, (is_rendered(record[name]) for name in texts), F.lit(False))
@@ -51,7 +51,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(RECORD.nam
     rows = messages.withColumnRenamed("timestamp", "kafka_timestamp")
     steps = {"_sealed": parse_sealed(text, wanted), "_record": parsed, "_written": as_written}
     for name, value in steps.items():
-        # Behind a generator a value is computed once; a projection would be copied into each filter.
+        # Behind a generator a value is computed once; a projection is copied into each filter.
         rows = rows.withColumn(name, F.explode(F.array(value)))
     return rows.withColumns({"status": status, **{n: value_of(n) for n in fields}}).drop(*steps)
 

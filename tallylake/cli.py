@@ -79,7 +79,12 @@ def check(spark: SparkSession, bronze: str, report: str, *, allowed_share: float
 
 
 def build_silver(
-    spark: SparkSession, bronze: str, silver: str, *, merchants: str = "", file_format: str = PARQUET
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    *,
+    merchants: str = "",
+    file_format: str = PARQUET,
 ) -> None:
     """Rebuild Silver from the whole of Bronze."""
     logger.info(rebuild_silver(bronze, Silver(spark, silver, merchants, file_format)))
@@ -96,13 +101,18 @@ def follow_bronze(
     max_files: int = 0,
     drain: bool = False,
 ) -> None:
-    """Merge Bronze into Silver as a stream, at most --max-files files per batch if that is given."""
+    """Merge Bronze into Silver as a stream, keeping all features up to date."""
     table = Silver(spark, silver, merchants, file_format)
     start_incremental_silver(bronze, table, Run(checkpoint, drain), max_files).awaitTermination()
 
 
 def upsert(
-    spark: SparkSession, bronze: str, silver: str, *, merchants: str = "", file_format: str = PARQUET
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    *,
+    merchants: str = "",
+    file_format: str = PARQUET,
 ) -> None:
     """Let the latest valid delivery of each transaction replace or join the stored rows."""
     Silver(spark, silver, merchants, file_format).upsert(read_table(spark, bronze, schemas.BRONZE))
@@ -136,13 +146,15 @@ def erase(
     history: str = "",
     file_format: str = PARQUET,
 ) -> None:
-    """Erase the requested accounts and ids from a root's Silver and Gold, and from the given tables."""
+    """Erase accounts and ids from a root's Silver, Gold and quarantine, and the given tables."""
     tables = {
         "bronze_transactions": Table(spark, bronze, ingestion.INGESTION_DATE, file_format),
         "silver_changes": Table(spark, changes, file_format=file_format),
         "profile_snapshots": Table(spark, snapshots, file_format=file_format),
         "profile_history": versions.open_history(spark, history),
     }
+    if (quarantine := Table(spark, f"{root}/quarantine", ["run"], file_format)).exists:
+        tables["quarantine"] = quarantine
     given = {name: table for name, table in tables.items() if table.path}
     silver = Silver(spark, f"{root}/silver", file_format=file_format)
     erasure = Erasure(silver, Gold(spark, f"{root}/gold", file_format), given, root)

@@ -83,7 +83,7 @@ def _in_earlier_blocks(
 
 
 def _facing_a_far_cell(rows: DataFrame, others: DataFrame, rules: FraudRules) -> DataFrame:
-    """The `rows` whose cell in time and space may be too far from, and too soon for, one of `others`.
+    """The `rows` whose cell of time and space may conflict with a cell of `others`.
 
     An account that stays within the allowed distance thus drops out, however many rows it has.
     """

@@ -31,7 +31,7 @@ def parse_sealed(text: Column, schema: T.StructType) -> Column:
 
 
 def is_flawless(sealed: Column, text: Column) -> Column:
-    """Whether `parse_sealed` found one JSON object in valid UTF-8 that fits its schema; never null."""
+    """Whether `parse_sealed` found one JSON object, in valid UTF-8, that fits its schema."""
     values = sealed["values"]
     first, last = (F.get(values, place)["#seal"] for place in (0, 2))
     is_alone = (F.size(values) == 3) & (first == last) & (first == _seal(text))

@@ -49,7 +49,8 @@ def amount_quantiles(
         ranked = groups.join(ranked_values(huge, keys, "amount"), list(keys), "left")
         groups = ranked.groupBy(*groups.columns).agg(*exact)
         estimates = {name: F.coalesce(name, estimate) for name, estimate in estimates.items()}
-    return groups.withColumns(estimates)[[*keys, "tx_count", "min_amount", *quantiles, "max_amount"]]
+    named = groups.withColumns(estimates)
+    return named.select(*keys, "tx_count", "min_amount", *quantiles, "max_amount")
 
 
 def active_accounts(transactions: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:

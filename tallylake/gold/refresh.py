@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.errors import CheckFailed
-from tallylake.fraud.rules import DEFAULT_RULES, FraudRules
+from tallylake.fraud.rules import DEFAULT_RULES, FLAG_COLUMNS, FraudRules
 from tallylake.functions.money import combined_volume, volume
 from tallylake.gold import rollups
 from tallylake.gold.fraud_reports import fraud_cases
@@ -113,8 +113,9 @@ class Gold:
         dates = self._totals.partitions_of(affected)
         is_affected = date.isin(*dates)
         settled = earlier.filter(~is_affected & F.isnull("account_id"))
-        profiles = self.tables.get("account_profile")
-        accounts = profiles and scratch.store(matching(silver[SILVER.names], affected, "account_id"))
+        accounts = None
+        if profiles := self.tables.get("account_profile"):
+            accounts = scratch.store(matching(silver[SILVER.names], affected, "account_id"))
         totals = totals.filter(is_affected).unionByName(settled)
         staged = self._staged(totals, silver.filter(is_affected), accounts, scratch)
         if days := self.tables.get("daily_summary"):
@@ -164,7 +165,8 @@ def refresh_gold(
     With `rules=None`, the fraud flags stored in Silver are used instead of being worked out again.
     """
     silver = read_table(spark, silver_path, SILVER if rules else None)
-    return Gold(spark, gold_root, file_format).rebuild(silver, rules.flag(silver) if rules else silver)
+    flagged = rules.flag(silver) if rules else silver
+    return Gold(spark, gold_root, file_format).rebuild(silver, flagged)
 
 
 def refresh_changes(
@@ -204,5 +206,4 @@ def refresh_dates(
 
 def _reported_values() -> Column:
     """A hash of all that Gold shows of a flagged transaction."""
-    case = F.struct("seconds_since_last", "km_from_last", "is_amount_outlier", "is_distant_location")
-    return F.xxhash64(*SILVER.names, F.when(F.col("is_suspicious"), case))
+    return F.xxhash64(*SILVER.names, F.when(F.col("is_suspicious"), F.struct(*FLAG_COLUMNS)))

@@ -49,7 +49,7 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose key is in `wanted`, found by way of `possible_matches`. Null matches nothing."""
+    """Exactly the `rows` whose key is in `wanted`, found as above. Null matches nothing."""
     listed = _listed(wanted, key)
     if listed is not None:
         return rows.filter(listed)

@@ -203,8 +203,8 @@ def _by_markers(rows: DataFrame, segments: Segments, measures: Measures) -> Data
     def on_markers(measure: Running | TrailingSum) -> Running:
         if isinstance(measure, Running):
             return replace(measure, value=F.when(is_row, measure.value))
-        expires = kind == 1 + spans.index(measure.span)
-        return sum_before(F.when((kind == 0) | ~is_hot, measure.value).when(expires, -measure.value))
+        adds, expires = (kind == 0) | ~is_hot, kind == 1 + spans.index(measure.span)
+        return sum_before(F.when(adds, measure.value).when(expires, -measure.value))
 
     rewritten = {name: on_markers(measure) for name, measure in measures.items()}
     payload = [name for name in rows.columns if name not in (*keys, *tiebreak)]
@@ -230,8 +230,8 @@ def _by_markers(rows: DataFrame, segments: Segments, measures: Measures) -> Data
 
 def _trailing(added: Column, expiring: Column, span: int, by_time: WindowSpec) -> Column:
     """Two growing frames take linear time; a sliding one is added up again for every row."""
-    until_now, expired = (by_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -span))
-    return _sum_over(added, until_now) - _sum_over(expiring, expired)
+    so_far, expired = (by_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -span))
+    return _sum_over(added, so_far) - _sum_over(expiring, expired)
 
 
 def _has_trailing(measures: Measures) -> bool:

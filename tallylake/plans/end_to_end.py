@@ -31,7 +31,7 @@ class Lakehouse:
     gate: Gate | None = None
 
     def run(self) -> None:
-        """Ingest the new messages and do an `HourlyRun`, logging each stage and stopping at a failure.
+        """Ingest the new messages and do an `HourlyRun`; log each stage, and stop at a failure.
 
         Every stage resumes where it stopped, so running again gives the same tables.
         """

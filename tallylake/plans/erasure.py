@@ -16,6 +16,7 @@ from tallylake.sources.tables import Table
 # The tables that hold personal rows, and the time by which each one's rows are dated.
 ROW_TIMES = {
     "bronze_transactions": "ingestion_timestamp",
+    "quarantine": "ingestion_timestamp",
     "silver_changes": "committed_at",
     "silver_transactions": "event_ts",
     "profile_snapshots": "snapshot_ts",
@@ -38,7 +39,7 @@ class Erasure:
         self.records = Table(silver.spark, f"{root}/erasure_records", ["source"])
 
     def run(self, requests: DataFrame) -> None:
-        """Remove the requested accounts and ids, and every id that some row gives such an account."""
+        """Remove the requested accounts and ids, and every id that a row ties to such an account."""
         for table in self.tables.values():
             table.require_rewritable()
         self._save_ids(requests)
@@ -52,10 +53,11 @@ class Erasure:
 
     def outcome(self) -> DataFrame:
         """Per table and date, the rows removed so far and the rows and accounts that are left."""
+        accounts = F.count_distinct("account_id").alias("accounts_left")
         left = (
             table.read()
             .groupBy(F.lit(name).alias("table_name"), utc_date(ROW_TIMES[name]).alias("row_date"))
-            .agg(F.count("*").alias("rows_left"), F.count_distinct("account_id").alias("accounts_left"))
+            .agg(F.count("*").alias("rows_left"), accounts)
             for name, table in self.tables.items()
         )
         figures = ("rows_removed", "rows_left", "accounts_left")
@@ -74,7 +76,8 @@ class Erasure:
         rows = marked = table.read()
         keys = [key for key in targets if key in rows.columns]
         for key in keys:
-            marked = dimension_join(marked, targets[key].withColumn(f"{key}_goes", F.lit(True)), [key])
+            listed = targets[key].withColumn(f"{key}_goes", F.lit(True))
+            marked = dimension_join(marked, listed, [key])
         goes = F.coalesce(*(f"{key}_goes" for key in keys), F.lit(False))
         dates = marked.filter(goes).groupBy(utc_date(ROW_TIMES[name]).alias("row_date"))
         record = dates.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_removed"))

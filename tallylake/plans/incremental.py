@@ -8,6 +8,7 @@ is repeated without doubling anything.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from fractions import Fraction
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ class HourlyRun:
     ):
         self.spark, self.bronze_path = silver.spark, bronze_path
         self.silver, self.gold, self.gate = silver, gold, gate
-        self.log_path = f"{root}/job_runs"
+        self.log_path, self._job_id = f"{root}/job_runs", crc32(root.encode())
         self.reports, self.quarantine, self.notifications = (
             Table(self.spark, f"{root}/{name}", ["run"], silver.table.file_format)
             for name in ("load_reports", "quarantine", "notifications")
@@ -100,8 +101,8 @@ class HourlyRun:
 
     def _pending(self, until: str | None) -> tuple[str, DataFrame]:
         """The run's name, and the rows after those handled, with their load and any failure."""
-        rows, ingested = read_table(self.spark, self.bronze_path, BRONZE), F.col("ingestion_timestamp")
-        handled = None
+        rows = read_table(self.spark, self.bronze_path, BRONZE)
+        ingested, handled = F.col("ingestion_timestamp"), None
         if self.reports.exists:
             handled = self.reports.read().agg(F.max(F.unix_micros("last_ingested"))).first()[0]
             since = F.timestamp_micros(F.lit(handled))
@@ -113,7 +114,7 @@ class HourlyRun:
             rows = rows.filter(ingested < period_start(end, HOUR))
         elif until:
             rows = rows.filter(ingested < instant(until))
-        return f"after-{handled or 'start'}", self._marked(rows)
+        return f"after-{handled or 'start'}-{self._job_id}", self._marked(rows)
 
     def _marked(self, bronze: DataFrame) -> DataFrame:
         failures = (F.when(failed, name) for name, failed in self._failures.items())

@@ -44,7 +44,8 @@ def profile_snapshot(transactions: DataFrame, taken_at: str | None = None) -> Da
         moment = instant(taken_at)
         transactions = transactions.filter(F.col("kafka_timestamp") < moment)
     else:
-        moment = transactions.agg(shifted(period_start(F.max("kafka_timestamp"), DAY), DAY)).scalar()
+        last_day = period_start(F.max("kafka_timestamp"), DAY)
+        moment = transactions.agg(shifted(last_day, DAY)).scalar()
     return account_profiles(transactions).select(
         "account_id",
         moment.alias("snapshot_ts"),

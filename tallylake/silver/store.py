@@ -27,6 +27,7 @@ from tallylake.sources.tables import Table, read_table
 TYPICAL_AMOUNTS = ("account_avg_amount", "account_median_amount")
 # The columns that depend on the account's other rows.
 FEATURES = (*FLAG_COLUMNS, "tx_count_24h", *TYPICAL_AMOUNTS)
+_LOOKUPS = ("account_id", "transaction_id")
 
 
 def with_features(transactions: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
@@ -57,8 +58,7 @@ class Silver:
         rules: FraudRules = DEFAULT_RULES,
     ):
         self.spark, self.merchants_path, self.rules = spark, merchants_path, rules
-        lookups = ["account_id", "transaction_id"]
-        self.table = Table(spark, path, ["event_date"], file_format, STORED_SILVER, lookups)
+        self.table = Table(spark, path, ["event_date"], file_format, STORED_SILVER, _LOOKUPS)
         self.row_counts = Table(spark, f"{path}/_audit/row_counts", file_format=file_format)
 
     def read(self) -> DataFrame:
@@ -71,27 +71,28 @@ class Silver:
         self.table.replace(_as_stored(self._described(featured)))
         return self
 
-    def insert_new(
-        self, deliveries: DataFrame, merge_id: str | None = None, ahead: Sequence[str] = ()
-    ) -> str:
-        """Add the first of the valid `deliveries` of each id that Silver lacks; return `merge_id`.
-
-        The columns `ahead` outrank broker time. Repeating a merge under its id writes its rows again.
-        """
-        merge_id = merge_id or new_merge_id()
-        self.merge(self.new_rows(deliveries, merge_id, ahead), merge_id)
+    def insert_new(self, deliveries: DataFrame) -> str:
+        """Add the `new_rows` among valid deliveries, and return their `merge_id`."""
+        merge_id = new_merge_id()
+        self.merge(self.new_rows(deliveries, merge_id), merge_id)
         return merge_id
 
-    def new_rows(self, deliveries: DataFrame, merge_id: str, ahead: Sequence[str] = ()) -> DataFrame:
-        """The changes that `insert_new` merges."""
+    def new_rows(
+        self, deliveries: DataFrame, merge_id: str, ahead: Sequence[str] = ()
+    ) -> DataFrame:
+        """The first of the valid `deliveries` of each id that Silver lacks, ready to be merged.
+
+        The columns `ahead` outrank broker time. Rows that an earlier attempt inserted under the
+        same `merge_id` still count as new.
+        """
         order = [*ahead, "kafka_timestamp", "amount", F.xxhash64(*SILVER.names)]
         offered = first_per_key(deliveries, ["transaction_id"], order)
         own = (F.col("stored.merge_id") == merge_id) & (F.col("stored.merge_action") == "inserted")
         matched = self.with_stored(offered, ["merge_id", "merge_action"], like=deliveries)
-        return matched.filter(F.col("stored").isNull() | own).withColumns(stamp(merge_id, "inserted"))
+        return matched.filter(F.isnull("stored") | own).withColumns(stamp(merge_id, "inserted"))
 
     def upsert(self, bronze: DataFrame) -> str:
-        """Let the latest valid delivery of each id replace or join the rows; return the merge's id."""
+        """Let each id's latest valid delivery replace or join the rows; return the `merge_id`."""
         merge_id = new_merge_id()
         matched = self.with_stored(latest_deliveries(valid_deliveries(bronze)), like=bronze)
         self.merge(matched.withColumns(stamp(merge_id, _upserted())), merge_id)
@@ -109,9 +110,9 @@ class Silver:
         self.merge(matched.withColumns(columns), merge_id)
 
     def delete_requested(self, requests: DataFrame) -> int:
-        """Remove the rows of every requested account and transaction; record and return how many."""
+        """Remove the requested accounts and transactions; record and return the rows removed."""
         rows, stored = self.read(), F.struct("account_id", "event_date").alias("stored")
-        found = stacked(*(matching(rows, requests, key) for key in ("account_id", "transaction_id")))
+        found = stacked(*(matching(rows, requests, key) for key in _LOOKUPS))
         deleted = self.merge(found.select("transaction_id", stored).distinct(), new_merge_id())
         self.record(deleted=deleted)
         return deleted
@@ -171,7 +172,7 @@ class Silver:
         return _as_stored(revised)
 
     def _rewrite(self, changes: DataFrame, revised: DataFrame) -> None:
-        """A replacement may move to another date, so both its old and its new date are rewritten."""
+        """A replacement may move to another date, so its old and its new date are rewritten."""
         replaced = changes.dropna(subset="stored").select("transaction_id", "stored.event_date")
         outgoing = replaced.union(revised.select(*replaced.columns))
         if dates := self.table.partitions_of(outgoing):

@@ -96,7 +96,7 @@ class Table:
         return self.replace_partitions(rows, None)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] | None) -> "Table":
-        """Make `rows` the content of the named partitions, or of all. Those without any end empty."""
+        """Make `rows` the content of the named partitions, or of all; some may end up empty."""
         if self._is_delta:
             options = delta_overwrite_options(partitions)
             return self._write(rows, "overwrite", options)
@@ -106,8 +106,7 @@ class Table:
         unwritten = {name for name, _ in before.items() & self.fingerprints().items()}
         for name in unwritten if partitions is None else unwritten.intersection(partitions):
             self._write_empty(name, rows.schema)
-        if partitions is None or not before:
-            self.schema = rows.schema.toNullable()
+        self.schema = rows.schema.toNullable()
         return self
 
     def put_partition(self, rows: DataFrame, value: str) -> "Table":
@@ -138,7 +137,7 @@ class Table:
         if "_spark_metadata" in entries:
             raise ValueError(f"{self.path} belongs to a file sink; rewrite a copy, or use Delta")
         if not all(name.startswith(("_", ".", f"{self._layout[0]}=")) for name in entries):
-            raise ValueError(f"{self.path} holds files that are not in a {self._layout[0]} partition")
+            raise ValueError(f"{self.path} holds files outside its {self._layout[0]} partitions")
 
     @property
     def _is_delta(self) -> bool:

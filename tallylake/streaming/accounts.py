@@ -84,7 +84,7 @@ class RuleAlerts:
         return run.each_batch(needed, self.apply)
 
     def apply(self, batch: Batch) -> None:
-        """Write a batch's alerts and the new summaries of its accounts. A replay writes the same."""
+        """Write a batch's alerts and its accounts' new summaries. A replay writes the same."""
         # A summary has no arrival time, so it sorts ahead of the account's new rows.
         rows = stacked(batch.rows, *self.summaries.before(batch, batch.rows, "account_id"))
         with Scratch(batch.spark) as scratch:

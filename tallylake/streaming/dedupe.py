@@ -52,7 +52,7 @@ class Deduplicator:
             self.seen.upsert(batch, periods.groupBy("transaction_id").agg(latest), keep=remembered)
 
     def _periods(self, batch: Batch) -> DataFrame:
-        """Cut broker time into periods as long as the memory: only an id's `first` in each can be new."""
+        """Cut broker time into periods as long as the memory; only an id's `first` can be new."""
         precedence = F.struct("kafka_timestamp", F.isnull("amount"), "amount")
         period = period_number("kafka_timestamp", self.memory).alias("period")
         periods = batch.rows.groupBy("transaction_id", period).agg(
@@ -66,7 +66,7 @@ class Deduplicator:
         return linked.withColumn("last_seen", F.lit(None).cast("long"))
 
     def _settle_ties(self, rivals: DataFrame) -> None:
-        """Where one instant was split between batches, the lowest amount takes the emitted row's place."""
+        """Where batches split one instant, the lowest amount takes the emitted row's place."""
         emitted = matching(self.output.read(), rivals, "transaction_id").select(*_SIGHTING, "batch")
         placed = rivals.join(emitted, _SIGHTING)
         batches = self.output.partitions_of(placed)
@@ -84,5 +84,6 @@ def start_clean_feed(
     backwards, so a lagging topic partition loses no rows to the watermark.
     """
     valid = valid_deliveries(bronze).withColumn("read_at", F.current_timestamp())
-    unseen = valid.withWatermark("read_at", memory).dropDuplicatesWithinWatermark(["transaction_id"])
+    timed = valid.withWatermark("read_at", memory)
+    unseen = timed.dropDuplicatesWithinWatermark(["transaction_id"])
     return run.append_to(unseen.drop("read_at"), path)

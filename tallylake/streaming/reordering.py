@@ -52,7 +52,7 @@ class RevisedAlerts:
         return run.each_batch(messages, self.apply)
 
     def apply(self, batch: Batch) -> None:
-        """Work from the history as it was before the batch, so that a replay changes nothing more."""
+        """Work from the history as it was before the batch, so a replay changes nothing more."""
         parsed = parse_messages(batch.rows).withColumn("reason", reject_reason())
         with Scratch(batch.spark) as scratch:
             read = scratch.store(typed(parsed, "partition", "offset", "reason"))
@@ -76,7 +76,8 @@ class RevisedAlerts:
         offered = offered.withColumn("counts", F.lit(True))
         for known in self.history.before(batch, valid, "transaction_id"):
             held = known.filter("counts").select("transaction_id", F.struct(*columns).alias("held"))
-            precedes = F.struct(*BROKER_ORDER) < F.struct(*(f"held.{name}" for name in BROKER_ORDER))
+            held_place = F.struct(*(f"held.{name}" for name in BROKER_ORDER))
+            precedes = F.struct(*BROKER_ORDER) < held_place
             taken = offered.join(held, "transaction_id", "left").filter(F.isnull("held") | precedes)
             moved = taken.filter("held.account_id != account_id").select("held.*")
             return stacked(taken.drop("held"), moved.withColumn("counts", F.lit(False)))

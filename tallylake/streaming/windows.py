@@ -80,7 +80,8 @@ class VelocityWatch:
         with Scratch(batch.spark) as scratch:
             hours = scratch.store(totals.agg(*combined_volume(), F.max("changed").alias("changed")))
             self.hours.upsert(batch, hours.filter("changed").drop("changed"), days)
-            self.windows.upsert(batch, self._busy_windows(hours).filter(day.isin(starting)), starting)
+            redone = self._busy_windows(hours).filter(day.isin(starting))
+            self.windows.upsert(batch, redone, starting)
 
     def _busy_windows(self, hours: DataFrame) -> DataFrame:
         """A day's windows lie within it and the next day, so quiet pairs of days need no look."""

@@ -34,7 +34,7 @@ def check(spark, tmp_path, at_either_size):
 
 def version(number, start, end, **fields):
     interval = {"valid_from": at(start), "valid_to": None if end is None else at(end)}
-    return {"version_id": number, "account_id": "A", "is_current": end is None, **interval, **fields}
+    return {"version_id": number, "account_id": "A", "is_current": end is None} | interval | fields
 
 
 def test_lag_counts_from_the_newest_commit_even_if_it_rewinds(check):
@@ -59,10 +59,12 @@ def test_gaps_lie_only_between_neighbours_of_one_partition(check):
 
 
 def test_throughput_uses_clock_seconds_and_hours(check):
-    arrivals = [(0, 1 - TICK, b"a"), (0, 1, b"a"), (0, 2 - TICK, None), (1, 9, b"b"), (0, HOUR, None)]
+    arrivals = [(0, 1 - TICK, b"a"), (0, 1, b"a"), (0, 2 - TICK, None), (0, HOUR, None)]
+    arrivals.append((1, 9, b"b"))
     check(
         "topic_throughput_hourly",
-        "partition message_count value_bytes peak_per_second key_count top_key_messages hour_share_pct",
+        "partition message_count value_bytes peak_per_second key_count top_key_messages "
+        "hour_share_pct",
         [(0, 3, 6, 2, 1, 2, 75.0), (1, 1, 2, 1, 1, 1, 25.0), (0, 1, 2, 1, 0, 0, 100.0)],
         topic_messages=[
             message(offset, b"{}", partition=partition, timestamp=at(seconds), key=key)
@@ -117,11 +119,16 @@ def test_lateness_limits_are_strict(check):
 def test_retries_are_told_from_conflicts(check):
     nan = float("nan")
     sent = [("retried", nan), ("retried", nan), ("altered", 1), ("altered", 1.001), ("known", 1)]
+    sent.append(("new", 1))
     check(
         "dq_duplicate_deliveries",
         "transaction_id delivery_count version_count has_conflict in_silver",
-        [("retried", 2, 1, False, False), ("altered", 2, 2, True, False), ("known", 1, 1, False, True)],
-        bronze_transactions=[delivery(record(name, 0, amount)) for name, amount in [*sent, ("new", 1)]],
+        [
+            ("retried", 2, 1, False, False),
+            ("altered", 2, 2, True, False),
+            ("known", 1, 1, False, True),
+        ],
+        bronze_transactions=[delivery(record(name, 0, amount)) for name, amount in sent],
         silver_transactions=[transaction("known")],
     )
 
@@ -190,7 +197,8 @@ def test_each_change_is_audited_once_against_the_row_just_before(check):
 def test_a_row_inserted_and_deleted_in_one_version_counts_nowhere(check):
     check(
         "silver_version_history",
-        "commit_version change_count rows_inserted rows_updated rows_deleted row_count total_amount",
+        "commit_version change_count rows_inserted rows_updated rows_deleted "
+        "row_count total_amount",
         [(1, 4, 0, 0, 0, 2, Decimal(20)), (2, 2, 0, 1, 1, 1, Decimal(7))],
         **CORRECTED,
     )
@@ -212,7 +220,7 @@ def test_a_charge_exactly_a_minute_later_is_repeated(check):
         "repeated_charges",
         "transaction_id previous_transaction_id seconds_apart",
         [(f"{n + 1:02}", f"{n:02}", 60.0) for n in range(69)],
-        silver_transactions=[*chain, transaction("other", 30, 11), transaction("late", 4200 + TICK)],
+        silver_transactions=[*chain, transaction("x", 30, 11), transaction("late", 4200 + TICK)],
     )
 
 

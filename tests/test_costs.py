@@ -74,7 +74,8 @@ def test_one_delivery_costs_its_own_date(spark, tmp_path):
     def job(*to):
         return silver.start_merging_deliveries(*to, table)
 
-    assert_second_batch_is_cheap(spark, tmp_path, job, [], delivery(record(**ONE_MORE)), schemas.BRONZE)
+    row = delivery(record(**ONE_MORE))
+    assert_second_batch_is_cheap(spark, tmp_path, job, [], row, schemas.BRONZE)
 
 
 def test_one_correction_costs_its_own_date(spark, tmp_path, small_row_groups):
@@ -99,6 +100,6 @@ def test_one_transaction_costs_its_own_account(spark, tmp_path, small_row_groups
 
 @pytest.mark.parametrize(("query", "scans"), [(velocity_24h, 3.1), (gold_refresh, 11)])
 def test_splitting_hot_keys_takes_few_scans(spark, tmp_path, medium_dataset, query, scans):
-    with overriding(spark, {MIN_SPLIT_ROWS: "200"}), counting(spark, tmp_path / "events") as records:
+    with overriding(spark, {MIN_SPLIT_ROWS: "200"}), counting(spark, tmp_path / "log") as records:
         query(spark, medium_dataset).write.format("noop").save(mode="overwrite")
     assert records["read"] <= scans * load_silver(spark, medium_dataset).count()

@@ -48,7 +48,8 @@ def test_a_full_run_stops_at_a_failure_and_can_be_repeated(spark, tmp_path, monk
             lakehouse.run()
     assert not (tmp_path / "gold").exists()
     lakehouse.run()
-    assert [read_table(spark, str(tmp_path / t)).count() for t in ("bronze", "quarantine")] == [3, 1]
+    assert read_table(spark, str(tmp_path / "bronze")).count() == 3
+    assert read_table(spark, str(tmp_path / "quarantine")).count() == 1
     assert [row.tx_count for row in lakehouse.gold("daily_summary").collect()] == [1]
     runs = read_table(spark, str(tmp_path / "job_runs"))
     assert [run.input_rows for run in runs.orderBy("run_id").take(2)] == [None, 3]
