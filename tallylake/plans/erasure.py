@@ -39,7 +39,7 @@ class Erasure:
         self.records = Table(silver.spark, f"{root}/erasure_records", ["source"])
 
     def run(self, requests: DataFrame) -> None:
-        """Remove the requested accounts and ids, and every id that a row ties to such an account."""
+        """Remove the requested accounts and ids, and every id that a row ties to one of them."""
         for table in self.tables.values():
             table.require_rewritable()
         self._save_ids(requests)

@@ -125,7 +125,7 @@ class HourlyRun:
         return bronze.withColumns(marks)
 
     def _require_none_missed(self, bronze: DataFrame, since: Column) -> None:
-        """Ingestion commits in order of time. Stop if the last day handled has gained rows even so."""
+        """Ingestion commits in order. Stop if the last day handled has gained rows even so."""
         day = utc_date(since)
         stored = bronze.filter((ingestion_date() == day) & (F.col("ingestion_timestamp") <= since))
         reported = self.reports.read().filter(utc_date("load_hour") == day).agg(F.sum("input_rows"))
