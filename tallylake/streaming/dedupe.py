@@ -59,8 +59,8 @@ class Deduplicator:
             F.min_by(F.struct(*batch.rows.columns), precedence).alias("first"),
             F.max(F.unix_micros("kafka_timestamp")).alias("last"),
         )
-        previous = {"previous": previous_row("last")}
-        linked = with_running(periods, ["transaction_id"], ["period"], previous, like=batch.rows)
+        previous, like = {"previous": previous_row("last")}, batch.rows.select("*", period)
+        linked = with_running(periods, ["transaction_id"], ["period"], previous, like=like)
         for known in self.seen.before(batch, batch.rows, "transaction_id"):
             return linked.join(known, "transaction_id", "left")
         return linked.withColumn("last_seen", F.lit(None).cast("long"))
