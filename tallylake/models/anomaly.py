@@ -24,7 +24,7 @@ from tallylake.operators.running import (
     with_running,
 )
 from tallylake.silver.history import along_timeline, seconds_since_previous
-from tallylake.sources.scratch import stored
+from tallylake.sources.scratch import Scratch, stored
 
 _SIGNALS = ("amount", "haste", "night", "place", "device")
 _LEVELS = 64
@@ -44,18 +44,20 @@ def anomalies(transactions: DataFrame, percent: int = 4) -> DataFrame:
     surprise = np.log((total + 1) / (at_least + 1))
     score = sum(F.lit(surprise[at])[F.col(name)] for at, name in enumerate(_SIGNALS))
     scored = levels.select("transaction_id", "account_id", score.alias("anomaly_score"))
-    return scored.withColumn("is_anomaly", _is_among_top(scored, -(-total * percent // 100)))
+    with Scratch(transactions.sparkSession) as scratch:
+        is_anomaly = _is_among_top(scored, -(-total * percent // 100), scratch)
+    return scored.withColumn("is_anomaly", is_anomaly)
 
 
-def _is_among_top(scored: DataFrame, count: int) -> Column:
+def _is_among_top(scored: DataFrame, count: int, scratch: Scratch) -> Column:
     """The cut comes from a histogram of the scores, so only the rows tied at it are ranked."""
     if not count:
         return F.lit(False)
     score, ahead = F.col("anomaly_score"), F.col("ahead")
-    histogram = stored(scored.groupBy((-score).alias("normality")).count())
+    histogram = scratch.store(scored.groupBy((-score).alias("normality")).count())
     summed = with_running(histogram, [], ["normality"], {"ahead": sum_before(F.col("count"))})
     normality, above = summed.filter(ahead < count).agg(F.max("normality"), F.max(ahead)).first()
-    tied = stored(scored.filter(score == -normality).select("transaction_id"))
+    tied = scratch.store(scored.filter(score == -normality).select("transaction_id"))
     ranked = with_running(tied, [], ["transaction_id"], {"ahead": count_before()})
     last = ranked.filter(ahead < count - above).agg(F.max("transaction_id")).first()[0]
     return (score > -normality) | ((score == -normality) & (F.col("transaction_id") <= last))

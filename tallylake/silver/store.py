@@ -67,8 +67,7 @@ class Silver:
 
     def build(self, transactions: DataFrame) -> "Silver":
         """Replace the table with `transactions`, which are scanned several times."""
-        featured = with_features(transactions.select(*SILVER.names), self.rules)
-        self.table.replace(_as_stored(self._described(featured)))
+        self._fill(transactions.select(*SILVER.names))
         return self
 
     def insert_new(self, deliveries: DataFrame) -> str:
@@ -130,7 +129,9 @@ class Silver:
         `like` is a cheaper frame that has all the ids of `rows`.
         """
         stored = F.struct("account_id", "event_date", *columns).alias("stored")
-        known = possible_matches(self.read(), rows if like is None else like, "transaction_id")
+        known = self.read()
+        if self.table.exists:
+            known = possible_matches(known, rows if like is None else like, "transaction_id")
         return rows.join(known.select("transaction_id", stored), "transaction_id", "left")
 
     def merge(self, changes: DataFrame, merge_id: str) -> int:
@@ -141,11 +142,17 @@ class Silver:
         """
         with Scratch(self.spark) as scratch:
             changes = scratch.store(_as_stored(changes, "stored").drop(*FEATURES))
-            if count := changes.count():
+            count = changes.count()
+            if not self.table.exists:
+                self._fill(changes.dropna(subset="account_id"))
+            elif count:
                 revised = self._revised(scratch.store(self._timelines(changes)), merge_id)
                 self._rewrite(changes, scratch.store(revised))
         return count
 
+    def _fill(self, transactions: DataFrame) -> None:
+        self.table.replace(_as_stored(self._described(with_features(transactions, self.rules))))
+
     def _described(self, transactions: DataFrame) -> DataFrame:
         """Add the columns that depend on no other transaction."""
         dated = history.with_calendar(transactions)

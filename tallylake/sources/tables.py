@@ -105,7 +105,7 @@ class Table:
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         unwritten = {name for name, _ in before.items() & self.fingerprints().items()}
         for name in unwritten if partitions is None else unwritten.intersection(partitions):
-            self._write_empty(name, rows.schema)
+            self._write_empty(rows.schema, in_place_of=name)
         self.schema = rows.schema.toNullable()
         return self
 
@@ -125,8 +125,11 @@ class Table:
         for name, kind in rows.dtypes:
             if stored.get(name, kind) != kind and name not in self.partition_by:
                 raise TypeError(f"column {name} is stored as {stored[name]}, not {kind}")
-        if not stored.keys() >= set(rows.columns):
-            self.schema = None if stored else rows.schema.toNullable()
+        if not stored:
+            self.schema = rows.schema.toNullable()
+        elif not self._is_delta and not stored.keys() >= set(rows.columns):
+            self.schema = None
+            self._write_empty(rows.schema)
         return self._write(rows, "append", {"mergeSchema": "true"})
 
     def require_rewritable(self) -> None:
@@ -166,13 +169,14 @@ class Table:
         with overriding(rows.sparkSession, _ON_ALL_CORES if self.partition_by else {}):
             laid_out.write.save(self.path, self.file_format, mode, list(self._layout), **options)
         if not self.exists:
-            self._write_empty(self._glob(len(self._layout)).replace("*", _NULL_VALUE), rows.schema)
+            self._write_empty(rows.schema)
         return self
 
-    def _write_empty(self, partition: str, schema: T.StructType) -> None:
-        """Overwrite a partition with a file of no rows, which still tells readers the columns."""
+    def _write_empty(self, schema: T.StructType, in_place_of: str | None = None) -> None:
+        """Add a file of no rows, which tells readers the columns, or put it for a partition."""
+        partition = in_place_of or self._glob(len(self._layout)).replace("*", _NULL_VALUE)
         nothing = no_rows(self.spark, schema).drop(*self._layout)
-        nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
+        nothing.write.parquet(f"{self.path}/{partition}", "overwrite" if in_place_of else "append")
 
 
 def partition_filter(partitions: Collection[str]) -> str:
