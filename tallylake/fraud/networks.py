@@ -86,30 +86,29 @@ def propagated_risk(transactions: DataFrame, steps: int = 10, damping: float = 0
     times the mean of its devices plus the rest from its own rate. An account that shares no
     device keeps its own rate, so it sits the steps out.
     """
-    usage = stored(_usage(transactions))
-    accounts = usage.groupBy("account_id").agg(
-        F.count("device_id").alias("device_count"),
-        ratio(F.sum("fraud_count"), F.sum("tx_count")).alias("own_rate"),
-    )
-    links = _weighted_links(usage)
-    sharing = accounts.join(links.filter("is_shared").select("account_id").distinct(), "account_id")
-    by_account = Salts.plan(usage, ["account_id"])
-    links = stored(by_account.join(links, sharing, "inner"))
-    by_device = Salts.plan(links, ["device"])
-    from_devices = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
-    next_score = (1 - damping) * F.first("own_rate") + damping * from_devices
-    scores = accounts.select("account_id", F.col("own_rate").alias("score"))
-    for step in range(1, steps + 1):
-        scored = by_account.join(links, scores, "inner")
-        devices = scored.groupBy("device").agg(F.avg("score").alias("value"))
-        informed = by_device.join(links, devices, "inner")
-        scores = informed.groupBy("account_id").agg(next_score.alias("score"))
-        if step % _STEPS_PER_STORE == 0:
-            scores = stored(scores)
-    risk = F.least(F.coalesce("score", "own_rate"), F.lit(1.0))
-    return accounts.join(scores, "account_id", "left").select(
-        *accounts.columns, risk.alias("risk_score")
-    )
+    with Scratch(transactions.sparkSession) as scratch:
+        usage = scratch.store(_usage(transactions))
+        accounts = usage.groupBy("account_id").agg(
+            F.count("device_id").alias("device_count"),
+            ratio(F.sum("fraud_count"), F.sum("tx_count")).alias("own_rate"),
+        )
+        links = _weighted_links(usage)
+        sharers = links.filter("is_shared").select("account_id").distinct()
+        by_account = Salts.plan(usage, ["account_id"])
+        links = scratch.store(by_account.join(links, accounts.join(sharers, "account_id"), "inner"))
+        by_device = Salts.plan(links, ["device"])
+        from_devices = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
+        next_score = (1 - damping) * F.first("own_rate") + damping * from_devices
+        scores = accounts.select("account_id", F.col("own_rate").alias("score"))
+        for step in range(1, steps + 1):
+            scored = by_account.join(links, scores, "inner")
+            devices = scored.groupBy("device").agg(F.avg("score").alias("value"))
+            informed = by_device.join(links, devices, "inner")
+            scores = informed.groupBy("account_id").agg(next_score.alias("score"))
+            if step % _STEPS_PER_STORE == 0:
+                scores = scratch.store(scores)
+        risk = F.least(F.coalesce("score", "own_rate"), F.lit(1.0)).alias("risk_score")
+        return stored(accounts.join(scores, "account_id", "left").select(*accounts.columns, risk))
 
 
 def _weighted_links(usage: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ def spark():
         # The tests' jobs are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         # Local folders are listed faster without a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
