@@ -24,7 +24,7 @@ def test_stages_keep_their_columns_on_odd_and_empty_input(spark, corpus):
     count = len(ODD_TEXTS)
     labels = {"lang": [None, *["x"] * (count - 1)], "source": [None] * count}
     odd = documents(spark, ODD_TEXTS, [0, 1, 2, 3, 4, 5, None, 7, 7], **labels)
-    odd = odd.selectExpr("*", "long(length(text)) AS n_chars")
+    odd = odd.selectExpr("*", "bigint(length(text)) AS n_chars")
     for (name, stage), kept in zip(corpus_pipeline.STAGES, [5, 8, 9, 9, 9], strict=True):
         result = stage(spark, odd, corpus)
         assert len(result.collect()) == kept
