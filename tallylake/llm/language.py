@@ -56,9 +56,10 @@ class CrossParser:
         size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
         width = F.ceil(reference_chars / F.least(size, F.lit(sample_rows))).cast("int")
         start = F.greatest((F.length("text") - width) / 2, F.lit(0)).cast("int") + 1
-        # Scaling a uniform draw by the language's size gives each an equal part of the lowest.
-        draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)).cast("double") * size
-        sample = usable.select(draw, "lang", F.substring("text", start, width))
+        # Scaled by the language's size, about `n` of its uniform draws fall below `n`.
+        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52 * size
+        drawn = usable.filter(draw < 2 * sample_rows)
+        sample = drawn.select(draw, "lang", F.substring("text", start, width))
         sample = sample.toDF("draw", "lang", "excerpt").orderBy("draw", "lang", "excerpt")
         excerpts: dict[str, dict[str, None]] = {}
         for _, lang, excerpt in sample.limit(sample_rows * len(sizes)).collect():
