@@ -70,7 +70,7 @@ class Decontaminator:
     def clean(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         """The rows of the documents that hold no item."""
         leaked = self.matches(documents, items).select("doc_id").distinct()
-        return dimension_join(documents, leaked, ["doc_id"], "left_anti")
+        return dimension_join(documents, leaked, ["doc_id"], "left_anti").to(documents.schema)
 
     def _seeds(self, items: DataFrame) -> DataFrame:
         """`seed`, `item_id` and the seed's word `offset` in the item."""

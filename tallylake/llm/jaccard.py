@@ -96,7 +96,7 @@ class JaccardJoin:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The rows of the lowest `doc_id` of each component, and those without a `doc_id`."""
         copies = self.components(documents).filter("doc_id != component_id").select("doc_id")
-        return dimension_join(documents, copies, ["doc_id"], "left_anti")
+        return dimension_join(documents, copies, ["doc_id"], "left_anti").to(documents.schema)
 
     def _members(self, documents: DataFrame, steps: Steps) -> DataFrame:
         """One row per document, with the `set_id` of its set."""

@@ -21,6 +21,7 @@ from tallylake.llm import texts as tx
 from tallylake.llm.frames import CHUNK_BYTES, Steps, chunked_udf, chunks, map_batches, text_hash
 from tallylake.llm.lattice import PieceTrie, log_probabilities
 from tallylake.llm.vocabulary import Vocabulary
+from tallylake.sources.scratch import stored
 
 # What the word model adds to every count.
 SMOOTHING = 0.1
@@ -82,7 +83,11 @@ class SubwordModel:
         """
         key = F.struct("doc_id", text_hash()).alias("key")
         scanned = documents.select(key, self._scanner(common_words)("text").alias("found"))
-        scanned = Steps(documents.sparkSession).store(scanned.select("key", "found.*"))
+        with Steps(documents.sparkSession) as steps:
+            return stored(self._completed(steps.store(scanned.select("key", "found.*"))))
+
+    def _completed(self, scanned: DataFrame) -> DataFrame:
+        """Finish the word model's figures with the counts of each document's rare words."""
         # Both sides are plain scans, so adaptive execution splits a word hot outside training.
         rare = (
             scanned.select("key", F.explode("rare").alias("word"))
