@@ -19,7 +19,7 @@ from tallylake.silver import history
 from tallylake.silver.changes import deciding_changes
 from tallylake.silver.enrich import UNKNOWN_CATEGORY, typical_amounts, with_merchant
 from tallylake.silver.validate import latest_deliveries, valid_deliveries
-from tallylake.sources.audit import new_merge_id, stamp
+from tallylake.sources.audit import REVISED, new_merge_id, stamp
 from tallylake.sources.inline import from_rows
 from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import Table, read_table
@@ -174,7 +174,7 @@ class Silver:
         differs = ~F.struct(*FEATURES).eqNullSafe(F.col("before"))
         revised = filter_computed(with_features(timelines, self.rules), differs)
         overturned = F.col("is_suspicious") != F.col("before.is_suspicious")
-        for name, value in stamp(merge_id, "revised").items():
+        for name, value in stamp(merge_id, REVISED).items():
             revised = revised.withColumn(name, F.when(overturned, value).otherwise(F.col(name)))
         return _as_stored(revised)
 

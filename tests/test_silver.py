@@ -59,6 +59,14 @@ def test_inserting_twice_changes_nothing_the_second_time(spark, silver, deliveri
     assert set(column_by(with_action(silver.read(), merge_id), "action").values()) == {"kept"}
 
 
+def test_a_row_whose_verdict_is_overturned_is_revised_but_kept(spark, silver):
+    far = record("far", -1, account_id="C", location={"lat": 0, "lon": 90})
+    merge_id = silver.upsert(frame(spark, [delivery(far)], schemas.BRONZE))
+    rows = with_action(silver.read(), merge_id)
+    assert column_by(rows, "merge_action") == {"far": "inserted", "a": "revised", "b": None}
+    assert column_by(rows, "action") == {"far": "inserted", "a": "kept", "b": "kept"}
+
+
 def test_an_upsert_moves_a_row_between_dates_and_spares_the_others(spark, silver, deliveries):
     bronze, before = frame(spark, deliveries, schemas.BRONZE), silver.table.fingerprints()
     for _ in range(2):
