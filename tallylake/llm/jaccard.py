@@ -32,6 +32,7 @@ from tallylake.sources.scratch import stored
 _TILE = ["cell", "low_block", "high_block"]
 _LINK = pa.schema({name: pa.int64() for name in ("cell", "doc_id", "other_id")})
 _MATRIX_COLUMNS = 4096
+_TIERS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -139,11 +140,10 @@ class JaccardJoin:
         sets = texts.dropDuplicates(key).select("doc_id", shingles)
         sets = steps.store(sets.withColumn("n_shingles", F.size("shingles").cast("long")))
         postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        frequencies = steps.store(
-            postings.groupBy("shingle")
-            .agg(F.log2(F.count("*")).cast("byte").alias("tier"), F.min("doc_id").alias("cell"))
-            .filter("tier > 0")
-        )
+        # Small counts get a tier each, so a group's own shingles precede those a stranger has too.
+        tier = (_TIERS_PER_DOUBLING * F.log2(F.count("*"))).cast("short").alias("tier")
+        frequencies = postings.groupBy("shingle").agg(tier, F.min("doc_id").alias("cell"))
+        frequencies = steps.store(frequencies.filter("tier > 0"))
         # A set's private shingles come first in every order, and use up part of each prefix.
         room = self._prefix_length - (F.col("n_shingles") - F.size("shared"))
         prefixes = {f"prefix_{order}": _prefix(order) for order in range(self.orders)}
