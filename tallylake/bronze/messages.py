@@ -1,8 +1,6 @@
 """The wire format: a UTF-8 JSON record per message, keyed by account."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +9,9 @@ from tallylake.functions.json_text import (
     NOTING_FAULTS,
     is_flawless,
     is_json_object,
-    is_rendered,
     parse_sealed,
-    source_texts,
+    scalar_text,
+    unsealed,
 )
 from tallylake.functions.numbers import is_finite
 from tallylake.functions.times import format_event_time
@@ -27,20 +25,18 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(RECORD.nam
     that a number in a text field becomes its text. `status` is `empty`, `malformed` (not one
     JSON object), `type_mismatch` (in a requested amount, label or location) or `ok`.
     """
-    text, sealed, record = F.col("value").cast("string"), F.col("_sealed"), F.col("_record")
+    text, record = F.col("value").cast("string"), F.col("_record")
     wanted = schema_of(*(RECORD[name] for name in fields))
-    texts = [name for name in fields if RECORD[name].dataType == TEXT]
-    # A flawless message is parsed once. Only the others are looked at again, to tell what is wrong.
-    flawless = sealed["values"][1].withField("`#fault`", sealed["#fault"]).dropFields("`#seal`")
     mistyped = F.from_json(text, schema_of(*wanted, **{"#fault": TEXT}), NOTING_FAULTS)
-    parsed = F.when(is_flawless(sealed, text), flawless).when(is_json_object(text), mistyped)
-    any_rendered = reduce(or_, (is_rendered(record[name]) for name in texts), F.lit(False))
-    as_written = F.when(any_rendered, source_texts(text, texts))
+
+    def checked(sealed: Column) -> Column:
+        # A flawless message is parsed once. The others are looked at again, to tell what is wrong.
+        flawless = F.when(is_flawless(sealed, text), unsealed(sealed))
+        return flawless.when(is_json_object(text), mistyped)
 
     def value_of(name: str) -> Column:
-        if name not in texts:
-            return record[name]
-        return F.when(F.isnull("_written"), record[name]).otherwise(F.col("_written")[name])
+        is_text = RECORD[name].dataType == TEXT
+        return scalar_text(record[name], text, name) if is_text else record[name]
 
     status = (
         F.when(value_bytes() == 0, "empty")
@@ -48,12 +44,13 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(RECORD.nam
         .when(record["#fault"].isNotNull(), "type_mismatch")
         .otherwise("ok")
     )
-    rows = messages.withColumnRenamed("timestamp", "kafka_timestamp")
-    steps = {"_sealed": parse_sealed(text, wanted), "_record": parsed, "_written": as_written}
-    for name, value in steps.items():
-        # Behind a generator a value is computed once; a projection is copied into each filter.
-        rows = rows.withColumn(name, F.explode(F.array(value)))
-    return rows.withColumns({"status": status, **{n: value_of(n) for n in fields}}).drop(*steps)
+    # Behind a generator the text is parsed once; a projection would be copied into each filter.
+    return (
+        messages.withColumnRenamed("timestamp", "kafka_timestamp")
+        .withColumn("_record", F.explode(F.transform(F.array(parse_sealed(text, wanted)), checked)))
+        .withColumns({"status": status, **{name: value_of(name) for name in fields}})
+        .drop("_record")
+    )
 
 
 def value_bytes() -> Column:

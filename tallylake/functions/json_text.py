@@ -1,16 +1,18 @@
 """Strict JSON checks on top of Spark's forgiving parser."""
 
-from collections.abc import Sequence
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallylake.schemas import TEXT, schema_of
+from tallylake.schemas import FLAG, TEXT, schema_of
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 NOTING_FAULTS = {**STRICT, "columnNameOfCorruptRecord": "#fault"}
 
+# A key that no sender can know. No result depends on its value.
+_SEAL = f"s{secrets.token_hex(8)}"
 # The next number in a JSON text as group 2, after group 1: whole strings and anything else.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 # What Spark makes of a number whose text it does not keep.
@@ -18,27 +20,29 @@ _REWRITTEN_NUMBER = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 
 
 def parse_sealed(text: Column, schema: T.StructType) -> Column:
-    """Parse a text as the middle one of three `values`, with any `#fault` in its syntax or types.
+    """Parse a text as the first of two array elements, with any `#fault` in its syntax or types.
 
-    `from_json` ignores whatever follows the first value. The other two, seals made from the text's
-    own hash, expose such leftovers: they come out intact only if the text was whole and alone.
+    `from_json` ignores whatever follows the first value. The second element, a seal, exposes such
+    leftovers: it comes out intact only if the text was whole and alone.
     """
-    seal = F.concat(F.lit('{"#seal":"'), _seal(text), F.lit('"}'))
-    sealed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    values = T.ArrayType(schema_of(*schema, **{"#seal": TEXT}))
-    wrapper = schema_of(values=values, **{"#fault": TEXT})
-    return F.from_json(sealed, wrapper, NOTING_FAULTS)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    values = T.ArrayType(schema_of(*schema, **{_SEAL: FLAG}))
+    return F.from_json(sealed, schema_of(**{_SEAL: values, "#fault": TEXT}), NOTING_FAULTS)
 
 
 def is_flawless(sealed: Column, text: Column) -> Column:
     """Whether `parse_sealed` found one JSON object, in valid UTF-8, that fits its schema."""
-    values = sealed["values"]
-    first, last = (F.get(values, place)["#seal"] for place in (0, 2))
-    is_alone = (F.size(values) == 3) & (first == last) & (first == _seal(text))
-    is_whole = sealed["#fault"].isNull() & F.get(values, 1).isNotNull()
+    values = sealed[_SEAL]
+    is_alone = (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+    is_whole = sealed["#fault"].isNull() & F.get(values, 0).isNotNull()
     return F.coalesce(is_alone & is_whole & F.is_valid_utf8(text), F.lit(False))
 
 
+def unsealed(sealed: Column) -> Column:
+    """The fields of a flawless `parse_sealed` result, and its null `#fault`."""
+    return sealed[_SEAL][0].withField("`#fault`", sealed["#fault"]).dropFields(_SEAL)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is valid UTF-8 and exactly one complete JSON object; never null."""
     return F.exists(F.array(parse_sealed(text, schema_of())), lambda once: is_flawless(once, text))
@@ -52,24 +56,15 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
 
 
-def is_rendered(parsed: Column) -> Column:
-    """Whether a parsed string field looks like Spark's rendering of another JSON type."""
-    is_nested = parsed.startswith("{") | parsed.startswith("[")
-    is_number = (F.octet_length(parsed) < 26) & parsed.rlike(_REWRITTEN_NUMBER)
-    return parsed.isin("true", "false") | is_nested | is_number
+def scalar_text(parsed: Column, text: Column, field: str) -> Column:
+    """A string field parsed from `text`: a number as written, null for any other JSON type.
 
-
-def source_texts(text: Column, fields: Sequence[str]) -> Column:
-    """A struct with each field's string, or its number as written; null for any other type."""
+    Spark renders those in its own way. Only values that look like that are parsed a second time.
+    """
+    is_number = (parsed < ":") & (F.octet_length(parsed) < 26) & parsed.rlike(_REWRITTEN_NUMBER)
+    is_nested = parsed.startswith("{") | parsed.startswith("[")
+    suspect = parsed.isin("true", "false") | is_nested | is_number
     quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    values = F.from_json(quoted, schema_of(**dict.fromkeys(fields, T.VariantType())), STRICT)
-
-    def strings(found: Column) -> Column:
-        is_string = {name: F.schema_of_variant(found[name]) == "STRING" for name in fields}
-        return F.struct(*(F.when(is_string[n], found[n].cast("string")).alias(n) for n in fields))
-
-    return F.transform(F.array(values), strings)[0]
-
-
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    original = F.from_json(quoted, f"`{field}` variant", STRICT)[field]
+    is_string = F.schema_of_variant(original) == "STRING"
+    return F.when(suspect, F.when(is_string, original.cast("string"))).otherwise(parsed)

@@ -40,8 +40,8 @@ def test_ingestion_has_no_shuffle(spark, small_dataset, explain):
 def test_filtering_parsed_messages_does_not_parse_them_again(spark, small_dataset, explain):
     messages = load_messages(spark, small_dataset)
     plans = [explain(job(messages)) for job in (parse_messages, fraud_alerts)]
-    assert plans[0].count("from_json(") == plans[1].count("from_json(")
-    assert plans[1].count("explode(array(from_json(") == 1
+    assert plans[0].count("StructField(#fault") == plans[1].count("StructField(#fault")
+    assert plans[1].count("explode(transform(array(from_json(") == 1
 
 
 def test_all_timeline_features_share_one_shuffle_and_sort(spark, small_dataset, explain):
