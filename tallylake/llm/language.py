@@ -20,7 +20,7 @@ from tallylake.llm.frames import chunked_udf, with_fields
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 MAX_MODEL_BYTES = 2**29
-# A text is parsed whole, in stretches of this many bytes side by side. No phrase spans two.
+# Texts are parsed in stretches of this many bytes side by side. No result depends on it.
 STRETCH = 256
 
 
@@ -101,21 +101,53 @@ class CrossParser:
         return with_fields(documents, predict("text"))
 
     def phrases(self, text: pa.Array) -> np.ndarray:
-        """The number of phrases of each text, by language."""
+        """The number of phrases in the greedy parse of each whole text, by language."""
         texts = _normalised(text)
-        lengths = np.diff(texts.offsets)
+        symbols, lengths = self.symbols.take(texts.data), np.diff(texts.offsets)
         lanes = tx.offsets_of(-(-lengths // STRETCH))
         padded = np.zeros(lanes[-1] * STRETCH, np.uint8)
-        padded[tx.ranges(lanes[:-1] * STRETCH, lengths)] = self.symbols.take(texts.data)
+        padded[tx.ranges(lanes[:-1] * STRETCH, lengths)] = symbols
+        steps, rows = padded.reshape(-1, STRETCH).T.astype(np.int32, order="C"), tx.owners_of(lanes)
         states = np.repeat(self.starts[:, None], lanes[-1], axis=1)
         counts = np.zeros_like(states)
-        for symbols in padded.reshape(-1, STRETCH).T.astype(np.int32, order="C"):
-            moves = self.moves.take(states + symbols)
+        for step in steps:
+            moves = self.moves.take(states + step)
             counts += moves & 1
             states = moves >> 1
+        unsettled = self._join_stretches(steps, rows, states, counts)
         # No reference has the padding symbol, so each of them has counted as a phrase.
         padding = np.diff(lanes) * STRETCH - lengths
-        return np.array([tx.sums(row, lanes) - padding for row in counts])
+        totals = np.array([tx.sums(row, lanes) - padding for row in counts])
+        for language, row in unsettled:
+            start, end = texts.offsets[row : row + 2]
+            totals[language, row] = self._parse_through(symbols[start:end], language)
+        return totals
+
+    def _join_stretches(
+        self, steps: np.ndarray, rows: np.ndarray, ends: np.ndarray, counts: np.ndarray
+    ) -> set[tuple[int, int]]:
+        """Correct the `counts` of stretches that were parsed as if they began a text.
+
+        Each is parsed again from the state in which the one before `ends`, until the two parses
+        meet, which takes a few phrases. Returns the languages and rows in which some never do.
+        """
+        continued = np.diff(rows, prepend=-1) == 0
+        language, lane = np.broadcast_to(continued, counts.shape).nonzero()
+        states = np.array([self.starts[language], ends[language, lane - 1]])
+        for step in steps:
+            assumed, real = moves = self.moves.take(states + step[lane])
+            counts[language, lane] += (real & 1) - (assumed & 1)
+            apart = np.flatnonzero(assumed >> 1 != real >> 1)
+            language, lane, states = language[apart], lane[apart], moves[:, apart] >> 1
+        return set(zip(language.tolist(), rows[lane].tolist()))
+
+    def _parse_through(self, symbols: np.ndarray, language: int) -> int:
+        """Count the phrases byte by byte, for texts so periodic that their parses do not meet."""
+        moves, state, count = memoryview(self.moves), int(self.starts[language]), 0
+        for symbol in symbols.tobytes():
+            move = moves[state + symbol]
+            state, count = move >> 1, count + (move & 1)
+        return count
 
     def _predict(self, text: pa.Array) -> pa.Array:
         names, scores = np.full(len(text), UNDETERMINED, object), np.zeros(len(text))

@@ -14,7 +14,7 @@ def plain_phrases(text, reference):
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % STRETCH and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in reference:
             end += 1
         count, start = count + 1, end
     return count
@@ -24,7 +24,8 @@ def test_phrases_are_the_longest_matches():
     random = Random(4)
     references = {name: "".join(random.choices(name, k=300)) for name in ("ab", "abc", "cd")}
     texts = ["".join(random.choices("abcde", [9, 9, 3, 1, 1], k=n)) for n in (0, 1, 50, 256, 900)]
-    texts.append(references["abc"])
+    # These have phrases that cross the border of a stretch, or repeat out of step with it.
+    texts += [references["abc"], references["ab"] * 4, "a" * 4 * STRETCH, "abb" * STRETCH]
     expected = [[plain_phrases(text, known) for text in texts] for known in references.values()]
     assert CrossParser.of(references).phrases(pa.array(texts)).tolist() == expected
 
