@@ -1,5 +1,7 @@
 """How many transactions there were, and for how much, by time, category and merchant."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallylake.operators.rows import stacked
 from tallylake.silver.history import with_calendar, with_event_date
 
 DASHBOARD_DIMENSIONS = ("day_of_week", "hour_of_day", "category", "transaction_type")
+_CALENDAR_DIMENSIONS = ("day_of_week", "hour_of_day")
 
 
 def daily_volume(transactions: DataFrame) -> DataFrame:
@@ -100,17 +103,20 @@ def activity_cube(transactions: DataFrame) -> DataFrame:
     """Totals for every subset of the `DASHBOARD_DIMENSIONS`, where null stands for all.
 
     A plain cube with an exact distinct count would shuffle sixteen copies of the table. Here the
-    sums are rolled up from finished cells, and each account's distinct cells are brought
-    together, so that its sixteen copies are made and reduced within one task.
+    sums are rolled up from finished cells. Accounts are copied four times for the two free-text
+    dimensions, which stay in the shuffle key; the copies for hour and weekday are made and reduced
+    within a task. So a group has at most 168 rows, however many categories an account uses.
     """
     described = with_calendar(transactions)
     cells = described.groupBy(*DASHBOARD_DIMENSIONS).agg(
         *volume(), F.count_if("is_fraud").alias("labelled_count")
     )
-    visits = described.select("account_id", *DASHBOARD_DIMENSIONS).distinct()
-    visitors = _in_all_subsets(visits.repartition("account_id")).distinct()
+    texts = [name for name in DASHBOARD_DIMENSIONS if name not in _CALENDAR_DIMENSIONS]
+    visits = _in_all_subsets(described.select("account_id", *DASHBOARD_DIMENSIONS), texts)
+    visits = visits.distinct().repartition("account_id", *texts)
+    visitors = _in_all_subsets(visits, _CALENDAR_DIMENSIONS).distinct()
     return (
-        stacked(_in_all_subsets(cells), visitors)
+        stacked(_in_all_subsets(cells, DASHBOARD_DIMENSIONS), visitors)
         .groupBy(*DASHBOARD_DIMENSIONS)
         .agg(
             *combined_volume(),
@@ -120,7 +126,7 @@ def activity_cube(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _in_all_subsets(rows: DataFrame) -> DataFrame:
-    for name in DASHBOARD_DIMENSIONS:
+def _in_all_subsets(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    for name in dimensions:
         rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
     return rows
