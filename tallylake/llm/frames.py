@@ -16,6 +16,10 @@ from tallylake.sources.scratch import Scratch, ship_package
 # Array code needs tens of bytes for each byte of text, and is fastest within the CPU's cache.
 CHUNK_BYTES = 2**18
 
+# A batch is held several times outside the heap, so Spark's default limit is too high for text.
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_MAX_BATCH_BYTES = 2_000_000
+
 _STEP_OPTIONS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -44,10 +48,11 @@ def chunked_udf(
     """A column function that calls `compute` on `chunks` of its first argument."""
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
+        _use_system_allocator()
         parts = chunks(columns[0], size)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     in_chunks.__name__ = compute.__name__.lstrip("_")
     # The result is repeatable. The mark keeps Spark from computing it again inside a filter.
     return F.arrow_udf(in_chunks, returns).asNondeterministic()
@@ -55,8 +60,14 @@ def chunked_udf(
 
 def map_batches(rows: DataFrame, compute: Callable, schema: str | StructType) -> DataFrame:
     """Apply `compute` to the Arrow batches of each partition."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _use_system_allocator()
+        return compute(batches)
+
+    _prepare(rows.sparkSession)
+    in_batches.__name__ = compute.__name__.lstrip("_")
+    return rows.mapInArrow(in_batches, schema)
 
 
 def spare_name() -> str:
@@ -96,3 +107,15 @@ def whole_groups(
 def text_hash() -> Column:
     """Tells apart the texts of rows that share a `doc_id`."""
     return F.hash("text").alias("text_hash")
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Send the package to the executors, and limit Arrow batches unless the session does so."""
+    ship_package(spark)
+    if spark.conf.get(MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(MAX_BATCH_BYTES, _DEFAULT_MAX_BATCH_BYTES)
+
+
+def _use_system_allocator() -> None:
+    """Let Arrow share NumPy's free memory, so that a reused worker does not hold two reserves."""
+    pa.set_memory_pool(pa.system_memory_pool())
