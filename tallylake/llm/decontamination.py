@@ -3,15 +3,18 @@
 The rarer word n-grams of each item are its seeds. Documents are joined to items on these, and
 each passage that a seed points at is aligned with its item by Smith-Waterman. A bit filter of the
 seeds stops nearly all of the corpus's n-grams before they become rows.
+
+Seeds adapt their length (Kielbasa et al., 2011). A stock phrase, such as a prompt template, would
+pair every item that has it with every document that does, so it is lengthened until it is rare.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm import texts as tx
@@ -24,6 +27,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _WORD_BYTES = tx.LETTER | tx.DIGIT
 # The seed filter has a 64-bit word per seed, but at most this many: 32 MiB.
 _MAX_FILTER_WORDS = 2**22
+_ITEM_WORDS_AT_ONCE = 2**14
+_GRAMS = "array<struct<gram long, position long, length long>>"
 _ALIGNMENT = pa.struct(dict.fromkeys(["index", "score", "start_word", "end_word"], pa.int32()))
 
 
@@ -37,9 +42,11 @@ class Decontaminator:
     than `min_words` words, and null or empty texts, match nothing. Rows with a null id take no
     part, and the best alignment stands for rows that share one.
 
-    Of each `seed_spacing` consecutive n-grams of an item, the one with the rarest words in the
-    test set is a seed. An unchanged stretch of `seed_words + seed_spacing - 1` words is thus always
-    found, and rare shorter ones are too.
+    An n-gram is rare if at most `rare_items` different items hold it. Of each `seed_spacing`
+    consecutive rare ones of `seed_words` words, the one with the rarest words in the test set is a
+    seed. Any other grows until it is rare or scores enough by itself, and is then a seed too. So an
+    unchanged stretch that scores enough is always found, and an edited copy is if it keeps
+    `seed_words + seed_spacing - 1` consecutive words outside the stock phrases.
     """
 
     seed_words: int = 3
@@ -47,6 +54,7 @@ class Decontaminator:
     min_similarity: float = 0.4
     telling_words: int = 13
     min_words: int = 6
+    rare_items: int = 16
 
     def matches(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         """The best alignment of each document with each item that it holds; ties go to the first.
@@ -59,7 +67,11 @@ class Decontaminator:
             split = chunked_udf(_word_lists, "array<long>")
             items = items.filter(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
             items = steps.store(items.select("item_id", split("text").alias("words")))
-            leads = steps.store(self._leads(documents, steps.store(self._seeds(items))))
+            grams = steps.store(self._item_grams(items))
+            holders = grams.select("gram", "version").distinct().groupBy("gram").count()
+            stock = steps.store(holders.filter(F.col("count") > self.rare_items).select("gram"))
+            seeds = steps.store(self._seeds(items, grams, stock))
+            leads = steps.store(self._leads(documents, seeds, stock))
             wanted = dimension_join(leads, items, ["item_id"], "inner").groupBy("doc_id")
             lead = F.struct("item_id", "words", "origins")
             suspects = possible_matches(documents, leads, "doc_id").join(
@@ -72,45 +84,58 @@ class Decontaminator:
         leaked = self.matches(documents, items).select("doc_id").distinct()
         return dimension_join(documents, leaked, ["doc_id"], "left_anti").to(documents.schema)
 
-    def _seeds(self, items: DataFrame) -> DataFrame:
-        """`seed`, `item_id` and the seed's word `offset` in the item."""
-        size, version = self.seed_words, F.hash("words").alias("version")
-        grams = chunked_udf(self._gram_lists, "array<long>")("words").alias("grams")
-        words = items.select("item_id", version, "words", grams).select(
-            "item_id", "version", F.posexplode(F.arrays_zip("words", "grams"))
+    def _item_grams(self, items: DataFrame) -> DataFrame:
+        """The items' n-grams of all lengths, and whether each `suffices` for a match."""
+
+        def all_grams(words: pa.Array) -> pa.Array:
+            offsets = tx.offsets_of(words.value_lengths().to_numpy())
+            hashes = words.flatten().to_numpy().view(np.uint64)
+            return self._grams(hashes, offsets, lambda grams: np.ones(len(grams), bool))
+
+        needed = F.least(self.min_similarity * F.size("words"), F.lit(self.telling_words))
+        needed = F.greatest(needed, F.lit(self.min_words)).alias("needed")
+        grams = chunked_udf(all_grams, _GRAMS, _ITEM_WORDS_AT_ONCE)("words").alias("grams")
+        return (
+            items.select("item_id", _version(), needed, grams)
+            .select("item_id", "version", "needed", F.inline("grams"))
+            .withColumn("suffices", F.col("length") >= F.col("needed"))
+        )
+
+    def _seeds(self, items: DataFrame, grams: DataFrame, stock: DataFrame) -> DataFrame:
+        """The `gram` of each seed, its `item_id` and its word `offset` in the item."""
+        place = ["item_id", "version", "position"]
+        in_item = Window.partitionBy("item_id", "version").orderBy("position")
+        words = items.select("item_id", _version(), F.posexplode("words").alias("position", "word"))
+        counted = dimension_join(words, words.groupBy("word").count(), ["word"])
+        commonness = F.sum(F.log("count")).over(in_item.rowsBetween(0, self.seed_words - 1))
+        shortest = (
+            dimension_join(grams, stock.withColumn("is_stock", F.lit(True)), ["gram"])
+            .filter("is_stock IS NULL OR suffices")
+            .groupBy(*place)
+            .agg(F.min("length").alias("length"), F.min_by("gram", "length").alias("gram"))
         )
-        words = words.select("item_id", "version", "pos", "col.*")
-        counted = dimension_join(words, words.groupBy("words").count(), ["words"])
-        in_item = Window.partitionBy("item_id", "version").orderBy("pos")
-        commonness = F.sum(F.log("count")).over(in_item.rowsBetween(0, size - 1))
-        ahead = in_item.rowsBetween(0, self.seed_spacing - 1)
-        rarest = F.min(F.struct("commonness", "pos", "grams")).over(ahead)
+        own = F.struct("length", "commonness", "position", "gram")
+        rarest = F.min(own).over(in_item.rangeBetween(0, self.seed_spacing - 1))
+        seed = F.when(F.col("length") > self.seed_words, own).otherwise(rarest)
         return (
-            counted.withColumn("commonness", commonness)
-            .filter(F.col("grams").isNotNull())
-            .select("item_id", rarest.alias("rarest"))
-            .selectExpr("rarest.grams AS seed", "item_id", "rarest.pos AS offset")
+            shortest.join(counted.select(*place, commonness.alias("commonness")), place)
+            .select("item_id", seed.alias("seed"))
+            .selectExpr("seed.gram", "item_id", "seed.position AS offset")
             .distinct()
         )
 
-    def _leads(self, documents: DataFrame, seeds: DataFrame) -> DataFrame:
+    def _leads(self, documents: DataFrame, seeds: DataFrame, stock: DataFrame) -> DataFrame:
         """Per document and item, the `origins`: the words at which seeds say the item begins."""
-        shared = documents.sparkSession.sparkContext.broadcast(_bit_filter(seeds))
+        table = _bit_filter(seeds.select("gram").union(stock))
+        shared = documents.sparkSession.sparkContext.broadcast(table)
 
         def likely_seeds(text: pa.Array) -> pa.Array:
-            grams, offsets = tx.ngrams(*_words(text), self.seed_words)
-            bits = shared.value[((grams >> 12) & len(shared.value) - 1).view(np.int64)]
-            kept = np.flatnonzero(bits >> (grams & 63) & bits >> (grams >> 6 & 63) & 1)
-            kept_offsets = np.searchsorted(kept, offsets)
-            positions = kept - offsets[tx.owners_of(kept_offsets)]
-            found = tx.as_structs(seed=grams[kept].view(np.int64), position=positions)
-            return tx.as_lists(found, kept_offsets)
-
-        probe = chunked_udf(likely_seeds, "array<struct<seed long, position long>>")
-        hits = documents.select("doc_id", probe("text").alias("hits"))
+            return self._grams(*_words(text), lambda grams: _may_hold(shared.value, grams))
+
+        hits = documents.select("doc_id", chunked_udf(likely_seeds, _GRAMS)("text").alias("hits"))
         hits = hits.select("doc_id", F.inline("hits"))
         return (
-            dimension_join(hits, seeds, ["seed"], "inner")
+            dimension_join(hits, seeds, ["gram"], "inner")
             .groupBy("doc_id", "item_id")
             .agg(F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("origins"))
         )
@@ -130,11 +155,25 @@ class Decontaminator:
             .select("doc_id", "item_id", "best.*")
         )
 
-    def _gram_lists(self, words: pa.Array) -> pa.Array:
-        offsets = tx.offsets_of(words.value_lengths().to_numpy())
-        hashes = words.flatten().to_numpy().view(np.uint64)
-        grams, offsets = tx.ngrams(hashes, offsets, self.seed_words)
-        return tx.as_lists(grams.view(np.int64), offsets)
+    def _grams(
+        self, words: np.ndarray, offsets: np.ndarray, wanted: Callable[[np.ndarray], np.ndarray]
+    ) -> pa.Array:
+        """Each text's `wanted` n-grams, each lengthened word by word while it stays wanted."""
+        grams, gram_offsets = tx.ngrams(words, offsets, self.seed_words)
+        kept = np.flatnonzero(wanted(grams))
+        rows = tx.owners_of(np.searchsorted(kept, gram_offsets))
+        grams, positions, found = grams[kept], kept - gram_offsets[rows], []
+        longest = max(self.seed_words, self.telling_words, self.min_words)
+        for length in range(self.seed_words, longest + 1):
+            found.append([rows, grams.view(np.int64), positions, np.full_like(rows, length)])
+            following = offsets[rows] + positions + length
+            grams = tx.mix(grams + words.take(following, mode="clip"))
+            kept = (following < offsets[rows + 1]) & wanted(grams)
+            rows, grams, positions = rows[kept], grams[kept], positions[kept]
+        table = np.concatenate(found, axis=1)
+        rows, grams, positions, lengths = table[:, np.argsort(table[0], kind="stable")]
+        listed = tx.as_structs(gram=grams, position=positions, length=lengths)
+        return tx.as_lists(listed, np.searchsorted(rows, np.arange(len(offsets))))
 
     def _align(self, text: pa.Array, leads: pa.Array) -> pa.Array:
         hashes, offsets = _words(text)
@@ -201,17 +240,27 @@ def _passages(origins: list[int], length: int) -> list[list[int]]:
     return ranges
 
 
-def _bit_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of bounded size. The seed's own bits pick a word, and two bits in it."""
-    size = min(1 << seeds.count().bit_length(), _MAX_FILTER_WORDS)
-    pair = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
-    words = seeds.groupBy(F.shiftright("seed", 12).bitwiseAND(size - 1)).agg(F.bit_or(pair))
+def _version() -> Column:
+    """Tells apart the texts of items, whatever their ids."""
+    return F.xxhash64("words").alias("version")
+
+
+def _bit_filter(grams: DataFrame) -> np.ndarray:
+    """A Bloom filter of bounded size. A `gram`'s own bits pick a word, and two bits in it."""
+    size = min(1 << grams.count().bit_length(), _MAX_FILTER_WORDS)
+    pair = F.expr("shiftleft(1L, int(gram & 63)) | shiftleft(1L, int(shiftright(gram, 6) & 63))")
+    words = grams.groupBy(F.shiftright("gram", 12).bitwiseAND(size - 1)).agg(F.bit_or(pair))
     places, bits = (column.to_numpy() for column in words.toArrow().columns)
     table = np.zeros(size, np.int64)
     table[places] = bits
     return table.view(np.uint64)
 
 
+def _may_hold(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    bits = table[((grams >> 12) & len(table) - 1).view(np.int64)]
+    return (bits >> (grams & 63) & bits >> (grams >> 6 & 63) & 1).astype(bool)
+
+
 def _words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of texts, and their offsets."""
     plain = pc.replace_substring_regex(pc.utf8_lower(text), r"[^\x00-\x7f\pL\pM\pN]", " ")

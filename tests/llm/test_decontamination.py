@@ -1,5 +1,6 @@
 """Alignment against the textbook table, and edited test items planted in made-up documents."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -50,6 +51,37 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, at_either_size)
     assert {doc_id for doc_id, *_ in expected} == {*range(10), 11, 12}
 
 
+def test_a_shared_template_pairs_no_document_with_all_items(spark, at_either_size, monkeypatch):
+    template, find_leads, leads = "read the question and pick one answer", Decontaminator._leads, []
+
+    def noting_leads(*arguments):
+        found = find_leads(*arguments)
+        leads.extend(found.select("doc_id", "item_id").collect())
+        return found
+
+    monkeypatch.setattr(Decontaminator, "_leads", noting_leads)
+    items = [f"{template} q{n} {prose(f'item{n}', 25)} q{n} {template}" for n in range(60)]
+    texts = [f"{prose(n, 30)} {template} {prose(-n, 30)}" for n in range(60)]
+    texts += [items[3], edited(items[5], Random(8), 6)]
+    found = Decontaminator().matches(
+        documents(spark, texts), documents(spark, items, id_name="item_id")
+    )
+    assert set(found.select("doc_id", "item_id").collect()) == set(leads) == {(60, 3), (61, 5)}
+
+
+def test_a_stock_phrase_that_scores_enough_matches_every_item_with_it(spark):
+    phrase, short = prose("phrase", 15).split(), prose("short", 7).split()
+    items = [" ".join([*phrase, prose(f"item{n}", 30)]) for n in range(20)]
+    items += [" ".join([f"q{n}", *short]) for n in range(20)]
+    stretches = [phrase[:13], phrase[1:14], phrase[2:], phrase[3:], short[:6], short[1:], short[2:]]
+    texts = [" ".join(stretch) for stretch in stretches]
+    found = Decontaminator().matches(
+        documents(spark, texts), documents(spark, items, id_name="item_id")
+    )
+    expected = {*product([0, 1, 2], range(20), [26]), *product([4, 5], range(20, 40), [12])}
+    assert set(found.select("doc_id", "item_id", "score").collect()) == expected
+
+
 def test_the_query_finds_whole_items_and_spares_other_documents(spark, corpus, corpus_texts):
     items = [row["text"] for row in stored_rows(corpus, "benchmark")]
     found = by_id(benchmark_leaks(spark, corpus))
