@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import Segments
+from tallylake.operators.skew import Drawn, Segments
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     *steps: Measures,
-    like: DataFrame | None = None,
+    like: DataFrame | Drawn | None = None,
 ) -> DataFrame:
     """Add a column per measure, calculated over each key's rows in ascending `order`.
 
@@ -110,7 +110,8 @@ def with_running(
 
     Hot keys are found eagerly, and `rows` is scanned more than once when there are any, so
     expensive input should be stored first. If `rows` is an aggregate, pass its input as `like`:
-    hot keys are then looked for there, without running the aggregation.
+    hot keys are then looked for there, without running the aggregation. Several calls can also
+    share one `Drawn` sample that way.
     """
     for measures in filter(_has_trailing, steps):
         if any(isinstance(m, Running) and m.over is _lead_over for m in measures.values()):

@@ -29,13 +29,29 @@ def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
 
 
+@dataclass(frozen=True)
+class Drawn:
+    """A table's rows that met `condition`. Plans made from them need no scan of their own."""
+
+    rows: DataFrame
+
+    @staticmethod
+    def condition(spark: SparkSession) -> Column:
+        """Picks rows at the rate for the smallest share."""
+        return F.rand(seed=0) < _SAMPLES_PER_SHARE / min_split_rows(spark)
+
+
 @contextmanager
-def _sample(rows: DataFrame, min_share: int | None = None) -> Iterator[DataFrame | None]:
+def _sample(
+    rows: DataFrame | Drawn, columns: Sequence[str], min_share: int | None = None
+) -> Iterator[DataFrame | None]:
     """About `_SAMPLES_PER_SHARE` rows per share, or None if all rows fit in one share.
 
     One scan draws at the rate for the smallest share. That tells the table's size, and is thinned.
     """
-    spark = rows.sparkSession
+    if isinstance(rows, Drawn):
+        rows, min_share = rows.rows, 1
+    rows, spark = rows.select(*columns), rows.sparkSession
     rate = min(1.0, _SAMPLES_PER_SHARE / (min_share or min_split_rows(spark)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = _SAMPLES_PER_SHARE * min(_MAX_SHARES, _SHARES_PER_TASK * tasks)
@@ -75,9 +91,9 @@ class Segments:
     cuts: Sequence[str]
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Segments":
+    def plan(cls, rows: DataFrame | Drawn, keys: Sequence[str], order: Sequence[str]) -> "Segments":
         """Choose cuts from a sample of `rows`. Without keys, the whole table is one hot key."""
-        with _sample(rows.select(*keys, *order), min_share=None if keys else 1) as sample:
+        with _sample(rows, [*keys, *order], min_share=None if keys else 1) as sample:
             if sample is None:
                 return cls(keys, order, (), ())
             in_key = Window.partitionBy("position._key").orderBy("position")
@@ -139,7 +155,7 @@ class Salts:
     def plan(cls, rows: DataFrame, keys: Sequence[str]) -> "Salts":
         """Give each hot key of `rows` at least as many salts as it has shares."""
         tiers = defaultdict(list)
-        with _sample(rows.select(*keys)) as sample:
+        with _sample(rows, keys) as sample:
             if sample is not None:
                 counts = sample.groupBy(_key_hash(keys)).count()
                 for key, count in counts.filter(F.col("count") >= _SAMPLES_PER_SHARE).collect():
