@@ -18,13 +18,16 @@ from tallylake.llm.vocabulary import Vocabulary
 from tallylake.sources.scratch import Scratch, stored
 
 MIN_LANGUAGE_SCORE = 0.5
+# A parse that costs more bits than the bytes themselves has found nothing of its language.
+MAX_LANGUAGE_ENTROPY = 8.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents for which no learned language is likelier than all the others together."""
+    """Keep documents that fit a learned language, and that one better than all others together."""
     packed = docs.select(F.struct("*").alias("row"), "text")
     identified = CrossParser.fit(docs).identify(packed)
-    return identified.filter(F.col("score") > MIN_LANGUAGE_SCORE).select("row.*")
+    is_known = (F.col("score") > MIN_LANGUAGE_SCORE) & (F.col("entropy") <= MAX_LANGUAGE_ENTROPY)
+    return identified.filter(is_known).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

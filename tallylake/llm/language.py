@@ -86,23 +86,26 @@ class CrossParser:
         return cls(languages, symbols, np.concatenate(tables), np.array(starts, np.int32), bits)
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Add `lang_pred` and `score`, from each row's text alone.
+        """Add `lang_pred`, `score` and `entropy`, from each row's text alone.
 
         The score is the winner's share when each phrase more costs a factor of e. A tie goes to
-        the first language by name. A null text or one without a letter is `und` with score 0, as
-        is every text if no language was learned.
+        the first language by name. Some language wins even if none fits; that shows in `entropy`,
+        the bits per byte of the winning parse. A null text or one without a letter is `und` with
+        score 0 and null entropy, as is every text if no language was learned.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def cross_parse(text: pa.Array) -> pa.Array:
             return shared.value._predict(text)
 
-        predict = chunked_udf(cross_parse, "lang_pred string, score double", size=2**20)
-        return with_fields(documents, predict("text"))
+        returns = "lang_pred string, score double, entropy double"
+        return with_fields(documents, chunked_udf(cross_parse, returns, size=2**20)("text"))
 
     def phrases(self, text: pa.Array) -> np.ndarray:
         """The number of phrases in the greedy parse of each whole text, by language."""
-        texts = _normalised(text)
+        return self._phrases(_normalised(text))
+
+    def _phrases(self, texts: tx.Texts) -> np.ndarray:
         symbols, lengths = self.symbols.take(texts.data), np.diff(texts.offsets)
         lanes = tx.offsets_of(-(-lengths // STRETCH))
         padded = np.zeros(lanes[-1] * STRETCH, np.uint8)
@@ -152,11 +155,17 @@ class CrossParser:
     def _predict(self, text: pa.Array) -> pa.Array:
         names, scores = np.full(len(text), UNDETERMINED, object), np.zeros(len(text))
         lettered = np.flatnonzero(pc.match_substring_regex(text, r"\pL").fill_null(False))
+        entropy = np.ma.masked_all(len(text))
         if self.languages:
-            costs = self.phrases(text).T[lettered] * (self.phrase_bits / self.phrase_bits.mean())
+            texts = _normalised(text)
+            bits = self._phrases(texts).T[lettered] * self.phrase_bits
+            costs = bits / self.phrase_bits.mean()
             names[lettered] = np.array(self.languages, object)[costs.argmin(axis=1)]
             scores[lettered] = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-        return tx.as_structs(lang_pred=pa.array(names, pa.string()), score=scores)
+            entropy[lettered] = bits.min(axis=1) / np.diff(texts.offsets)[lettered]
+        return tx.as_structs(
+            lang_pred=pa.array(names, pa.string()), score=scores, entropy=pa.array(entropy)
+        )
 
 
 def _normalised(text: pa.Array) -> tx.Texts:

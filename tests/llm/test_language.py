@@ -51,6 +51,7 @@ def test_ties_odd_labels_and_nothing_to_learn_from(spark):
     identified = CrossParser.fit(rows).identify(rows)
     assert in_order(identified, "lang_pred") == ["x", "x", "x", "und", "und"]
     assert in_order(identified, "score") == [0.5, 0.5, 0.5, 0, 0]
+    assert in_order(identified, "entropy") == [2 / 3, 2 / 3, 2 / 3, None, None]
     untaught = CrossParser.fit(rows.limit(0))
     assert in_order(untaught.identify(rows), "lang_pred") == ["und"] * 5
     assert untaught.identify(rows.limit(0)).collect() == []

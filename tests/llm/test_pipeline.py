@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tallylake.llm.pieces import decode
+from tallylake.llm.queries import load_documents
 from tallylake.sources.dataset import table_path
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
@@ -20,6 +21,16 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, vocab
     assert in_order(result, "text") == [clean, "w1 password=<SECRET> w2"]
 
 
+def test_texts_in_no_learned_language_go_and_prose_stays(spark, medium_dataset):
+    foreign = ["Съешь же ещё этих мягких булок. " * 40, "東京は晴れです。" * 99, "qzx wvkj xq " * 80]
+    known = load_documents(spark, medium_dataset).select("doc_id", "text", "lang")
+    added = documents(spark, foreign, [-1, -2, -3], lang=[None] * 3).select(known.columns)
+    kept = corpus_pipeline.keep_known_languages(spark, known.union(added), medium_dataset)
+    ids = set(in_order(kept.selectExpr("doc_id", "doc_id AS kept"), "kept"))
+    assert min(ids) >= 0
+    assert ids >= {row.doc_id for row in known.filter("length(text) > 200").collect()}
+
+
 def test_stages_keep_their_columns_on_odd_and_empty_input(spark, corpus):
     count = len(ODD_TEXTS)
     labels = {"lang": [None, *["x"] * (count - 1)], "source": [None] * count}
