@@ -20,6 +20,8 @@ from tallylake.llm.frames import chunked_udf, with_fields
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 MAX_MODEL_BYTES = 2**29
+# A phrase may be one unknown byte. If it cost less, a tiny reference would win by spelling all out.
+MIN_PHRASE_BITS = 8
 # Texts are parsed in stretches of this many bytes side by side. No result depends on it.
 STRETCH = 256
 
@@ -82,7 +84,7 @@ class CrossParser:
             moves = _parsing_moves(symbols[texts.data[start:end]].tolist(), width)
             tables.append(moves + 2 * origin)
             starts.append(origin + len(moves) - width)
-        bits = np.log2(np.diff(texts.offsets) + 1)
+        bits = np.maximum(np.log2(np.diff(texts.offsets) + 1), MIN_PHRASE_BITS)
         return cls(languages, symbols, np.concatenate(tables), np.array(starts, np.int32), bits)
 
     def identify(self, documents: DataFrame) -> DataFrame:

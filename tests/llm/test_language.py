@@ -38,6 +38,13 @@ def test_held_out_accuracy(spark, medium_dataset):
     assert right >= 0.98 * len(rows) > 250
 
 
+def test_a_language_with_one_short_example_wins_no_other_texts(spark, corpus_texts):
+    known, *texts = sorted((text for n, text in corpus_texts.items() if n < 100), key=len)[:-9:-1]
+    parser = CrossParser.of({"large": known + " ".join(text[:600] for text in texts), "tiny": "ok"})
+    identified = parser.identify(documents(spark, [*texts, "ok"]))
+    assert in_order(identified, "lang_pred") == ["large"] * len(texts) + ["tiny"]
+
+
 def test_only_texts_without_letters_are_undetermined(spark, corpus, corpus_texts):
     found = by_id(language_by_cross_parsing(spark, corpus))
     for doc_id, text in corpus_texts.items():
@@ -51,7 +58,7 @@ def test_ties_odd_labels_and_nothing_to_learn_from(spark):
     identified = CrossParser.fit(rows).identify(rows)
     assert in_order(identified, "lang_pred") == ["x", "x", "x", "und", "und"]
     assert in_order(identified, "score") == [0.5, 0.5, 0.5, 0, 0]
-    assert in_order(identified, "entropy") == [2 / 3, 2 / 3, 2 / 3, None, None]
+    assert in_order(identified, "entropy") == [8 / 3, 8 / 3, 8 / 3, None, None]
     untaught = CrossParser.fit(rows.limit(0))
     assert in_order(untaught.identify(rows), "lang_pred") == ["und"] * 5
     assert untaught.identify(rows.limit(0)).collect() == []
