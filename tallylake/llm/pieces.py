@@ -8,6 +8,7 @@ No random state is involved, so a retried task gives the same ids.
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -147,7 +148,7 @@ class _Merges:
             self._merge_lanes(symbols, salts, starts[runs], widths[runs], width)
         for run in np.flatnonzero(widths > _LANE_WIDTHS[-1]):
             inside = slice(edges[run], edges[run + 1])
-            symbols[inside] = self._merge_run(symbols[inside].tolist(), salts[inside])
+            symbols[inside] = self._merge_run(symbols[inside].tolist(), salts[inside].tolist())
         kept = np.flatnonzero(symbols != _MERGED_AWAY)
         return self._with_bytes(symbols[kept], points[kept], np.searchsorted(kept, offsets))
 
@@ -200,32 +201,37 @@ class _Merges:
             inner = np.flatnonzero(left)
             offer(lane[inner], left[inner] - sizes_before[slot[inner]], left[inner])
 
-    def _merge_run(self, symbols: list[int], salts: np.ndarray) -> list[int]:
-        """Work off the agenda of one long run."""
+    def _merge_run(self, symbols: list[int], salts: list[int]) -> list[int]:
+        """Work off the agenda of one long run. An entry is stale if its place has another rank."""
         count, agenda = len(symbols), []
         following, preceding = list(range(1, count + 1)), list(range(-1, count))
+        ranks, offered = [_NO_RANK] * count, [_UNKNOWN] * count
+
+        @cache
+        def merge_of(pair: int) -> tuple[int, int]:
+            found = self.pairs.get_loc(pair) if pair in self.pairs else -1
+            return int(self.ranks[found]), int(self.results[found])
 
         def offer(left: int) -> None:
-            if left >= 0 and following[left] < count:
-                pair = symbols[left] << 32 | symbols[following[left]]
-                if pair in self.pairs:
-                    found = self.pairs.get_loc(pair)
-                    heapq.heappush(agenda, (int(self.ranks[found]), left, pair, found))
+            if left >= 0 and (right := following[left]) < count:
+                ranks[left], offered[left] = merge_of(symbols[left] << 32 | symbols[right])
+                if ranks[left] != _NO_RANK:
+                    heapq.heappush(agenda, ranks[left] * count + left)
 
         for left in range(count):
             offer(left)
-        with np.errstate(over="ignore"):
-            while agenda:
-                _, left, pair, found = heapq.heappop(agenda)
-                right = following[left]
-                is_stale = right == count or symbols[left] << 32 | symbols[right] != pair
-                if is_stale or self._skips(salts[left], self.results[found]):
-                    continue
-                symbols[left], symbols[right] = int(self.results[found]), _MERGED_AWAY
-                following[left] = following[right]
-                preceding[following[left]] = left
-                offer(preceding[left])
-                offer(left)
+        while agenda:
+            rank, left = divmod(heapq.heappop(agenda), count)
+            if rank != ranks[left]:
+                continue
+            ranks[left], right = _NO_RANK, following[left]
+            if tx.mix_one(salts[left] + offered[left]) >> 32 < self.skip_below:
+                continue
+            symbols[left], symbols[right], ranks[right] = offered[left], _MERGED_AWAY, _NO_RANK
+            following[left] = following[right]
+            preceding[following[left]] = left
+            offer(preceding[left])
+            offer(left)
         return symbols
 
     def _with_bytes(

@@ -7,9 +7,12 @@ import pyarrow as pa
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
-_MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_MIX_FIRST = 0xBF58476D1CE4E5B9
+_MIX_SECOND = 0x94D049BB133111EB
+_ALL_BITS = 2**64 - 1
 
+# An index takes eight times the memory of the bytes that it picks.
+_INDEXED_AT_ONCE = 2**20
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -31,6 +34,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def mix_one(value: int) -> int:
+    """`mix` of the low 64 bits of one integer, for loops in which NumPy's scalars are too slow."""
+    value &= _ALL_BITS
+    value = (value ^ (value >> 30)) * _MIX_FIRST & _ALL_BITS
+    value = (value ^ (value >> 27)) * _MIX_SECOND & _ALL_BITS
+    return value ^ (value >> 31)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(counts) + 1, np.int64)
@@ -109,7 +120,10 @@ class Texts:
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of some ranges, as an Arrow array."""
-        return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts)).to_arrow()
+        offsets = offsets_of(ends - starts)
+        breaks = np.flatnonzero(np.diff(offsets[:-1] // _INDEXED_AT_ONCE)) + 1
+        places = map(ranges, np.split(starts, breaks), np.split(ends - starts, breaks))
+        return Texts(np.concatenate([self.data[some] for some in places]), offsets).to_arrow()
 
     def hashes(self, spans: Spans) -> np.ndarray:
         """A hash of the bytes of each span."""
