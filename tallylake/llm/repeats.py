@@ -40,6 +40,7 @@ _DOCUMENT = ["doc_id", "text_hash"]
 _FRAGMENTS = "array<struct<cell long, start long, before long, bytes binary>>"
 _SPANS = "array<struct<start long, end long>>"
 _SCAN_BYTES = 2**19
+_PERIODS_PER_RUN = 32
 
 Report = Callable[[list[Suffix], Iterator[Interval], list[bytes]], Iterator[tuple]]
 
@@ -225,14 +226,29 @@ class RepeatFinder:
         edges = np.flatnonzero(breaks)
         rows = np.searchsorted(texts.offsets, edges[:-1], side="right") - 1
         inside = np.flatnonzero(edges[:-1] < limits[rows])
-        starts = edges[inside]
+        first = self._periods_joined(rows[inside], lowest[edges[inside]])
+        windows = tx.sums(np.diff(edges)[inside], np.append(first, len(inside)))
+        starts, rows = edges[inside[first]], rows[inside[first]]
         runs = tx.as_structs(
             anchor=lowest[starts].view(np.int64),
-            start=(starts - texts.offsets[rows[inside]]).astype(np.int32),
-            windows=(edges[inside + 1] - starts).astype(np.int32),
+            start=(starts - texts.offsets[rows]).astype(np.int32),
+            windows=windows.astype(np.int32),
         )
         return tx.as_lists(runs, np.searchsorted(starts, texts.offsets))
 
+    def _periods_joined(self, rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """The runs that are left when those deep inside periodic text are joined in equal blocks.
+
+        Such text has its anchor anew in every period, and each run would become a fragment as
+        long as a window. The blocks equal each other, so they still collapse.
+        """
+        opens = np.ones(len(rows) + 1, bool)
+        opens[1:-1] = (np.diff(rows) != 0) | (np.diff(anchors) != 0)
+        counts, margin = np.diff(np.flatnonzero(opens)), max(self.min_bytes, self.common_anchor)
+        block, place = np.divmod(tx.ranges(np.full_like(counts, -margin), counts), _PERIODS_PER_RUN)
+        blocks = np.repeat((counts - 2 * margin) // _PERIODS_PER_RUN, counts)
+        return np.flatnonzero((place == 0) | (block < 0) | (block >= blocks))
+
     def _joined_runs(self, text: pa.Array, runs: pa.Array) -> pa.Array:
         """Per text, its fragments. Runs under a common anchor stay apart, so that they collapse."""
         texts = tx.Texts.of(text)

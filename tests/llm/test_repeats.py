@@ -5,6 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tallylake.llm.queries import repeated_bytes
@@ -95,6 +96,14 @@ def test_a_very_long_run_of_one_byte(spark):
     assert in_order(RepeatFinder().remove(documents(spark, ["a" * 200_000])), "kept") == [b"a"]
 
 
+def test_periodic_text_is_joined_into_blocks_and_judged_alike(spark, finder):
+    texts = ["x" + "a" * 260 + "y", "a" * 333, "abc" * 250 + "a" * 200, "bca" * 170]
+    rows = documents(spark, texts)
+    assert in_order(finder.remove(rows), "kept") == [kept for kept, _ in removal_masks(texts, 20)]
+    assert sorted(finder.groups(rows).collect()) == sorted(maximal_repeats(texts, 20))
+    assert len(finder._runs(pa.array(["a" * 100_000])).flatten()) < 100_000 / 25
+
+
 def test_an_empty_table(spark):
     assert RepeatFinder().remove(documents(spark, [])).isEmpty()
     assert RepeatFinder().groups(documents(spark, [])).isEmpty()
