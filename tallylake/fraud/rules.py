@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.moments import Moments
 from tallylake.operators.rows import filter_computed
 from tallylake.operators.running import Measures
+from tallylake.operators.skew import Drawn
 from tallylake.silver import history
 
 FLAG_COLUMNS = (
@@ -35,7 +36,10 @@ class FraudRules:
     within_seconds: int = 1800
 
     def flag(
-        self, transactions: DataFrame, also: Measures | None = None, like: DataFrame | None = None
+        self,
+        transactions: DataFrame,
+        also: Measures | None = None,
+        like: DataFrame | Drawn | None = None,
     ) -> DataFrame:
         """Add the `FLAG_COLUMNS`, and any other timeline measures in the same shuffle."""
         needed = {**history.previous_sighting(), **history.prior_amounts()}

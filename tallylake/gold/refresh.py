@@ -18,6 +18,7 @@ from tallylake.gold import rollups
 from tallylake.gold.fraud_reports import fraud_cases
 from tallylake.operators.joins import matching
 from tallylake.operators.rows import stacked
+from tallylake.operators.skew import Drawn
 from tallylake.plans.run_log import RunLog
 from tallylake.profiles.accounts import account_profiles
 from tallylake.schemas import SILVER
@@ -32,6 +33,9 @@ from tallylake.sources.tables import Table, read_table
 COMPLETE_TABLES = ("daily_summary", "hourly_volume", "category_average", "account_profile")
 GOLD_TABLES = (*COMPLETE_TABLES, "top_merchants", "fraud_cases")
 
+# The columns by which the fraud rules and the profiles cut a hot account into segments.
+_CUT_COLUMNS = ("account_id", "event_ts", "transaction_id", "amount", "device_id")
+
 
 class Gold:
     """The Gold tables under `root`: the fraud cases, and whichever others are named."""
@@ -52,11 +56,14 @@ class Gold:
         self._totals = table("_state/daily_totals", "event_date")
         self._progress = table("_state/silver_files")
 
-    def rebuild(self, silver: DataFrame, flagged: DataFrame) -> DataFrame:
-        """Replace all tables from Silver and its `flagged` rows, and return their `coverage`."""
+    def rebuild(self, silver: DataFrame, rules: FraudRules | None = None) -> DataFrame:
+        """Replace all tables and return their `coverage`. Without `rules`, Silver has the flags."""
         with Scratch(self.spark) as scratch:
-            staged = self._staged(rollups.daily_totals(silver), flagged, silver, scratch)
-            report = self._checked(staged, silver)
+            census = scratch.store(_census(silver))
+            drawn = Drawn(census.dropna(subset="drawn").select("drawn.*"))
+            flagged = rules.flag(silver, like=drawn) if rules else silver
+            staged = self._staged(rollups.daily_totals(silver), flagged, silver, scratch, drawn)
+            report = self._checked(staged, census)
             if self._progress.exists:
                 self._remember({})
             self._switch(staged)
@@ -89,7 +96,12 @@ class Gold:
         return changed.count()
 
     def _staged(
-        self, totals: DataFrame, flagged: DataFrame, accounts: DataFrame | None, scratch: Scratch
+        self,
+        totals: DataFrame,
+        flagged: DataFrame,
+        accounts: DataFrame | None,
+        scratch: Scratch,
+        like: Drawn | None = None,
     ) -> dict[str, DataFrame]:
         """The summaries of `totals`, the cases among `flagged` and the profiles of `accounts`."""
         writes = [
@@ -97,7 +109,7 @@ class Gold:
             partial(scratch.store, fraud_cases(flagged)),
         ]
         if "account_profile" in self.tables:
-            writes.append(lambda: scratch.store(account_profiles(accounts)))
+            writes.append(lambda: scratch.store(account_profiles(accounts, like)))
         rolled, cases, *profiles = side_by_side(self.spark, writes)
         staged = {"fraud_cases": cases, **rollups.summary_tables(rolled, cases)}
         return staged | dict(zip(["account_profile"], profiles))
@@ -165,8 +177,7 @@ def refresh_gold(
     With `rules=None`, the fraud flags stored in Silver are used instead of being worked out again.
     """
     silver = read_table(spark, silver_path, SILVER if rules else None)
-    flagged = rules.flag(silver) if rules else silver
-    return Gold(spark, gold_root, file_format).rebuild(silver, flagged)
+    return Gold(spark, gold_root, file_format).rebuild(silver, rules)
 
 
 def refresh_changes(
@@ -204,6 +215,12 @@ def refresh_dates(
     gold.replace_partitions(summarise(dated.filter(gold.partition_name.isin(*dates))), dates)
 
 
+def _census(silver: DataFrame) -> DataFrame:
+    """Silver's volume, with some `drawn` rows listed apart: one scan serves the check and plans."""
+    drawn = F.when(Drawn.condition(silver.sparkSession), F.struct(*_CUT_COLUMNS))
+    return silver.withColumn("drawn", drawn).groupBy("drawn").agg(*volume())
+
+
 def _reported_values() -> Column:
     """A hash of all that Gold shows of a flagged transaction."""
     return F.xxhash64(*SILVER.names, F.when(F.col("is_suspicious"), F.struct(*FLAG_COLUMNS)))

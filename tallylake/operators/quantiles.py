@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import ceil_div
-from tallylake.operators.running import sum_before, sum_overall, with_running
+from tallylake.operators.running import Measures, sum_before, sum_overall, with_running
 
 
 def ranked_values(
@@ -26,9 +26,13 @@ def ranked_values(
     a caller can finish other figures in the same pass. `like` is as for `with_running`.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("copies"), *partials)
+    return with_running(histogram, keys, [value], ranks(), like=rows if like is None else like)
+
+
+def ranks() -> Measures:
+    """`values_below` and `value_count`, for a histogram of `copies` that is ordered by value."""
     copies = F.col("copies")
-    ranks = {"values_below": sum_before(copies), "value_count": sum_overall(copies)}
-    return with_running(histogram, keys, [value], ranks, like=rows if like is None else like)
+    return {"values_below": sum_before(copies), "value_count": sum_overall(copies)}
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -7,32 +7,45 @@ from tallylake.functions.fields import known_device
 from tallylake.functions.moments import Moments
 from tallylake.functions.money import to_money
 from tallylake.functions.times import DAY, instant, period_start, shifted
-from tallylake.operators.quantiles import median, ranked_values
+from tallylake.operators.quantiles import median, ranked_values, ranks
 from tallylake.operators.ranking import most_frequent
+from tallylake.operators.running import with_running
+from tallylake.operators.skew import Drawn
 from tallylake.schemas import MONEY
 
 
 def amount_statistics(transactions: DataFrame) -> DataFrame:
     """Per account, the count, sum, mean, exact median and sample deviation of its amounts."""
-    moments = Moments.named("all")
-    return (
-        ranked_values(transactions, ["account_id"], "amount")
-        .groupBy("account_id")
-        .agg(*Moments.sums("all", F.col("amount"), F.col("copies")), median("amount").alias("mid"))
-        .select(
-            "account_id",
-            moments.count.alias("tx_count"),
-            moments.total.alias("total_amount"),
-            moments.mean.alias("avg_amount"),
-            F.col("mid").alias("median_amount"),
-            moments.stddev.alias("stddev_amount"),
-        )
-    )
+    return _per_account(ranked_values(transactions, ["account_id"], "amount"))
 
 
-def account_profiles(transactions: DataFrame) -> DataFrame:
-    """The `amount_statistics` with each account's active span, merchants, devices and category."""
-    return amount_statistics(transactions).join(_habits(transactions), "account_id")
+def account_profiles(transactions: DataFrame, like: Drawn | None = None) -> DataFrame:
+    """The `amount_statistics` with each account's active span, merchants, devices and category.
+
+    One scan counts the distinct values of all four fields. Those that are no amount pass through
+    the ranking with no copies, at their own least amount, which spreads those of a hot account.
+    """
+    fields = ("ranked_amount", "merchant", "device_id", "category")
+    seen = (
+        transactions.withColumn("ranked_amount", F.col("amount"))
+        .groupingSets([["account_id", field] for field in fields], "account_id", *fields)
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("amount").alias("amount"),
+            F.min("event_ts").alias("event_ts"),
+            F.max("event_ts").alias("last_ts"),
+        )
+        .withColumn("copies", F.nvl2("ranked_amount", "uses", F.lit(0)))
+    )
+    order = ["amount", "event_ts", "device_id"]
+    return _per_account(
+        with_running(seen, ["account_id"], order, ranks(), like=like or transactions),
+        first_ts=F.min("event_ts"),
+        last_ts=F.max("last_ts"),
+        merchant_count=F.count("merchant"),
+        device_count=F.count(known_device()),
+        top_category=most_frequent(F.col("category"), F.col("uses")),
+    )
 
 
 def profile_snapshot(transactions: DataFrame, taken_at: str | None = None) -> DataFrame:
@@ -55,26 +68,20 @@ def profile_snapshot(transactions: DataFrame, taken_at: str | None = None) -> Da
     )
 
 
-def _habits(transactions: DataFrame) -> DataFrame:
-    """Distinct values of three fields are counted in one shuffle, spread by value."""
-    fields = {"merchant": "merchant", "device": known_device(), "category": "category"}
-    seen = (
-        transactions.select("account_id", "event_ts", F.posexplode(F.array(*fields.values())))
-        .groupBy("account_id", "pos", "col")
-        .agg(
-            F.count("*").alias("uses"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
+def _per_account(ranked: DataFrame, **others: Column) -> DataFrame:
+    """The statistics of ranked amounts, followed by any other aggregates."""
+    moments = Moments.named("all")
+    summed = ranked.groupBy("account_id").agg(
+        *Moments.sums("all", F.col("amount"), F.col("copies")),
+        median("amount").alias("median_amount"),
+        *(figure.alias(name) for name, figure in others.items()),
     )
-
-    def values_of(field: str) -> Column:
-        return F.when(F.col("pos") == list(fields).index(field), F.col("col"))
-
-    return seen.groupBy("account_id").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.count(values_of("merchant")).alias("merchant_count"),
-        F.count(values_of("device")).alias("device_count"),
-        most_frequent(values_of("category"), F.col("uses")).alias("top_category"),
+    return summed.select(
+        "account_id",
+        moments.count.alias("tx_count"),
+        moments.total.alias("total_amount"),
+        moments.mean.alias("avg_amount"),
+        "median_amount",
+        moments.stddev.alias("stddev_amount"),
+        *others,
     )

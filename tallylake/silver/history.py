@@ -17,13 +17,14 @@ from tallylake.operators.running import (
     sum_before,
     with_running,
 )
+from tallylake.operators.skew import Drawn
 
 EVENT_ORDER = ("event_ts", "transaction_id")
 SIGHTING = ("event_ts", "lat", "lon")
 
 
 def along_timeline(
-    transactions: DataFrame, *steps: Measures, like: DataFrame | None = None
+    transactions: DataFrame, *steps: Measures, like: DataFrame | Drawn | None = None
 ) -> DataFrame:
     """Add measures calculated over each account's timeline; see `with_running`."""
     return with_running(transactions, ["account_id"], EVENT_ORDER, *steps, like=like)

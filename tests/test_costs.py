@@ -98,7 +98,7 @@ def test_one_transaction_costs_its_own_account(spark, tmp_path, small_row_groups
     assert_second_batch_is_cheap(spark, tmp_path, jobs[name], HISTORY, transaction(**ONE_MORE))
 
 
-@pytest.mark.parametrize(("query", "scans"), [(velocity_24h, 3.1), (gold_refresh, 11)])
+@pytest.mark.parametrize(("query", "scans"), [(velocity_24h, 3.1), (gold_refresh, 8)])
 def test_splitting_hot_keys_takes_few_scans(spark, tmp_path, medium_dataset, query, scans):
     with overriding(spark, {MIN_SPLIT_ROWS: "200"}), counting(spark, tmp_path / "log") as records:
         query(spark, medium_dataset).write.format("noop").save(mode="overwrite")

@@ -42,7 +42,7 @@ def test_gold_that_does_not_add_up_is_not_published(spark, tmp_path, monkeypatch
     refresh.refresh_gold(spark, silver, gold)
     add_file(tmp_path / "silver", [transaction("b", DAY)])
     with monkeypatch.context() as patch, pytest.raises(CheckFailed):
-        patch.setattr(refresh, "account_profiles", lambda rows: account_profiles(rows.limit(1)))
+        patch.setattr(refresh, "account_profiles", lambda rows, _: account_profiles(rows.limit(1)))
         refresh.refresh_gold(spark, silver, gold)
     assert covered() == [1, 1, 1, 1, 1, 0]
     refresh.refresh_gold(spark, silver, gold)
@@ -62,7 +62,7 @@ def test_following_silver_equals_a_rebuild_and_spares_other_dates(spark, tmp_pat
         patch.setattr(refresh.Gold, "_remember", lambda *_: 1 / 0)
         follow()
     gold, rebuilt = follow(), refresh.Gold(spark, str(tmp_path / "rebuilt"))
-    rebuilt.rebuild(silver.read(), silver.read())
+    rebuilt.rebuild(silver.read())
     for name, table in gold.tables.items():
         assert_same_rows(table.read().collect(), rebuilt.tables[name].read().collect())
     dates = rewritten(gold.tables["fraud_cases"], before)
