@@ -4,10 +4,12 @@ The rarer word n-grams of each item are its seeds. Documents are joined to items
 each passage that a seed points at is aligned with its item by Smith-Waterman. A bit filter of the
 seeds stops nearly all of the corpus's n-grams before they become rows.
 
-Seeds adapt their length (Kielbasa et al., 2011). A stock phrase, such as a prompt template, would
-pair every item that has it with every document that does, so it is lengthened until it is rare.
+In that join a stock phrase, such as a prompt template, would pair every item that has it with every
+document that does. So its items are screened together where the document is read, by an upper bound
+on their scores, and only those that may score enough become rows.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,7 +30,10 @@ _WORD_BYTES = tx.LETTER | tx.DIGIT
 # The seed filter has a 64-bit word per seed, but at most this many: 32 MiB.
 _MAX_FILTER_WORDS = 2**22
 _ITEM_WORDS_AT_ONCE = 2**14
-_GRAMS = "array<struct<gram long, position long, length long>>"
+# Items with stock phrases are screened about this many words to a pass over the documents.
+_SCREEN_WORDS = 2**20
+_SCREEN_CELLS = 2**18
+_GRAMS = "array<struct<gram long, position long>>"
 _ALIGNMENT = pa.struct(dict.fromkeys(["index", "score", "start_word", "end_word"], pa.int32()))
 
 
@@ -44,9 +49,7 @@ class Decontaminator:
 
     An n-gram is rare if at most `rare_items` different items hold it. Of each `seed_spacing`
     consecutive rare ones of `seed_words` words, the one with the rarest words in the test set is a
-    seed. Any other grows until it is rare or scores enough by itself, and is then a seed too. So an
-    unchanged stretch that scores enough is always found, and an edited copy is if it keeps
-    `seed_words + seed_spacing - 1` consecutive words outside the stock phrases.
+    seed. Every other n-gram is a seed too, however many items hold it.
     """
 
     seed_words: int = 3
@@ -71,7 +74,8 @@ class Decontaminator:
             holders = grams.select("gram", "version").distinct().groupBy("gram").count()
             stock = steps.store(holders.filter(F.col("count") > self.rare_items).select("gram"))
             seeds = steps.store(self._seeds(items, grams, stock))
-            leads = steps.store(self._leads(documents, seeds, stock))
+            sharers = steps.store(_sharers(items, grams, stock))
+            leads = steps.store(self._leads(documents, seeds, sharers, steps))
             wanted = dimension_join(leads, items, ["item_id"], "inner").groupBy("doc_id")
             lead = F.struct("item_id", "words", "origins")
             suspects = possible_matches(documents, leads, "doc_id").join(
@@ -84,61 +88,80 @@ class Decontaminator:
         leaked = self.matches(documents, items).select("doc_id").distinct()
         return dimension_join(documents, leaked, ["doc_id"], "left_anti").to(documents.schema)
 
+    def _enough(self, length: int) -> float:
+        """The least score of a match with an item of this many words."""
+        return MATCH * max(min(self.min_similarity * length, self.telling_words), self.min_words)
+
     def _item_grams(self, items: DataFrame) -> DataFrame:
-        """The items' n-grams of all lengths, and whether each `suffices` for a match."""
+        """Each `gram` of the items, with its word `offset` in the item."""
 
         def all_grams(words: pa.Array) -> pa.Array:
             offsets = tx.offsets_of(words.value_lengths().to_numpy())
             hashes = words.flatten().to_numpy().view(np.uint64)
             return self._grams(hashes, offsets, lambda grams: np.ones(len(grams), bool))
 
-        needed = F.least(self.min_similarity * F.size("words"), F.lit(self.telling_words))
-        needed = F.greatest(needed, F.lit(self.min_words)).alias("needed")
         grams = chunked_udf(all_grams, _GRAMS, _ITEM_WORDS_AT_ONCE)("words").alias("grams")
         return (
-            items.select("item_id", _version(), needed, grams)
-            .select("item_id", "version", "needed", F.inline("grams"))
-            .withColumn("suffices", F.col("length") >= F.col("needed"))
+            items.select("item_id", _version(), grams)
+            .select("item_id", "version", F.inline("grams"))
+            .withColumnRenamed("position", "offset")
         )
 
     def _seeds(self, items: DataFrame, grams: DataFrame, stock: DataFrame) -> DataFrame:
-        """The `gram` of each seed, its `item_id` and its word `offset` in the item."""
-        place = ["item_id", "version", "position"]
-        in_item = Window.partitionBy("item_id", "version").orderBy("position")
-        words = items.select("item_id", _version(), F.posexplode("words").alias("position", "word"))
+        """The `gram` of each rare seed, its `item_id` and its word `offset` in the item."""
+        place = ["item_id", "version", "offset"]
+        in_item = Window.partitionBy("item_id", "version").orderBy("offset")
+        words = items.select("item_id", _version(), F.posexplode("words").alias("offset", "word"))
         counted = dimension_join(words, words.groupBy("word").count(), ["word"])
         commonness = F.sum(F.log("count")).over(in_item.rowsBetween(0, self.seed_words - 1))
-        shortest = (
-            dimension_join(grams, stock.withColumn("is_stock", F.lit(True)), ["gram"])
-            .filter("is_stock IS NULL OR suffices")
-            .groupBy(*place)
-            .agg(F.min("length").alias("length"), F.min_by("gram", "length").alias("gram"))
-        )
-        own = F.struct("length", "commonness", "position", "gram")
+        own = F.struct("commonness", "offset", "gram")
         rarest = F.min(own).over(in_item.rangeBetween(0, self.seed_spacing - 1))
-        seed = F.when(F.col("length") > self.seed_words, own).otherwise(rarest)
         return (
-            shortest.join(counted.select(*place, commonness.alias("commonness")), place)
-            .select("item_id", seed.alias("seed"))
-            .selectExpr("seed.gram", "item_id", "seed.position AS offset")
+            dimension_join(grams, stock, ["gram"], "left_anti")
+            .join(counted.select(*place, commonness.alias("commonness")), place)
+            .select("item_id", rarest.alias("seed"))
+            .select("seed.gram", "item_id", "seed.offset")
             .distinct()
         )
 
-    def _leads(self, documents: DataFrame, seeds: DataFrame, stock: DataFrame) -> DataFrame:
+    def _leads(
+        self, documents: DataFrame, seeds: DataFrame, sharers: DataFrame, steps: Steps
+    ) -> DataFrame:
         """Per document and item, the `origins`: the words at which seeds say the item begins."""
-        table = _bit_filter(seeds.select("gram").union(stock))
-        shared = documents.sparkSession.sparkContext.broadcast(table)
+        origins = self._rare_origins(documents, seeds)
+        passes = -(-(sharers.agg(F.sum(F.size("words"))).first()[0] or 0) // _SCREEN_WORDS)
+        for number in range(passes):
+            some = sharers.filter(F.pmod(F.xxhash64("item_id", "words"), passes) == number)
+            origins = origins.unionByName(self._stock_origins(documents, some, steps))
+        listed = F.sort_array(F.collect_set("origin")).alias("origins")
+        return origins.groupBy("doc_id", "item_id").agg(listed)
+
+    def _rare_origins(self, documents: DataFrame, seeds: DataFrame) -> DataFrame:
+        shared = documents.sparkSession.sparkContext.broadcast(_bit_filter(seeds))
 
         def likely_seeds(text: pa.Array) -> pa.Array:
             return self._grams(*_words(text), lambda grams: _may_hold(shared.value, grams))
 
         hits = documents.select("doc_id", chunked_udf(likely_seeds, _GRAMS)("text").alias("hits"))
-        hits = hits.select("doc_id", F.inline("hits"))
-        return (
-            dimension_join(hits, seeds, ["gram"], "inner")
-            .groupBy("doc_id", "item_id")
-            .agg(F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("origins"))
+        hits = dimension_join(hits.select("doc_id", F.inline("hits")), seeds, ["gram"], "inner")
+        return hits.selectExpr("doc_id", "item_id", "position - offset AS origin")
+
+    def _stock_origins(self, documents: DataFrame, sharers: DataFrame, steps: Steps) -> DataFrame:
+        screen = _Screen(sharers.toArrow(), self._enough)
+        shared = documents.sparkSession.sparkContext.broadcast(screen)
+
+        def screen_items(text: pa.Array) -> pa.Array:
+            return shared.value.leads(*_words(text), self.seed_words)
+
+        id_type = sharers.schema["item_id"].dataType.simpleString()
+        find = chunked_udf(screen_items, f"array<struct<item_id {id_type}, origins array<long>>>")
+        origins = steps.store(
+            documents.select("doc_id", find("text").alias("leads"))
+            .select("doc_id", F.inline("leads"))
+            .select("doc_id", "item_id", F.explode("origins").alias("origin"))
         )
+        shared.destroy()
+        return origins
 
     def _best_alignments(self, suspects: DataFrame) -> DataFrame:
         fields = ", ".join(f"{name} int" for name in _ALIGNMENT.names)
@@ -158,22 +181,13 @@ class Decontaminator:
     def _grams(
         self, words: np.ndarray, offsets: np.ndarray, wanted: Callable[[np.ndarray], np.ndarray]
     ) -> pa.Array:
-        """Each text's `wanted` n-grams, each lengthened word by word while it stays wanted."""
+        """Each text's `wanted` n-grams."""
         grams, gram_offsets = tx.ngrams(words, offsets, self.seed_words)
         kept = np.flatnonzero(wanted(grams))
-        rows = tx.owners_of(np.searchsorted(kept, gram_offsets))
-        grams, positions, found = grams[kept], kept - gram_offsets[rows], []
-        longest = max(self.seed_words, self.telling_words, self.min_words)
-        for length in range(self.seed_words, longest + 1):
-            found.append([rows, grams.view(np.int64), positions, np.full_like(rows, length)])
-            following = offsets[rows] + positions + length
-            grams = tx.mix(grams + words.take(following, mode="clip"))
-            kept = (following < offsets[rows + 1]) & wanted(grams)
-            rows, grams, positions = rows[kept], grams[kept], positions[kept]
-        table = np.concatenate(found, axis=1)
-        rows, grams, positions, lengths = table[:, np.argsort(table[0], kind="stable")]
-        listed = tx.as_structs(gram=grams, position=positions, length=lengths)
-        return tx.as_lists(listed, np.searchsorted(rows, np.arange(len(offsets))))
+        bounds = np.searchsorted(kept, gram_offsets)
+        positions = kept - gram_offsets[tx.owners_of(bounds)]
+        listed = tx.as_structs(gram=grams[kept].view(np.int64), position=positions)
+        return tx.as_lists(listed, bounds)
 
     def _align(self, text: pa.Array, leads: pa.Array) -> pa.Array:
         hashes, offsets = _words(text)
@@ -194,15 +208,83 @@ class Decontaminator:
         self, words: np.ndarray, item: np.ndarray, origins: list[int]
     ) -> Iterator[tuple[int, int, int]]:
         """Score, start and end of the passages around `origins` that align well enough."""
-        needed = max(min(self.min_similarity * len(item), self.telling_words), self.min_words)
+        enough = self._enough(len(item))
         for start, end in _passages(origins, len(item)):
             passage = words[start:end]
-            if _score_bound(item, passage) >= MATCH * needed:
+            if _score_bound(item, passage) >= enough:
                 score, first, last = smith_waterman(item, passage)
-                if score >= MATCH * needed:
+                if score >= enough:
                     yield score, start + first, start + last
 
 
+class _Screen:
+    """Items with stock seeds. Seeds that the same items hold form a family, screened as one."""
+
+    def __init__(self, sharers: pa.Table, enough: Callable[[int], float]) -> None:
+        self.ids, words, seeds = (column.combine_chunks() for column in sharers.columns)
+        self.words, self.lengths = words.flatten().to_numpy(), words.value_lengths().to_numpy()
+        self.starts = tx.offsets_of(self.lengths)
+        self.enough = np.array([enough(length) for length in self.lengths.tolist()])
+        self.seeds = np.column_stack(seeds.flatten().flatten())
+        self.seed_starts = tx.offsets_of(seeds.value_lengths().to_numpy())
+        grams, holders = np.unique([self.seeds[:, 0], tx.owners_of(self.seed_starts)], axis=1)
+        self.grams, firsts = np.unique(grams, return_index=True)
+        numbers: dict[bytes, int] = {}
+        held = np.split(holders, firsts[1:])
+        self.families = np.array([numbers.setdefault(one.tobytes(), len(numbers)) for one in held])
+        self.members = [np.frombuffer(members, np.int64) for members in numbers]
+
+    def leads(self, words: np.ndarray, offsets: np.ndarray, seed_words: int) -> pa.Array:
+        """Per text, the `item_id` and `origins` of each item that it hits and may match."""
+        grams, gram_offsets = tx.ngrams(words, offsets, seed_words)
+        words, grams = words.view(np.int64), grams.view(np.int64)
+        hits, slots = _located(self.grams, grams)
+        bounds = np.searchsorted(hits, gram_offsets)
+        counts, items, origins = np.zeros(len(bounds) - 1, np.int64), [], []
+        for row in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[row], bounds[row + 1])
+            text, positions = words[offsets[row] : offsets[row + 1]], hits[own] - gram_offsets[row]
+            hopeful = self._hopeful(text, _grouped(self.families[slots[own]], positions))
+            places = _grouped(grams[hits[own]], positions)
+            counts[row] = len(hopeful)
+            items += hopeful
+            origins += [self._origins(item, places) for item in hopeful]
+        listed = tx.as_structs(
+            item_id=self.ids.take(pa.array(items, pa.int64())),
+            origins=pa.array(origins, pa.list_(pa.int64())),
+        )
+        return tx.as_lists(listed, tx.offsets_of(counts))
+
+    def _hopeful(self, text: np.ndarray, hits: dict[int, list[int]]) -> list[int]:
+        """The items whose bound is high enough around the positions where their family is hit."""
+        hopeful = set()
+        for family, positions in hits.items():
+            members = self.members[family]
+            longest = int(self.lengths[members].max())
+            # An alignment with a positive score spans less than three times its item's length.
+            for start, end in _passages([at - longest for at in positions], 2 * longest):
+                passage = text[start:end]
+                step = max(_SCREEN_CELLS // (len(passage) + longest), 1)
+                for some in np.split(members, range(step, len(members), step)):
+                    hopeful.update(some[self._bounds(some, passage) >= self.enough[some]].tolist())
+        return sorted(hopeful)
+
+    def _bounds(self, items: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """`_score_bound` for many items at once."""
+        known, rows = np.unique(passage, return_inverse=True)
+        lengths = self.lengths[items]
+        held, slots = _located(known, self.words[tx.ranges(self.starts[items], lengths)])
+        gains = np.full((len(known), len(items)), max(MISMATCH, GAP), np.int8)
+        gains[slots, tx.owners_of(tx.offsets_of(lengths))[held]] = MATCH
+        totals = np.zeros((len(passage) + 1, len(items)), np.int32)
+        np.cumsum(gains[rows], axis=0, dtype=np.int32, out=totals[1:])
+        return (totals - np.minimum.accumulate(totals)).max(axis=0)
+
+    def _origins(self, item: int, places: dict[int, list[int]]) -> list[int]:
+        seeds = self.seeds[self.seed_starts[item] : self.seed_starts[item + 1]].tolist()
+        return list({at - offset for gram, offset in seeds for at in places.get(gram, ())})
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The score of the best local alignment, and its start and exclusive end in `passage`.
 
@@ -240,6 +322,32 @@ def _passages(origins: list[int], length: int) -> list[list[int]]:
     return ranges
 
 
+def _located(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the `values` that are among the sorted `known` ones, and their slots there."""
+    slots = np.searchsorted(known, values)
+    found = np.flatnonzero(known.take(slots, mode="clip") == values)
+    return found, slots[found]
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, list[int]]:
+    groups = defaultdict(list)
+    for key, value in zip(keys.tolist(), values.tolist()):
+        groups[key].append(value)
+    return groups
+
+
+def _sharers(items: DataFrame, grams: DataFrame, stock: DataFrame) -> DataFrame:
+    """The `item_id`, `words` and stock `seeds` of each item that has any."""
+    item = ["item_id", "version"]
+    return (
+        dimension_join(grams, stock, ["gram"], "inner")
+        .groupBy(*item)
+        .agg(F.collect_set(F.struct("gram", "offset")).alias("seeds"))
+        .join(items.select("*", _version()), item)
+        .select("item_id", "words", "seeds")
+    )
+
+
 def _version() -> Column:
     """Tells apart the texts of items, whatever their ids."""
     return F.xxhash64("words").alias("version")

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 
+from tallylake.llm import decontamination
 from tallylake.llm.decontamination import Decontaminator, smith_waterman
 from tallylake.llm.queries import benchmark_leaks
 from tests.builders import stored_rows
@@ -22,6 +23,26 @@ def plain_score(item, passage):
     return best
 
 
+def all_pairs(texts, items):
+    return {
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(map(str.split, items))
+        if (score := plain_score(item, text.split())) >= 2 * max(min(0.4 * len(item), 13), 6)
+    }
+
+
+def found_pairs(spark, texts, items):
+    found = Decontaminator().matches(
+        documents(spark, texts), documents(spark, items, id_name="item_id")
+    )
+    return set(found.select("doc_id", "item_id", "score").collect())
+
+
+def changed_every(step, text):
+    return " ".join(word if n % step else "x" for n, word in enumerate(text.split()))
+
+
 def test_alignment_equals_the_full_table():
     random = Random(6)
     for _ in range(200):
@@ -82,6 +103,31 @@ def test_a_stock_phrase_that_scores_enough_matches_every_item_with_it(spark):
     assert set(found.select("doc_id", "item_id", "score").collect()) == expected
 
 
+def test_an_edited_passage_is_found_however_many_items_share_it(spark, at_either_size):
+    passages = {count: prose(f"passage{count}", 60) for count in (16, 17, 40)}
+    items = [
+        f"{passage} {prose(f'question{count}/{n}', 5 + n)}"
+        for count, passage in passages.items()
+        for n in range(count)
+    ]
+    texts = [f"{prose(n, 400)} {changed_every(12, one)} end" for n, one in passages.items()]
+    found, expected = found_pairs(spark, [*texts, None, ""], items), all_pairs(texts, items)
+    assert len(found) == len(expected) == 16 + 17 + 40
+    assert found == expected
+
+
+def test_stock_phrases_too_short_to_match_still_lead_to_their_items(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SCREEN_WORDS", 700, raising=False)
+    monkeypatch.setattr(decontamination, "_SCREEN_CELLS", 500, raising=False)
+    opening, first, second = prose("opening", 9), prose("first", 8), prose("second", 8)
+    items = [f"{opening} {prose(f'own{n}', 30)}" for n in range(20)]
+    items += [f"{first} slot{n} {second} {prose(f'rest{n}', 20)}" for n in range(20)]
+    texts = [f"{opening} {changed_every(3, prose('own4', 30))}", f"{first} x {second}", opening]
+    found, expected = found_pairs(spark, texts, items), all_pairs(texts, items)
+    assert len(found) == len(expected) == 1 + 20
+    assert found == expected
+
+
 def test_the_query_finds_whole_items_and_spares_other_documents(spark, corpus, corpus_texts):
     items = [row["text"] for row in stored_rows(corpus, "benchmark")]
     found = by_id(benchmark_leaks(spark, corpus))
