@@ -1,6 +1,6 @@
 """Finds test items in training documents, even where they were edited or partly reworded.
 
-The rarer word n-grams of each item are its seeds. Documents are joined to items on these, and
+All the word n-grams of each item are its seeds. Documents are joined to items on these, and
 each passage that a seed points at is aligned with its item by Smith-Waterman. A bit filter of the
 seeds stops nearly all of the corpus's n-grams before they become rows.
 
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm import texts as tx
@@ -47,13 +47,11 @@ class Decontaminator:
     than `min_words` words, and null or empty texts, match nothing. Rows with a null id take no
     part, and the best alignment stands for rows that share one.
 
-    An n-gram is rare if at most `rare_items` different items hold it. Of each `seed_spacing`
-    consecutive rare ones of `seed_words` words, the one with the rarest words in the test set is a
-    seed. Every other n-gram is a seed too, however many items hold it.
+    An edited copy is found if it keeps any `seed_words` consecutive words. A seed is rare if at
+    most `rare_items` different items hold it; that only decides whether it is joined or screened.
     """
 
     seed_words: int = 3
-    seed_spacing: int = 2
     min_similarity: float = 0.4
     telling_words: int = 13
     min_words: int = 6
@@ -73,7 +71,7 @@ class Decontaminator:
             grams = steps.store(self._item_grams(items))
             holders = grams.select("gram", "version").distinct().groupBy("gram").count()
             stock = steps.store(holders.filter(F.col("count") > self.rare_items).select("gram"))
-            seeds = steps.store(self._seeds(items, grams, stock))
+            seeds = steps.store(_rare_seeds(grams, stock))
             sharers = steps.store(_sharers(items, grams, stock))
             leads = steps.store(self._leads(documents, seeds, sharers, steps))
             wanted = dimension_join(leads, items, ["item_id"], "inner").groupBy("doc_id")
@@ -107,23 +105,6 @@ class Decontaminator:
             .withColumnRenamed("position", "offset")
         )
 
-    def _seeds(self, items: DataFrame, grams: DataFrame, stock: DataFrame) -> DataFrame:
-        """The `gram` of each rare seed, its `item_id` and its word `offset` in the item."""
-        place = ["item_id", "version", "offset"]
-        in_item = Window.partitionBy("item_id", "version").orderBy("offset")
-        words = items.select("item_id", _version(), F.posexplode("words").alias("offset", "word"))
-        counted = dimension_join(words, words.groupBy("word").count(), ["word"])
-        commonness = F.sum(F.log("count")).over(in_item.rowsBetween(0, self.seed_words - 1))
-        own = F.struct("commonness", "offset", "gram")
-        rarest = F.min(own).over(in_item.rangeBetween(0, self.seed_spacing - 1))
-        return (
-            dimension_join(grams, stock, ["gram"], "left_anti")
-            .join(counted.select(*place, commonness.alias("commonness")), place)
-            .select("item_id", rarest.alias("seed"))
-            .select("seed.gram", "item_id", "seed.offset")
-            .distinct()
-        )
-
     def _leads(
         self, documents: DataFrame, seeds: DataFrame, sharers: DataFrame, steps: Steps
     ) -> DataFrame:
@@ -336,6 +317,12 @@ def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, list[int]]:
     return groups
 
 
+def _rare_seeds(grams: DataFrame, stock: DataFrame) -> DataFrame:
+    """The `gram` of each rare seed, its `item_id` and its word `offset` in the item."""
+    rare = dimension_join(grams, stock, ["gram"], "left_anti")
+    return rare.select("gram", "item_id", "offset").distinct()
+
+
 def _sharers(items: DataFrame, grams: DataFrame, stock: DataFrame) -> DataFrame:
     """The `item_id`, `words` and stock `seeds` of each item that has any."""
     item = ["item_id", "version"]

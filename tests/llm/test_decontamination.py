@@ -128,6 +128,21 @@ def test_stock_phrases_too_short_to_match_still_lead_to_their_items(spark, monke
     assert found == expected
 
 
+def test_any_three_unchanged_words_lead_to_an_edited_copy(spark):
+    item = prose("item", 40)
+    # The second item makes some words of the first commoner than their neighbours.
+    items = [item, " ".join(item.split()[::-4])]
+
+    def intact_only_at(start):
+        changed = {*range(start - 1, -1, -3), *range(start + 3, 40, 3)}
+        return " ".join("x" if n in changed else word for n, word in enumerate(item.split()))
+
+    texts = [intact_only_at(start) for start in range(38)]
+    found, expected = found_pairs(spark, texts, items), all_pairs(texts, items)
+    assert len(found) == len(expected) == 38
+    assert found == expected
+
+
 def test_the_query_finds_whole_items_and_spares_other_documents(spark, corpus, corpus_texts):
     items = [row["text"] for row in stored_rows(corpus, "benchmark")]
     found = by_id(benchmark_leaks(spark, corpus))
