@@ -3,7 +3,8 @@
 A credential has up to three parts: an access identifier, a secret and an endpoint. Some kinds give
 themselves away by their form. Others, such as a user name, a URL or forty letters and digits, are
 common in harmless text. These weak candidates are interval-joined with the other parts in their
-scope, and reported only where a complementary one lies within reach.
+scope, and reported only where a complementary one lies within reach: anywhere in the same section,
+or nearby in the same paragraph of free prose.
 
 A scope never spans documents, so the join runs where the text is read and nothing is shuffled.
 """
@@ -23,8 +24,9 @@ from tallylake.llm.frames import chunked_udf, with_fields
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
-# A scope ends at a blank line, or before a line that is a section header such as `[production]`.
-_SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n)|\n(?=\[[^\[\]\n]+\][ \t\r]*$)", re.MULTILINE)
+# A section runs from a header line such as `[production]` to the next one or the end of the text.
+_HEADER = re.compile(r"^\[[^\[\]\n]+\][ \t\r]*$", re.MULTILINE)
+_PARAGRAPH_END = re.compile(r"\n[ \t\r]*(?=\n)")
 _ASSIGNED = r"""["']? *[:=] *["']?"""
 _FINDINGS = "array<struct<kind string, start long, end long, credential long>>"
 _FINDING = pa.struct({"kind": pa.string()} | dict.fromkeys(["start", "end", "credential"], "int64"))
@@ -110,8 +112,9 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Links a secret with each identifier or endpoint of its scope at most `reach` characters away.
+    """Links a secret with each identifier or endpoint of its section, however far apart they are.
 
+    Outside sections they must be in one paragraph, and at most `reach` characters apart.
     Every row is scanned by itself and returned. A null or empty text has no findings.
     """
 
@@ -177,17 +180,25 @@ class SecretScanner:
         ]
 
     def _interval_join(self, text: str, parts: list[_Part]) -> Iterator[tuple[int, int]]:
-        """Sweep over the parts, pairing each with the complementary ones that still reach it."""
-        scope_ends = [*(match.start() for match in _SCOPE_END.finditer(text)), len(text)]
-        reaching: dict[int, int] = {}
+        """Sweep over the parts, connecting each to the complementary ones that still reach it."""
+        section_ends = [*(match.start() for match in _HEADER.finditer(text)), len(text)]
+        prose_end = section_ends[0]
+        breaks = _PARAGRAPH_END.finditer(text, 0, prose_end)
+        paragraph_ends = [*(match.start() for match in breaks), prose_end]
+        reaching: dict[bool, list[tuple[int, int]]] = {True: [], False: []}
         for index, (start, _, end, kind) in enumerate(parts):
             if kind.role is None:
                 continue
-            reaching = {other: limit for other, limit in reaching.items() if limit >= start}
-            for other in reaching:
-                if (kind.role == SECRET) != (parts[other].kind.role == SECRET):
-                    yield other, index
-            reaching[index] = min(end + self.reach, scope_ends[bisect_right(scope_ends, start)])
+            is_secret = kind.role == SECRET
+            partners = [(limit, at) for limit, at in reaching[not is_secret] if limit >= start]
+            yield from ((other, index) for _, other in partners)
+            # They are connected now, so the one that reaches farthest stands for them all.
+            reaching[not is_secret] = [max(partners)] if partners else []
+            if start < prose_end:
+                limit = min(end + self.reach, paragraph_ends[bisect_right(paragraph_ends, start)])
+            else:
+                limit = section_ends[bisect_right(section_ends, start)]
+            reaching[is_secret].append((limit, index))
 
 
 def _masked(text: str, findings: list[tuple], mask: str) -> str:

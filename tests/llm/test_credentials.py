@@ -52,6 +52,22 @@ def test_weak_candidates_need_a_complement_in_scope_and_reach(spark):
     assert [tuple(part.values())[1:] for part in found[0]] == [(2, 22, 2), (28, 68, 2)]
 
 
+def test_parts_link_across_their_whole_section_and_no_further(spark):
+    filler = "# a comment\nretries = 3\n" * 50
+    forms = [
+        f"[a]\nuser = <ann>\n{filler}pwd = <hunter2>",
+        f"intro\r\n[a]\r\npwd = <hunter2>\r\n\r\n{filler}\nhost = <db.example>",
+        f"[a]\n<{ACCESS}>\n{filler}<{BARE_KEY}>\n[b]\n{BARE_KEY}",
+        f"user = ann\n[a]\npwd = hunter2\n{filler}[b]\nhost = db.example",
+        f"user = ann\n{filler}pwd = hunter2\n[a]",
+        "[a]\n" + "user=<ann> pwd=<hunter2>\n" * 20_000,
+    ]
+    texts = [re.sub("[<>]", "", form) for form in forms]
+    redacted = in_order(SecretScanner().redact(documents(spark, texts), "*"), "text")
+    assert [text.count("*") for text in redacted] == [2, 2, 2, 0, 0, 40_000]
+    assert redacted == [re.sub("<.*?>", "*", form) for form in forms]
+
+
 def test_self_evident_kinds_equal_their_patterns_on_tangled_text(spark):
     random = Random(5)
     parts = ["TOKEN", "apiKey", "=", " : ", "'", " ", "é", "AKIA", "ABCDEFG", "01234567", "toKen="]
