@@ -29,9 +29,9 @@ from tallylake.session import (
 )
 from tallylake.silver.store import Silver
 from tallylake.silver.transform import rebuild_silver
+from tallylake.sources.dataset import load_silver
 from tallylake.sources.inline import no_rows, preview
 from tallylake.sources.scratch import Scratch
-from tallylake.sources.synthetic import steady_traffic
 from tallylake.sources.tables import Table, follow_table, read_table
 from tallylake.sources.topic import open_topic
 from tallylake.streaming import accounts, dedupe, topic_watch, windows
@@ -44,9 +44,9 @@ logger = logging.getLogger("tallylake")
 PARQUET = "parquet"
 
 
-def generate(spark: SparkSession, topic: str, *, count: int = 600, seed: int = 0) -> None:
-    """Publish made-up transactions to the topic."""
-    open_topic(topic).publish(encode_messages(steady_traffic(spark, count, _now(), seed=seed)))
+def generate(spark: SparkSession, topic: str, dataset: str) -> None:
+    """Publish all of a dataset's Silver transactions to the topic, keyed by account."""
+    open_topic(topic).publish(encode_messages(load_silver(spark, dataset)))
 
 
 def ingest(

@@ -12,7 +12,6 @@ from tallylake.bronze import ingest, queries
 from tallylake.bronze.messages import encode_messages, parse_messages
 from tallylake.monitoring.topic import schema_drift
 from tallylake.sources.dataset import load_silver
-from tallylake.sources.synthetic import lookalike_traffic, steady_traffic
 from tallylake.sources.tables import read_table
 from tallylake.sources.topic import FolderTopic, KafkaTopic, open_topic
 from tallylake.streaming.runner import Run
@@ -29,6 +28,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from tests.plain import read_record
+from tests.synthetic import lookalike_traffic, steady_traffic
 
 # Deliberately corrupted values, made up for this test, with the status and fields they give.
 CASES = [

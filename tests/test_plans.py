@@ -1,5 +1,8 @@
 """Whole runs that stop midway, and the command line."""
 
+import json
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +16,7 @@ from tallylake.plans.erasure import Erasure
 from tallylake.plans.incremental import Gate, HourlyRun
 from tallylake.session import object_store_options, overriding
 from tallylake.silver.store import Silver
+from tallylake.sources.dataset import table_path
 from tallylake.sources.tables import Table, read_table
 from tallylake.sources.topic import FolderTopic
 from tests.builders import (
@@ -24,8 +28,10 @@ from tests.builders import (
     frame,
     message,
     record,
+    stored_rows,
     transaction,
 )
+from tests.synthetic import steady_traffic
 
 
 def fail(*_, **__):
@@ -104,6 +110,16 @@ def test_a_stopped_erasure_still_leaves_no_trace_in_any_file(spark, tmp_path, la
     assert not any("'moved'" in str(pq.ParquetFile(path).read().to_pylist()) for path in files)
 
 
+def test_generate_publishes_every_transaction_of_the_dataset(spark, small_dataset, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    assert main(["generate", topic.path, small_dataset]) == 0
+    sent = [(row.key.decode(), json.loads(row.value)) for row in topic.read(spark).collect()]
+    assert sorted((key, row["transaction_id"], row["amount"]) for key, row in sent) == sorted(
+        (row["account_id"], row["transaction_id"], float(row["amount"]))
+        for row in stored_rows(small_dataset, "silver_transactions")
+    )
+
+
 def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, capsys):
     def run(line):
         return main([word.replace("@", f"{tmp_path}/") for word in line.split()])
@@ -111,8 +127,10 @@ def test_commands_take_generated_traffic_through_every_layer(spark, tmp_path, ca
     def total(table, column="tx_count"):
         return read_table(spark, str(tmp_path / table)).groupBy().sum(column).first()[0]
 
+    traffic = steady_traffic(spark, 200, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S"))
+    traffic.write.parquet(table_path(f"{tmp_path}/dataset", "silver_transactions"))
     for line in (
-        "generate @topic --count 200",
+        "generate @topic @dataset",
         "ingest @topic @bronze @ingest --from-earliest --drain",
         "check @bronze @report",
         "build-silver @bronze @silver",
