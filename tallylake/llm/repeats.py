@@ -6,7 +6,8 @@ hash of the short strings inside it, so equal windows have equal anchors.
 1. Anchors are counted over the corpus. Text under an anchor seen once cannot repeat.
 2. The remaining windows go to *cells*, adjacent ones together as a *fragment*. The cell of an
    anchor is the first document that has it, so a copied passage meets its original in one piece.
-   A common anchor is a cell by itself, and a cell that is still too large is dealt out by window.
+   A common anchor is a cell by itself. A cell that is still too large is dealt out by ever
+   longer anchors, in the end by whole windows.
 3. Equal fragments collapse into one. Each task sorts the suffixes of its cells and scans their
    common-prefix intervals. All occurrences of a window are in one cell, so none is missed.
 """
@@ -17,7 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,7 @@ from tallylake.llm.frames import (
 )
 from tallylake.llm.suffixes import DIVERSE, Interval, Suffix, branching_starts, maximal_intervals
 from tallylake.operators.joins import lookup_join
+from tallylake.operators.rows import stacked
 from tallylake.sources.scratch import stored
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -121,7 +123,7 @@ class RepeatFinder:
                 inner_starts=False,
             )
             found = steps.store(members).join(places, "fragment")
-            return stored(found.drop("fragment", "text_hash", "end"))
+            return stored(found.drop("fragment", "cell", "text_hash", "end"))
 
     def _cells(self, documents: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
         """The places of all fragments, and the distinct fragments in cells of bounded size."""
@@ -141,27 +143,34 @@ class RepeatFinder:
         parts = steps.store(parts.agg(F.sort_array(F.collect_set(run)).alias("parts")))
         fragments = _fragments(documents, parts, self._joined_runs, steps)
         places, distinct = _collapsed(fragments, steps)
-        crowded = self._crowded(distinct)
-        if not crowded:
-            return places, distinct
-        return _collapsed(self._dealt_out(fragments, crowded), steps)
-
-    def _crowded(self, distinct: DataFrame) -> list[int]:
-        """The cells that outweigh two average partitions; there are fewer than partitions."""
-        partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Fewer cells than there are partitions can outweigh two average partitions.
         limit = max(self.min_crowd, 2 * distinct.count() // partitions)
-        sizes = distinct.groupBy("cell").count()
-        return [row.cell for row in sizes.filter(F.col("count") > limit).collect()]
-
-    def _dealt_out(self, fragments: DataFrame, crowded: list[int]) -> DataFrame:
-        """Make each window of the `crowded` cells a fragment, in a cell for its bytes alone."""
-        split = chunked_udf(self._single_windows, _FRAGMENTS, size=2**14)
-        windows = (
-            fragments.filter(F.col("cell").isin(crowded))
-            .select(*_DOCUMENT, split("bytes", "start", "before").alias("windows"))
-            .select(*_DOCUMENT, F.inline("windows"))
-        )
-        return fragments.filter(~F.col("cell").isin(crowded)).union(windows)
+        gram, settled = self._anchor_bytes, []
+        while gram < self.min_bytes and (crowded := _larger_cells(distinct, limit)):
+            is_crowded = F.col("cell").isin(crowded)
+            settled.append((places.filter(~is_crowded), distinct.filter(~is_crowded)))
+            gram = self.min_bytes - (self.min_bytes - gram) // 3
+            fragments = self._dealt_out(fragments.filter(is_crowded), gram, steps)
+            places, distinct = _collapsed(fragments, steps)
+        places, distinct = (stacked(*levels) for levels in zip(*settled, (places, distinct)))
+        return places.drop("cell"), distinct
+
+    @property
+    def _anchor_bytes(self) -> int:
+        return min(32, -(-self.min_bytes // 3))
+
+    def _dealt_out(self, fragments: DataFrame, gram: int, steps: Steps) -> DataFrame:
+        """Cut fragments into the runs under anchors of `gram` bytes, each in its anchor's cell."""
+
+        def shorter_runs(content: pa.Array, start: pa.Array, before: pa.Array) -> pa.Array:
+            texts = tx.Texts.of(content)
+            _, starts, windows, anchors = self._anchored(texts, gram)
+            ends = starts + windows + self.min_bytes - 1
+            return _cut_fragments(texts, starts, ends, anchors, start.to_numpy(), before.to_numpy())
+
+        split = chunked_udf(shorter_runs, _FRAGMENTS, size=2**14)
+        return _stored_fragments(fragments, split("bytes", "start", "before"), steps)
 
     def _scan(
         self, distinct: DataFrame, report: Report, schema: str, inner_starts: bool = True
@@ -190,7 +199,8 @@ class RepeatFinder:
         """The sparse suffix array of whole cells, in sections that share their first window."""
         texts, before = tx.Texts.of(cells["bytes"]), cells["before"].to_numpy()
         if inner_starts:
-            sections = branching_starts(texts, before, self.min_bytes)
+            copied = cells["copies"].to_numpy() > 1
+            sections = branching_starts(texts, before, copied, self.min_bytes)
         else:
             changes = np.flatnonzero(np.diff(cells["cell"].to_numpy())) + 1
             sections = np.split(texts.offsets[:-1], changes)
@@ -212,7 +222,18 @@ class RepeatFinder:
 
     def _runs(self, text: pa.Array) -> pa.Array:
         """Per text, the runs of adjacent windows that have their anchor in the same place."""
-        texts, gram = tx.Texts.of(text), min(32, -(-self.min_bytes // 3))
+        texts = tx.Texts.of(text)
+        rows, starts, windows, anchors = self._anchored(texts, self._anchor_bytes)
+        first = self._periods_joined(rows, anchors)
+        runs = tx.as_structs(
+            anchor=anchors[first],
+            start=(starts - texts.offsets[rows])[first].astype(np.int32),
+            windows=tx.sums(windows, np.append(first, len(rows))).astype(np.int32),
+        )
+        return tx.as_lists(runs, np.searchsorted(starts[first], texts.offsets))
+
+    def _anchored(self, texts: tx.Texts, gram: int) -> tuple[np.ndarray, ...]:
+        """Each run's text, start, number of windows and anchor, for anchors of `gram` bytes."""
         lowest = hashes = texts.window_hashes(gram)
         covered, grams = 1, self.min_bytes - gram + 1
         while covered < grams:
@@ -226,15 +247,8 @@ class RepeatFinder:
         edges = np.flatnonzero(breaks)
         rows = np.searchsorted(texts.offsets, edges[:-1], side="right") - 1
         inside = np.flatnonzero(edges[:-1] < limits[rows])
-        first = self._periods_joined(rows[inside], lowest[edges[inside]])
-        windows = tx.sums(np.diff(edges)[inside], np.append(first, len(inside)))
-        starts, rows = edges[inside[first]], rows[inside[first]]
-        runs = tx.as_structs(
-            anchor=lowest[starts].view(np.int64),
-            start=(starts - texts.offsets[rows]).astype(np.int32),
-            windows=windows.astype(np.int32),
-        )
-        return tx.as_lists(runs, np.searchsorted(starts, texts.offsets))
+        starts = edges[inside]
+        return rows[inside], starts, np.diff(edges)[inside], lowest[starts].view(np.int64)
 
     def _periods_joined(self, rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         """The runs that are left when those deep inside periodic text are joined in equal blocks.
@@ -261,13 +275,6 @@ class RepeatFinder:
         ends = starts[last] + windows[last] + self.min_bytes - 1
         return _cut_fragments(texts, starts[first], ends, cells[first])
 
-    def _single_windows(self, content: pa.Array, start: pa.Array, before: pa.Array) -> pa.Array:
-        texts = tx.Texts.of(content)
-        starts = tx.ranges(texts.offsets[:-1], np.diff(texts.offsets) - self.min_bytes + 1)
-        cells = texts.window_hashes(self.min_bytes)[starts].view(np.int64)
-        ends = starts + self.min_bytes
-        return _cut_fragments(texts, starts, ends, cells, start.to_numpy(), before.to_numpy())
-
     def _tails(self, text: pa.Array, pieces: pa.Array) -> pa.Array:
         """Per text, the suffixes that open a maximal repeat, cut where repeated windows end."""
         texts = tx.Texts.of(text)
@@ -289,20 +296,32 @@ def _fragments(
     documents: DataFrame, parts: DataFrame, cut: Callable[..., pa.Array], steps: Steps
 ) -> DataFrame:
     """One row for each fragment that `cut` makes of a document's text and its `parts`."""
-    fragments = chunked_udf(cut, _FRAGMENTS)("text", "parts").alias("fragments")
-    listed = _texts(documents).join(parts, _DOCUMENT).select(*_DOCUMENT, fragments)
-    return steps.store(listed.select(*_DOCUMENT, F.inline("fragments")))
+    fragments = chunked_udf(cut, _FRAGMENTS)("text", "parts")
+    return _stored_fragments(_texts(documents).join(parts, _DOCUMENT), fragments, steps)
+
+
+def _stored_fragments(rows: DataFrame, fragments: Column, steps: Steps) -> DataFrame:
+    """Store the listed `fragments`, each with its `end` and a name that equal ones share."""
+    listed = rows.select(*_DOCUMENT, fragments.alias("fragments"))
+    content = F.concat(F.lpad(F.col("before").cast("string"), 3, "0").cast("binary"), "bytes")
+    added = {
+        "fragment": F.unhex(F.sha2(content, 256).substr(1, 32)),
+        "end": F.col("start") + F.length("bytes"),
+    }
+    return steps.store(listed.select(*_DOCUMENT, F.inline("fragments")).withColumns(added))
 
 
 def _collapsed(fragments: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """The place of each fragment, and each distinct fragment with its copies and first place."""
-    content = F.concat(F.format_string("%03d", "before").cast("binary"), "bytes")
-    named = fragments.withColumn("fragment", F.unhex(F.sha2(content, 256).substr(1, 32)))
-    end = (F.col("start") + F.length("bytes")).alias("end")
-    distinct = named.groupBy("fragment", "cell", "before", "bytes").agg(
+    distinct = fragments.groupBy("fragment", "cell", "before", "bytes").agg(
         F.count("*").alias("copies"), F.min(F.struct(*_DOCUMENT, "start")).alias("first")
     )
-    return named.select("fragment", *_DOCUMENT, "start", end), steps.store(distinct)
+    return fragments.select("fragment", "cell", *_DOCUMENT, "start", "end"), steps.store(distinct)
+
+
+def _larger_cells(distinct: DataFrame, limit: int) -> list[int]:
+    sizes = distinct.groupBy("cell").count()
+    return [row.cell for row in sizes.filter(F.col("count") > limit).collect()]
 
 
 def _later_occurrences(

@@ -54,11 +54,14 @@ class Interval:
         return min(self.leaders, key=lambda suffix: suffix.first_place)
 
 
-def branching_starts(texts: tx.Texts, before: np.ndarray, width: int) -> list[np.ndarray]:
+def branching_starts(
+    texts: tx.Texts, before: np.ndarray, copied: np.ndarray, width: int
+) -> list[np.ndarray]:
     """The positions at which a maximal repeat may start, grouped by their first `width` bytes.
 
     These are the windows that open a fragment or follow different bytes in different places.
     Leaving out the others keeps the suffix array sparse. Colliding hashes only add positions.
+    A window that is found once counts only if its fragment is `copied`.
     """
     starts = texts.offsets[:-1]
     positions = tx.ranges(starts, np.diff(texts.offsets) - width + 1)
@@ -75,7 +78,11 @@ def branching_starts(texts: tx.Texts, before: np.ndarray, width: int) -> list[np
     nearest = wanted.take(np.searchsorted(wanted, hashes[chosen]), mode="clip")
     chosen = chosen[nearest == hashes[chosen]]
     chosen = chosen[np.argsort(hashes[chosen])]
-    return np.split(positions[chosen], np.flatnonzero(np.diff(hashes[chosen])) + 1)
+    opens = np.ones(len(chosen) + 1, bool)
+    opens[1:-1] = np.diff(hashes[chosen]) != 0
+    owners = np.searchsorted(starts, positions[chosen], side="right") - 1
+    repeats = ~(opens[:-1] & opens[1:]) | copied[owners]
+    return np.split(positions[chosen[repeats]], np.flatnonzero(opens[:-1][repeats]))[1:]
 
 
 def common_prefix(first: bytes, second: bytes) -> int:
@@ -89,11 +96,13 @@ def maximal_intervals(array: Sequence[Suffix], min_length: int) -> Iterator[Inte
     """The repeats in sorted suffixes that their fragments extend in neither direction.
 
     An interval cannot be extended to the right. It can be to the left unless the bytes before its
-    occurrences differ or its fragments start with it. Children come before their parents.
+    occurrences differ or a fragment starts with it. Children come before their parents.
     """
     shared = [common_prefix(a.text, b.text) for a, b in zip(array, array[1:])]
-    stack = [Interval(0, 0)]
+    stack, last_whole = [Interval(0, 0)], -1
     for index, (suffix, depth) in enumerate(zip(array, [*shared, 0])):
+        if suffix.offset == 0:
+            last_whole = index
         own_depth = len(suffix.text) if suffix.copies > 1 else depth
         if own_depth > stack[-1].length:
             stack.append(Interval(own_depth, index))
@@ -101,7 +110,8 @@ def maximal_intervals(array: Sequence[Suffix], min_length: int) -> Iterator[Inte
         while depth < stack[-1].length:
             closed = stack.pop()
             closed.high = index + 1
-            if closed.length >= min_length and (closed.before == DIVERSE or suffix.offset == 0):
+            starts_here = closed.before == DIVERSE or last_whole >= closed.low
+            if closed.length >= min_length and starts_here:
                 yield closed
             if depth > stack[-1].length:
                 stack.append(Interval(depth, closed.low))

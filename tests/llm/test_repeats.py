@@ -8,6 +8,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from tallylake.llm.frames import Steps
 from tallylake.llm.queries import repeated_bytes
 from tallylake.llm.repeats import RepeatFinder
 from tallylake.session import overriding
@@ -86,6 +87,18 @@ def test_groups_are_all_maximal_repeats_with_all_occurrences(spark, texts, finde
     assert sorted(found) == sorted(maximal_repeats(texts, 20))
 
 
+def test_a_crowded_cell_is_not_cut_into_all_its_windows(spark):
+    random, line = Random(3), prose("footer", 30)[:70]
+    texts = [f"{random.randbytes(50).hex()}{line}{random.randbytes(50).hex()}" for _ in range(200)]
+    rows, finder = documents(spark, texts), RepeatFinder(min_crowd=20)
+    with overriding(spark, {"spark.sql.shuffle.partitions": "40"}), Steps(spark) as steps:
+        places, distinct = finder._cells(rows, steps)
+        assert places.count() < 20 * len(texts)
+        assert max(size for _, size in distinct.groupBy("cell").count().collect()) < len(texts) / 4
+        kept = in_order(finder.remove(rows), "kept")
+    assert kept == [kept for kept, _ in removal_masks(texts, 100)]
+
+
 def test_null_and_repeated_ids(spark):
     rows = documents(spark, ["abcdef", "abcdef", "abcdef", "xabcdef", "uvwxyz"], [None, 1, 1, 2, 2])
     kept = in_order(RepeatFinder(5).remove(rows), "kept")
