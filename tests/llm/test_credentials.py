@@ -37,7 +37,7 @@ LINKS = [
 
 def plain_spans(text):
     found = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -87,6 +87,21 @@ def test_the_query_digests_the_spans(spark, corpus, corpus_texts):
         assert set(spans) <= set(row["spans"].split(","))
 
 
+def test_an_assignment_is_reported_with_its_key_and_masked_without(spark, tmp_path):
+    cases = {
+        "😀 Token = '0123456789abcdef'": "assign:2:27,hex:11:27",
+        f"{'é ' * 50_000}apikey:{ACCESS}": "assign:100000:100027,access:100007:100027",
+        "password = too-short": "",
+        None: "",
+    }
+    rows = documents(spark, list(cases) * 10)
+    rows.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    found = linked_secrets(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256")
+    expected = [(spans, sha256(spans.encode()).hexdigest()) for spans in cases.values()]
+    assert found.collect() == expected * 10
+    assert in_order(SecretScanner().redact(rows, "*"), "text")[0] == "😀 Token = '*'"
+
+
 def test_redaction_of_odd_rows_and_an_empty_table(spark):
     texts = ["é token=0123456789abcdef0 x", None, None, "user=ann pwd=hunter2 " * 5000]
     redacted = SecretScanner().redact(documents(spark, texts, [None, 1, 1, 2]), "*")
