@@ -47,6 +47,7 @@ def counting(spark, folder):
         if metrics := json.loads(line).get("Task Metrics"):
             totals["read"] += metrics["Input Metrics"]["Records Read"]
             totals["written"] += metrics["Output Metrics"]["Records Written"]
+            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def assert_second_batch_is_cheap(spark, folder, job, first, second, schema=schemas.SILVER):

@@ -3,8 +3,9 @@
 import pytest
 
 from tallylake import schemas
+from tallylake.session import overriding
 from tallylake.silver.changes import as_of_instant, as_of_version
-from tallylake.silver.store import FEATURES, Silver
+from tallylake.silver.store import FEATURES, MIN_BULK_ROWS, Silver
 from tallylake.silver.transform import RowCounts, rebuild_silver
 from tallylake.silver.validate import valid_deliveries
 from tallylake.sources.audit import with_action
@@ -110,6 +111,27 @@ def test_all_writers_in_either_order_give_the_features_of_a_rebuild(spark, tmp_p
     assert set(column_by(stored.filter("is_suspicious"), "amount")) == {"outlier", "1"}
 
 
+def test_a_bulk_merge_stores_what_a_small_one_does(spark, tmp_path, at_either_size):
+    def row(n, **fields):
+        account = "hot" if n % 4 == 0 else f"a{n % 150}"
+        return transaction(n, n * 400, 1 + n * n % 97, **{"account_id": account, **fields})
+
+    rows = [*map(row, range(900)), transaction("apart", 9 * DAY, account_id="quiet")]
+    moved = [row(n, account_id=f"a{n % 50}", lon=90.0) for n in range(0, 900, 9)]
+    feed = [*moved, *map(row, range(900, 930)), "1", "2", "absent"]
+    changes = frame(spark, [change(*each) for each in enumerate(feed)], schemas.SILVER_CHANGE)
+    results = []
+    for least in ("1", "1000000"):
+        with overriding(spark, {MIN_BULK_ROWS: least}):
+            silver = Silver(spark, str(tmp_path / least)).build(frame(spark, rows))
+            before = silver.table.fingerprints()
+            silver.apply_changes(changes)
+        assert "event_date=2024-12-29" not in rewritten(silver.table, before)
+        results.append(silver.read().drop("merge_id").collect())
+    assert_same_rows(*results)
+    assert len(results[0]) == 929
+
+
 def test_past_states_by_version_and_by_instant(spark):
     stored = frame(spark, [transaction("a", amount=1)])
     changes = [
