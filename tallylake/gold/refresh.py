@@ -35,6 +35,7 @@ GOLD_TABLES = (*COMPLETE_TABLES, "top_merchants", "fraud_cases")
 
 # The columns by which the fraud rules and the profiles cut a hot account into segments.
 _CUT_COLUMNS = ("account_id", "event_ts", "transaction_id", "amount", "device_id")
+_PROFILED_COLUMNS = ["account_id", "event_ts", "amount", "merchant", "device_id", "category"]
 
 
 class Gold:
@@ -72,8 +73,9 @@ class Gold:
     def catch_up(self, silver: Table) -> int | None:
         """Refresh what changed in a flagged Silver. Returns the rows read, or None if nothing did.
 
-        Dates are read only if their files changed. Their totals per account then show which dates
-        and accounts really differ. Progress is saved last, so a failed refresh is simply redone.
+        Dates are read only if their files changed, and totalled only if their digest did. Their
+        totals per account then show which accounts differ. Progress is saved last, so a failed
+        refresh is simply redone.
         """
         known, current = self._reflected(), silver.fingerprints()
         rewritten = {name for name, _ in known.items() ^ current.items()}
@@ -82,9 +84,11 @@ class Gold:
         with Scratch(self.spark) as scratch:
             rows = silver.read()
             changed = rows.filter(silver.partition_name.isin(*rewritten))
-            totals = scratch.store(rollups.daily_totals(changed, _reported_values()))
+            altered = self._altered_dates(changed, rewritten) if known else rewritten
+            outdated = rows.filter(silver.partition_name.isin(*altered))
+            totals = scratch.store(rollups.daily_totals(outdated, _reported_values()))
             if known:
-                staged, dates = self._revisions(rows, totals, rewritten, scratch)
+                staged, dates = self._revisions(rows, totals, altered, scratch)
             else:
                 staged, dates = self._staged(totals, rows, rows, scratch), None
             self._checked(staged, rows)
@@ -95,6 +99,15 @@ class Gold:
         self._remember(current)
         return changed.count()
 
+    def _altered_dates(self, rows: DataFrame, rewritten: set[str]) -> set[str]:
+        """The `rewritten` dates whose `rows` no longer have the digest of their saved totals."""
+        saved = self._totals.read().filter(self._totals.partition_name.isin(*rewritten))
+        before = saved.dropna(subset="account_id").select("event_date", "digest", "tx_count")
+        now = rows.dropna(subset="account_id").select("event_date", _reported_values(), F.lit(-1))
+        differs = (F.bit_xor("digest") != 0) | (F.sum("tx_count") != 0)
+        dates = before.union(now).groupBy("event_date").agg(differs.alias("differs"))
+        return self._totals.partitions_of(dates.filter("differs"))
+
     def _staged(
         self,
         totals: DataFrame,
@@ -127,7 +140,7 @@ class Gold:
         settled = earlier.filter(~is_affected & F.isnull("account_id"))
         accounts = None
         if profiles := self.tables.get("account_profile"):
-            accounts = scratch.store(matching(silver[SILVER.names], affected, "account_id"))
+            accounts = scratch.store(matching(silver[_PROFILED_COLUMNS], affected, "account_id"))
         totals = totals.filter(is_affected).unionByName(settled)
         staged = self._staged(totals, silver.filter(is_affected), accounts, scratch)
         if days := self.tables.get("daily_summary"):
