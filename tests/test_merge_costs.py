@@ -7,6 +7,7 @@ from tallylake.operators.joins import split_by_keys, without
 from tallylake.session import overriding
 from tallylake.silver.store import MIN_BULK_ROWS, Silver
 from tallylake.silver.validate import valid_deliveries
+from tallylake.sources.scratch import Scratch
 from tallylake.streaming.runner import Batch
 from tallylake.streaming.silver import merge_deliveries
 from tests.builders import change, column_by, delivery, frame, record, transaction
@@ -49,3 +50,10 @@ def test_splitting_and_removing_by_key_lose_no_other_row(spark, at_either_size,
     found, others = (set(column_by(part, "key", "id")) for part in split_by_keys(rows, keys, "key"))
     assert found >= set(range(1, count)) and others == set(range(1000)) - found
     assert set(column_by(without(rows, keys, "key"), "key", "id")) == {0, *range(count, 1000)}
+
+
+def test_intermediate_results_are_stored_densely(spark):
+    ids = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS transaction_id")
+    with Scratch(spark) as scratch:
+        (size,) = scratch.store(ids).select("_metadata.file_size").first()
+    assert size < 24 * 20_000
