@@ -1,6 +1,7 @@
 """How many transactions there were, and for how much, by time, category and merchant."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tallylake.silver.history import with_calendar, with_event_date
 
 DASHBOARD_DIMENSIONS = ("day_of_week", "hour_of_day", "category", "transaction_type")
 _CALENDAR_DIMENSIONS = ("day_of_week", "hour_of_day")
+# For each weekday, the column that has a bit for each of its hours.
+_WEEK = {day: f"hours_on_{day}" for day in range(1, 8)}
 
 
 def daily_volume(transactions: DataFrame) -> DataFrame:
@@ -103,18 +106,24 @@ def activity_cube(transactions: DataFrame) -> DataFrame:
     """Totals for every subset of the `DASHBOARD_DIMENSIONS`, where null stands for all.
 
     A plain cube with an exact distinct count would shuffle sixteen copies of the table. Here the
-    sums are rolled up from finished cells. Accounts are copied four times for the two free-text
-    dimensions, which stay in the shuffle key; the copies for hour and weekday are made and reduced
-    within a task. So a group has at most 168 rows, however many categories an account uses.
+    sums are rolled up from finished cells. The hours of the week in which an account was active
+    are kept as bits, so it takes one row for each of its categories and types and their subtotals.
+    The hours and weekdays are then listed from those bits, each once, and need only be counted.
     """
     described = with_calendar(transactions)
     cells = described.groupBy(*DASHBOARD_DIMENSIONS).agg(
         *volume(), F.count_if("is_fraud").alias("labelled_count")
     )
     texts = [name for name in DASHBOARD_DIMENSIONS if name not in _CALENDAR_DIMENSIONS]
-    visits = _in_all_subsets(described.select("account_id", *DASHBOARD_DIMENSIONS), texts)
-    visits = visits.distinct().repartition("account_id", *texts)
-    visitors = _in_all_subsets(visits, _CALENDAR_DIMENSIONS).distinct()
+    weekday = F.col("day_of_week")
+    hour = F.call_function("shiftleft", F.lit(1), F.col("hour_of_day"))
+    visits = described.withColumns(
+        {name: F.when(weekday == day, hour).otherwise(0) for day, name in _WEEK.items()}
+    )
+    hours = [F.bit_or(name).alias(name) for name in _WEEK.values()]
+    weeks = visits.groupBy("account_id", *texts).agg(*hours)
+    weeks = _in_all_subsets(weeks, texts).groupBy("account_id", *texts).agg(*hours)
+    visitors = _active_times(weeks).select("account_id", *DASHBOARD_DIMENSIONS)
     return (
         stacked(_in_all_subsets(cells, DASHBOARD_DIMENSIONS), visitors)
         .groupBy(*DASHBOARD_DIMENSIONS)
@@ -126,6 +135,22 @@ def activity_cube(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _active_times(weeks: DataFrame) -> DataFrame:
+    """A row for each weekday and hour whose bit is set, and for each subtotal above them."""
+    days = {day: F.col(name) for day, name in _WEEK.items()}
+    days[None] = reduce(lambda some, more: some.bitwiseOR(more), days.values())
+    listed = [
+        F.struct(F.lit(day).cast("int").alias("day_of_week"), hours.alias("hours"))
+        for day, hours in days.items()
+    ]
+    return (
+        weeks.select("*", F.inline(F.array(*listed)))
+        .filter(F.isnull("day_of_week") | (F.col("hours") != 0))
+        .withColumn("hour_of_day", F.explode(F.lit([*range(24), None])))
+        .filter(F.isnull("hour_of_day") | (F.getbit("hours", "hour_of_day") == 1))
+    )
+
+
 def _in_all_subsets(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     for name in dimensions:
         rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
