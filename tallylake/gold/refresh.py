@@ -16,7 +16,7 @@ from tallylake.fraud.rules import DEFAULT_RULES, FLAG_COLUMNS, FraudRules
 from tallylake.functions.money import combined_volume, volume
 from tallylake.gold import rollups
 from tallylake.gold.fraud_reports import fraud_cases
-from tallylake.operators.joins import matching
+from tallylake.operators.joins import possible_matches, split_by_keys
 from tallylake.operators.rows import stacked
 from tallylake.operators.skew import Drawn
 from tallylake.plans.run_log import RunLog
@@ -27,7 +27,7 @@ from tallylake.silver.history import with_event_date
 from tallylake.silver.store import Silver
 from tallylake.sources.inline import from_rows
 from tallylake.sources.scratch import Scratch
-from tallylake.sources.tables import Table, read_table
+from tallylake.sources.tables import MAX_UNGATHERED_PARTITIONS, Table, read_table
 
 # Every transaction is counted exactly once in each of these.
 COMPLETE_TABLES = ("daily_summary", "hourly_volume", "category_average", "account_profile")
@@ -35,7 +35,6 @@ GOLD_TABLES = (*COMPLETE_TABLES, "top_merchants", "fraud_cases")
 
 # The columns by which the fraud rules and the profiles cut a hot account into segments.
 _CUT_COLUMNS = ("account_id", "event_ts", "transaction_id", "amount", "device_id")
-_PROFILED_COLUMNS = ["account_id", "event_ts", "amount", "merchant", "device_id", "category"]
 
 
 class Gold:
@@ -88,14 +87,13 @@ class Gold:
             outdated = rows.filter(silver.partition_name.isin(*altered))
             totals = scratch.store(rollups.daily_totals(outdated, _reported_values()))
             if known:
-                staged, dates = self._revisions(rows, totals, altered, scratch)
+                staged, dates = self._revisions(rows, totals, altered, scratch), altered
             else:
                 staged, dates = self._staged(totals, rows, rows, scratch), None
             self._checked(staged, rows)
             self._switch(staged, dates)
-            if dates is not None:
-                totals = totals.filter(silver.partition_name.isin(*dates))
-            self._totals.replace_partitions(totals, dates)
+            gather = len(altered) > MAX_UNGATHERED_PARTITIONS
+            self._totals.replace_partitions(totals, dates, gather)
         self._remember(current)
         return changed.count()
 
@@ -128,28 +126,24 @@ class Gold:
         return staged | dict(zip(["account_profile"], profiles))
 
     def _revisions(
-        self, silver: DataFrame, totals: DataFrame, rewritten: set[str], scratch: Scratch
-    ) -> tuple[dict[str, DataFrame], set[str]]:
-        """The new tables, with the fraud cases of the affected dates only, and those dates."""
-        date, earlier = self._totals.partition_name, self._totals.read()
-        both = totals.unionByName(earlier.filter(date.isin(*rewritten)))
-        versions = both.dropna(subset="account_id").groupBy("event_date", "account_id", "digest")
-        affected = scratch.store(versions.count().filter("count = 1"))
-        dates = self._totals.partitions_of(affected)
-        is_affected = date.isin(*dates)
-        settled = earlier.filter(~is_affected & F.isnull("account_id"))
+        self, silver: DataFrame, totals: DataFrame, dates: set[str], scratch: Scratch
+    ) -> dict[str, DataFrame]:
+        """The new tables from the `totals` of the altered `dates`, with only their fraud cases."""
+        is_affected, earlier = self._totals.partition_name.isin(*dates), self._totals.read()
         accounts = None
         if profiles := self.tables.get("account_profile"):
-            accounts = scratch.store(matching(silver[_PROFILED_COLUMNS], affected, "account_id"))
-        totals = totals.filter(is_affected).unionByName(settled)
+            affected = scratch.store(_altered_accounts(earlier.filter(is_affected), totals))
+            accounts = possible_matches(silver, affected, "account_id")
+        totals = totals.unionByName(earlier.filter(~is_affected & F.isnull("account_id")))
         staged = self._staged(totals, silver.filter(is_affected), accounts, scratch)
         if days := self.tables.get("daily_summary"):
             kept = days.read().filter(~is_affected)
             staged["daily_summary"] = staged["daily_summary"].filter(is_affected).unionByName(kept)
         if profiles:
-            kept = profiles.read().join(affected, "account_id", "left_anti")
+            # The few other accounts that were let through above are split off here too.
+            _, kept = split_by_keys(profiles.read(), affected, "account_id")
             staged["account_profile"] = staged["account_profile"].unionByName(kept)
-        return staged, dates
+        return staged
 
     def _checked(self, staged: Mapping[str, DataFrame], silver: DataFrame) -> DataFrame:
         report = coverage({"silver": silver, **{name: staged[name] for name in self.tables}})
@@ -234,6 +228,12 @@ def _census(silver: DataFrame) -> DataFrame:
     return silver.withColumn("drawn", drawn).groupBy("drawn").agg(*volume())
 
 
+def _altered_accounts(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The accounts whose digests do not cancel out between two versions of some dates' totals."""
+    accounts = before.unionByName(now).dropna(subset="account_id").groupBy("account_id")
+    return accounts.agg(F.bit_xor("digest").alias("digest")).filter("digest != 0").drop("digest")
+
+
 def _reported_values() -> Column:
     """A hash of all that Gold shows of a flagged transaction."""
     return F.xxhash64(*SILVER.names, F.when(F.col("is_suspicious"), F.struct(*FLAG_COLUMNS)))

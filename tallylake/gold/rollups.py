@@ -15,7 +15,9 @@ TOP_MERCHANTS = 10
 def daily_totals(transactions: DataFrame, row_hash: Column | None = None) -> DataFrame:
     """Per event date, totals by hour and category, by merchant and by account, from one scan.
 
-    The keys of the other two breakdowns are null. `digest` combines each group's `row_hash`.
+    The keys of the other two breakdowns are null. Beside its count, each carries only the figures
+    that are read from it: hours all but the `digest`, merchants their sum, and accounts the
+    `digest`, which combines their `row_hash`.
     """
     dated = with_event_date(transactions).withColumns(
         {
@@ -23,16 +25,29 @@ def daily_totals(transactions: DataFrame, row_hash: Column | None = None) -> Dat
             "row_hash": F.lit(0).cast("long") if row_hash is None else row_hash,
         }
     )
-    breakdowns = [("hour_start", "category"), ("merchant",), ("account_id",)]
-    keys = [name for breakdown in breakdowns for name in breakdown]
-    sets = [("event_date", *breakdown) for breakdown in breakdowns]
-    return dated.groupingSets(sets, "event_date", *keys).agg(
+    hours, merchants, accounts = breakdowns = [0, 1, 2]
+    carriers = {
+        "hour_start": [hours],
+        "category": [hours],
+        "merchant": [merchants],
+        "account_id": [accounts],
+        "amount": [hours, merchants],
+        "is_fraud": [hours],
+        "row_hash": [accounts],
+    }
+    narrowed = dated.withColumn("breakdown", F.explode(F.lit(breakdowns))).withColumns(
+        {name: F.when(F.col("breakdown").isin(by), F.col(name)) for name, by in carriers.items()}
+    )
+    hourly_amount = F.when(F.isnotnull("hour_start"), F.col("amount"))
+    keys = ("event_date", "hour_start", "category", "merchant", "account_id")
+    totals = narrowed.groupBy(*keys, "breakdown").agg(
         *volume(),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
+        F.min(hourly_amount).alias("min_amount"),
+        F.max(hourly_amount).alias("max_amount"),
         F.count_if("is_fraud").alias("labelled_count"),
         F.bit_xor("row_hash").alias("digest"),
     )
+    return totals.drop("breakdown")
 
 
 def rolled_up(totals: DataFrame) -> DataFrame:

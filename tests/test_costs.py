@@ -48,6 +48,7 @@ def counting(spark, folder):
             totals["read"] += metrics["Input Metrics"]["Records Read"]
             totals["written"] += metrics["Output Metrics"]["Records Written"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def assert_second_batch_is_cheap(spark, folder, job, first, second, schema=schemas.SILVER):

@@ -1,9 +1,13 @@
-"""What a Gold refresh spends on dates whose files changed but whose transactions did not."""
+"""What a Gold refresh shuffles and stores."""
 
 from tallylake import schemas
 from tallylake.gold.refresh import Gold
+from tallylake.operators.skew import MIN_SPLIT_ROWS
+from tallylake.profiles.accounts import account_profiles
+from tallylake.session import overriding
 from tallylake.silver.store import Silver
 from tests.builders import DAY, change, frame, transaction
+from tests.comparison import assert_same_rows
 from tests.test_costs import counting
 
 
@@ -19,3 +23,38 @@ def test_dates_with_only_a_new_account_mean_are_not_totalled_again(spark, tmp_pa
     assert records["shuffled"] + records["written"] < len(rows) / 5
     days = gold.tables["daily_summary"].read().orderBy("event_date").collect()
     assert [day.tx_count for day in days] == [300] * 10 + [1]
+
+
+def test_a_refresh_of_every_date_shuffles_its_totals_once(spark, tmp_path):
+    rows = [transaction(n, n // 600 * DAY, account_id=f"a{n % 600}") for n in range(6000)]
+    silver = Silver(spark, str(tmp_path / "silver")).build(frame(spark, rows))
+    gold, rebuilt = (Gold(spark, str(tmp_path / name)) for name in ("gold", "rebuilt"))
+    gold.catch_up(silver.table)
+    feed = [change(n, str(n % 10 * 600 + n)) for n in range(300)]
+    silver.apply_changes(frame(spark, feed, schemas.SILVER_CHANGE))
+    with counting(spark, tmp_path / "log") as records:
+        gold.catch_up(silver.table)
+    assert records["shuffled"] < 3 * len(rows)
+    assert records["written"] < 2.4 * len(rows)
+    rebuilt.rebuild(silver.read())
+    for name, table in gold.tables.items():
+        assert_same_rows(table.read().collect(), rebuilt.tables[name].read().collect())
+
+
+def test_profiles_take_one_shuffle_and_equal_those_of_split_accounts(spark, tmp_path):
+    def row(n):
+        fields = {
+            "account_id": [None, "A", "B", f"a{n % 400}"][n % 4],
+            "merchant": f"m{n % 701}" if n % 11 else None,
+            "device_id": [None, "", f"d{n}"][n % 3],
+            "category": ["food", "Food", "bills", "água", None, "health", "z"][n % 7],
+        }
+        return transaction(n, n, 1 + n % 997, **fields) | ({} if n % 13 else {"amount": None})
+
+    rows = frame(spark, map(row, range(2000)))
+    with counting(spark, tmp_path / "log") as records:
+        whole = account_profiles(rows).collect()
+    assert records["shuffled"] < 2100
+    with overriding(spark, {MIN_SPLIT_ROWS: "8"}):
+        assert set(account_profiles(rows).collect()) == set(whole)
+    assert {found.top_category for found in whole if found.account_id == "a7"} == {"Food"}
