@@ -1,5 +1,6 @@
 """What a large merge into Silver shuffles and stores."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake import schemas
@@ -57,3 +58,16 @@ def test_intermediate_results_are_stored_densely(spark):
     with Scratch(spark) as scratch:
         (size,) = scratch.store(ids).select("_metadata.file_size").first()
     assert size < 24 * 20_000
+
+
+def test_silver_is_stored_densely_whatever_the_session_prefers(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    with overriding(spark, {setting: "INT96"}):
+        Silver(spark, str(tmp_path)).build(frame(spark, HISTORY[:100]))
+        assert spark.conf.get(setting) == "INT96"
+    (file,) = tmp_path.rglob("*.parquet")
+    chunks = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    columns = {chunk["path_in_schema"]: chunk for chunk in chunks}
+    assert columns["event_ts"]["physical_type"] == "INT64"
+    assert not columns["account_avg_amount"]["has_dictionary_page"]
+    assert columns["category"]["has_dictionary_page"]
