@@ -1,12 +1,14 @@
 """What a large merge into Silver shuffles and stores."""
 
+from hashlib import sha256
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallylake import schemas
 from tallylake.operators.joins import split_by_keys, without
 from tallylake.session import overriding
-from tallylake.silver.store import MIN_BULK_ROWS, Silver
+from tallylake.silver.store import MIN_BULK_ROWS, Silver, with_features
 from tallylake.silver.validate import valid_deliveries
 from tallylake.sources.scratch import Scratch
 from tallylake.streaming.runner import Batch
@@ -71,3 +73,16 @@ def test_silver_is_stored_densely_whatever_the_session_prefers(spark, tmp_path):
     assert columns["event_ts"]["physical_type"] == "INT64"
     assert not columns["account_avg_amount"]["has_dictionary_page"]
     assert columns["category"]["has_dictionary_page"]
+
+
+def test_what_an_account_repeats_is_compressed_in_the_shuffle(spark, tmp_path):
+    def row(n):
+        device = sha256(str(n % 2000).encode()).hexdigest()
+        return transaction(n, n, account_id=f"a{n % 2000}", device_id=device)
+
+    rows = frame(spark, map(row, range(20_000))).coalesce(1)
+    with counting(spark, tmp_path / "plain") as plain:
+        rows.repartition("account_id").write.format("noop").save(mode="overwrite")
+    with counting(spark, tmp_path / "features") as features:
+        with_features(rows).write.format("noop").save(mode="overwrite")
+    assert features["shuffled_bytes"] < 0.7 * plain["shuffled_bytes"]
