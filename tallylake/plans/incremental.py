@@ -155,8 +155,9 @@ class HourlyRun:
         in_held_load = F.when(F.unix_micros("load_hour").isin(held), "held_load")
         marked = pending.withColumn("reject_reason", F.coalesce("reject_reason", in_held_load))
         self.quarantine.put_partition(marked.dropna(subset="reject_reason"), name)
-        passing = scratch.store(typed(marked.filter(F.isnull("reject_reason")), "load_hour"))
-        new = scratch.store(self.silver.new_rows(passing, name, ["load_hour"] if self.gate else []))
+        passing = typed(marked.filter(F.isnull("reject_reason")), "load_hour")
+        ahead = ["load_hour"] if self.gate else []
+        new = scratch.store(self.silver.new_rows(passing, name, ahead, like=pending))
         self.silver.merge(new, name)
         if held:
             message = F.format_string("%d rows wait in quarantine", "input_rows").alias("message")
