@@ -6,16 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake import schemas
-from tallylake.operators.joins import split_by_keys, without
+from tallylake.operators import joins
+from tallylake.operators.joins import MAX_BROADCAST_BYTES, split_by_keys, without
+from tallylake.operators.skew import MIN_SPLIT_ROWS
 from tallylake.session import overriding
+from tallylake.silver.history import along_timeline, count_24h
 from tallylake.silver.store import MIN_BULK_ROWS, Silver, with_features
 from tallylake.silver.validate import valid_deliveries
 from tallylake.sources.scratch import Scratch
 from tallylake.streaming.runner import Batch
 from tallylake.streaming.silver import merge_deliveries
-from tests.builders import change, column_by, delivery, frame, record, transaction
+from tests.builders import DAY, change, column_by, delivery, frame, record, transaction
 from tests.test_costs import counting
 
+NO_BROADCAST = {MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 ACCOUNTS = 20
 HISTORY = [transaction(n, n * 60, 1 + n, account_id=f"a{n % ACCOUNTS}") for n in range(2000)]
 
@@ -86,3 +90,44 @@ def test_what_an_account_repeats_is_compressed_in_the_shuffle(spark, tmp_path):
     with counting(spark, tmp_path / "features") as features:
         with_features(rows).write.format("noop").save(mode="overwrite")
     assert features["shuffled_bytes"] < 0.7 * plain["shuffled_bytes"]
+
+
+def test_replaced_rows_too_many_to_broadcast_are_shuffled_only_as_ids(spark, tmp_path):
+    # Made-up long device ids let the stored rows outweigh all else.
+    def row(n):
+        device = "".join(sha256(f"{n} {part}".encode()).hexdigest() for part in range(16))
+        return HISTORY[n] | {"device_id": device}
+
+    silver = Silver(spark, str(tmp_path / "silver")).build(frame(spark, map(row, range(2000))))
+    bronze = frame(spark, [delivery(record(str(n))) for n in range(1990)], schemas.BRONZE)
+    settings = {**NO_BROADCAST, MIN_BULK_ROWS: "1000"}
+    with overriding(spark, settings), counting(spark, tmp_path / "log") as moved:
+        silver.upsert(bronze)
+    assert moved["shuffled_bytes"] < 500 * 2000
+    devices = {str(n): "phone" if n < 1990 else row(n)["device_id"] for n in range(2000)}
+    assert column_by(silver.read(), "device_id") == devices
+
+
+@pytest.mark.parametrize("words", [1, 16, 2**21])
+def test_removing_by_key_is_exact_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 999) AS key", "id")
+    keys = spark.range(600).selectExpr("nullif(id % 500, 0) AS key")
+    with overriding(spark, NO_BROADCAST), Scratch(spark) as scratch:
+        left = column_by(without(rows, keys, "key", scratch), "key", "id")
+    assert set(left) == {n for n in range(2000) if not 0 < n % 1000 < 500}
+
+
+def test_the_markers_of_a_hot_account_carry_no_ids(spark, tmp_path):
+    # Made-up long ids, which outweigh all else.
+    def row(n):
+        name = "".join(sha256(f"{n} {part}".encode()).hexdigest() for part in range(16))
+        return transaction(name, n // 2000 * DAY)
+
+    rows = frame(spark, map(row, range(4000)))
+    with overriding(spark, {MIN_SPLIT_ROWS: "200"}):
+        counted = along_timeline(rows, count_24h())
+    with counting(spark, tmp_path / "log") as moved:
+        counts = column_by(counted, "tx_count_24h")
+    assert list(counts.values()) == [2000] * 4000
+    assert moved["shuffled_bytes"] < 1500 * 4000
