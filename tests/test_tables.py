@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallylake.monitoring.storage import fragmented_folders, list_objects
+from tallylake.session import overriding
 from tallylake.sources.scratch import Scratch, work_folder
 from tallylake.sources.tables import Table, delta_overwrite_options, read_table
 from tallylake.streaming.latest import LatestRows
@@ -50,6 +51,18 @@ def test_a_write_replaces_everything_or_fails_and_changes_nothing(spark, tmp_pat
     assert read_table(spark, table.path).columns == ["id", "part"]
 
 
+def test_an_ungathered_write_gives_no_task_too_much_to_sort(spark, tmp_path):
+    noise = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(n)), 512) for n in range(8)))
+    source = numbers(spark, 0, 90_000).withColumn("noise", noise)
+    source.repartition(9).write.parquet(str(tmp_path / "source"), compression="none")
+    rows = spark.read.parquet(str(tmp_path / "source")).select("part", F.spark_partition_id())
+    table = Table(spark, str(tmp_path / "copy"), ["part"])
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        table.replace(rows.toDF("part", "task"), gather=False)
+    sizes = [size for _, size in table.read().groupBy("task").count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 66_000
+
+
 def test_a_partition_put_twice_is_there_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["batch"])
     for name, start in ("a", 0), ("b", 1), ("b", 1):
