@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc_date
 from tallylake.gold.refresh import Gold
-from tallylake.operators.joins import dimension_join, matching
+from tallylake.operators.joins import matching, without
 from tallylake.operators.rows import stacked
 from tallylake.silver.store import Silver
+from tallylake.sources.scratch import Scratch
 from tallylake.sources.tables import Table
 
 # The tables that hold personal rows, and the time by which each one's rows are dated.
@@ -48,7 +49,8 @@ class Erasure:
             "transaction_id": self.erased_ids.read(),
         }
         for name, table in self.tables.items():
-            self._erase(name, table, targets)
+            with Scratch(table.spark) as scratch:
+                self._erase(name, table, targets, scratch)
         self.gold.catch_up(self.silver.table)
 
     def outcome(self) -> DataFrame:
@@ -72,20 +74,23 @@ class Erasure:
         ids = stacked(*(rows.select("transaction_id") for rows in sources))
         self.erased_ids.replace(ids.dropna().distinct())
 
-    def _erase(self, name: str, table: Table, targets: Mapping[str, DataFrame]) -> None:
-        rows = marked = table.read()
-        keys = [key for key in targets if key in rows.columns]
-        for key in keys:
-            listed = targets[key].withColumn(f"{key}_goes", F.lit(True))
-            marked = dimension_join(marked, listed, [key])
-        goes = F.coalesce(*(f"{key}_goes" for key in keys), F.lit(False))
-        dates = marked.filter(goes).groupBy(utc_date(ROW_TIMES[name]).alias("row_date"))
+    def _erase(
+        self, name: str, table: Table, targets: Mapping[str, DataFrame], scratch: Scratch
+    ) -> None:
+        """The rows that stay are copied as they are read, without a shuffle."""
+        rows = left = table.read()
+        found = []
+        for key in (key for key in targets if key in rows.columns):
+            found.append(matching(left, targets[key], key))
+            left = without(left, targets[key], key, scratch)
+        gone = stacked(*found)
+        dates = gone.groupBy(utc_date(ROW_TIMES[name]).alias("row_date"))
         record = dates.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_removed"))
         # Filed under the files it was counted from, so that a repeated attempt is recorded once.
         files = sha256(repr(table.fingerprints()).encode()).hexdigest()
         self.records.put_partition(record, f"{name}-{files}")
         if table is self.silver.table:
             self.silver.delete_requested(stacked(*targets.values()))
-        elif partitions := table.partitions_of(marked.filter(goes)):
-            left = marked.filter(table.partition_name.isin(*partitions) & ~goes)[rows.columns]
-            table.replace_partitions(left, partitions if table.partition_by else None)
+        elif partitions := table.partitions_of(gone):
+            left = left.filter(table.partition_name.isin(*partitions))[rows.columns]
+            table.replace_partitions(left, partitions if table.partition_by else None, gather=False)

@@ -1,10 +1,13 @@
 """What whole runs shuffle and store."""
 
 from tallylake import schemas
+from tallylake.bronze.ingest import INGESTION_DATE
 from tallylake.gold.refresh import Gold
+from tallylake.plans.erasure import Erasure
 from tallylake.plans.incremental import Gate, HourlyRun
 from tallylake.silver.store import Silver
-from tests.builders import add_file, delivery, frame, record, transaction
+from tallylake.sources.tables import Table
+from tests.builders import add_file, column_by, delivery, frame, record, transaction
 from tests.test_costs import counting
 
 
@@ -19,3 +22,18 @@ def test_a_gated_load_stores_no_copy_of_rows_that_silver_has(spark, tmp_path):
         job.run("2025-01-01T00:00:00")
     assert records["written"] < 1.2 * len(rows)
     assert job.read_reports().select("inserted_rows", "repeated_rows").collect() == [(10, 990)]
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, at_either_size):
+    rows = [delivery(record(str(n), account_id=f"a{n % 500}"), n * 60) for n in range(5000)]
+    bronze = Table(spark, str(tmp_path / "bronze"), INGESTION_DATE)
+    bronze.replace(frame(spark, rows, schemas.BRONZE))
+    silver = Silver(spark, str(tmp_path / "silver")).build(frame(spark, [transaction("stays")]))
+    gold = Gold(spark, str(tmp_path / "gold"), names=["daily_summary"])
+    erasure = Erasure(silver, gold, {"bronze_transactions": bronze}, str(tmp_path))
+    requests = [{"account_id": "a0"}, {"transaction_id": "1"}, {"transaction_id": "500"}]
+    with counting(spark, tmp_path / "log") as records:
+        erasure.run(frame(spark, requests, schemas.DELETE_REQUEST))
+    assert records["shuffled"] < len(rows) / 5
+    assert set(column_by(bronze.read(), "amount")) == {str(n) for n in range(2, 5000) if n % 500}
+    assert sum(row.rows_removed for row in erasure.records.read().collect()) == 11
