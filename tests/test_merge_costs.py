@@ -131,3 +131,14 @@ def test_the_markers_of_a_hot_account_carry_no_ids(spark, tmp_path):
         counts = column_by(counted, "tx_count_24h")
     assert list(counts.values()) == [2000] * 4000
     assert moved["shuffled_bytes"] < 1500 * 4000
+
+
+def test_a_few_deletes_from_large_dates_shuffle_only_their_accounts(spark, tmp_path):
+    silver, rebuilt = (Silver(spark, str(tmp_path / name)) for name in ("silver", "rebuilt"))
+    silver.build(frame(spark, HISTORY))
+    requests = frame(spark, [{"transaction_id": "0"}], schemas.DELETE_REQUEST)
+    with overriding(spark, {MIN_BULK_ROWS: "1000"}), counting(spark, tmp_path / "log") as records:
+        assert silver.delete_requested(requests) == 1
+    assert records["shuffled"] < len(HISTORY) / 4
+    rebuilt.build(frame(spark, HISTORY[1:]))
+    assert set(silver.read().collect()) == set(rebuilt.read().collect())
